@@ -1,0 +1,40 @@
+"""Defaults and inputs that many queries have in common."""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+import pyarrow
+from pyspark.sql import DataFrame, SparkSession
+
+from kitwright.config import Config
+from kitwright.distributed.scratch import fresh_folder
+from kitwright.operators.manifests import announced_pairs
+from kitwright.operators.registry import registry_pairs
+from kitwright.operators.status import Reconciliation
+from kitwright.operators.watchlist import Scope, all_pairs
+from kitwright.sources.inputs import InputFolder
+
+AT_EXTRACT = Config(as_of=datetime(2024, 1, 31))
+"""The main site at the moment the standard extract was taken. Pass another ``Config`` for any other."""
+
+
+def store_or_fresh(spark: SparkSession, store: str | None) -> str:
+    return store or fresh_folder(spark, "store")
+
+
+def saved_watchlist(inputs: InputFolder) -> DataFrame:
+    return registry_pairs(inputs.table("watch_registry"))
+
+
+def merged_watchlist(inputs: InputFolder) -> DataFrame:
+    return all_pairs(saved_watchlist(inputs), announced_pairs(inputs.table("manifest_file")))
+
+
+def reconcile_watched(spark: SparkSession, data_dir: str, config: Config) -> Reconciliation:
+    inputs = InputFolder(spark, data_dir)
+    return Reconciliation(inputs, Scope.of(saved_watchlist(inputs)), config)
+
+
+def figures(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
+    """A job's own few figures as a DataFrame."""
+    return spark.createDataFrame(pyarrow.Table.from_pylist(rows), schema)
