@@ -1,9 +1,10 @@
 """Running totals and look-backs per key, without ever putting a whole key into one task.
 
-A window partitioned by key sends all of a hot key's rows to one task. Here a bounded number of
-rows, picked evenly by hash, act as cut points. A hot key receives many of them and falls into many
-slices, while an ordinary key receives none. Windows run inside slices, and a table with one row per
-cut carries each slice's state over to the next. The cuts affect only the speed, never the result.
+A window partitioned by key sends all of a hot key's rows to one task. Here the rows are first cut
+into even slices by ranges of key and order, so a hot key spans many slices. Windows run inside a
+slice, and a table with at most one row per slice, which is why it may be broadcast, carries the state
+over to the next. The slices are stored, so a retried task finds the same ones, and they affect only
+the speed, never the result.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 
 from kitwright.distributed.scratch import materialize_counted
 
-_SLICES_PER_PARTITION = 4
-
 
 @dataclass(frozen=True)
 class Sequences:
@@ -29,26 +28,17 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Store and slice the rows. The ``order`` columns must tell the rows of one key apart."""
-        stored, count = materialize_counted(rows)
-        slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        max_cuts = 2 * slices - 1
-        draw = F.xxhash64(*keys, *order)
-        position = F.struct(*order)
-        cuts = (
-            stored.where(F.pmod(draw, F.lit(count // slices + 1)) == 0)
-            .orderBy(draw, *keys, *order)
-            .limit(max_cuts)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(position)).alias("_cuts"))
+        """Store and slice the rows. Keys must not be null, and ``order`` must tell a key's rows apart."""
+        ranges = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+        stored, later_rows = materialize_counted(ranges, F.col("_slice") > 0)
+        # Only the last key of a slice can go on in the next, and none can if there is a single slice.
+        continuing = (
+            stored.where(F.lit(later_rows > 0))
+            .groupBy("_slice")
+            .agg(F.max(F.struct(*keys)).alias("last"))
+            .selectExpr("_slice", "last.*", "true AS _continues")
         )
-        # Binary search for the number of cuts at or before the row, one projection per halving.
-        located = stored.join(F.broadcast(cuts), list(keys), "left").withColumn("_slice", F.lit(0))
-        passed = F.col("_slice")
-        for step in (1 << bit for bit in reversed(range(max_cuts.bit_length()))):
-            reached = F.get("_cuts", passed + (step - 1)) <= position
-            located = located.withColumn("_slice", F.when(reached, passed + step).otherwise(passed))
-        return cls(located.withColumn("_continues", passed < F.size("_cuts")).drop("_cuts"), keys, order)
+        return cls(stored.join(F.broadcast(continuing), [*keys, "_slice"], "left"), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -65,7 +55,7 @@ class Sequences:
             previous: By new column name, a value to take from the nearest earlier row that has one.
         """
         totals, previous = totals or {}, previous or {}
-        in_slice = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
+        in_slice = Window.partitionBy(*self.keys, "_slice", "_continues").orderBy(*self.order)
         so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
         columns = {
@@ -80,7 +70,7 @@ class Sequences:
         return replace(self, sliced=scanned.drop(*map(_carried, columns)))
 
     def _carry_over(self, totals: Mapping[str, Column], previous: Mapping[str, Column]) -> DataFrame:
-        """The state in which each slice begins: at most one row per cut."""
+        """The state in which each slice begins: at most one row per slice."""
         position = F.struct(*self.order)
         per_slice = self.sliced.where("_continues").groupBy(*self.keys, "_slice")
         summaries = per_slice.agg(
