@@ -17,7 +17,7 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -42,6 +42,27 @@ log = logging.getLogger(__name__)
 COMMANDS = ("check", "update", "export", "create", "clear", "run", "report")
 
 
+def add_run_options(parser: argparse.ArgumentParser) -> None:
+    """The options that make up a ``Config``, and the log level."""
+    option = parser.add_argument
+    option("--site", type=int, default=Config.site, help="location id of the site (default: %(default)s)")
+    option("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="time of the run (default: now)")
+    option("--look-back-days", type=int, default=Config.look_back.days, help="default: %(default)s")
+    option("--excluded-prefix", default=Config.excluded_prefix, help="default: %(default)s")
+    option("--assembly-bin", default=Config.assembly_bin, help="default: %(default)s")
+    option("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+
+
+def config_from(arguments: argparse.Namespace) -> Config:
+    look_back = timedelta(days=arguments.look_back_days)
+    return Config(arguments.site, arguments.as_of, look_back, arguments.excluded_prefix, arguments.assembly_bin)
+
+
+def start_logging(arguments: argparse.Namespace) -> None:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("kitwright").setLevel(arguments.log_level)
+
+
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(
         prog="kitwright", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
@@ -54,9 +75,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     option("--warehouse", help="folder with the warehouse tables as <name>.parquet")
     option("--source-database", type=Path, help="connection file of a database to read in place of --warehouse")
     option("--target-database", type=Path, help="connection file of a database to hold the two outputs")
-    option("--site", type=int, default=Config.site, help="location id of the site (default: %(default)s)")
-    option("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="time of the run (default: now)")
-    option("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+    add_run_options(parser)
     return parser.parse_args(argv)
 
 
@@ -67,9 +86,10 @@ class CommandFailed(RuntimeError):
 class Commands:
     """The commands, bound to the caller's sources and targets."""
 
-    def __init__(self, spark: SparkSession, arguments: argparse.Namespace) -> None:
+    def __init__(self, spark: SparkSession, arguments: argparse.Namespace, config: Config) -> None:
         self._spark = spark
         self._arguments = arguments
+        self._config = config
         self._registry = RegistryFolder(spark, f"{arguments.store}/watch_registry", arguments.seed_registry)
 
     def check(self) -> None:
@@ -97,8 +117,7 @@ class Commands:
 
     def run(self) -> None:
         job = refresh_from_database if self._arguments.source_database else refresh
-        config = Config(site=self._arguments.site, as_of=self._arguments.as_of)
-        job(self._warehouse(), registry_pairs(self._registry.read()), self._outputs(), config)
+        job(self._warehouse(), registry_pairs(self._registry.read()), self._outputs(), self._config)
 
     def report(self) -> None:
         self._sheet("action_report").replace(action_report(self._outputs().status_snapshot.table.read()))
@@ -127,9 +146,9 @@ class Commands:
         return Outputs.in_database(Database(self._spark, **connection), self._arguments.store, prefix)
 
 
-def execute(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, bool]:
+def execute(spark: SparkSession, arguments: argparse.Namespace, config: Config) -> dict[str, bool]:
     """Run the chosen commands in their fixed order, and say for each whether it did its work."""
-    commands = Commands(spark, arguments)
+    commands = Commands(spark, arguments, config)
     done = {name: False for name in COMMANDS if name in arguments.commands}
     for name in done:
         try:
@@ -145,6 +164,6 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, boo
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = parse_arguments(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("kitwright").setLevel(arguments.log_level)
-    return 0 if all(execute(build_session(), arguments).values()) else 1
+    start_logging(arguments)
+    done = execute(build_session(), arguments, config_from(arguments))
+    return 0 if all(done.values()) else 1

@@ -14,13 +14,14 @@ def spread_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner")
     Adaptive execution splits an oversized join partition over many tasks, but it declines when a
     side arrives already partitioned by an aggregation, or when the next step wants to reuse the
     join's partitioning. Both happen all the time around pre-aggregated sides. A second, null-safe
-    comparison of each key changes no result but gives the join shuffles of its own, so the split is
+    comparison of one key changes no result but gives the join shuffles of its own, so the split is
     always allowed. Spark still broadcasts a side instead if it measures that side as small.
 
     Only an inner join can be split on the right, so give the other kinds a right side without hot keys.
     """
     twins = {key: f"_right_{key}" for key in ([on] if isinstance(on, str) else on)}
-    condition = " AND ".join(f"`{key}` = `{twin}` AND `{key}` <=> `{twin}`" for key, twin in twins.items())
+    equalities = [f"`{key}` = `{twin}`" for key, twin in twins.items()]
+    condition = " AND ".join([*equalities, equalities[0].replace(" = ", " <=> ")])
     joined = left.join(right.withColumnsRenamed(twins), F.expr(condition), how)
     return joined if how in ("left_semi", "left_anti") else joined.drop(*twins.values())
 

@@ -5,16 +5,20 @@ A written table cuts the lineage, outlives any executor, and tells the optimizer
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kitwright.sources.files import SharedPath
 
-_made_in_scope: ContextVar[list[SharedPath] | None] = ContextVar("scratch_folders", default=None)
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,32 +38,58 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/kitwright-{purpose}-{uuid.uuid4().hex}"
 
 
+class _ScratchFolder(SharedPath):
+    """A new folder with a name of its own making, and the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, fresh_folder(spark, "scratch"))
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
+
+_made_in_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch_folders", default=None)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the intermediates written inside the block when it ends, not when the application does.
 
     For jobs that store their results and return no frame built on those intermediates.
     """
-    made: list[SharedPath] = []
+    made: list[_ScratchFolder] = []
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            folder.delete()
+            folder.remove()
+
+
+def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run a job for each item at the same time, so that the cluster is not idle while a small one ends.
+
+    The jobs keep the caller's job group and scratch scope.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in started]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, and return a frame that reads the stored copy."""
     spark = rows.sparkSession
-    folder = SharedPath(spark, fresh_folder(spark, "scratch"))
+    folder = _ScratchFolder(spark)
     made = _made_in_scope.get()
     try:
         rows.write.parquet(str(folder))
     finally:
         if made is None:
-            folder.delete_on_exit()
+            folder.remove_on_exit()
         else:
             made.append(folder)
     return spark.read.schema(rows.schema).parquet(str(folder))

@@ -25,5 +25,6 @@ def cancellation_risk(warehouse: Warehouse, score_from: datetime) -> DataFrame:
     is_new = F.col("created_date") >= moment(score_from)
     closed = transfers.where(~is_new & F.col("status").isin(codes.DONE_STATUS, codes.CANCELLED_STATUS))
     training = closed.withColumn("cancelled", F.col("status") == codes.CANCELLED_STATUS)
-    scored = fit_and_score(training, transfers.where(is_new).drop("status"), FEATURES, "cancelled", "cancel_probability")
+    new = transfers.where(is_new).drop("status")
+    scored = fit_and_score(training, new, FEATURES, "cancelled", "cancel_probability")
     return scored.selectExpr("id AS transfer_id", "cancel_probability")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kitwright import codes
 from kitwright.config import Config
-from kitwright.distributed.scratch import materialize
+from kitwright.distributed.scratch import materialize, side_by_side
 from kitwright.functions.predicates import at_site, is_kit_content, is_on_hold
 from kitwright.models.classifier import fit_and_score
 from kitwright.operators.fill import all_kits
@@ -49,9 +49,10 @@ def depletion_risk(warehouse: Warehouse, changes: DataFrame, config: Config, fol
             }
         ).select("kit_stock_id", "depleted", "fold", *FEATURES)
     )
-    fold = F.col("fold")
-    scored = [
-        fit_and_score(kits.where(fold != held_out), kits.where(fold == held_out), FEATURES, "depleted", "risk")
-        for held_out in range(folds)
-    ]
+
+    def score(fold: int) -> DataFrame:
+        held_out = F.col("fold") == fold
+        return fit_and_score(kits.where(~held_out), kits.where(held_out), FEATURES, "depleted", "risk")
+
+    scored = side_by_side(kits.sparkSession, score, range(folds))
     return reduce(DataFrame.union, scored).select("kit_stock_id", "depleted", "risk")

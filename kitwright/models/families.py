@@ -27,9 +27,8 @@ def kit_families(warehouse: Warehouse, min_affinity: float = 0.3, max_passes: in
     lines = spread_join(bill_sets(warehouse.product_component), families.select("owner"), "owner", "left_semi")
     weighted = with_users(lines).withColumn("rarity", F.log((products + 1) / F.col("users")))
     whole_bills = weighted.groupBy("owner").agg(F.sum("rarity").alias("whole"))
-    shared = materialize(
-        spread_join(weighted.where("users > 1"), whole_bills, "owner").selectExpr("owner", "component", "rarity / whole AS share")
-    )
+    linking = spread_join(weighted.where("users > 1"), whole_bills, "owner")
+    shared = materialize(linking.selectExpr("owner", "component", "rarity / whole AS share"))
     for _ in range(max_passes):
         families, moved = materialize_counted(_regroup(families, shared, min_affinity), F.col("moved"))
         if not moved:

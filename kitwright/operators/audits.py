@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from kitwright import codes
 from kitwright.config import Config
 from kitwright.distributed.joins import drop_matching, flag_matching, spread_join
+from kitwright.functions import rules
 from kitwright.functions.predicates import at_site, in_bin, in_stock_row, is_excluded, is_kit
-from kitwright.operators.fill import all_kits, pieces_inside
-from kitwright.operators.watchlist import NUMBER, PAIR, Scope, with_identity
+from kitwright.operators.fill import all_kits, completeness, pieces_inside, site_kits
+from kitwright.operators.watchlist import NUMBER, PAIR, SERIAL, Scope, with_identity
 from kitwright.warehouse import Warehouse
 
 
@@ -177,3 +178,53 @@ def location_mismatches(warehouse: Warehouse) -> DataFrame:
         .where(~F.col("location_id").eqNullSafe(F.col("container_location_id")))
         .selectExpr("id AS stock_id", "container_kind", "container_id", "location_id", "container_location_id")
     )
+
+
+def misjudged_kits(warehouse: Warehouse, snapshot: DataFrame) -> DataFrame:
+    """The put-away kits whose health in the snapshot contradicts their fill in booked pieces.
+
+    ``FALSELY_VALID`` kits lack pieces, usually hidden by a surplus. ``FALSELY_SHORT`` kits are complete,
+    usually with a tag that was last seen elsewhere.
+    """
+    health, state = F.col("kit_health"), F.col("state")
+    finding = F.when((health == rules.VALID) & state.isin("PARTIAL", "EMPTY"), "FALSELY_VALID").when(
+        health.isin(rules.INVALID, rules.EMPTY, rules.REPLENISHMENT) & (state == "COMPLETE"), "FALSELY_SHORT"
+    )
+    return (
+        snapshot.join(completeness(warehouse, site_kits(warehouse)), "kit_stock_id")
+        .select("kit_stock_id", *PAIR, health, state, "missing_pieces", "surplus_pieces", finding.alias("finding"))
+        .where(F.isnotnull("finding"))
+    )
+
+
+def stale_tracked_kits(tracked: DataFrame, stock: DataFrame) -> DataFrame:
+    """The tracked kits whose stock row is now ``DELETED``, or ``RELABELLED`` with another product or serial."""
+    current = stock.selectExpr("id AS kit_stock_id", "struct(product_id, serial_id) AS now")
+    unchanged = F.expr("now.product_id <=> kit_product_id AND now.serial_id <=> kit_serial_id")
+    return (
+        tracked.join(current, "kit_stock_id", "left")
+        .where(F.isnull("now") | ~unchanged)
+        .selectExpr(
+            "kit_stock_id",
+            *PAIR,
+            "if(now IS NULL, 'DELETED', 'RELABELLED') AS finding",
+            "now.product_id AS current_product_id",
+            "now.serial_id AS current_serial_id",
+        )
+    )
+
+
+def mistyped_numbers(warehouse: Warehouse, watchlist: DataFrame) -> DataFrame:
+    """The watched kit numbers that no product has, each with the catalogue number that was probably meant.
+
+    Numbers look alike if they differ only in case, white space and punctuation. ``suggestion`` is the
+    lowest of the ``look_alikes``, and null if there are none.
+    """
+    spelling = F.upper(F.regexp_replace(NUMBER, r"[^\p{L}\p{N}]", ""))
+    catalogue = warehouse.product.withColumnRenamed("product_number", NUMBER)
+    alike = catalogue.groupBy(spelling.alias("spelling")).agg(
+        F.min(NUMBER).alias("suggestion"), F.count_distinct(NUMBER).alias("look_alikes")
+    )
+    watched = watchlist.groupBy(NUMBER).agg(F.count_distinct(SERIAL).alias("watched_serials"))
+    unknown = drop_matching(watched, catalogue, NUMBER).withColumn("spelling", spelling)
+    return spread_join(unknown, alike, "spelling", "left").drop("spelling").fillna(0, "look_alikes")

@@ -14,7 +14,7 @@ from kitwright.distributed.joins import keep_matching, spread_join
 from kitwright.distributed.sequences import runs
 from kitwright.functions.predicates import has_pieces, is_kit, is_kit_content
 from kitwright.functions.times import moment
-from kitwright.operators.fill import KIT_COMPONENT, fill_state, requirements
+from kitwright.operators.fill import KIT_COMPONENT, all_kits, fill_state, requirements
 from kitwright.schemas import STOCK_ATTRIBUTES
 from kitwright.warehouse import Warehouse
 
@@ -102,7 +102,7 @@ def daily_completeness(warehouse: Warehouse, changes: DataFrame, first_day: date
         .agg(F.array(*[F.sum(F.when(stands_on(d), F.col("quantity_available"))) for d in range(days)]).alias("held"))
     )
     version = ["kit_stock_id", "from_day", "to_day"]
-    kits = versions.where(is_kit()).selectExpr("id AS kit_stock_id", "from_day", "to_day", "product_id AS kit_product_id")
+    kits = all_kits(warehouse.with_tables(stock=versions)).select(*version, "kit_product_id")
     lines = spread_join(spread_join(kits, requirements(warehouse), "kit_product_id"), held, KIT_COMPONENT, "left")
     required = F.zeroifnull("required_quantity")
     lacks = [F.sum(F.greatest(required - F.zeroifnull(F.get("held", d)), F.lit(0))) for d in range(days)]

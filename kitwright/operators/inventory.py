@@ -38,9 +38,9 @@ def _products_as(warehouse: Warehouse, role: str) -> DataFrame:
 
 
 def _with_component(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Swap ``product_id`` for the component's id, numbers and description, all null if it is unknown."""
+    """Add the id, numbers and description of the component with ``product_id``, all null if it is unknown."""
     components = _products_as(warehouse, "component").withColumn("product_id", F.col("component_product_id"))
-    return spread_join(rows, components, "product_id", "left").drop("product_id")
+    return spread_join(rows, components, "product_id", "left")
 
 
 def with_bin(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -54,10 +54,23 @@ def with_bin(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return spread_join(rows, bins, ["container_type", "container_id"], "left")
 
 
-def _located(rows: DataFrame, warehouse: Warehouse, scope: Scope | None) -> DataFrame:
-    """Stock rows with the kit number, serial and ``kit_bin`` under which the status job knows them."""
-    identified = with_identity(rows, warehouse, scope)
-    return with_bin(identified, warehouse).withColumn("kit_bin", F.coalesce("bin_label", F.lit(NO_BIN)))
+def as_units(rows: DataFrame, warehouse: Warehouse, config: Config, scope: Scope | None = None) -> DataFrame:
+    """Stock rows with the number, serial and bin under which the status job knows them.
+
+    ``is_site_kit`` tells the kits at the site from the rows that can only hold the site's contents.
+    """
+    return with_bin(with_identity(rows, warehouse, scope), warehouse).select(
+        "location_id",
+        F.col("id").alias("kit_stock_id"),
+        "kit_product_number",
+        "kit_serial_id",
+        "kit_serial_number",
+        F.coalesce("bin_label", F.lit(NO_BIN)).alias("kit_bin"),
+        F.col("container_id").alias("kit_container_id"),
+        "hold_reason",
+        "hold_note",
+        (is_kit() & at_site(config.site)).alias("is_site_kit"),
+    )
 
 
 def kit_products(warehouse: Warehouse, config: Config) -> DataFrame:
@@ -80,42 +93,28 @@ def bill_lines(warehouse: Warehouse, config: Config) -> DataFrame:
     )
     lines = _with_component(listed.unionByName(unlisted, allowMissingColumns=True), warehouse)
     return (
-        spread_join(lines, kit_products(warehouse, config), "kit_product_id")
+        spread_join(lines.drop("product_id"), kit_products(warehouse, config), "kit_product_id")
         .withColumn("resolved", F.col("component_product_number").isNotNull().cast("int"))
         .distinct()
     )
 
 
-def kit_instances(warehouse: Warehouse, config: Config, scope: Scope | None = None) -> DataFrame:
+def kit_instances(warehouse: Warehouse, config: Config) -> DataFrame:
     """One row per physical kit at the site, with its serial, bin and hold."""
-    kits = warehouse.stock.where(is_kit() & at_site(config.site))
-    return _located(kits, warehouse, scope).selectExpr(
-        "location_id",
-        "id AS kit_stock_id",
-        "kit_product_number",
-        "kit_serial_id",
-        "kit_serial_number",
-        "kit_bin",
-        "container_id AS kit_container_id",
-        "hold_reason",
-        "hold_note",
-    )
+    return as_units(warehouse.stock, warehouse, config).where("is_site_kit").drop("is_site_kit")
 
 
-def contained_stock(warehouse: Warehouse, config: Config, scope: Scope | None = None) -> DataFrame:
+def contained_stock(warehouse: Warehouse, config: Config, units: DataFrame | None = None) -> DataFrame:
     """The site's components that are booked inside another stock row, summed per holder, product and lot.
 
-    The holder may be of any type and at any location, but must have a product number.
+    The holder may be of any type and at any location, but must have a product number. If ``units`` are
+    given, it must be one of them.
     """
     contents = warehouse.stock.where(is_kit_content() & at_site(config.site))
-    candidates = warehouse.stock
-    if scope is None:
-        candidates = candidates.join(contents.selectExpr("container_id AS id").distinct(), "id", "left_semi")
-    holders = (
-        _located(candidates, warehouse, scope)
-        .where(F.col(NUMBER).isNotNull())
-        .selectExpr("id AS container_id", *PAIR, "kit_bin")
-    )
+    if units is None:
+        filled = warehouse.stock.join(contents.selectExpr("container_id AS id").distinct(), "id", "left_semi")
+        units = as_units(filled, warehouse, config).where(F.isnotnull(NUMBER))
+    holders = units.selectExpr("kit_stock_id AS container_id", *PAIR, "kit_bin")
     lots = warehouse.product_lot.toDF("lot_id", "component_lot_number")
     booked = (
         spread_join(contents, holders, "container_id")
@@ -125,7 +124,7 @@ def contained_stock(warehouse: Warehouse, config: Config, scope: Scope | None =
     return spread_join(_with_component(booked, warehouse), lots, "lot_id", "left")
 
 
-def tagged_contents(warehouse: Warehouse, config: Config, scope: Scope | None = None) -> DataFrame:
+def tagged_contents(warehouse: Warehouse, config: Config, units: DataFrame | None = None) -> DataFrame:
     """What kits hold according to both the bookings and the tags, one row per tag.
 
     A booking counts once for every tag row of its lot that was last seen in the same holder. So each
@@ -135,7 +134,7 @@ def tagged_contents(warehouse: Warehouse, config: Config, scope: Scope | None =
         "last_known_container_id AS container_id", "product_lot_id AS lot_id", "tag_number"
     )
     return (
-        spread_join(contained_stock(warehouse, config, scope), tags, ["container_id", "lot_id"])
+        spread_join(contained_stock(warehouse, config, units), tags, ["container_id", "lot_id"])
         .groupBy(*IDENTITY, "kit_bin", "component_edi_number", "component_lot_number", "tag_number")
         .agg(F.sum("quantity").alias("quantity"))
     )
@@ -169,18 +168,21 @@ def recent_transfers(warehouse: Warehouse, config: Config) -> DataFrame:
     )
 
 
-def inbound_transfer_counts(warehouse: Warehouse, config: Config) -> DataFrame:
+def inbound_transfer_counts(warehouse: Warehouse, config: Config, products: DataFrame | None = None) -> DataFrame:
     """Per site and serial id, the number of transfers on their way to a kit that stands there.
 
-    The target product only needs the same number as the kit's, not the same id.
+    The target must be one of the ``kit_products``, which a caller that has them may pass in. It only
+    needs the same number as the kit's product, not the same id.
     """
-    targets = kit_products(warehouse, config).selectExpr("kit_product_id AS product_id", NUMBER)
+    if products is None:
+        products = kit_products(warehouse, config)
+    targets = products.selectExpr("kit_product_id AS product_id", NUMBER).distinct()
     addressed = spread_join(recent_transfers(warehouse, config), targets, "product_id")
-    kits = with_identity(warehouse.stock.where(is_kit() & at_site(config.site)), warehouse)
+    numbers = warehouse.product.selectExpr("id AS product_id", f"product_number AS {NUMBER}")
+    kits = spread_join(warehouse.stock.where(is_kit() & at_site(config.site)), numbers, "product_id")
     return (
-        keep_matching(
-            addressed.withColumnRenamed("serial_id", "kit_serial_id"), kits, ["location_id", NUMBER, "kit_serial_id"]
-        )
-        .groupBy("location_id", "kit_serial_id")
+        keep_matching(addressed, kits, ["location_id", NUMBER, "serial_id"])
+        .groupBy("location_id", F.col("serial_id").alias("kit_serial_id"))
         .agg(F.count("*").alias("number_of_transfers_in"))
+        .join(warehouse.product_serial, F.col("kit_serial_id") == F.col("id"), "left_semi")
     )

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitwright.distributed.joins import drop_matching, spread_join
-from kitwright.distributed.scratch import materialize, materialize_measured
+from kitwright.distributed.scratch import materialize
 from kitwright.distributed.sequences import Sequences
 from kitwright.distributed.sets import fingerprint
-from kitwright.operators.fill import all_kits, bill_balances, pieces_inside, usable_lines
+from kitwright.operators.fill import all_kits, pieces_inside, usable_lines
 from kitwright.warehouse import Warehouse
 
 
@@ -87,57 +87,28 @@ def identify_unlabelled_kits(warehouse: Warehouse, common_from: int = 100) -> Da
     """For each kit without a known product, the bill most similar to what it holds, if any shares a part.
 
     Kits meet bills one by one only through rare components. Those on at least ``common_from`` bills
-    are compared by *profile*, the set of common components that a kit or bill has: among the bills of
-    one profile that share nothing rare with a kit, the smallest is always the most similar. The
+    are looked at only for kits whose best match they could still beat or tie, and then in bulk. The
     setting moves work between the two ways and never changes the result.
     """
-    unlabelled = drop_matching(all_kits(warehouse), warehouse.product.selectExpr("id AS kit_product_id"), "kit_product_id")
-    unlabelled = materialize(unlabelled.select("kit_stock_id"))
+    known = warehouse.product.selectExpr("id AS kit_product_id")
+    unlabelled = materialize(drop_matching(all_kits(warehouse), known, "kit_product_id").select("kit_stock_id"))
     held = spread_join(pieces_inside(warehouse), unlabelled, "kit_stock_id", "left_semi")
     contents = held.selectExpr("kit_stock_id AS owner", "component_product_id AS component").dropna().distinct()
 
-    bills = bill_sets(warehouse.product_component)
-    commonness = bills.groupBy("component").agg((F.count("*") >= common_from).alias("common"))
-    kit_rows = _profiled(spread_join(contents, commonness, "component", "left"), "kit")
-    bill_rows = _profiled(spread_join(bills, commonness, "component"), "bill")
+    bill_members = bill_sets(warehouse.product_component)
+    commonness = bill_members.groupBy("component").agg((F.count("*") >= common_from).alias("common"))
+    kits = _profiled(spread_join(contents, commonness, "component", "left"), "kit")
+    bills = _profiled(spread_join(bill_members, commonness, "component"), "bill")
 
-    profiles = ["kit_profile", "bill_profile"]
-    kit_common, bill_common = kit_rows.where("common"), bill_rows.where("common")
-    common_overlap = (
-        spread_join(
-            kit_common.select("kit_profile", "component").distinct(),
-            bill_common.select("bill_profile", "component").distinct(),
-            "component",
-        )
-        .groupBy(profiles)
-        .agg(F.count("*").alias("common_shared"))
-    )
-    rare_overlap = (
-        spread_join(kit_rows.where("NOT common"), bill_rows.where("NOT common").drop("common"), "component")
-        .groupBy("kit", "bill", *profiles)
-        .agg(F.count("*").alias("rare_shared"))
-    )
-    smallest_bills = bill_common.groupBy("bill_profile").agg(F.min("bill").alias("bill"))
-    best_per_overlap = (
-        spread_join(common_overlap, smallest_bills, "bill_profile")
-        .groupBy("kit_profile", "common_shared")
-        .agg(F.min("bill").alias("bill"))
-    )
-    candidates = spread_join(rare_overlap, common_overlap, profiles, "left").unionByName(
-        spread_join(kit_common.select("kit", "kit_profile").distinct(), best_per_overlap, "kit_profile"),
-        allowMissingColumns=True,
-    )
-    shared = F.zeroifnull("rare_shared") + F.zeroifnull("common_shared")
-    similarity = shared / (F.col("kit.size") + F.col("bill.size") - shared)
-    best = candidates.groupBy(F.col("kit.id").alias("kit_stock_id")).agg(
-        F.min(F.struct((-similarity).alias("distance"), F.col("bill.id").alias("id")))["id"].alias("best_product_id"),
-        F.max(similarity).alias("similarity"),
-    )
-    return unlabelled.join(best, "kit_stock_id", "left")
+    by_rare = materialize(_best_matches(_overlaps_through_rare(kits, bills)))
+    rated = spread_join(kits.withColumn("kit_stock_id", F.col("kit.id")), by_rare, "kit_stock_id", "left")
+    still_open = rated.where(F.col("kit_profile.size") / F.col("kit.size") >= F.zeroifnull("similarity"))
+    by_common = _best_matches(_overlaps_through_common(still_open, bills))
+    return unlabelled.join(_most_similar(by_rare.union(by_common)), "kit_stock_id", "left")
 
 
 def _profiled(members: DataFrame, role: str) -> DataFrame:
-    """Each member row with its set, as a struct of size and id, and that set's profile."""
+    """Each member row with its set, as a struct of size and id, and the set's *profile* of common components."""
     sets = (
         members.withColumn("common_component", F.when(F.col("common"), F.col("component")))
         .groupBy("owner")
@@ -150,46 +121,39 @@ def _profiled(members: DataFrame, role: str) -> DataFrame:
     )
 
 
-def components_missing_together(warehouse: Warehouse, min_kits: int = 3) -> DataFrame:
-    """Pairs of components that at least ``min_kits`` partly filled kits both lack, with their lift.
+def _overlaps_through_rare(kits: DataFrame, bills: DataFrame) -> DataFrame:
+    """The number of ``shared`` components of each kit and bill that have a rare one in common."""
+    pair = ["kit", "bill"]
+    rare = spread_join(kits.where("NOT common"), bills.select("bill", "component"), "component").select(pair)
+    asked = spread_join(rare.distinct(), kits.where("common"), "kit")
+    common = spread_join(asked, bills.where("common"), ["bill", "component"], "left_semi").select(pair)
+    return rare.union(common).groupBy(pair).agg(F.count("*").alias("shared"))
 
-    Components that too few kits lack are dropped first, and kits that lack the same set count as one
-    weighted kit, so a pair is formed once per different set and not once per kit.
+
+def _overlaps_through_common(kits: DataFrame, bills: DataFrame) -> DataFrame:
+    """For each kit and each number of ``shared`` common components, the smallest bill that has so many.
+
+    No other bill can win on common components alone. Profiles are compared, not their many owners.
     """
-    balances = materialize(
-        bill_balances(warehouse, all_kits(warehouse)).selectExpr(
-            "kit_stock_id AS owner", "component_product_id AS component", "missing_quantity > 0 AS lacks", "held_quantity > 0 AS holds"
-        )
-    )
-    kits = (
-        balances.withColumn("lack", F.when(F.col("lacks"), F.col("component")))
-        .groupBy("owner")
-        .agg(fingerprint("lack").alias("print"), (F.bool_or("lacks") & F.bool_or("holds")).alias("partial"))
-    )
-    patterns, measured = materialize_measured(
-        kits.where("partial").groupBy("print").agg(F.min("owner").alias("owner"), F.count("*").alias("kits")),
-        partial_kits=F.zeroifnull(F.sum("kits")),
-    )
-    lacks = spread_join(balances.where("lacks"), patterns, "owner")
-    support = lacks.groupBy("component").agg(F.sum("kits").alias("support")).where(F.col("support") >= min_kits)
-    frequent = materialize(spread_join(lacks, support, "component").select("owner", "kits", "component", "support"))
-    pairs = spread_join(
-        frequent.selectExpr("owner", "kits", "component AS component_a", "support AS kits_a"),
-        frequent.selectExpr("owner", "component AS component_b", "support AS kits_b"),
-        "owner",
+    kits, bills = kits.where("common"), bills.where("common")
+    smallest = bills.groupBy("bill_profile", "component").agg(F.min("bill").alias("bill"))
+    best_per_overlap = (
+        spread_join(kits.select("kit_profile", "component").distinct(), smallest, "component")
+        .groupBy("kit_profile", "bill")
+        .agg(F.count("*").alias("shared"))
+        .groupBy("kit_profile", "shared")
+        .agg(F.min("bill").alias("bill"))
     )
-    expected = F.col("kits_a").cast("double") * F.col("kits_b")
-    return (
-        pairs.where(F.col("component_a") < F.col("component_b"))
-        .groupBy("component_a", "component_b", "kits_a", "kits_b")
-        .agg(F.sum("kits").alias("kits_both"))
-        .where(F.col("kits_both") >= min_kits)
-        .select(
-            "component_a",
-            "component_b",
-            "kits_both",
-            "kits_a",
-            "kits_b",
-            (F.col("kits_both") * float(measured["partial_kits"]) / expected).alias("lift"),
-        )
+    return spread_join(kits.select("kit", "kit_profile").distinct(), best_per_overlap, "kit_profile")
+
+
+def _best_matches(overlaps: DataFrame) -> DataFrame:
+    similarity = "shared / (kit.size + bill.size - shared) AS similarity"
+    return _most_similar(overlaps.selectExpr("kit.id AS kit_stock_id", "bill.id AS best_product_id", similarity))
+
+
+def _most_similar(matches: DataFrame) -> DataFrame:
+    best_first = F.struct(-F.col("similarity"), "best_product_id")
+    return matches.groupBy("kit_stock_id").agg(
+        F.min_by("best_product_id", best_first).alias("best_product_id"), F.max("similarity").alias("similarity")
     )

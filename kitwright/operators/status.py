@@ -3,16 +3,18 @@
 The totals are defined over *reconciled lines*: every bill line of a kit, repeated for each tag found
 on it and again for each shelf pack of its component. A component that nearly every kit needs makes
 those lines grow with kits times packs. Only the two drill-downs that show them build them; the totals
-and the status are worked out from counts, in time linear in the inputs.
+and the status are worked out from counts, with one row per kit and bill line.
 """
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitwright.config import Config
 from kitwright.distributed.joins import spread_join
+from kitwright.distributed.scratch import materialize, side_by_side
 from kitwright.functions import labels
 from kitwright.functions.rules import classify_health, recommend_action
 from kitwright.operators import inventory
@@ -26,6 +28,14 @@ _IN_KIT = [*IDENTITY, "component_edi_number"]
 _ON_SHELF = ["location_id", "component_product_id"]
 
 
+class _Stored(NamedTuple):
+    """The narrow extracts of stock that are each used more than once, and so are written down first."""
+
+    units: DataFrame
+    bills: DataFrame
+    packs: DataFrame
+
+
 class Reconciliation:
     """The kits in scope at a site, set against their bills, contents, shelves and transfers.
 
@@ -35,16 +45,17 @@ class Reconciliation:
 
     def __init__(self, warehouse: Warehouse, scope: Scope, config: Config) -> None:
         self._warehouse = warehouse
-        self._scope = scope
         self._config = config
+        self._units = inventory.as_units(warehouse.stock, warehouse, config, scope)
+        self._described_bills = inventory.bill_lines(warehouse, config)
 
     def expected_contents(self) -> DataFrame:
         """Every bill line of every kit."""
-        return spread_join(self._kits, self._bills, NUMBER)
+        return spread_join(self._units.where("is_site_kit"), self._described_bills, NUMBER)
 
     def health(self) -> DataFrame:
-        """Each kit with its totals and ``kit_health``, per product id and per resolved or unresolved lines."""
-        transfers = inventory.inbound_transfer_counts(self._warehouse, self._config)
+        """Each kit with its totals and ``kit_health``, per product id and per value of ``resolved``."""
+        transfers = inventory.inbound_transfer_counts(self._warehouse, self._config, self._stored.bills)
         health = classify_health(
             missing=F.col("pieces_missing"),
             lines=F.col("line_count"),
@@ -70,7 +81,7 @@ class Reconciliation:
         return (
             self._with_exact_pack(self.health())
             .withColumn("pack", F.explode(packs))
-            .where(F.col("pack").isNotNull())
+            .where(F.isnotnull("pack"))
             .withColumns(
                 {
                     "potential_action_on_kit": action,
@@ -84,7 +95,7 @@ class Reconciliation:
 
     def lines(self) -> DataFrame:
         """The reconciled lines themselves, each with its kit's totals and health."""
-        return self._lines_with(self._contents)
+        return self._lines_of(self._stored.bills, self._contents)
 
     def component_detail(self) -> DataFrame:
         """The reconciled lines with each lot's tags folded into one sorted list, and names spelled out."""
@@ -94,7 +105,7 @@ class Reconciliation:
             .agg(F.sort_array(F.collect_list("tag_number")).alias("tags"))
             .withColumn("tags", F.when(F.size("tags") > 0, F.array_join("tags", ",")))
         )
-        return self._lines_with(lots).withColumns(
+        return self._lines_of(self._described_bills, lots).withColumns(
             {
                 "kit_name": labels.kit_name(F.col(NUMBER), F.col(SERIAL)),
                 "total_pieces_in_kit": F.col("line_count") - F.col("pieces_missing"),
@@ -103,61 +114,51 @@ class Reconciliation:
         )
 
     @cached_property
-    def _kits(self) -> DataFrame:
-        return inventory.kit_instances(self._warehouse, self._config, self._scope)
-
-    @cached_property
-    def _bills(self) -> DataFrame:
-        return inventory.bill_lines(self._warehouse, self._config)
+    def _stored(self) -> _Stored:
+        bills = self._described_bills.select(
+            NUMBER, *_BILL_PART, "component_product_id", "component_edi_number", "required_quantity"
+        )
+        packs = inventory.shelf_rows(self._warehouse, self._config.site).selectExpr(
+            "location_id",
+            "product_id AS component_product_id",
+            "quantity_available AS component_qty_on_shelf",
+            "component_bin",
+        )
+        # Packs of equal size under one bin label count once.
+        extracts = [self._units, bills.distinct(), packs.distinct()]
+        return _Stored(*side_by_side(packs.sparkSession, materialize, extracts))
 
     @cached_property
-    def _bare_bills(self) -> DataFrame:
-        """The same lines without their descriptions, which then are never read."""
-        return self._bills.select(
-            NUMBER, *_BILL_PART, "component_product_id", "component_edi_number", "required_quantity"
-        ).distinct()
+    def _kits(self) -> DataFrame:
+        return self._stored.units.where("is_site_kit")
 
     @cached_property
     def _contents(self) -> DataFrame:
-        tagged = inventory.tagged_contents(self._warehouse, self._config, self._scope)
+        tagged = inventory.tagged_contents(self._warehouse, self._config, self._stored.units)
         return tagged.selectExpr(
             *_IN_KIT, "component_lot_number", "tag_number", "quantity AS component_qty_in_kit"
         ).distinct()
 
-    @cached_property
-    def _packs(self) -> DataFrame:
-        """Shelf packs; those of equal size under one bin label count once."""
-        return (
-            inventory.shelf_rows(self._warehouse, self._config.site)
-            .selectExpr(
-                "location_id",
-                "product_id AS component_product_id",
-                "quantity_available AS component_qty_on_shelf",
-                "component_bin",
-            )
-            .distinct()
-        )
-
     def _totals(self) -> DataFrame:
         """``line_count``, ``pieces_missing`` and the range of pack sizes, per identity and part of a bill."""
         bookings = self._kits.groupBy(IDENTITY).agg(F.count("*").alias("bookings"))
         in_kit = self._contents.groupBy(_IN_KIT).agg(
             F.count("*").alias("tags"), F.sum("component_qty_in_kit").alias("held")
         )
-        on_shelf = self._packs.groupBy(_ON_SHELF).agg(
+        on_shelf = self._stored.packs.groupBy(_ON_SHELF).agg(
             F.count("*").alias("packs"),
             F.min("component_qty_on_shelf").alias("smallest_pack"),
             F.max("component_qty_on_shelf").alias("largest_pack"),
         )
-        expected = spread_join(bookings, self._bare_bills, NUMBER)
-        counted = spread_join(spread_join(expected, in_kit, _IN_KIT, "left"), on_shelf, _ON_SHELF, "left")
+        expected = spread_join(bookings, self._stored.bills, NUMBER)
+        counted = spread_join(expected.join(in_kit, _IN_KIT, "left"), on_shelf, _ON_SHELF, "left")
 
         tags = F.coalesce("tags", F.lit(1))
         repeats = F.col("bookings") * F.coalesce("packs", F.lit(1))
         parts = counted.groupBy(*IDENTITY, *_BILL_PART).agg(
             F.sum(repeats * tags).alias("lines"),
             F.sum(repeats * (tags * F.col("required_quantity") - F.zeroifnull("held"))).alias("missing"),
-            F.bool_or(F.col("packs").isNull()).alias("has_unshelved"),
+            F.bool_or(F.isnull("packs")).alias("has_unshelved"),
             F.min("smallest_pack").alias("smallest_pack"),
             F.max("largest_pack").alias("largest_pack"),
         )
@@ -173,16 +174,17 @@ class Reconciliation:
         """Look for a pack of exactly the missing pieces, once per component, where one could exist."""
         missing = F.col("pieces_missing")
         possible = (F.col("smallest_pack") < missing) & (missing < F.col("largest_pack"))
-        components = self._bare_bills.select(*_BILL_PART, "component_product_id", F.lit(True).alias("possible"))
-        sizes = self._packs.selectExpr(
+        components = self._stored.bills.selectExpr(*_BILL_PART, "component_product_id", "true AS possible")
+        sizes = self._stored.packs.selectExpr(
             *_ON_SHELF, "component_qty_on_shelf AS pieces_missing", "component_qty_on_shelf AS exact_pack"
         ).distinct()
-        probes = spread_join(health.withColumn("possible", possible), components, [*_BILL_PART, "possible"], "left")
+        asking = health.withColumn("possible", possible)
+        probes = spread_join(asking, components, [*_BILL_PART, "possible"], "left")
         return spread_join(probes, sizes, [*_ON_SHELF, "pieces_missing"], "left")
 
-    def _lines_with(self, contents: DataFrame) -> DataFrame:
-        expected = spread_join(self.health(), self._bills.drop(NUMBER), _BILL_PART)
+    def _lines_of(self, bills: DataFrame, contents: DataFrame) -> DataFrame:
+        expected = spread_join(self.health(), bills.drop(NUMBER), _BILL_PART)
         filled = spread_join(expected, contents, _IN_KIT, "left")
-        return spread_join(filled, self._packs, _ON_SHELF, "left").fillna(
+        return spread_join(filled, self._stored.packs, _ON_SHELF, "left").fillna(
             0, ["component_qty_in_kit", "component_qty_on_shelf"]
         )

@@ -80,7 +80,9 @@ def with_identity(rows: DataFrame, warehouse: Warehouse, scope: Scope | None = N
     scope, only the rows in it are kept, and the two look-up tables are narrowed before they are joined.
     """
     numbers = warehouse.product.selectExpr("id AS product_id", "id AS kit_product_id", f"product_number AS {NUMBER}")
-    serials = warehouse.product_serial.selectExpr("id AS serial_id", "id AS kit_serial_id", f"serial_number AS {SERIAL}")
+    serials = warehouse.product_serial.selectExpr(
+        "id AS serial_id", "id AS kit_serial_id", f"serial_number AS {SERIAL}"
+    )
     how = "left"
     if scope is not None:
         numbers = _admitted(numbers, scope.numbers, NUMBER)

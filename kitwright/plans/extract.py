@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kitwright.distributed.scratch import side_by_side
 from kitwright.operators.changes import apply_changes
 from kitwright.operators.tags import apply_reads
 from kitwright.schemas import WAREHOUSE_SCHEMAS
@@ -33,8 +34,7 @@ class Extract:
         Every table is opened before any is written, so a missing table or column changes nothing.
         """
         tables = {name: conform(source.table(name), schema, name) for name, schema in WAREHOUSE_SCHEMAS.items()}
-        for name, rows in tables.items():
-            self.table(name).replace(blanks_to_null(rows))
+        side_by_side(self._spark, lambda name: self.table(name).replace(blanks_to_null(tables[name])), tables)
 
     def merge_stock_changes(self, changes: DataFrame, base: Warehouse | None = None) -> DataFrame:
         """Store the stock after the changes, and return it. ``base`` stands in until a copy is stored."""

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitwright.config import Config
 from kitwright.operators import audits, sampling, similarity
-from kitwright.queries._shared import AT_EXTRACT, saved_watchlist
+from kitwright.operators.changes import apply_changes
+from kitwright.operators.validation import snapshot_rows
+from kitwright.queries._shared import AT_EXTRACT, merged_watchlist, reconcile_watched, saved_watchlist
+from kitwright.queries.outputs import track_watched_kits
 from kitwright.sources.inputs import InputFolder
 
 
@@ -20,6 +23,25 @@ def unwatched_kits_in_scope(spark: SparkSession, data_dir: str, config: Config =
     return audits.unwatched_kits_in_scope(inputs, saved_watchlist(inputs), config)
 
 
+def mistyped_kit_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Announced kit numbers that the catalogue lacks, with the number that the sender probably meant."""
+    inputs = InputFolder(spark, data_dir)
+    return audits.mistyped_numbers(inputs, merged_watchlist(inputs))
+
+
+def misjudged_kits(spark: SparkSession, data_dir: str, config: Config = AT_EXTRACT) -> DataFrame:
+    """Kits that the snapshot calls valid though they lack pieces, or short though they are complete."""
+    snapshot = snapshot_rows(reconcile_watched(spark, data_dir, config).status())
+    return audits.misjudged_kits(InputFolder(spark, data_dir), snapshot)
+
+
+def stale_tracked_kits(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Tracked kits, which are never updated, whose stock row the changes have since deleted or relabelled."""
+    inputs = InputFolder(spark, data_dir)
+    stock = apply_changes(inputs.stock, inputs.table("stock_change"))
+    return audits.stale_tracked_kits(track_watched_kits(spark, data_dir, store), stock)
+
+
 def duplicate_kit_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kit numbers and serials that are booked on several stock rows."""
     return audits.duplicate_identities(InputFolder(spark, data_dir))

@@ -83,11 +83,9 @@ def run_commands(
         "warehouse": data_dir,
         "manifests": inputs.path_of("manifest_file"),
         "seed-registry": inputs.path_of("watch_registry"),
-        "site": config.site,
-        "as-of": config.as_of,
     }
     arguments = ["update", "clear", "run", *[f"--{name}={value}" for name, value in options.items()]]
-    cli.execute(spark, cli.parse_arguments(arguments))
+    cli.execute(spark, cli.parse_arguments(arguments), config)
     return Outputs.in_folder(spark, store).stored_kits()
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitwright.operators import allocation, fill, similarity, supply
+from kitwright.operators import allocation, co_shortage, fill, supply
 from kitwright.sources.inputs import InputFolder
 
 
@@ -35,7 +35,7 @@ def fill_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def components_missing_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of components that tend to be missing from the same kits."""
-    return similarity.components_missing_together(InputFolder(spark, data_dir))
+    return co_shortage.components_missing_together(InputFolder(spark, data_dir))
 
 
 def net_component_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kitwright.config import Config
-from kitwright.distributed.scratch import materialize
+from kitwright.distributed.scratch import materialize, side_by_side
 from kitwright.operators import reports, transfers, workload
 from kitwright.operators.changes import apply_changes
 from kitwright.operators.status import Reconciliation
@@ -34,9 +34,11 @@ def status_changes_between_runs(spark: SparkSession, data_dir: str, config: Conf
         stock=materialize(apply_changes(inputs.stock, inputs.table("stock_change"))),
         rfid_tag=apply_reads(inputs.rfid_tag, inputs.table("tag_read")),
     )
-    old = reconcile_watched(spark, data_dir, config)
-    new = Reconciliation(week_later, Scope.of(materialize(merged_watchlist(inputs))), config)
-    return reports.status_changes(materialize(snapshot_rows(old.status())), snapshot_rows(new.status()))
+    runs = [
+        reconcile_watched(spark, data_dir, config),
+        Reconciliation(week_later, Scope.of(merged_watchlist(inputs)), config),
+    ]
+    return reports.status_changes(*side_by_side(spark, lambda run: materialize(snapshot_rows(run.status())), runs))
 
 
 def assembly_backlog(spark: SparkSession, data_dir: str, config: Config = AT_EXTRACT) -> DataFrame:

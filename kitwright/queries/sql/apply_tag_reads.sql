@@ -5,6 +5,7 @@ WITH latest AS (
 SELECT * FROM rfid_tag ANTI JOIN latest USING (tag_number)
 UNION ALL
 SELECT tag_number,
-       coalesce(product_lot_id, (SELECT min(t.product_lot_id) FROM rfid_tag AS t WHERE t.tag_number = latest.tag_number)),
+       coalesce(product_lot_id,
+                (SELECT min(t.product_lot_id) FROM rfid_tag AS t WHERE t.tag_number = latest.tag_number)),
        container_type, container_id
 FROM latest

@@ -22,7 +22,8 @@ totalled AS (
 ),
 health_grid (fill, in_assembly, supplied, health) AS (VALUES
     ('full', false, false, 'VALID'), ('full', false, true, 'VALID'), ('full', true, false, 'AWAITING_PUTAWAY'),
-    ('part', false, false, 'INVALID'), ('part', false, true, 'REPLENISHMENT'), ('part', true, false, 'AWAITING_PUTAWAY'),
+    ('part', false, false, 'INVALID'), ('part', false, true, 'REPLENISHMENT'),
+    ('part', true, false, 'AWAITING_PUTAWAY'),
     ('bare', false, false, 'EMPTY'), ('bare', false, true, 'EMPTY'),
     ('bare', true, false, 'AWAITING_STOCK'), ('bare', true, true, 'NEW_KIT_BUILD'),
     ('beyond', false, true, 'REPLENISHMENT')

@@ -1,7 +1,8 @@
 WITH versions AS (
     SELECT * RENAME (id AS stock_id) FROM stock
     UNION ALL BY NAME
-    (SELECT * FROM stock_change QUALIFY row_number() OVER (PARTITION BY stock_id, changed_at ORDER BY change_id DESC) = 1)
+    (SELECT * FROM stock_change
+     QUALIFY row_number() OVER (PARTITION BY stock_id, changed_at ORDER BY change_id DESC) = 1)
 ),
 states AS (
     SELECT *, CASE WHEN op IS DISTINCT FROM 'D' AND stock_type IN (3, 4) AND inventory_type = 3

@@ -43,6 +43,21 @@ def kit_instances(spark: SparkSession, data_dir: str, config: Config = AT_EXTRAC
     return inventory.kit_instances(InputFolder(spark, data_dir), config).drop("location_id")
 
 
+def booked_kit_contents(spark: SparkSession, data_dir: str, config: Config = AT_EXTRACT) -> DataFrame:
+    """What each kit holds according to the stock records alone, before untagged pieces are discounted."""
+    return inventory.contained_stock(InputFolder(spark, data_dir), config).selectExpr(
+        "container_id AS kit_stock_id",
+        "kit_product_number",
+        "kit_serial_number",
+        "kit_bin",
+        "product_id AS component_product_id",
+        "component_edi_number",
+        "lot_id",
+        "component_lot_number",
+        "quantity",
+    )
+
+
 def tagged_kit_contents(spark: SparkSession, data_dir: str, config: Config = AT_EXTRACT) -> DataFrame:
     """What each kit holds according to both the stock records and the tags."""
     return inventory.tagged_contents(InputFolder(spark, data_dir), config).drop("location_id")

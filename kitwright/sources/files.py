@@ -56,11 +56,3 @@ class SharedPath:
             stream.close()
         if self._files.exists(self._path) or not self._files.rename(draft._path, self._path):
             raise FileExistsError(self._text)
-
-    def delete(self) -> None:
-        """Remove the folder now. Only for scratch folders that this run has made."""
-        self._files.delete(self._path, True)
-
-    def delete_on_exit(self) -> None:
-        """Remove the folder when the application ends. Only for scratch folders that this run has made."""
-        self._files.deleteOnExit(self._path)

@@ -74,8 +74,9 @@ class Events:
 
     @classmethod
     def of(cls, rows: DataFrame, time: str) -> Events:
-        stored, span = materialize_measured(rows, earliest=F.min(time).cast("string"), latest=F.max(time).cast("string"))
-        return cls(stored, **span)
+        span = {"earliest": F.min(time).cast("string"), "latest": F.max(time).cast("string")}
+        stored, measured = materialize_measured(rows, **span)
+        return cls(stored, **measured)
 
     def __bool__(self) -> bool:
         return self.earliest is not None

@@ -24,7 +24,11 @@ class ManifestWatchlist(StreamJob):
         super().__init__(spark, folder)
         self._saved = saved
         pairs = schema_of(
-            kit_product_number=TEXT, kit_serial_number=BIGINT, in_registry=BOOLEAN, manifests=BIGINT, first_written_at=TIME
+            kit_product_number=TEXT,
+            kit_serial_number=BIGINT,
+            in_registry=BOOLEAN,
+            manifests=BIGINT,
+            first_written_at=TIME,
         )
         refusals = schema_of(file_name=TEXT, written_at=TIME, reason=TEXT, line_no=INT)
         self.table = KeyedTable(spark, f"{folder}/watchlist", pairs, PAIR)
@@ -36,7 +40,11 @@ class ManifestWatchlist(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.refused.record(refused_manifests(batch))
-        announced = announced_pairs(batch).groupBy(PAIR).agg(F.count("*").alias("files"), F.min("written_at").alias("earliest"))
+        announced = (
+            announced_pairs(batch)
+            .groupBy(PAIR)
+            .agg(F.count("*").alias("files"), F.min("written_at").alias("earliest"))
+        )
         merged = announced.join(self.table.read(), PAIR, "left").select(
             *PAIR,
             F.coalesce("in_registry", F.lit(False)).alias("in_registry"),
@@ -70,5 +78,5 @@ class TrackedKits(StreamJob):
             .select("first.*")
         )
         known = self.table.read().select("kit_stock_id", change_order().alias("known"))
-        earlier = earliest.join(known, "kit_stock_id", "left").where(F.isnull("known") | (change_order() < F.col("known")))
-        self.table.upsert(earlier, batch_id=batch_id)
+        comes_first = F.isnull("known") | (change_order() < F.col("known"))
+        self.table.upsert(earliest.join(known, "kit_stock_id", "left").where(comes_first), batch_id=batch_id)

@@ -181,6 +181,10 @@ def _transfers(chance, kits):
     ]
 
 
+def _change_header(chance, change_id, op, stock_id):
+    return {"change_id": change_id, "changed_at": _feed_time(chance), "op": op, "stock_id": stock_id}
+
+
 def _changes(chance, stock):
     rows = []
     for change_id, before in enumerate(chance.choices(stock[:3], k=60) + chance.choices(stock, k=200)):
@@ -190,10 +194,10 @@ def _changes(chance, stock):
         op = chance.choice("IIUUUDd")
         stock_id = before["id"] + chance.choice([0, 0, 0, 0, 10_000])
         columns = {} if op == "D" and chance.random() < 0.7 else after
-        rows.append({"change_id": change_id, "changed_at": _feed_time(chance), "op": op, "stock_id": stock_id, **columns})
+        rows.append(columns | _change_header(chance, change_id, op, stock_id))
     for change_id in range(1000, 1040):
         placed = content(None, chance.randint(1, 4), chance.choice(COMPONENTS), lot_id=chance.randint(1, 2))
-        rows.append({**placed, "change_id": change_id, "changed_at": _feed_time(chance), "op": "I", "stock_id": 20 * change_id})
+        rows.append(placed | _change_header(chance, change_id, "I", 20 * change_id))
     return rows
 
 
@@ -214,7 +218,8 @@ def _reads(chance, tags, changes):
 
 def _manifests(chance):
     def line():
-        serials = ",".join(chance.choices(["1", "02", "9", "10", "11", "12"] * 8 + ["", str(2**63)], k=chance.randint(1, 3)))
+        tokens = ["1", "02", "9", "10", "11", "12"] * 8 + ["", str(2**63)]
+        serials = ",".join(chance.choices(tokens, k=chance.randint(1, 3)))
         gap = chance.choice(["   "] * 20 + ["\t  ", "  "])
         return f"{chance.choice(KIT_NUMBERS[:-1] + ['K-9'])}{gap}serials {serials}"
 

@@ -24,20 +24,21 @@ def test_allocation_on_odd_tables(spark, odd_dir):
     needs = defaultdict(Counter)
     for kit_id, component, _, site, _, _, _, missing, _ in defined_rows(odd_dir, "site_shortages"):
         needs[kit_id][site, component] = missing
-    supply = Counter({(site, component): pieces for site, component, _, pieces in defined_rows(odd_dir, "shelf_supply")})
+    supply = Counter({(site, part): pieces for site, part, _, pieces in defined_rows(odd_dir, "shelf_supply")})
 
     assert_served_one_by_one(allocate_whole_kits(InputFolder(spark, odd_dir)), needs, supply)
 
 
 def test_allocation_when_all_kits_compete_for_one_component(scattered):
     chance = random.Random(1)
-    bills = {product: {0: 1, **{c: chance.randint(1, 3) for c in chance.sample(range(1, 9), 2)}} for product in range(40)}
+    bills = {p: {0: 1, **{c: chance.randint(1, 3) for c in chance.sample(range(1, 9), 2)}} for p in range(40)}
     shelves = {0: 150, **{component: chance.randint(20, 160) for component in range(1, 9)}}
     warehouse = warehouse_of(
         scattered,
         product_component=[(product, c, quantity) for product, bill in bills.items() for c, quantity in bill.items()],
         storage_bin=[(1, "A", "1", "1", 370)],
-        stock=[kit(id, product_id=id % 40) for id in range(400)] + [pack(1000 + c, 1, c, n) for c, n in shelves.items()],
+        stock=[kit(id, product_id=id % 40) for id in range(400)]
+        + [pack(1000 + component, 1, component, pieces) for component, pieces in shelves.items()],
     )
     needs = {id: Counter(bills[id % 40]) for id in range(400)}
 

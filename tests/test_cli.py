@@ -3,13 +3,15 @@ import json
 
 from kitwright import cli
 from kitwright.plans.outputs import Outputs
+from kitwright.queries.runner import main as run_query
 from kitwright.schemas import WAREHOUSE_SCHEMAS
 from kitwright.sources.inputs import InputFolder
 from tests.support import bag, defined_rows
 
 
 def execute(spark, *arguments):
-    return cli.execute(spark, cli.parse_arguments([*arguments, "--as-of=2024-01-31"]))
+    parsed = cli.parse_arguments([*arguments, "--as-of=2024-01-31"])
+    return cli.execute(spark, parsed, cli.config_from(parsed))
 
 
 def test_commands_run_in_their_fixed_order(spark, odd_dir, tmp_path):
@@ -57,3 +59,9 @@ def test_a_run_from_a_database_into_a_database(spark, database, odd_dir, tmp_pat
     outputs = Outputs.in_database(database, str(tmp_path), prefix="reports.")
     assert bag(outputs.tracked_kits.table.read()) == bag(defined_rows(odd_dir, "track_watched_kits"))
     assert bag(outputs.status_snapshot.table.read()) == bag(defined_rows(odd_dir, "publish_status_snapshot"))
+
+
+def test_any_query_runs_by_name_into_a_new_folder(spark, odd_dir, tmp_path):
+    run_query(["open_transfer_aging", f"--data={odd_dir}", f"--to={tmp_path}/result", "--as-of=2024-01-31"])
+
+    assert bag(spark.read.parquet(f"{tmp_path}/result")) == bag(defined_rows(odd_dir, "open_transfer_aging"))

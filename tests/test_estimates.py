@@ -70,7 +70,8 @@ def test_each_stratum_gives_exactly_its_share_whatever_the_layout(spark, scatter
     strata = {
         row["id"]: (row["location_id"], (row["hold_reason"] or 0) > 0)
         for row in odd["stock"]
-        if row["stock_type"] in (3, 4) and row["inventory_type"] == 3 and row["location_type"] == 1 and row["location_id"]
+        if row["stock_type"] in (3, 4) and row["inventory_type"] == 3
+        if row["location_type"] == 1 and row["location_id"] is not None
     }
     sizes = Counter(strata.values())
     quotas = {stratum: ceil(size / (5 if stratum[1] else 20)) for stratum, size in sizes.items()}

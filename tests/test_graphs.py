@@ -35,7 +35,8 @@ def passes(monkeypatch):
 
 
 def test_chains_end_where_a_walk_does(spark, passes):
-    parents = dict(CHAIN) | {source + 1000: target + 1000 for source, target in random_edges(1) if abs(source) + abs(target) < 999}
+    chance = random.Random(1)
+    parents = dict(CHAIN) | {node: chance.randrange(1000, 1060) for node in range(1000, 1050)}
     parents |= {-1: -1, -2: -3, -3: -4, -4: -2, -5: -2}
 
     def walk(node):

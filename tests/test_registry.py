@@ -48,7 +48,8 @@ def documents_of(spark, bodies):
 @pytest.fixture(scope="module")
 def readings(spark):
     documents = documents_of(spark, DOCUMENTS)
-    readable = {row.file_name: dict(map(tuple, row.entries)) for row in parse_documents(documents).collect() if not row.fault}
+    parsed = parse_documents(documents).collect()
+    readable = {row.file_name: dict(map(tuple, row.entries)) for row in parsed if not row.fault}
     return readable | {row.file_name: row.reason for row in unreadable_documents(documents).collect()}
 
 
@@ -58,7 +59,8 @@ def test_a_document_is_read_whole_or_not_at_all(readings, body):
 
 
 def test_a_null_serial_is_left_only_for_numbers_without_any(spark):
-    documents = documents_of(spark, ['{"data": {"A": [], "B": [], "C": [1, 1]}}', '{"data": {"A": [], "B": [1], "C": [1]}}'])
+    bodies = ['{"data": {"A": [], "B": [], "C": [1, 1]}}', '{"data": {"A": [], "B": [1], "C": [1]}}']
+    documents = documents_of(spark, bodies)
 
     assert bag(tidy(registry_pairs(documents))) == bag([("A", None), ("B", 1), ("C", 1)])
 

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from kitwright.operators.co_shortage import components_missing_together
 from kitwright.operators.similarity import identify_unlabelled_kits, similar_bills
 from kitwright.sources.inputs import InputFolder
 from tests.support import bag, content, defined_rows, frame, kit, warehouse_of
@@ -15,10 +16,11 @@ SEAL = -1
 def test_similar_bills_equal_comparing_all_pairs(scattered, threshold):
     chance = random.Random(1)
     bases = [chance.sample(range(60), size) for size in (1, 3, 4, 5, 8, 9, 10, 14, 25)]
-    bills = {
-        product: {SEAL, *[c for c in chance.choice(bases) if chance.random() < 0.9], *chance.sample(range(200), product % 2)}
-        for product in range(150)
-    }
+
+    def variant(extras):
+        return {SEAL, *[c for c in chance.choice(bases) if chance.random() < 0.9], *chance.sample(range(200), extras)}
+
+    bills = {product: variant(extras=product % 2) for product in range(150)}
     expected = [
         (a, b, len(bills[a] & bills[b]), len(bills[a] & bills[b]) / len(bills[a] | bills[b]))
         for a, b in combinations(bills, 2)
@@ -49,3 +51,16 @@ def test_a_component_on_every_bill_pairs_nothing_up(spark):
     assert bag(identify_unlabelled_kits(warehouse)) == bag(
         [(n, 2 * n, 1.0) if n < size // 2 else (n, 0, 1 / 3) for n in range(size)]
     )
+
+
+def test_two_kits_with_huge_bills_are_counted_without_pairing_their_lacks(spark):
+    """Kits 0 and 1 lack 40,000 components each, and every other kit lacks two of those."""
+    size, huge = 40_000, -5
+    small = range(2, size // 2)
+    bills = [(huge, c, 1) for c in [SEAL, *range(size)]] + [(p, c, 1) for p in small for c in (SEAL, 2 * p, 2 * p + 1)]
+    kits = [kit(0, product_id=huge), kit(1, product_id=huge), *[kit(p, product_id=p) for p in small]]
+    seals = [content(size + row["id"], row["id"], SEAL) for row in kits]
+
+    pairs = components_missing_together(warehouse_of(spark, product_component=bills, stock=kits + seals))
+
+    assert bag(pairs) == bag([(2 * p, 2 * p + 1, 3, 3, 3, len(kits) / 3) for p in small])

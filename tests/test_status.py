@@ -78,8 +78,9 @@ def tables_of(setups):
         tables["product"] += [(own, number, None, None)] + [(part[x], x, f"E{part[x]}", None) for x in "ab"]
         tables["product_serial"].append((own, 1))
         tables["product_component"] += [(own, part[x], quantity) for x, quantity in setup.bill.items()]
+        place = {"container_type": 1, "container_id": setup.bin_id}
         tables["stock"] += [
-            kit(own, product_id=own, serial_id=own, container_type=1, container_id=setup.bin_id, hold_reason=setup.hold),
+            kit(own, product_id=own, serial_id=own, hold_reason=setup.hold, **place),
             *[content(next(ids), own, part[x], setup.holds.count(x), lot_id=part[x]) for x in set(setup.holds)],
             *[pack(next(ids), bin_id, part[x], quantity) for x, quantity, bin_id in setup.shelf],
         ]
@@ -203,7 +204,7 @@ def test_kits_are_never_multiplied_by_shelf_packs(spark):
         product_component=[(1, 2, 1)],
         product_serial=[(n, n) for n in range(size)],
         storage_bin=BINS,
-        stock=[kit(n, product_id=1, serial_id=n) for n in range(size)] + [pack(size + n, RACK, 2, n + 9) for n in range(size)],
+        stock=[row for n in range(size) for row in (kit(n, product_id=1, serial_id=n), pack(size + n, RACK, 2, n + 9))],
     )
 
     status = Reconciliation(warehouse, Scope(), CONFIG).status()

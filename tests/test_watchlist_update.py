@@ -35,7 +35,10 @@ def test_text_manifests_are_merged_into_a_json_registry(spark, tmp_path):
     assert update_registry(registry, manifests) == UpdateStats(3, 4, 3, 1, 1)
     assert written_documents(registry) == [merged]
     refused = refused_files(registry).read().withColumn("file_name", F.substring_index("file_name", "/", -1))
-    assert bag(refused) == bag([("bad.txt", "manifest", "MALFORMED", 2), ("cut-off.json", "registry", "INVALID_JSON", None)])
+    assert sorted(refused.collect()) == [
+        ("bad.txt", "manifest", "MALFORMED", 2),
+        ("cut-off.json", "registry", "INVALID_JSON", None),
+    ]
 
     update_registry(registry, manifests)
     assert written_documents(registry) == [merged]
