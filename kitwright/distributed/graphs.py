@@ -69,8 +69,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         for end in ("source", "target"):
             edges = spread_join(edges, merges[-1].toDF(end, f"new_{end}"), end)
         ends = ("new_source", "new_target")
-        contracted = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-        edges, remaining = materialize_counted(contracted.where(is_proper).distinct())
+        relinked = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+        edges, remaining = materialize_counted(relinked.where(is_proper).distinct())
 
     members = merges.pop()
     while merges:
@@ -87,18 +87,20 @@ def _merge_targets(edges: DataFrame) -> DataFrame:
     return spread_join(step, step.toDF("via", "merged"), "via").select("node", "merged")
 
 
-def groups_sharing(memberships: DataFrame, node: str, shared: list[str]) -> DataFrame:
-    """``connected_groups`` of the nodes that have equal values in the ``shared`` columns.
-
-    Each node is tied only to the lowest node with its value, so a value on n nodes gives n edges.
-    """
+def links_to_hubs(memberships: DataFrame, node: str, shared: list[str]) -> DataFrame:
+    """Edges from each node to the lowest node with equal ``shared`` values, so n such nodes give n - 1."""
     hubs = (
         memberships.groupBy(shared)
         .agg(F.min(node).alias("target"), F.max(node).alias("highest"))
         .where(F.col("target") < F.col("highest"))
     )
     edges = spread_join(memberships, hubs, shared).select(F.col(node).alias("source"), "target")
-    return connected_groups(edges).withColumnRenamed("node", node)
+    return edges.where(F.col("source") != F.col("target"))
+
+
+def groups_sharing(memberships: DataFrame, node: str, shared: list[str]) -> DataFrame:
+    """``connected_groups`` of the nodes that have equal values in the ``shared`` columns."""
+    return connected_groups(links_to_hubs(memberships, node, shared)).withColumnRenamed("node", node)
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
 
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def spread_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on keys of which one may stand on very many rows.
@@ -40,3 +42,13 @@ def flag_matching(rows: DataFrame, others: DataFrame, on: Keys, flag: str) -> Da
     """Every row, with a column that says whether its key occurs in ``others``."""
     found = others.select(on).distinct().withColumn(flag, F.lit(True))
     return spread_join(rows, found, on, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def thin_out(rows: DataFrame, column: str, ids: DataFrame, id_count: int) -> DataFrame:
+    """Ahead of a shuffle, drop the rows whose ``column`` is not among one column of ``bigint`` ids.
+
+    Only a shortcut for a join that follows: ids that are too many to broadcast leave the rows as they are.
+    """
+    if id_count > MAX_BROADCAST_IDS:
+        return rows
+    return rows.join(F.broadcast(ids.toDF(column)), column, "left_semi")

@@ -1,59 +1,44 @@
 """Families of kit products that share components, for planning assembly cells and shelf layout."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kitwright.distributed.graphs import connected_groups, links_to_hubs
 from kitwright.distributed.joins import spread_join
-from kitwright.distributed.scratch import materialize, materialize_counted
+from kitwright.distributed.scratch import materialize
+from kitwright.distributed.sets import fingerprint
 from kitwright.operators.fill import all_kits
-from kitwright.operators.similarity import bill_sets, with_users
+from kitwright.operators.similarity import bill_sets, overlaps
 from kitwright.warehouse import Warehouse
 
 
-def kit_families(warehouse: Warehouse, min_affinity: float = 0.3, max_passes: int = 10) -> DataFrame:
+def kit_families(warehouse: Warehouse, min_similarity: float = 0.4, bands: int = 24) -> DataFrame:
     """Every stocked kit product with its ``family_id``, which is the family's lowest product, and its size.
 
-    Products and components are grouped in turn: a component goes to the family that uses it most, and
-    a product to the family that has most of its bill. Components are weighted by rarity, so a seal that
-    every kit needs binds nothing. No two products are ever compared, and each pass is linear in the
-    bill lines.
+    A family is held together by links between bills whose Jaccard similarity is at least
+    ``min_similarity``, so a seal that every kit needs binds nothing. MinHash proposes the links: in each
+    band a product is compared only with the lowest product of its bucket, which keeps the work linear
+    however full a bucket is. Every link is then checked exactly, and equal bills always share a family.
 
     Args:
-        min_affinity: The weighted share of its bill that a product must find in a family to join it.
-        max_passes: Stop after this many passes even if some products still move.
+        bands: More find more of the weaker links. Two bills of similarity s share a bucket in each band
+            with probability s squared.
     """
-    stocked = all_kits(warehouse).selectExpr("kit_product_id AS owner").dropna().distinct()
-    families, products = materialize_counted(stocked.withColumn("family", F.col("owner")))
-    lines = spread_join(bill_sets(warehouse.product_component), families.select("owner"), "owner", "left_semi")
-    weighted = with_users(lines).withColumn("rarity", F.log((products + 1) / F.col("users")))
-    whole_bills = weighted.groupBy("owner").agg(F.sum("rarity").alias("whole"))
-    linking = spread_join(weighted.where("users > 1"), whole_bills, "owner")
-    shared = materialize(linking.selectExpr("owner", "component", "rarity / whole AS share"))
-    for _ in range(max_passes):
-        families, moved = materialize_counted(_regroup(families, shared, min_affinity), F.col("moved"))
-        if not moved:
-            break
-    names = families.groupBy("family").agg(F.min("owner").alias("family_id"), F.count("*").alias("family_size"))
-    return spread_join(families, names, "family").selectExpr("owner AS kit_product_id", "family_id", "family_size")
-
-
-def _strongest(rows: DataFrame, key: str, strength: str) -> DataFrame:
-    """Per key, the ``family`` of the greatest strength, the lowest on ties."""
-    return rows.groupBy(key).agg(F.min_by("family", F.struct(-F.col(strength), "family")).alias("family"))
-
-
-def _regroup(families: DataFrame, shared: DataFrame, min_affinity: float) -> DataFrame:
-    usage = spread_join(shared, families, "owner").groupBy("component", "family").count()
-    # Shares are added as decimals, whose sum does not depend on the order of the rows.
-    affinities = (
-        spread_join(shared, _strongest(usage, "component", "count"), "component")
-        .groupBy("owner", "family")
-        .agg(F.sum(F.col("share").cast("decimal(16, 15)")).alias("affinity"))
-        .where(F.col("affinity") >= min_affinity)
+    stocked = materialize(all_kits(warehouse).selectExpr("kit_product_id AS owner").dropna().distinct())
+    members = materialize(spread_join(bill_sets(warehouse.product_component), stocked, "owner", "left_semi"))
+
+    def min_hash(seed: int) -> Column:
+        return F.min(F.xxhash64(F.lit(seed), "component"))
+
+    keys = [F.xxhash64(min_hash(band), min_hash(band + bands)) for band in range(bands)]
+    buckets = (
+        members.groupBy("owner")
+        .agg(F.array(F.xxhash64(fingerprint("component")), *keys).alias("keys"))
+        .select("owner", F.posexplode("keys").alias("band", "bucket"))
     )
-    chosen = F.coalesce("family", "owner")
-    return (
-        families.selectExpr("owner", "family AS before")
-        .join(_strongest(affinities, "owner", "affinity"), "owner", "left")
-        .select("owner", chosen.alias("family"), (chosen != F.col("before")).alias("moved"))
+    proposed = links_to_hubs(buckets, "owner", ["band", "bucket"]).toDF("a", "b").distinct()
+    links = overlaps(proposed, members).where(F.col("shared") / F.col("either") >= min_similarity)
+    families = connected_groups(links.selectExpr("a AS source", "b AS target"))
+    return stocked.join(families, F.col("owner") == F.col("node"), "left").selectExpr(
+        "owner AS kit_product_id", "coalesce(group_id, owner) AS family_id", "coalesce(group_size, 1) AS family_size"
     )

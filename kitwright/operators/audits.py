@@ -68,7 +68,7 @@ def _check_link(warehouse: Warehouse, link: Link) -> DataFrame:
 def unreported_pairs(warehouse: Warehouse, watchlist: DataFrame, config: Config) -> DataFrame:
     """The watched pairs that get no status, each with the first reason why."""
     stocked = (
-        with_identity(warehouse.stock, warehouse, Scope())
+        with_identity(warehouse.stock, warehouse, Scope(numbers=watchlist))
         .groupBy(PAIR)
         .agg(F.count_if(is_kit()).alias("kits"), F.count_if(is_kit() & at_site(config.site)).alias("kits_here"))
     )

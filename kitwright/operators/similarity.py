@@ -23,9 +23,28 @@ def bill_sets(product_component: DataFrame) -> DataFrame:
     return lines.selectExpr("product_id AS owner", "component_product_id AS component").distinct()
 
 
-def with_users(members: DataFrame) -> DataFrame:
-    """Add the number of sets that hold each row's component, as ``users``."""
-    return spread_join(members, members.groupBy("component").agg(F.count("*").alias("users")), "component")
+def overlaps(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """For distinct pairs of sets (``a``, ``b``) that meet, how many components are ``shared`` and in ``either``.
+
+    Only the smaller set of a pair is walked, so one huge set costs no more than its partners do.
+    """
+    sizes = members.groupBy("owner").agg(F.struct(F.count("*").alias("size"), "owner").alias("set"))
+    for side in ("a", "b"):
+        pairs = spread_join(pairs, sizes.toDF(side, f"set_{side}"), side)
+    ordered = pairs.selectExpr(
+        "a",
+        "b",
+        "set_a.size + set_b.size AS sizes",
+        "least(set_a, set_b).owner AS smaller",
+        "greatest(set_a, set_b).owner AS owner",
+    )
+    walked = spread_join(ordered, members.selectExpr("owner AS smaller", "component"), "smaller")
+    return (
+        spread_join(walked, members, ["owner", "component"], "left_semi")
+        .groupBy("a", "b", "sizes")
+        .agg(F.count("*").alias("shared"))
+        .selectExpr("a", "b", "shared", "sizes - shared AS either")
+    )
 
 
 def _ceiling(size: Column, share: Fraction) -> Column:
@@ -59,7 +78,8 @@ def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     two similar sets must share one of their first few components, so only those are joined.
     """
     size, rank = F.col("size"), F.col("rank")
-    ranked = Sequences.of(with_users(members), ["owner"], ["users", "component"]).scan(totals={"rank": F.lit(1)})
+    rated = spread_join(members, members.groupBy("component").agg(F.count("*").alias("users")), "component")
+    ranked = Sequences.of(rated, ["owner"], ["users", "component"]).scan(totals={"rank": F.lit(1)})
     prefixes = materialize(ranked.rows.where((F.col("users") > 1) & (rank <= size - _ceiling(size, threshold) + 1)))
     short_prefixes = prefixes.where(rank <= size - _ceiling(size, 2 * threshold / (1 + threshold)) + 1)
     candidates = (
@@ -70,17 +90,10 @@ def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
         )
         .where("size_a < size_b OR (size_a = size_b AND a < b)")
         .where(F.col("size_a") >= _ceiling(F.col("size_b"), threshold))
-        .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
+        .select("a", "b")
         .distinct()
     )
-    in_a = spread_join(candidates, members.selectExpr("owner AS a", "component"), "a")
-    in_both = spread_join(in_a, members.selectExpr("owner AS b", "component"), ["b", "component"], "left_semi")
-    return (
-        in_both.groupBy("a", "b", "sizes")
-        .agg(F.count("*").alias("shared"))
-        .selectExpr("a", "b", "shared", "sizes - shared AS either")
-        .where(F.col("shared") >= _ceiling(F.col("either"), threshold))
-    )
+    return overlaps(candidates, members).where(F.col("shared") >= _ceiling(F.col("either"), threshold))
 
 
 def identify_unlabelled_kits(warehouse: Warehouse, common_from: int = 100) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitwright.config import Config
-from kitwright.distributed.joins import spread_join
-from kitwright.distributed.scratch import materialize, side_by_side
+from kitwright.distributed.joins import drop_matching, keep_matching, spread_join, thin_out
+from kitwright.distributed.scratch import materialize, materialize_counted, side_by_side
 from kitwright.functions import labels
 from kitwright.functions.rules import classify_health, recommend_action
 from kitwright.operators import inventory
@@ -32,6 +32,7 @@ class _Stored(NamedTuple):
     """The narrow extracts of stock that are each used more than once, and so are written down first."""
 
     units: DataFrame
+    unit_count: int
     bills: DataFrame
     packs: DataFrame
 
@@ -55,19 +56,7 @@ class Reconciliation:
 
     def health(self) -> DataFrame:
         """Each kit with its totals and ``kit_health``, per product id and per value of ``resolved``."""
-        transfers = inventory.inbound_transfer_counts(self._warehouse, self._config, self._stored.bills)
-        health = classify_health(
-            missing=F.col("pieces_missing"),
-            lines=F.col("line_count"),
-            transfers=F.col("number_of_transfers_in"),
-            in_assembly=F.col("kit_bin") == self._config.assembly_bin,
-        )
-        supplied = spread_join(self._kits, transfers, ["location_id", "kit_serial_id"], "left")
-        return (
-            spread_join(supplied, self._totals(), IDENTITY)
-            .fillna(0, "number_of_transfers_in")
-            .withColumn("kit_health", health)
-        )
+        return self._health_from(self._contents)
 
     def status(self) -> DataFrame:
         """Each kit's health and every action that one of its reconciled lines calls for.
@@ -75,13 +64,13 @@ class Reconciliation:
         An action depends on a pack only through whether it is absent, holds exactly the missing pieces,
         or holds some other number. So the smallest, the largest and the exact pack stand for all.
         """
-        missing = F.col("pieces_missing")
-        packs = F.array(F.when(F.col("has_unshelved"), 0), "smallest_pack", "largest_pack", "exact_pack")
-        action = recommend_action(F.col("kit_health"), missing, F.col("pack"), F.col("hold_reason"))
+        health = materialize(self.health())
+        usual = F.array(F.when(F.col("has_unshelved"), 0), "smallest_pack", "largest_pack")
+        action = recommend_action(F.col("kit_health"), F.col("pieces_missing"), F.col("pack"), F.col("hold_reason"))
         return (
-            self._with_exact_pack(self.health())
-            .withColumn("pack", F.explode(packs))
+            health.withColumn("pack", F.explode(usual))
             .where(F.isnotnull("pack"))
+            .unionByName(self._with_exact_pack(health))
             .withColumns(
                 {
                     "potential_action_on_kit": action,
@@ -95,17 +84,19 @@ class Reconciliation:
 
     def lines(self) -> DataFrame:
         """The reconciled lines themselves, each with its kit's totals and health."""
-        return self._lines_of(self._stored.bills, self._contents)
+        contents = materialize(self._contents)
+        return self._spell_out(self._health_from(contents), self._stored.bills, contents)
 
     def component_detail(self) -> DataFrame:
         """The reconciled lines with each lot's tags folded into one sorted list, and names spelled out."""
+        contents = materialize(self._contents)
         lots = (
-            self._contents.fillna(0, "component_qty_in_kit")
+            contents.fillna(0, "component_qty_in_kit")
             .groupBy(*_IN_KIT, "component_lot_number", "component_qty_in_kit")
             .agg(F.sort_array(F.collect_list("tag_number")).alias("tags"))
             .withColumn("tags", F.when(F.size("tags") > 0, F.array_join("tags", ",")))
         )
-        return self._lines_of(self._described_bills, lots).withColumns(
+        return self._spell_out(self._health_from(contents), self._described_bills, lots).withColumns(
             {
                 "kit_name": labels.kit_name(F.col(NUMBER), F.col(SERIAL)),
                 "total_pieces_in_kit": F.col("line_count") - F.col("pieces_missing"),
@@ -126,7 +117,8 @@ class Reconciliation:
         )
         # Packs of equal size under one bin label count once.
         extracts = [self._units, bills.distinct(), packs.distinct()]
-        return _Stored(*side_by_side(packs.sparkSession, materialize, extracts))
+        (units, unit_count), (bills, _), (packs, _) = side_by_side(packs.sparkSession, materialize_counted, extracts)
+        return _Stored(units, unit_count, bills, packs)
 
     @cached_property
     def _kits(self) -> DataFrame:
@@ -134,15 +126,33 @@ class Reconciliation:
 
     @cached_property
     def _contents(self) -> DataFrame:
-        tagged = inventory.tagged_contents(self._warehouse, self._config, self._stored.units)
+        units = self._stored.units
+        ids = units.select("kit_stock_id")
+        tags = thin_out(self._warehouse.rfid_tag, "last_known_container_id", ids, self._stored.unit_count)
+        tagged = inventory.tagged_contents(self._warehouse.with_tables(rfid_tag=tags), self._config, units)
         return tagged.selectExpr(
             *_IN_KIT, "component_lot_number", "tag_number", "quantity AS component_qty_in_kit"
         ).distinct()
 
-    def _totals(self) -> DataFrame:
+    def _health_from(self, contents: DataFrame) -> DataFrame:
+        transfers = inventory.inbound_transfer_counts(self._warehouse, self._config, self._stored.bills)
+        health = classify_health(
+            missing=F.col("pieces_missing"),
+            lines=F.col("line_count"),
+            transfers=F.col("number_of_transfers_in"),
+            in_assembly=F.col("kit_bin") == self._config.assembly_bin,
+        )
+        supplied = spread_join(self._kits, transfers, ["location_id", "kit_serial_id"], "left")
+        return (
+            spread_join(supplied, self._totals(contents), IDENTITY)
+            .fillna(0, "number_of_transfers_in")
+            .withColumn("kit_health", health)
+        )
+
+    def _totals(self, contents: DataFrame) -> DataFrame:
         """``line_count``, ``pieces_missing`` and the range of pack sizes, per identity and part of a bill."""
         bookings = self._kits.groupBy(IDENTITY).agg(F.count("*").alias("bookings"))
-        in_kit = self._contents.groupBy(_IN_KIT).agg(
+        in_kit = contents.groupBy(_IN_KIT).agg(
             F.count("*").alias("tags"), F.sum("component_qty_in_kit").alias("held")
         )
         on_shelf = self._stored.packs.groupBy(_ON_SHELF).agg(
@@ -171,20 +181,20 @@ class Reconciliation:
         ).drop("lines", "missing")
 
     def _with_exact_pack(self, health: DataFrame) -> DataFrame:
-        """Look for a pack of exactly the missing pieces, once per component, where one could exist."""
-        missing = F.col("pieces_missing")
-        possible = (F.col("smallest_pack") < missing) & (missing < F.col("largest_pack"))
-        components = self._stored.bills.selectExpr(*_BILL_PART, "component_product_id", "true AS possible")
-        sizes = self._stored.packs.selectExpr(
-            *_ON_SHELF, "component_qty_on_shelf AS pieces_missing", "component_qty_on_shelf AS exact_pack"
-        ).distinct()
-        asking = health.withColumn("possible", possible)
-        probes = spread_join(asking, components, [*_BILL_PART, "possible"], "left")
-        return spread_join(probes, sizes, [*_ON_SHELF, "pieces_missing"], "left")
-
-    def _lines_of(self, bills: DataFrame, contents: DataFrame) -> DataFrame:
-        expected = spread_join(self.health(), bills.drop(NUMBER), _BILL_PART)
-        filled = spread_join(expected, contents, _IN_KIT, "left")
+        """The rows for which a ``pack`` between the smallest and the largest holds just the missing pieces."""
+        asking = health.where("smallest_pack < pieces_missing AND pieces_missing < largest_pack")
+        probes = spread_join(asking, self._stored.bills.select(*_BILL_PART, "component_product_id"), _BILL_PART)
+        sizes = self._stored.packs.withColumnRenamed("component_qty_on_shelf", "pieces_missing")
+        found = keep_matching(probes, sizes, [*_ON_SHELF, "pieces_missing"])
+        return found.drop("component_product_id").withColumn("pack", F.col("pieces_missing"))
+
+    def _spell_out(self, health: DataFrame, bills: DataFrame, contents: DataFrame) -> DataFrame:
+        """Each kit's bill lines, times the matching rows of ``contents``, times the shelf packs."""
+        expected = materialize(spread_join(health, bills.drop(NUMBER), _BILL_PART))
+        # One line may have very many tags, and only an inner join can be split on that side.
+        filled = spread_join(expected, contents, _IN_KIT).unionByName(
+            drop_matching(expected, contents, _IN_KIT), allowMissingColumns=True
+        )
         return spread_join(filled, self._stored.packs, _ON_SHELF, "left").fillna(
             0, ["component_qty_in_kit", "component_qty_on_shelf"]
         )

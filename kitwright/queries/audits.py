@@ -6,7 +6,7 @@ from kitwright.config import Config
 from kitwright.operators import audits, sampling, similarity
 from kitwright.operators.changes import apply_changes
 from kitwright.operators.validation import snapshot_rows
-from kitwright.queries._shared import AT_EXTRACT, merged_watchlist, reconcile_watched, saved_watchlist
+from kitwright.queries.common import AT_EXTRACT, merged_watchlist, reconcile_watched, saved_watchlist
 from kitwright.queries.outputs import track_watched_kits
 from kitwright.sources.inputs import InputFolder
 

@@ -10,7 +10,7 @@ from kitwright.models.depletion import depletion_risk
 from kitwright.models.families import kit_families
 from kitwright.models.forecast import forecast_inbound
 from kitwright.operators import estimates
-from kitwright.queries._shared import AT_EXTRACT
+from kitwright.queries.common import AT_EXTRACT
 from kitwright.sources.inputs import InputFolder
 
 

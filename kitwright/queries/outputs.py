@@ -14,7 +14,7 @@ from kitwright.operators.changes import apply_changes
 from kitwright.operators.watchlist import resolve_watchlist
 from kitwright.plans.outputs import Output, Outputs
 from kitwright.plans.refresh import append_new, refresh, replace_snapshot
-from kitwright.queries._shared import (
+from kitwright.queries.common import (
     AT_EXTRACT,
     figures,
     merged_watchlist,

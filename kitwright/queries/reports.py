@@ -10,7 +10,7 @@ from kitwright.operators.status import Reconciliation
 from kitwright.operators.tags import apply_reads
 from kitwright.operators.validation import snapshot_rows
 from kitwright.operators.watchlist import Scope
-from kitwright.queries._shared import AT_EXTRACT, merged_watchlist, reconcile_watched
+from kitwright.queries.common import AT_EXTRACT, merged_watchlist, reconcile_watched
 from kitwright.queries.outputs import publish_status_snapshot
 from kitwright.sources.inputs import InputFolder
 

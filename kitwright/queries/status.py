@@ -8,7 +8,7 @@ from kitwright.config import Config
 from kitwright.operators import inventory
 from kitwright.operators.status import Reconciliation
 from kitwright.operators.watchlist import Scope
-from kitwright.queries._shared import AT_EXTRACT, reconcile_watched
+from kitwright.queries.common import AT_EXTRACT, reconcile_watched
 from kitwright.sources.inputs import InputFolder
 
 

@@ -6,7 +6,7 @@ Calling one again with the same ``store`` resumes it. To keep a job running, use
 from pyspark.sql import DataFrame, SparkSession
 
 from kitwright.config import Config
-from kitwright.queries._shared import AT_EXTRACT, saved_watchlist, store_or_fresh
+from kitwright.queries.common import AT_EXTRACT, saved_watchlist, store_or_fresh
 from kitwright.sources.inputs import InputFolder
 from kitwright.streaming.stock import ShelfLevels, StatusSnapshot
 from kitwright.streaming.tags import PlacementConfirmations, ScanSessions, StrayTagAlerts

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitwright.config import Config
 from kitwright.plans.extract import Extract
-from kitwright.queries._shared import store_or_fresh
+from kitwright.queries.common import store_or_fresh
 from kitwright.sources.inputs import InputFolder
 from kitwright.sources.stored_query import run_sql
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kitwright.config import Config
 from kitwright.operators import manifests, registry, watchlist, workload
 from kitwright.plans.watchlist_update import export_registry, update_registry
-from kitwright.queries._shared import AT_EXTRACT, merged_watchlist, saved_watchlist, store_or_fresh
+from kitwright.queries.common import AT_EXTRACT, merged_watchlist, saved_watchlist, store_or_fresh
 from kitwright.sources.folders import FolderTable
 from kitwright.sources.inputs import InputFolder
 from kitwright.sources.registry_folder import RegistryFolder

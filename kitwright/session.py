@@ -8,6 +8,8 @@ SETTINGS = {
     # Hot join keys are split by adaptive execution; see kitwright.distributed.joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffled rows are mostly ids that compress well, so even small partitions are worth a task each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The status job alone has more generated classes than the default cache holds.

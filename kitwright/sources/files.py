@@ -35,8 +35,8 @@ class SharedPath:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def children(self) -> list[str]:
-        """The names in this folder."""
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        """The names in this folder, if it exists."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
 
     def read_text(self) -> str:
         """The content of a small file."""

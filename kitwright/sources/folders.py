@@ -22,6 +22,10 @@ from kitwright.schemas import BIGINT, BOOLEAN, schema_of
 from kitwright.sources.files import SharedPath
 from kitwright.sources.inputs import MissingInputError, conform
 
+NOTHING = slice(0)
+EVERYTHING = slice(None)
+_PARTS_PER_MERGE = 16
+
 Audit = Callable[[DataFrame], None]
 """Inspects rows that are written but not yet visible, and raises to keep them from being published."""
 
@@ -56,6 +60,10 @@ class Version:
     parts: list[str] = field(default_factory=list)
     batch_id: int | None = None
 
+    @property
+    def file_name(self) -> str:
+        return f"{self.number:012d}.json"
+
 
 class VersionedFolder:
     """Files of any format, published by version."""
@@ -85,22 +93,24 @@ class VersionedFolder:
         return [self._path_of(part) for part in version.parts]
 
     def superseded_paths(self) -> list[str]:
-        """Folders of older versions and of stopped writes, for a retention job to remove between runs."""
-        data = SharedPath(self.spark, f"{self.path}/data")
-        parts = set(data.children() if data.exists() else []) - set(self.latest().parts)
-        return [self._path_of(part) for part in sorted(parts)]
-
-    def publish(
-        self, write: Callable[[str], None] | None, keep: bool = False, batch_id: int | None = None
-    ) -> None:
-        """Let ``write`` fill a new subfolder, then publish it alone or, with ``keep``, after the others."""
+        """What older versions and stopped writes have left, for a retention job to remove between runs."""
+        latest = self.latest()
+        needed = {"data": latest.parts, "_versions": [latest.file_name]}
+        return [
+            f"{self.path}/{folder}/{name}"
+            for folder, names in needed.items()
+            for name in sorted(set(SharedPath(self.spark, f"{self.path}/{folder}").children()) - set(names))
+        ]
+
+    def publish(self, write: Callable[[str], None] | None, keep: slice = NOTHING, batch_id: int | None = None) -> None:
+        """Let ``write`` fill a new subfolder, then publish it after the current ones that are to be kept."""
         base = self.latest()
-        parts = list(base.parts) if keep else []
+        parts = base.parts[keep]
         if write is not None:
             parts.append(uuid.uuid4().hex)
             write(self._path_of(parts[-1]))
         version = Version(base.number + 1, parts, batch_id)
-        (self._versions / f"{version.number:012d}.json").create_whole(json.dumps(asdict(version)))
+        (self._versions / version.file_name).create_whole(json.dumps(asdict(version)))
 
     def _path_of(self, part: str) -> str:
         return f"{self.path}/data/{part}"
@@ -135,18 +145,30 @@ class FolderTable(VersionedFolder):
         return _scan(self.spark, self.schema, self.current_paths())
 
     def append(self, rows: DataFrame) -> None:
-        self.publish(lambda path: self._write(rows, path), keep=True)
+        """Add all the rows at once.
+
+        Every 16th version takes in the 15 small subfolders before it, every 256th the 15 larger ones as
+        well, and so on. Their number thus grows only with the logarithm of the number of appends.
+        """
+        latest = self.latest()
+        kept, number = len(latest.parts), latest.number + 1
+        while number % _PARTS_PER_MERGE == 0:
+            kept, number = max(kept - (_PARTS_PER_MERGE - 1), 0), number // _PARTS_PER_MERGE
+        taken_in = _scan(self.spark, self.schema, [self._path_of(part) for part in latest.parts[kept:]])
+        self.publish(lambda path: self._write(self._conformed(rows).union(taken_in), path), keep=slice(kept))
 
     def replace(self, rows: DataFrame, audit: Audit | None = None) -> None:
         def write_and_audit(path: str) -> None:
-            self._write(rows, path)
+            self._write(self._conformed(rows), path)
             if audit is not None:
                 audit(_scan(self.spark, self.schema, [path]))
 
         self.publish(write_and_audit)
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.schema, f"the load into {self.path}")
+
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows = conform(rows, self.schema, f"the load into {self.path}")
         (rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows).write.parquet(path)
 
 
@@ -166,18 +188,24 @@ class KeyedTable(VersionedFolder):
         self._max_updates = max_updates
         self._update_schema = StructType([*schema, *schema_of(_version=BIGINT, _present=BOOLEAN)])
 
-    def read(self) -> DataFrame:
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows. Given ``keys``, only theirs, which are picked out before anything is shuffled."""
+
+        def wanted(schema: StructType, paths: list[str]) -> DataFrame:
+            rows = _scan(self.spark, schema, paths)
+            return rows if keys is None else rows.join(keys, self._key, "left_semi")
+
         paths = self.current_paths()
-        base = _scan(self.spark, self.schema, paths[:1])
-        if len(paths) < 2:
-            return base
-        newest = (
-            _scan(self.spark, self._update_schema, paths[1:])
-            .groupBy(self._key)
-            .agg(F.max_by(F.struct("*"), F.struct("_version", "_present")).alias("row"))
-        )
-        updated = newest.where("row._present").select("row.*").select(self.schema.names)
-        return updated.unionByName(base.join(newest, self._key, "left_anti"))
+        current = wanted(self.schema, paths[:1])
+        if paths[1:]:
+            newest = (
+                wanted(self._update_schema, paths[1:])
+                .groupBy(self._key)
+                .agg(F.max_by(F.struct("*"), F.struct("_version", "_present")).alias("row"))
+            )
+            updated = newest.where("row._present").select("row.*").select(self.schema.names)
+            current = updated.unionByName(current.join(newest, self._key, "left_anti"))
+        return current.select(self.schema.names)
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, batch_id: int | None = None) -> None:
         """Remove the ``deleted`` keys, then insert or replace the rows. A replayed batch is ignored."""
@@ -189,7 +217,7 @@ class KeyedTable(VersionedFolder):
             tombstones = deleted.select(*self._key, F.lit(False).alias("_present"))
             update = update.unionByName(tombstones, allowMissingColumns=True)
         update = conform(update.withColumn("_version", F.lit(latest.number)), self._update_schema, self.path)
-        self.publish(update.write.parquet, keep=True, batch_id=batch_id)
+        self.publish(update.write.parquet, keep=EVERYTHING, batch_id=batch_id)
         if len(latest.parts) > self._max_updates:
             self.publish(self.read().write.parquet, batch_id=batch_id)
 

@@ -100,5 +100,6 @@ class EventLog(FolderTable):
         events = Events.of(rows.distinct(), self._time)
         if events:
             # Deliveries of one event are copies, so an earlier one can only lie in the same span of time.
-            self.append(events.rows.join(self.read().where(events.spans(self._time)), self._key, "left_anti"))
+            known = self.read().where(events.spans(self._time)).join(events.rows, self._key, "left_semi")
+            self.append(events.rows.join(known, self._key, "left_anti"))
         return events

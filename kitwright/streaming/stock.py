@@ -34,19 +34,20 @@ class StockFollower(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         create_if_absent(self.deciding)
-        earlier = self.deciding.read()
+        arrived = materialize(deciding_changes(batch))
+        earlier = self.deciding.read(arrived)
         newer, count = materialize_counted(
-            deciding_changes(batch)
-            .join(earlier.select("stock_id", change_order().alias("known")), "stock_id", "left")
+            arrived.join(earlier.select("stock_id", change_order().alias("known")), "stock_id", "left")
             .where(F.isnull("known") | (change_order() > F.col("known")))
             .drop("known")
         )
         if not count:
             return
-        old_stock = overlay(self.warehouse.stock, earlier)
-        before = old_stock.join(newer.selectExpr("stock_id AS id"), "id", "left_semi")
+        extracted = self.warehouse.stock.join(newer.selectExpr("stock_id AS id"), "id", "left_semi")
+        before = overlay(extracted, earlier.join(newer, "stock_id", "left_semi"))
+        stock = overlay(overlay(self.warehouse.stock, self.deciding.read()), newer)
         # The changes are stored last, so that a replayed batch finds the same ones to be new.
-        self.react(before, rows_after(newer), overlay(old_stock, newer), batch_id)
+        self.react(before, rows_after(newer), stock, batch_id)
         self.deciding.upsert(newer, batch_id=batch_id)
 
 
@@ -66,17 +67,15 @@ class ShelfLevels(StockFollower):
     def react(self, before: DataFrame, after: DataFrame, stock: DataFrame, batch_id: int) -> None:
         gone = shelf_levels(self.warehouse.with_tables(stock=before))
         come = shelf_levels(self.warehouse.with_tables(stock=after))
-        net = (
+        net = materialize(
             come.union(gone.selectExpr(*self.KEY, "-shelf_rows", "-shelf_quantity"))
             .groupBy(self.KEY)
             .agg(F.sum("shelf_rows").alias("more_rows"), F.sum("shelf_quantity").alias("more_pieces"))
         )
-        levels = materialize(
-            net.join(self.table.read(), self.KEY, "left").select(
-                *self.KEY,
-                (F.zeroifnull("shelf_rows") + F.col("more_rows")).alias("shelf_rows"),
-                (F.zeroifnull("shelf_quantity") + F.col("more_pieces")).alias("shelf_quantity"),
-            )
+        levels = net.join(self.table.read(net), self.KEY, "left").select(
+            *self.KEY,
+            (F.zeroifnull("shelf_rows") + F.col("more_rows")).alias("shelf_rows"),
+            (F.zeroifnull("shelf_quantity") + F.col("more_pieces")).alias("shelf_quantity"),
         )
         self.table.upsert(levels.where("shelf_rows > 0"), levels.where("shelf_rows = 0"), batch_id)
 

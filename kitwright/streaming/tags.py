@@ -47,7 +47,8 @@ class ScanSessions(StreamJob):
         first_new = arrived.rows.groupBy("kit_stock_id").agg(F.min("read_at").alias("first_new"))
         reaches = F.col("last_read_at") >= F.col("first_new") - F.lit(self._pause)
         since = F.least(F.min("first_new"), F.min(F.when(reaches, F.col("first_read_at"))))
-        nearby = self.table.read().where(F.col("last_read_at") >= moment(arrived.earliest) - F.lit(self._pause))
+        recent = self.table.read().where(F.col("last_read_at") >= moment(arrived.earliest) - F.lit(self._pause))
+        nearby = keep_matching(recent, arrived.rows, "kit_stock_id")
         per_kit = first_new.join(nearby, "kit_stock_id", "left").groupBy("kit_stock_id").agg(since.alias("since"))
         return Events.of(per_kit, "since")
 

@@ -40,12 +40,12 @@ class ManifestWatchlist(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.refused.record(refused_manifests(batch))
-        announced = (
+        announced = materialize(
             announced_pairs(batch)
             .groupBy(PAIR)
             .agg(F.count("*").alias("files"), F.min("written_at").alias("earliest"))
         )
-        merged = announced.join(self.table.read(), PAIR, "left").select(
+        merged = announced.join(self.table.read(announced), PAIR, "left").select(
             *PAIR,
             F.coalesce("in_registry", F.lit(False)).alias("in_registry"),
             (F.zeroifnull("manifests") + F.col("files")).alias("manifests"),
@@ -71,12 +71,12 @@ class TrackedKits(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = (
+        earliest = materialize(
             watched_rows(batch, self._warehouse, self._watchlist)
             .groupBy("kit_stock_id")
             .agg(F.min_by(F.struct(*self.table.schema.names), change_order()).alias("first"))
             .select("first.*")
         )
-        known = self.table.read().select("kit_stock_id", change_order().alias("known"))
+        known = self.table.read(earliest).select("kit_stock_id", change_order().alias("known"))
         comes_first = F.isnull("known") | (change_order() < F.col("known"))
         self.table.upsert(earliest.join(known, "kit_stock_id", "left").where(comes_first), batch_id=batch_id)

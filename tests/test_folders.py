@@ -20,7 +20,17 @@ def test_a_table_can_be_replaced_by_rows_derived_from_itself(spark, tmp_path):
 
     assert bag(table.read()) == bag([(1, 2)])
     assert bag(opened_before) == bag([(1, 1)])
-    assert table.superseded_paths() == old_paths
+    assert table.superseded_paths() == [*old_paths, f"{tmp_path}/_versions/000000000001.json"]
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path), SCHEMA)
+
+    for number in range(18):
+        table.append(frame(spark, SCHEMA, [(number, 0)]))
+
+    assert bag(table.read()) == bag([(number, 0) for number in range(18)])
+    assert len(table.current_paths()) == 3
 
 
 def test_the_slower_of_two_writers_fails(spark, tmp_path):

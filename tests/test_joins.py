@@ -1,7 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kitwright.distributed.joins import drop_matching, flag_matching, keep_matching, spread_join
+from kitwright.distributed.joins import (
+    MAX_BROADCAST_IDS,
+    drop_matching,
+    flag_matching,
+    keep_matching,
+    spread_join,
+    thin_out,
+)
 from tests.support import bag, final_plan, frame
 
 KINDS = ["inner", "left", "left_semi", "left_anti"]
@@ -45,3 +52,10 @@ def test_matching_ignores_repeats_and_never_matches_null(spark):
     assert bag(keep_matching(rows, others, "key")) == bag([(1,), (1,)])
     assert bag(drop_matching(rows, others, "key")) == bag([(2,), (None,)])
     assert bag(flag_matching(rows, others, "key", "found")) == bag([(1, True), (1, True), (2, False), (None, False)])
+
+
+def test_ids_are_broadcast_only_while_they_are_few(spark):
+    rows, ids = spark.range(5).toDF("kit"), spark.range(2)
+
+    assert bag(thin_out(rows, "kit", ids, 2)) == bag([(0,), (1,)])
+    assert thin_out(rows, "kit", ids, MAX_BROADCAST_IDS + 1) is rows
