@@ -27,7 +27,7 @@ from kitwright.operators.registry import registry_pairs
 from kitwright.operators.reports import action_report
 from kitwright.plans.outputs import Outputs
 from kitwright.plans.refresh import refresh, refresh_from_database
-from kitwright.plans.watchlist_update import export_registry, update_registry
+from kitwright.plans.watchlist_update import RefusedFilesError, export_registry, update_registry
 from kitwright.schemas import WAREHOUSE_SCHEMAS
 from kitwright.session import build_session
 from kitwright.sources.database import Database
@@ -71,6 +71,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     option("commands", nargs="+", choices=COMMANDS, metavar="command")
     option("--store", required=True, help="folder for the registry, the outputs, rejected rows and sheets")
     option("--manifests", help="manifest text files, or a .parquet table of them")
+    option("--strict", action="store_true", help="merge nothing if any manifest or registry document is faulty")
     option("--seed-registry", help="registry JSON files, or a .parquet table, to use until the first update")
     option("--warehouse", help="folder with the warehouse tables as <name>.parquet")
     option("--source-database", type=Path, help="connection file of a database to read in place of --warehouse")
@@ -79,6 +80,12 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     return parser.parse_args(argv)
 
 
+def _connection_settings(path: Path) -> dict:
+    if not path.is_file():
+        raise MissingInputError(f"{path} does not exist")
+    return json.loads(path.read_text(encoding="utf-8"))
+
+
 class CommandFailed(RuntimeError):
     """A command did only part of its work."""
 
@@ -100,7 +107,8 @@ class Commands:
         log.info("all warehouse tables are readable; existing outputs: %s", ", ".join(existing) or "none")
 
     def update(self) -> None:
-        update_registry(self._registry, read_documents(self._spark, self._given("manifests"), "manifest_file"))
+        manifests = read_documents(self._spark, self._given("manifests"), "manifest_file")
+        update_registry(self._registry, manifests, self._arguments.strict)
 
     def export(self) -> None:
         export_registry(self._registry, self._sheet("watchlist_sheet"))
@@ -134,14 +142,14 @@ class Commands:
     def _warehouse(self) -> Warehouse:
         if not self._arguments.source_database:
             return InputFolder(self._spark, self._given("warehouse"), verify=True)
-        connection = json.loads(self._arguments.source_database.read_text())
+        connection = _connection_settings(self._arguments.source_database)
         names = connection.pop("tables", None)
         return Database(self._spark, **connection).warehouse(names)
 
     def _outputs(self) -> Outputs:
         if not self._arguments.target_database:
             return Outputs.in_folder(self._spark, self._arguments.store)
-        connection = json.loads(self._arguments.target_database.read_text())
+        connection = _connection_settings(self._arguments.target_database)
         prefix = connection.pop("prefix", "")
         return Outputs.in_database(Database(self._spark, **connection), self._arguments.store, prefix)
 
@@ -155,7 +163,7 @@ def execute(spark: SparkSession, arguments: argparse.Namespace, config: Config)
             getattr(commands, name)()
         except MissingInputError as error:
             log.warning("skipped %s: %s", name, error)
-        except CommandFailed as error:
+        except (CommandFailed, RefusedFilesError) as error:
             log.error("%s failed: %s", name, error)
         else:
             done[name] = True

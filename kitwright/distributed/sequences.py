@@ -75,12 +75,10 @@ class Sequences:
         per_slice = self.sliced.where("_continues").groupBy(*self.keys, "_slice")
         summaries = per_slice.agg(
             *[F.sum(value).alias(name) for name, value in totals.items()],
-            *[
-                F.max_by(value, F.when(value.isNotNull(), position)).alias(name)
-                for name, value in previous.items()
-            ],
+            *[F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in previous.items()],
         )
         so_far = Window.partitionBy(*self.keys).orderBy("_slice")
+        # Every range ends at a row that exists, so no slice between two others is empty.
         return summaries.select(
             *self.keys,
             (F.col("_slice") + 1).alias("_next"),

@@ -13,75 +13,63 @@ INVALID_JSON = "INVALID_JSON"
 INVALID_DATA = "INVALID_DATA"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SERIAL_ARRAY_TYPES = ("ARRAY<BIGINT>", "ARRAY<VOID>")
 _NEIGHBOUR_BITS = 10
 
 
-def _raw_fields(body: Column) -> Column:
-    """The JSON text of the three fields, or null unless all of the body is one valid object.
+def _parses(body: Column) -> Column:
+    """A struct of two parses of the body: ``sealed`` shows whether it is valid, and ``typed`` has its fields.
 
-    Spark's parser stops after the first value and ignores what follows. So the body is parsed as the
-    first of two array elements, and the second is a seal that the body cannot imitate: its own digest.
+    Spark's parser stops after the first value and ignores what follows. So the body is also parsed as
+    the first of two array elements, where the second is a seal that it cannot imitate: its own digest.
     """
-    seal = F.md5(body)
-    sealed = F.concat(F.lit('{"values": ['), body, F.lit(', {"seal": "'), seal, F.lit('"}]}'))
-    schema = "values ARRAY<STRUCT<data: STRING, kits: STRING, serials: STRING, seal: STRING>>, error STRING"
-    parsed = F.from_json(sealed, schema, {**_STRICT, "columnNameOfCorruptRecord": "error"})
-
-    def document(result: Column) -> Column:
-        whole = result["error"].isNull() & (F.get(result["values"], 1)["seal"] == seal)
-        return F.when(whole, F.get(result["values"], 0))
-
-    return F.transform(F.array(parsed), document)[0]
-
-
-def _last_of_each_key(entries: Column) -> Column:
-    """Map entries sorted by key, with only the last of those that share one."""
-    numbered = F.transform(entries, lambda entry, at: F.struct(entry["key"].alias("key"), at.alias("at")))
+    digest = F.md5(body)
+    sealed = F.from_json(
+        F.concat(F.lit('{"items": ['), body, F.lit(', {"seal": "'), digest, F.lit('"}]}')),
+        "items ARRAY<STRUCT<data: STRING, seal: STRING>>, error STRING",
+        {**_STRICT, "columnNameOfCorruptRecord": "error"},
+    )
+    typed = F.from_json(body, "data MAP<STRING, VARIANT>, kits VARIANT, serials VARIANT", _STRICT)
+    return F.struct(digest.alias("digest"), sealed.alias("sealed"), typed.alias("typed"))
 
-    def keep_last(ordered: Column) -> Column:
-        last = F.filter(ordered, lambda entry, at: ~entry["key"].eqNullSafe(F.get(ordered, at + 1)["key"]))
-        return F.transform(last, lambda entry: F.get(entries, entry["at"]))
 
-    return F.transform(F.array(F.sort_array(numbered)), keep_last)[0]
+def _array_of(value: Column, element: str) -> Column:
+    """A JSON value as an array, or null unless it is one whose elements all have exactly that type."""
+    items = F.try_variant_get(value, "$", f"ARRAY<{element}>")
+    is_typed = F.schema_of_variant(value).isin(f"ARRAY<{element}>", "ARRAY<VOID>")
+    return F.when(is_typed & ~F.exists(items, F.isnull), items)
 
 
-def _typed_entry(entry: Column) -> Column:
-    """A kit number and its serials, which are null unless the value is an array of 64-bit integers."""
-    value = entry["value"]
-    serials = F.try_variant_get(value, "$", "array<bigint>")
-    integers_only = F.schema_of_variant(value).isin(*_SERIAL_ARRAY_TYPES) & ~F.exists(serials, F.isnull)
-    return F.struct(entry["key"].alias("kit_product_number"), F.when(integers_only, serials).alias("serials"))
+def _typed_entry(entry: Column, place: Column) -> Column:
+    serials = _array_of(entry["value"], "BIGINT")
+    return F.struct(entry["key"].alias("kit_product_number"), place.alias("place"), serials.alias("serials"))
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """One row per document: ``file_name``, ``fault``, ``entries``, ``kits`` and ``serials``.
 
-    ``fault`` is null for a readable document. ``entries`` then holds its kit numbers, in order, with
-    their serials, and is null otherwise. A missing or ill-typed list is null.
+    ``fault`` is null for a readable document. ``entries`` then holds its kit numbers, in order, each with
+    the serials of its last mention, and is null otherwise. A missing or ill-typed list is null.
     """
-    schema = "data MAP<STRING, VARIANT>, kits VARIANT, serials VARIANT"
-    raw, typed, entries = F.col("raw"), F.col("typed"), F.col("entries")
-    fault = F.when(raw.isNull(), INVALID_JSON).when(
-        entries.isNull() | F.exists(entries["serials"], F.isnull), INVALID_DATA
-    )
+    entries = F.col("entries")
+    document, after = F.get("sealed.items", 0), F.get("sealed.items", 1)
+    is_json = F.isnull("sealed.error") & document.isNotNull() & after["seal"].eqNullSafe(F.col("digest"))
+    has_data = document["data"].startswith("{") & F.forall(entries["serials"], F.isnotnull)
+    fault = F.when(~is_json, INVALID_JSON).when(has_data, None).otherwise(INVALID_DATA)
 
-    def listed(name: str, element: str) -> Column:
-        is_list = F.schema_of_variant(typed[name]).isin(f"ARRAY<{element}>", "ARRAY<VOID>")
-        return F.when(is_list, F.try_variant_get(typed[name], "$", f"ARRAY<{element}>")).alias(name)
+    def is_last_mention(entry: Column, at: Column) -> Column:
+        return ~entry["kit_product_number"].eqNullSafe(F.get(entries, at + 1)["kit_product_number"])
 
-    # inline() keeps the optimizer from repeating the parse for every use of its result.
-    parses = F.struct(_raw_fields(F.col("body")).alias("raw"), F.from_json("body", schema, _STRICT).alias("typed"))
+    # inline() keeps the optimizer from repeating the parses for every use of their results.
     return (
-        documents.select("file_name", F.inline(F.array(parses)))
-        .withColumn("entries", F.when(raw["data"].startswith("{"), F.map_entries(typed["data"])))
-        .withColumn("entries", F.transform(_last_of_each_key(entries), _typed_entry))
+        documents.select("file_name", F.inline(F.array(_parses(F.col("body")))))
+        .withColumn("entries", F.sort_array(F.transform(F.map_entries("typed.data"), _typed_entry)))
+        .withColumn("entries", F.filter(entries, is_last_mention))
         .select(
             "file_name",
             fault.alias("fault"),
             F.when(fault.isNull(), entries).alias("entries"),
-            listed("kits", "STRING"),
-            listed("serials", "BIGINT"),
+            _array_of(F.col("typed.kits"), "STRING").alias("kits"),
+            _array_of(F.col("typed.serials"), "BIGINT").alias("serials"),
         )
     )
 

@@ -1,7 +1,6 @@
-"""Comparisons between sets of components. All are exact, and none pairs up the users of a common part.
+"""Exact comparisons between sets of components, which find their candidates through rare components.
 
-Sets stay in long form, as rows of (``owner``, ``component``). Equal sets are folded into one before
-anything is compared.
+Sets stay in long form, as rows of (``owner``, ``component``), so none has to fit into one task.
 """
 
 from fractions import Fraction
@@ -16,6 +15,8 @@ from kitwright.distributed.sets import fingerprint
 from kitwright.operators.fill import all_kits, pieces_inside, usable_lines
 from kitwright.warehouse import Warehouse
 
+_COPIES_PER_BLOCK = 100
+
 
 def bill_sets(product_component: DataFrame) -> DataFrame:
     """Each product (``owner``) with each ``component`` of which it needs at least one piece."""
@@ -55,14 +56,14 @@ def similar_bills(product_component: DataFrame, threshold: Fraction = Fraction(4
     """All pairs of products whose component sets have a Jaccard similarity of at least ``threshold``."""
     members = materialize(bill_sets(product_component))
     prints = members.groupBy("owner").agg(fingerprint("component").alias("print"))
-    exemplars = prints.groupBy("print").agg(F.min("owner").alias("exemplar"))
-    products = materialize(spread_join(prints, exemplars, "print").selectExpr("owner", "exemplar", "print.size"))
+    exemplars = prints.groupBy("print").agg(F.min("owner").alias("exemplar"), F.count("*").alias("copies"))
+    products = materialize(spread_join(prints, exemplars, "print").select("owner", "exemplar", "copies", "print.size"))
 
-    distinct_sets = products.where(F.col("owner") == F.col("exemplar")).drop("exemplar")
+    # Equal bills are compared once, through their exemplar, and spelled out only in the result.
+    distinct_sets = products.where(F.col("owner") == F.col("exemplar")).select("owner", "size")
     itself = distinct_sets.selectExpr("owner AS a", "owner AS b", "size AS shared", "size AS either")
-    matches = _similar_sets(spread_join(members, distinct_sets, "owner"), threshold).unionByName(itself)
-    for side in ("a", "b"):
-        matches = spread_join(matches, products.selectExpr(f"exemplar AS {side}", f"owner AS product_{side}"), side)
+    similar = _similar_sets(spread_join(members, distinct_sets, "owner"), threshold)
+    matches = _with_copies(similar.unionByName(itself), products)
     return matches.where((F.col("a") != F.col("b")) | (F.col("product_a") < F.col("product_b"))).select(
         F.least("product_a", "product_b").alias("product_a"),
         F.greatest("product_a", "product_b").alias("product_b"),
@@ -71,6 +72,19 @@ def similar_bills(product_component: DataFrame, threshold: Fraction = Fraction(4
     )
 
 
+def _with_copies(matches: DataFrame, products: DataFrame) -> DataFrame:
+    """Each match of exemplars once per ``product_a`` and ``product_b`` that they stand for.
+
+    Few rows can yield very many here, which adaptive execution does not see. So the copies of ``b`` are
+    dealt into blocks, and the blocks are spread over the tasks.
+    """
+    block = F.pmod(F.xxhash64("owner"), F.ceil(F.col("copies") / _COPIES_PER_BLOCK)).alias("block")
+    seconds = products.select(F.col("exemplar").alias("b"), block, F.col("owner").alias("product_b"))
+    firsts = spread_join(matches, products.selectExpr("exemplar AS a", "owner AS product_a"), "a")
+    per_block = spread_join(firsts, seconds.select("b", "block").distinct(), "b")
+    return per_block.repartition("b", "block").join(seconds, ["b", "block"])
+
+
 def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs (``a``, ``b``) that reach the threshold, with the sizes of their intersection and union.
 

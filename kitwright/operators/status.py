@@ -152,9 +152,7 @@ class Reconciliation:
     def _totals(self, contents: DataFrame) -> DataFrame:
         """``line_count``, ``pieces_missing`` and the range of pack sizes, per identity and part of a bill."""
         bookings = self._kits.groupBy(IDENTITY).agg(F.count("*").alias("bookings"))
-        in_kit = contents.groupBy(_IN_KIT).agg(
-            F.count("*").alias("tags"), F.sum("component_qty_in_kit").alias("held")
-        )
+        in_kit = contents.groupBy(_IN_KIT).agg(F.count("*").alias("tags"), F.sum("component_qty_in_kit").alias("held"))
         on_shelf = self._stored.packs.groupBy(_ON_SHELF).agg(
             F.count("*").alias("packs"),
             F.min("component_qty_on_shelf").alias("smallest_pack"),
@@ -163,6 +161,7 @@ class Reconciliation:
         expected = spread_join(bookings, self._stored.bills, NUMBER)
         counted = spread_join(expected.join(in_kit, _IN_KIT, "left"), on_shelf, _ON_SHELF, "left")
 
+        # A bill line stands once per tag, and all of those again for each pack and each booking of the kit.
         tags = F.coalesce("tags", F.lit(1))
         repeats = F.col("bookings") * F.coalesce("packs", F.lit(1))
         parts = counted.groupBy(*IDENTITY, *_BILL_PART).agg(

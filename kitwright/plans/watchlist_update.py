@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitwright.distributed.scratch import materialize, materialize_measured, scratch_scope
+from kitwright.distributed.scratch import materialize_counted, scratch_scope, side_by_side
 from kitwright.operators.manifests import announced_pairs, refused_manifests
 from kitwright.operators.registry import registry_documents, registry_pairs, unreadable_documents
 from kitwright.operators.watchlist import all_pairs, planner_sheet, watchlist_size
@@ -20,6 +20,10 @@ log = logging.getLogger(__name__)
 REFUSED_FILES = schema_of(file_name=TEXT, kind=TEXT, reason=TEXT, line_no=INT)
 
 
+class RefusedFilesError(ValueError):
+    """A strict update met a refused manifest or an unreadable registry document."""
+
+
 @dataclass(frozen=True)
 class UpdateStats:
     """The size of the merged watchlist, and how many files gave nothing to it."""
@@ -37,29 +41,35 @@ def refused_files(registry: RegistryFolder) -> FolderTable:
 
 
 @scratch_scope()
-def update_registry(registry: RegistryFolder, manifests: DataFrame, pairs_per_document: int = 100_000) -> UpdateStats:
-    """Publish the union of the saved watchlist and the accepted manifests. A rerun gives the same registry."""
+def update_registry(
+    registry: RegistryFolder, manifests: DataFrame, strict: bool = False, pairs_per_document: int = 100_000
+) -> UpdateStats:
+    """Publish the union of the saved watchlist and the accepted manifests. A rerun gives the same registry.
+
+    Args:
+        strict: Leave the registry as it is, and raise ``RefusedFilesError``, if any file gives nothing.
+        pairs_per_document: About how many pairs go into one JSON file.
+    """
     saved = registry.read()
     refused = refused_manifests(manifests).withColumn("kind", F.lit("manifest"))
     unreadable = unreadable_documents(saved).withColumn("kind", F.lit("registry"))
-    faults, fault_counts = materialize_measured(
-        refused.unionByName(unreadable, allowMissingColumns=True),
-        refused_manifests=F.count_if(F.col("kind") == "manifest"),
-        unreadable_documents=F.count_if(F.col("kind") == "registry"),
+    merged = all_pairs(registry_pairs(saved), announced_pairs(manifests))
+    (refused, refused_count), (unreadable, unreadable_count), (merged, _) = side_by_side(
+        registry.spark, materialize_counted, [refused, unreadable, merged]
     )
-    merged = materialize(all_pairs(registry_pairs(saved), announced_pairs(manifests)))
-    stats = UpdateStats(**watchlist_size(merged).first().asDict(), **fault_counts)
+    stats = UpdateStats(*watchlist_size(merged).first(), refused_count, unreadable_count)
+
+    report = refused_files(registry)
+    report.replace(refused.unionByName(unreadable, allowMissingColumns=True))
+    if refused_count or unreadable_count:
+        message = f"refused manifests: {refused_count}, unreadable documents: {unreadable_count}; see {report.path}"
+        if strict:
+            raise RefusedFilesError(message)
+        log.warning("%s", message)
 
-    refused_files(registry).replace(faults)
     registry.replace(registry_documents(merged, (stats.kit_numbers + stats.pairs) // pairs_per_document + 1))
+
     log.info("the watchlist now has %d kit numbers and %d kit-serial pairs", stats.kit_numbers, stats.pairs)
-    if stats.refused_manifests or stats.unreadable_documents:
-        log.warning(
-            "%d manifests were refused and %d registry documents are unreadable; see %s",
-            stats.refused_manifests,
-            stats.unreadable_documents,
-            refused_files(registry).path,
-        )
     return stats
 
 

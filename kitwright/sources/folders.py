@@ -129,9 +129,7 @@ class FolderTable(VersionedFolder):
         sort_by: A column to sort each file by, so that look-ups on it can skip row groups.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, sort_by: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, sort_by: str | None = None) -> None:
         super().__init__(spark, path)
         self.schema = schema
         self._sort_by = sort_by

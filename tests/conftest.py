@@ -15,7 +15,8 @@ def spark():
     session = build_session(
         "kitwright-tests",
         {
-            "spark.master": "local[*]",
+            # All cores, and a second attempt for a failed task, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.retainedExecutions": "10",

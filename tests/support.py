@@ -1,5 +1,6 @@
 """Helpers that build small tables and compare results."""
 
+import random
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -64,6 +65,18 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def damaged_copies(text, fragments, count):
+    """Different copies of a text, each with a few characters swapped for fragments. Made up for the tests."""
+    chance, copies = random.Random(1), set()
+    while len(copies) < count:
+        copy = text
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randrange(len(copy) + 1)
+            copy = copy[:at] + chance.choice(["", *fragments]) + copy[at + chance.choice([0, 0, 1, 2]) :]
+        copies.add(copy)
+    return sorted(copies)
+
+
 def _comparable(value):
     if isinstance(value, list):
         return tuple(value)

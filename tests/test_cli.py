@@ -40,6 +40,10 @@ def test_commands_without_their_input_are_skipped_and_write_nothing(spark, odd_d
     assert cli.main(arguments) == 1
 
 
+def test_a_missing_connection_file_skips_the_command(spark, tmp_path):
+    assert execute(spark, "clear", f"--store={tmp_path}", f"--target-database={tmp_path}/absent") == {"clear": False}
+
+
 def test_a_run_from_a_database_into_a_database(spark, database, odd_dir, tmp_path):
     names = {name: f"source_{name}" for name in WAREHOUSE_SCHEMAS}
     for name, stored_as in names.items():

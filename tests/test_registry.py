@@ -1,8 +1,10 @@
+import json
+
 import pytest
 
 from kitwright.operators.registry import consistency_audit, parse_documents, registry_pairs, unreadable_documents
 from kitwright.operators.watchlist import tidy
-from tests.support import bag, frame
+from tests.support import bag, damaged_copies, frame
 
 # Made up for the test, corruption included: body, and its entries or why it is unreadable.
 DOCUMENTS = {
@@ -48,14 +50,36 @@ def documents_of(spark, bodies):
 @pytest.fixture(scope="module")
 def readings(spark):
     documents = documents_of(spark, DOCUMENTS)
-    parsed = parse_documents(documents).collect()
-    readable = {row.file_name: dict(map(tuple, row.entries)) for row in parsed if not row.fault}
+    readable = {
+        row.file_name: [(entry.kit_product_number, entry.serials) for entry in row.entries]
+        for row in parse_documents(documents).where("fault IS NULL").collect()
+    }
     return readable | {row.file_name: row.reason for row in unreadable_documents(documents).collect()}
 
 
 @pytest.mark.parametrize("body", DOCUMENTS)
 def test_a_document_is_read_whole_or_not_at_all(readings, body):
-    assert readings[body] == DOCUMENTS[body]
+    expected = DOCUMENTS[body]
+
+    assert readings[body] == (sorted(expected.items()) if isinstance(expected, dict) else expected)
+
+
+def test_damaged_documents_are_read_as_a_strict_parser_reads_them(spark):
+    whole = '{"kits": ["A"], "data": {"A": [1, 20], "B": [], "C": [922337203685477580]}, "serials": [1]}'
+    bodies = damaged_copies(whole, [*'{}[],:"-09.e \n\t\\', "null", '"A": [7],', '"data": {},'], 4000)
+
+    def pairs_in(body):
+        try:
+            data = json.loads(body)["data"].items()
+        except (ValueError, KeyError, TypeError, AttributeError):
+            return []
+        if all(type(serials) is list and all(type(n) is int and n < 2**63 for n in serials) for _, serials in data):
+            return [(body, number, serials) for number, serials in data]
+        return []
+
+    entries = parse_documents(documents_of(spark, bodies)).selectExpr("file_name", "inline(entries)").drop("place")
+
+    assert bag(entries) == bag(row for body in bodies for row in pairs_in(body))
 
 
 def test_a_null_serial_is_left_only_for_numbers_without_any(spark):

@@ -3,6 +3,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from kitwright.operators.co_shortage import components_missing_together
 from kitwright.operators.similarity import identify_unlabelled_kits, similar_bills
@@ -64,3 +65,13 @@ def test_two_kits_with_huge_bills_are_counted_without_pairing_their_lacks(spark)
     pairs = components_missing_together(warehouse_of(spark, product_component=bills, stock=kits + seals))
 
     assert bag(pairs) == bag([(2 * p, 2 * p + 1, 3, 3, 3, len(kits) / 3) for p in small])
+
+
+def test_the_pairs_of_many_equal_bills_are_made_by_many_tasks(scattered):
+    copies = 3000
+    lines = frame(scattered, "product_component", [(product, SEAL, 1) for product in range(copies)])
+
+    per_task = [row["count"] for row in similar_bills(lines).groupBy(F.spark_partition_id()).count().collect()]
+
+    assert sum(per_task) == copies * (copies - 1) // 2
+    assert max(per_task) < sum(per_task) / 2

@@ -7,7 +7,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kitwright.operators.registry import registry_documents, registry_pairs
-from kitwright.plans.watchlist_update import UpdateStats, export_registry, refused_files, update_registry
+from kitwright.plans.watchlist_update import (
+    RefusedFilesError,
+    UpdateStats,
+    export_registry,
+    refused_files,
+    update_registry,
+)
 from kitwright.sources.inputs import MissingInputError, read_documents
 from kitwright.sources.registry_folder import RegistryFolder
 from kitwright.sources.sheets import Sheet
@@ -32,6 +38,10 @@ def test_text_manifests_are_merged_into_a_json_registry(spark, tmp_path):
     manifests = read_documents(spark, f"{tmp_path}/*.txt", "manifest_file")
     merged = {"data": {"K-0": [], "K-1": [2, 9, 10], "K-2": [2]}, "kits": ["K-0", "K-1", "K-2"], "serials": [2, 9, 10]}
 
+    with pytest.raises(RefusedFilesError):
+        update_registry(registry, manifests, strict=True)
+    assert not registry.exists()
+
     assert update_registry(registry, manifests) == UpdateStats(3, 4, 3, 1, 1)
     assert written_documents(registry) == [merged]
     refused = refused_files(registry).read().withColumn("file_name", F.substring_index("file_name", "/", -1))
