@@ -8,7 +8,7 @@ from kitwright.distributed.joins import flag_matching, keep_matching, spread_joi
 from kitwright.distributed.scratch import materialize, materialize_counted
 from kitwright.functions.predicates import in_bin, in_stock_row
 from kitwright.operators.fill import all_kits, usable_lines
-from kitwright.operators.tags import reads_in_kits, recorded_kits
+from kitwright.operators.tags import reads_in_kits, tags_in_kits
 from kitwright.warehouse import Warehouse
 
 
@@ -123,7 +123,13 @@ def alias_groups(product: DataFrame) -> DataFrame:
 
 def exchange_groups(warehouse: Warehouse, reads: DataFrame) -> DataFrame:
     """The kits that are connected by tags which were recorded or read in more than one of them."""
-    read_in = reads_in_kits(reads).select("tag_number", "kit_stock_id").dropna()
-    visits = recorded_kits(warehouse.rfid_tag).union(read_in).distinct()
+    sightings = tags_in_kits(warehouse.rfid_tag).union(reads_in_kits(reads).select("tag_number", "kit_stock_id"))
+    # Most tags never leave their kit. One aggregation rules those out, and all else works on the few left.
+    travelled = (
+        sightings.groupBy("tag_number")
+        .agg((F.min("kit_stock_id") < F.max("kit_stock_id")).alias("travelled"))
+        .where("travelled")
+    )
+    visits = materialize(spread_join(sightings, travelled, "tag_number", "left_semi").distinct())
     kit_visits = spread_join(visits, all_kits(warehouse).select("kit_stock_id"), "kit_stock_id", "left_semi")
     return graphs.groups_sharing(kit_visits, "kit_stock_id", ["tag_number"])

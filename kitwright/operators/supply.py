@@ -87,13 +87,15 @@ def pick_list(warehouse: Warehouse) -> DataFrame:
     demand = site_shortages(warehouse).selectExpr(
         *SITE_COMPONENT, "struct(kit_stock_id AS id, bigint(NULL) AS bin_id) AS party", "missing_quantity AS quantity"
     )
-    supply = shelf_rows(warehouse).where(F.isnotnull("product_id")).selectExpr(
+    packs = shelf_rows(warehouse).where(F.isnotnull("product_id"))
+    supply = packs.selectExpr(
         "location_id",
         "product_id AS component_product_id",
         "struct(id, container_id AS bin_id) AS party",
         "quantity_available AS quantity",
     )
-    return match_in_order(demand, supply, SITE_COMPONENT).selectExpr(
+    # Cutting ranges reads the rows twice, and the shortages are far cheaper to store than to work out.
+    return match_in_order(materialize(demand), supply, SITE_COMPONENT).selectExpr(
         "taker.id AS kit_stock_id", "giver.id AS shelf_stock_id", *SITE_COMPONENT, "giver.bin_id AS bin_id", "quantity"
     )
 

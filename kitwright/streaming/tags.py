@@ -90,7 +90,7 @@ class StrayTagAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, rfid_tag: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._recorded = materialize(tags.recorded_kits(rfid_tag))
+        self._recorded = materialize(tags.tags_in_kits(rfid_tag).distinct())
         schema = schema_of(
             read_id=BIGINT, read_at=TIME, tag_number=TEXT, seen_in_stock_id=BIGINT, recorded_stock_id=BIGINT
         )
