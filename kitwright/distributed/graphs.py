@@ -1,14 +1,14 @@
 """Graph algorithms as loops of joins and aggregations.
 
-None has a depth limit. Each pass writes its result, so a lost executor costs at most one pass, and
-only a count comes back to decide whether to go on. Nodes are ``bigint`` ids.
+None has a depth limit. Each pass writes its result and removes the one before, so a lost executor costs
+at most one pass, and only a count comes back to decide whether to go on. Nodes are ``bigint`` ids.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitwright.distributed.joins import spread_join
-from kitwright.distributed.scratch import materialize, materialize_counted
+from kitwright.distributed.scratch import advance, materialize, materialize_counted, release
 
 # Lengths double on every pass inside a loop. No real path is this long, so clamping changes no result.
 _ENDLESS = 2**61
@@ -45,7 +45,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
             (F.col("steps") + F.zeroifnull("next_steps")).alias("steps"),
             F.coalesce("next_finished", F.lit(True)).alias("finished"),
         )
-        chains, still_waiting = materialize_counted(chains.where("finished").union(jumped), unfinished)
+        chains, still_waiting = advance(chains, chains.where("finished").union(jumped), unfinished)
         # The shortest open chain that has an end finishes in every pass, so no progress means loops.
         waiting = still_waiting if still_waiting < waiting else 0
     return chains.select("node", *[F.when(F.col("finished"), F.col(c)).alias(c) for c in ("end", "steps")])
@@ -66,11 +66,12 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     merges = [] if remaining else [edges.toDF("node", "merged")]
     while remaining:
         merges.append(materialize(_merge_targets(edges)))
+        moved = edges
         for end in ("source", "target"):
-            edges = spread_join(edges, merges[-1].toDF(end, f"new_{end}"), end)
+            moved = spread_join(moved, merges[-1].toDF(end, f"new_{end}"), end)
         ends = ("new_source", "new_target")
-        relinked = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-        edges, remaining = materialize_counted(relinked.where(is_proper).distinct())
+        relinked = moved.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+        edges, remaining = advance(edges, relinked.where(is_proper).distinct())
 
     members = merges.pop()
     while merges:
@@ -117,7 +118,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     start = edges.select("source", "target").distinct().withColumn("length", F.lit(1).cast("long"))
     paths, open_paths = materialize_counted(start)
     while open_paths:
-        paths, still_open = materialize_counted(_extend_paths(paths), is_open)
+        paths, still_open = advance(paths, _extend_paths(paths), is_open)
         # A path to a finished node always closes, so no progress means that all open ones reach loops.
         open_paths = still_open if still_open < open_paths else 0
     return paths.groupBy(F.col("source").alias("node")).agg(
@@ -163,19 +164,24 @@ def nodes_on_loops(edges: DataFrame) -> DataFrame:
     edges, undecided = materialize_counted(edges.where(F.col("source") != F.col("target")).distinct())
     on_loop = F.col("downstream") == F.col("upstream")
     while undecided:
-        firsts = _first_reachable(edges)
+        labels = _first_reachable(edges)
+        firsts = labels.groupBy("node").agg(
+            F.max(F.when(F.col("forward"), F.col("label"))).alias("downstream"),
+            F.max(F.when(~F.col("forward"), F.col("label"))).alias("upstream"),
+        )
         labelled = spread_join(edges, firsts.withColumnRenamed("node", "source"), "source")
         agreeing = spread_join(
             labelled, firsts.withColumnRenamed("node", "target"), ["target", "downstream", "upstream"]
         )
         agreeing, undecided = materialize_counted(agreeing, ~on_loop)
+        release(labels)
         found = found.union(agreeing.where(on_loop).select("source"))
         edges = agreeing.where(~on_loop).select("source", "target")
     return found.distinct().toDF("node")
 
 
 def _first_reachable(edges: DataFrame) -> DataFrame:
-    """Per ``node``, the first node in shuffled order ``downstream`` and ``upstream`` of it, itself included."""
+    """Per ``node`` and direction, the ``label``: the first node in shuffled order that way, itself included."""
     arcs = _both_ways(edges)
     selves = arcs.select("node", F.col("node").alias("neighbour"), F.explode(F.lit([True, False])))
     first = F.min(_shuffled("neighbour"))["id"]
@@ -190,8 +196,5 @@ def _first_reachable(edges: DataFrame) -> DataFrame:
             .groupBy("node", "forward")
             .agg(F.min(_shuffled("label"))["id"].alias("label"), F.max("old").alias("old"))
         )
-        labels, improved = materialize_counted(relabelled, F.col("label") != F.col("old"))
-    return labels.groupBy("node").agg(
-        F.max(F.when(F.col("forward"), F.col("label"))).alias("downstream"),
-        F.max(F.when(~F.col("forward"), F.col("label"))).alias("upstream"),
-    )
+        labels, improved = advance(labels, relabelled, F.col("label") != F.col("old"))
+    return labels

@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -52,6 +53,7 @@ class _ScratchFolder(SharedPath):
 
 
 _made_in_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch_folders", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, _ScratchFolder] = WeakKeyDictionary()
 
 
 @contextmanager
@@ -92,7 +94,9 @@ def materialize(rows: DataFrame) -> DataFrame:
             folder.remove_on_exit()
         else:
             made.append(folder)
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    stored = spark.read.schema(rows.schema).parquet(str(folder))
+    _folder_of[stored] = folder
+    return stored
 
 
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -106,3 +110,24 @@ def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[D
     """Like ``materialize``, and count the rows, or those that pass a test, during the same write."""
     stored, measured = materialize_measured(rows, count=F.count("*") if where is None else F.count_if(where))
     return stored, measured["count"]
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the files of frames that ``materialize`` returned, once nothing will read them again."""
+    for rows in stored:
+        _folder_of.pop(rows).remove()
+
+
+def advance(previous: DataFrame, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Store a loop's next pass like ``materialize_counted``, then release the pass that it replaces."""
+    stored, count = materialize_counted(rows, where)
+    release(previous)
+    return stored, count
+
+
+def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """The path of a new small file that every executor can read until the application ends."""
+    folder = _ScratchFolder(spark)
+    (folder / name).create_whole(content)
+    folder.remove_on_exit()
+    return str(folder / name)

@@ -20,8 +20,9 @@ from kitwright.distributed.scratch import materialize_counted
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows that form one ascending sequence per key."""
+    """Rows that form one ascending sequence per key. ``stored`` may be released once they have been read."""
 
+    stored: DataFrame
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
@@ -38,7 +39,7 @@ class Sequences:
             .agg(F.max(F.struct(*keys)).alias("last"))
             .selectExpr("_slice", "last.*", "true AS _continues")
         )
-        return cls(stored.join(F.broadcast(continuing), [*keys, "_slice"], "left"), keys, order)
+        return cls(stored, stored.join(F.broadcast(continuing), [*keys, "_slice"], "left"), keys, order)
 
     @property
     def rows(self) -> DataFrame:

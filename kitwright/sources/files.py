@@ -46,12 +46,12 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_whole(self, text: str) -> None:
+    def create_whole(self, content: str | bytes) -> None:
         """Make a small file appear with all its content at once. Fails if it exists."""
         draft = SharedPath(self._spark, f"{self._text}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._files.exists(self._path) or not self._files.rename(draft._path, self._path):
