@@ -60,6 +60,8 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
                 f"cue:{length < 9 and bool(_CUES.search(text.lower()))}",
                 f"headline:{side}:{blocks[headline].element.tag == 'h1'}",
                 f"story:{at in story.blocks}:{story.box is None}:{side}",
+                f"story and tag:{at in story.blocks}:{element.tag}",
+                f"from end:{min(len(blocks) - at, 3)}:{at in story.blocks}",
                 f"core:{near_core}",
                 f"lead:{near_lead}",
                 f"core and lead:{near_core}:{near_lead}",
