@@ -12,49 +12,76 @@ from kitwright.functions.labels import sorted_set
 INVALID_JSON = "INVALID_JSON"
 INVALID_DATA = "INVALID_DATA"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Strict JSON, with the parser's limits on nesting and on the length of numbers and strings lifted.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
+# The one limit that Spark offers no option for. Two UTF-16 units may go to a character.
+_LONGEST_KEY = 50_000
 _NEIGHBOUR_BITS = 10
 
 
 def _parses(body: Column) -> Column:
-    """A struct of two parses of the body: ``sealed`` shows whether it is valid, and ``typed`` has its fields.
+    """A struct of two parses of the body: ``sealed`` shows whether it is valid, and ``marked`` shows its types.
 
-    Spark's parser stops after the first value and ignores what follows. So the body is also parsed as
-    the first of two array elements, where the second is a seal that it cannot imitate: its own digest.
+    Spark's parser stops after the first value and ignores what follows. So the body is parsed as the
+    first of two array elements, where the second is a seal that it cannot imitate: its own digest.
+
+    Asked for text, the parser gives ``[1]`` and ``"[1]"`` alike. So the body is also parsed with a space
+    after every quote, which leaves it as valid as it was and makes just the strings start with a space.
     """
     digest = F.md5(body)
     sealed = F.from_json(
         F.concat(F.lit('{"items": ['), body, F.lit(', {"seal": "'), digest, F.lit('"}]}')),
-        "items ARRAY<STRUCT<data: STRING, seal: STRING>>, error STRING",
+        "items ARRAY<STRUCT<data: STRING, kits: STRING, seal: STRING>>, error STRING",
         {**_STRICT, "columnNameOfCorruptRecord": "error"},
     )
-    typed = F.from_json(body, "data MAP<STRING, VARIANT>, kits VARIANT, serials VARIANT", _STRICT)
-    return F.struct(digest.alias("digest"), sealed.alias("sealed"), typed.alias("typed"))
+    spaced = F.replace(body, F.lit('"'), F.lit('" '))
+    marked = F.from_json(spaced, "` data` STRING, ` kits` STRING, ` serials` STRING", _STRICT)
+    renamed = marked.cast("STRUCT<data: STRING, kits: STRING, serials: STRING>")
+    return F.struct(digest.alias("digest"), sealed.alias("sealed"), renamed.alias("marked"))
+
+
+def _integers(marked: Column) -> Column:
+    """A marked JSON value as an array, or null unless it is one of nothing but 64-bit integers."""
+    return F.when(marked.rlike(r"\A\[[-0-9,\s]*+\]\z"), F.from_json(marked, "ARRAY<BIGINT>", _STRICT))
+
+
+def _strings(plain: Column, marked: Column) -> Column:
+    """A JSON value as an array, or null unless it is one of nothing but strings."""
+    items = F.from_json(marked, "ARRAY<STRING>", _STRICT)
+    is_typed = marked.startswith("[") & F.forall(items, lambda item: item.startswith(" "))
+    return F.when(is_typed, F.from_json(plain, "ARRAY<STRING>", _STRICT))
 
 
-def _array_of(value: Column, element: str) -> Column:
-    """A JSON value as an array, or null unless it is one whose elements all have exactly that type."""
-    items = F.try_variant_get(value, "$", f"ARRAY<{element}>")
-    is_typed = F.schema_of_variant(value).isin(f"ARRAY<{element}>", "ARRAY<VOID>")
-    return F.when(is_typed & ~F.exists(items, F.isnull), items)
+def _entries(plain: Column, marked: Column) -> Column:
+    """Every mention of a kit number in the ``data`` object, sorted, with its place and serials."""
 
+    def entry(pair: Column, place: Column) -> Column:
+        serials = _integers(pair["value"])
+        return F.struct(pair["key"].alias("kit_product_number"), place.alias("place"), serials.alias("serials"))
 
-def _typed_entry(entry: Column, place: Column) -> Column:
-    serials = _array_of(entry["value"], "BIGINT")
-    return F.struct(entry["key"].alias("kit_product_number"), place.alias("place"), serials.alias("serials"))
+    keys = F.map_keys(F.from_json(plain, "MAP<STRING, STRING>", _STRICT)).alias("key")
+    values = F.map_values(F.from_json(marked, "MAP<STRING, STRING>", _STRICT)).alias("value")
+    return F.sort_array(F.transform(F.arrays_zip(keys, values), entry))
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """One row per document: ``file_name``, ``fault``, ``entries``, ``kits`` and ``serials``.
 
     ``fault`` is null for a readable document. ``entries`` then holds its kit numbers, in order, each with
-    the serials of its last mention, and is null otherwise. A missing or ill-typed list is null.
+    the serials of its last mention, and is null otherwise. A missing or ill-typed list is null. A document
+    with a key that is too long for the parser fails the job, since it may well be sound.
     """
     entries = F.col("entries")
     document, after = F.get("sealed.items", 0), F.get("sealed.items", 1)
     is_json = F.isnull("sealed.error") & document.isNotNull() & after["seal"].eqNullSafe(F.col("digest"))
-    has_data = document["data"].startswith("{") & F.forall(entries["serials"], F.isnotnull)
-    fault = F.when(~is_json, INVALID_JSON).when(has_data, None).otherwise(INVALID_DATA)
+    has_data = F.col("marked.data").startswith("{") & F.forall(entries["serials"], F.isnotnull)
+    has_long_key = F.col("sealed.error").rlike(rf'"[^"]{{{_LONGEST_KEY // 2},}}+"\s*:')
+    too_long = F.raise_error(F.concat("file_name", F.lit(" has a key that is too long for the JSON parser")))
+    fault = F.when(has_long_key, too_long).when(~is_json, INVALID_JSON).when(has_data, None).otherwise(INVALID_DATA)
 
     def is_last_mention(entry: Column, at: Column) -> Column:
         return ~entry["kit_product_number"].eqNullSafe(F.get(entries, at + 1)["kit_product_number"])
@@ -62,34 +89,48 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     # inline() keeps the optimizer from repeating the parses for every use of their results.
     return (
         documents.select("file_name", F.inline(F.array(_parses(F.col("body")))))
-        .withColumn("entries", F.sort_array(F.transform(F.map_entries("typed.data"), _typed_entry)))
+        .withColumn("entries", _entries(document["data"], F.col("marked.data")))
         .withColumn("entries", F.filter(entries, is_last_mention))
         .select(
             "file_name",
             fault.alias("fault"),
             F.when(fault.isNull(), entries).alias("entries"),
-            _array_of(F.col("typed.kits"), "STRING").alias("kits"),
-            _array_of(F.col("typed.serials"), "BIGINT").alias("serials"),
+            _strings(document["kits"], F.col("marked.kits")).alias("kits"),
+            _integers(F.col("marked.serials")).alias("serials"),
         )
     )
 
 
+def registry_rows(documents: DataFrame) -> DataFrame:
+    """All that one parse yields: ``file_name`` and ``fault``, with each entry of a document or else with nulls."""
+    return (
+        parse_documents(documents)
+        .select("file_name", "fault", F.inline_outer("entries"))
+        .select("file_name", "fault", "kit_product_number", F.explode_outer("serials").alias("kit_serial_number"))
+    )
+
+
 def registry_pairs(documents: DataFrame) -> DataFrame:
     """The (kit number, serial) entries of the readable documents, repeats included.
 
     An empty array gives a null serial: the kit number is watched, though no pair is.
     """
-    return (
-        parse_documents(documents)
-        .select(F.inline_outer("entries"))
-        .where(F.col("kit_product_number").isNotNull())
-        .select("kit_product_number", F.explode_outer("serials").alias("kit_serial_number"))
-    )
+    return pairs_among(registry_rows(documents))
+
+
+def pairs_among(rows: DataFrame) -> DataFrame:
+    """``registry_pairs``, from ``registry_rows``."""
+    return rows.where(F.isnotnull("kit_product_number")).select("kit_product_number", "kit_serial_number")
 
 
 def unreadable_documents(documents: DataFrame) -> DataFrame:
     """One row per document that gives nothing, with the ``reason``."""
-    return parse_documents(documents).select("file_name", F.explode(F.array_compact(F.array("fault"))).alias("reason"))
+    return unreadable_among(parse_documents(documents))
+
+
+def unreadable_among(rows: DataFrame) -> DataFrame:
+    """``unreadable_documents``, from ``registry_rows``."""
+    return rows.select("file_name", F.explode(F.array_compact(F.array("fault"))).alias("reason"))
 
 
 def consistency_audit(documents: DataFrame) -> DataFrame:

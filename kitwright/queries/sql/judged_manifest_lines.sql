@@ -10,7 +10,7 @@ lines AS (
 ),
 parsed AS (
     SELECT file_name, written_at, line_no,
-           CASE WHEN regexp_full_match(line, '[\p{L}\p{N}_-]*[\t-\r\x{85}\p{Z}]{3}serials [0-9,]*')
+           CASE WHEN regexp_full_match(line, '[\p{L}\p{N}_-]*[\t-\r\x{1C}-\x{1F}\x{85}\p{Z}]{3}serials [0-9,]*')
                 THEN regexp_extract(line, '^[\p{L}\p{N}_-]*') END AS kit_product_number,
            [try_cast(token AS BIGINT) FOR token IN string_split(regexp_extract(line, '[0-9,]*$'), ',')] AS serials
     FROM lines

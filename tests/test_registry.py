@@ -13,6 +13,9 @@ DOCUMENTS = {
     '{"data": {"K\\u00d6 ": [1], "": [-9223372036854775808]}}': {"KÖ ": [1], "": [-(2**63)]},
     '{"data": {"K": [1], "L": [5], "\\u004b": [2]}}': {"K": [2], "L": [5]},
     '{"data": {"K": "overruled", "K": [2]}}': {"K": [2]},
+    '{"data": {"A": {"x": 1, "x": 2}, "A": [1]}}': {"A": [1]},
+    '{"data": {"a\\" \\u0022": [ -0 ,\n1 ]}}': {'a" "': [0, 1]},
+    '{"data": {"K": [2]}, "data": "{}"}': "INVALID_DATA",
     '{"data": 1, "data": {"K": [2]}}': {"K": [2]},
     '{"kits": {"x": [1]}, "serials": "none", "data": {"K": [1]}}': {"K": [1]},
     '{"kits": {"x": 1, "x": 2}, "data": {"K": [1]}, "seal": "x"}': {"K": [1]},
@@ -82,6 +85,19 @@ def test_damaged_documents_are_read_as_a_strict_parser_reads_them(spark):
     assert bag(entries) == bag(row for body in bodies for row in pairs_in(body))
 
 
+def test_deep_nesting_and_long_numbers_elsewhere_in_a_document_are_no_damage(spark):
+    bodies = [f'{{"other": {value}, "data": {{"K": [1]}}}}' for value in ("[" * 1500 + "]" * 1500, "1" * 5000)]
+
+    assert bag(registry_pairs(documents_of(spark, bodies))) == bag([("K", 1)] * 2)
+
+
+def test_a_key_beyond_the_parsers_limit_fails_the_job_and_is_not_called_damage(spark):
+    documents = frame(spark, "watch_registry", [("long.json", json.dumps({"data": {"K" * 60_000: [1]}}))])
+
+    with pytest.raises(Exception, match="long.json has a key that is too long"):
+        registry_pairs(documents).collect()
+
+
 def test_a_null_serial_is_left_only_for_numbers_without_any(spark):
     bodies = ['{"data": {"A": [], "B": [], "C": [1, 1]}}', '{"data": {"A": [], "B": [1], "C": [1]}}']
     documents = documents_of(spark, bodies)
