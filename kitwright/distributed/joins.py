@@ -28,6 +28,34 @@ def spread_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner")
     return joined if how in ("left_semi", "left_anti") else joined.drop(*twins.values())
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Keys, block_rows: int = 128) -> DataFrame:
+    """An inner join in which one key may stand on very many rows of both sides.
+
+    Few rows then yield very many, which adaptive execution does not see. So each side of a key is dealt into
+    blocks by its count, and the pairs of blocks are spread over a fixed number of tasks. Both sides are read
+    twice, so they should be stored, and neither should repeat a whole row very often.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    counts = {"_left_block": "_left_blocks", "_right_block": "_right_blocks"}
+    left_sizes, right_sizes = [
+        side.groupBy(keys).agg(F.ceil(F.count("*") / block_rows).alias(count))
+        for side, count in zip((left, right), counts.values())
+    ]
+    sizes = left_sizes.join(right_sizes, keys)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            spread_join(rows, sizes, keys)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), counts[own]))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(counts[other]) - 1)))
+            .drop(*counts.values())
+            .repartition(tasks, *keys, *counts)
+        )
+
+    return dealt(left, *counts).join(dealt(right, *reversed(counts)), [*keys, *counts]).drop(*counts)
+
+
 def keep_matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key occurs in ``others``. Either side may have hot keys."""
     return spread_join(rows, others.select(on).distinct(), on, "left_semi")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitwright.distributed.joins import spread_join
+from kitwright.distributed.joins import spread_join, tiled_join
 from kitwright.distributed.scratch import materialize, materialize_counted
 from kitwright.distributed.sets import fingerprint
 from kitwright.operators.fill import all_kits, bill_balances
@@ -54,7 +54,7 @@ def _pair_counts(lacks: DataFrame) -> DataFrame:
     second = lacks.selectExpr("kit_stock_id", "lack AS component_b", "kits AS kits_b", "aside AS aside_b")
     looked_up = F.size(F.array_intersect("aside_a", "aside_b"))
     return (
-        spread_join(first, second, "kit_stock_id")
+        tiled_join(first, second, "kit_stock_id")
         .where("component_a < component_b")
         .groupBy("component_a", "component_b", "kits_a", "kits_b")
         .agg((F.sum("weight") + F.max(looked_up)).alias("kits_both"))

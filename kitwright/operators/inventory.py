@@ -21,7 +21,7 @@ from kitwright.functions.predicates import (
     is_loose_pack,
     is_on_its_way,
 )
-from kitwright.operators.watchlist import NUMBER, PAIR, Scope, with_identity
+from kitwright.operators.watchlist import NUMBER, PAIR, Scope, admitted, with_identity
 from kitwright.warehouse import Warehouse
 
 IDENTITY = ["location_id", *PAIR]
@@ -55,7 +55,7 @@ def with_bin(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def as_units(rows: DataFrame, warehouse: Warehouse, config: Config, scope: Scope | None = None) -> DataFrame:
-    """Stock rows with the number, serial and bin under which the status job knows them.
+    """Stock rows with the number, serial and bin under which the status job knows them, and their note if given.
 
     ``is_site_kit`` tells the kits at the site from the rows that can only hold the site's contents.
     """
@@ -68,7 +68,7 @@ def as_units(rows: DataFrame, warehouse: Warehouse, config: Config, scope: Scope
         F.coalesce("bin_label", F.lit(NO_BIN)).alias("kit_bin"),
         F.col("container_id").alias("kit_container_id"),
         "hold_reason",
-        "hold_note",
+        *{"hold_note"}.intersection(rows.columns),
         (is_kit() & at_site(config.site)).alias("is_site_kit"),
     )
 
@@ -76,29 +76,37 @@ def as_units(rows: DataFrame, warehouse: Warehouse, config: Config, scope: Scope
 def kit_products(warehouse: Warehouse, config: Config) -> DataFrame:
     """The products that are stocked as a kit anywhere and have a number that is not excluded."""
     stocked = warehouse.stock.where(is_kit()).selectExpr("product_id AS kit_product_id")
-    admitted = _products_as(warehouse, "kit").where(~is_excluded(NUMBER, config))
-    return admitted.join(stocked.distinct(), "kit_product_id", "left_semi")
+    included = _products_as(warehouse, "kit").where(~is_excluded(NUMBER, config))
+    return included.join(stocked.distinct(), "kit_product_id", "left_semi")
 
 
-def bill_lines(warehouse: Warehouse, config: Config) -> DataFrame:
-    """The distinct, described bill lines of every kit product. One without a bill keeps a line of nulls.
+def bill_lines(warehouse: Warehouse, config: Config, scope: Scope = Scope()) -> DataFrame:
+    """The distinct, described bill lines of every kit product in scope. One without a bill keeps a line of nulls.
 
     ``resolved`` is 1 if the component is a known product with a number, and 0 otherwise.
     """
     listed = warehouse.product_component.selectExpr(
         "product_id AS kit_product_id", "component_product_id AS product_id", "quantity AS required_quantity"
     )
+    products = admitted(kit_products(warehouse, config), scope.numbers, NUMBER)
     unlisted = warehouse.product.selectExpr("id AS kit_product_id").join(
         listed.select("kit_product_id").distinct(), "kit_product_id", "left_anti"
     )
-    lines = _with_component(listed.unionByName(unlisted, allowMissingColumns=True), warehouse)
+    lines = spread_join(listed.unionByName(unlisted, allowMissingColumns=True), products, "kit_product_id")
     return (
-        spread_join(lines.drop("product_id"), kit_products(warehouse, config), "kit_product_id")
+        _with_component(lines, warehouse)
+        .drop("product_id")
         .withColumn("resolved", F.col("component_product_number").isNotNull().cast("int"))
         .distinct()
     )
 
 
+def raw_bill_lines(warehouse: Warehouse, numbers: DataFrame) -> DataFrame:
+    """The rows of ``product_component`` whose product has one of the kit numbers."""
+    products = warehouse.product.selectExpr("id AS product_id", f"product_number AS {NUMBER}")
+    return spread_join(warehouse.product_component, keep_matching(products, numbers, NUMBER), "product_id", "left_semi")
+
+
 def kit_instances(warehouse: Warehouse, config: Config) -> DataFrame:
     """One row per physical kit at the site, with its serial, bin and hold."""
     return as_units(warehouse.stock, warehouse, config).where("is_site_kit").drop("is_site_kit")
@@ -168,15 +176,13 @@ def recent_transfers(warehouse: Warehouse, config: Config) -> DataFrame:
     )
 
 
-def inbound_transfer_counts(warehouse: Warehouse, config: Config, products: DataFrame | None = None) -> DataFrame:
+def inbound_transfer_counts(warehouse: Warehouse, config: Config) -> DataFrame:
     """Per site and serial id, the number of transfers on their way to a kit that stands there.
 
-    The target must be one of the ``kit_products``, which a caller that has them may pass in. It only
-    needs the same number as the kit's product, not the same id.
+    The target must be one of the ``kit_products``, watched or not. It only needs the same number as the kit's
+    product, not the same id.
     """
-    if products is None:
-        products = kit_products(warehouse, config)
-    targets = products.selectExpr("kit_product_id AS product_id", NUMBER).distinct()
+    targets = kit_products(warehouse, config).selectExpr("kit_product_id AS product_id", NUMBER)
     addressed = spread_join(recent_transfers(warehouse, config), targets, "product_id")
     numbers = warehouse.product.selectExpr("id AS product_id", f"product_number AS {NUMBER}")
     kits = spread_join(warehouse.stock.where(is_kit() & at_site(config.site)), numbers, "product_id")

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitwright.config import Config
-from kitwright.distributed.joins import drop_matching, keep_matching, spread_join, thin_out
+from kitwright.distributed.joins import drop_matching, keep_matching, spread_join, thin_out, tiled_join
 from kitwright.distributed.scratch import materialize, materialize_counted, side_by_side
 from kitwright.functions import labels
+from kitwright.functions.predicates import is_kit
 from kitwright.functions.rules import classify_health, recommend_action
 from kitwright.operators import inventory
 from kitwright.operators.inventory import IDENTITY
@@ -47,12 +48,13 @@ class Reconciliation:
     def __init__(self, warehouse: Warehouse, scope: Scope, config: Config) -> None:
         self._warehouse = warehouse
         self._config = config
-        self._units = inventory.as_units(warehouse.stock, warehouse, config, scope)
-        self._described_bills = inventory.bill_lines(warehouse, config)
+        self._scope = scope
 
     def expected_contents(self) -> DataFrame:
         """Every bill line of every kit."""
-        return spread_join(self._units.where("is_site_kit"), self._described_bills, NUMBER)
+        kits = inventory.as_units(self._warehouse.stock, self._warehouse, self._config, self._scope)
+        bills = inventory.bill_lines(self._warehouse, self._config, self._scope)
+        return spread_join(kits.where("is_site_kit"), bills, NUMBER)
 
     def health(self) -> DataFrame:
         """Each kit with its totals and ``kit_health``, per product id and per value of ``resolved``."""
@@ -96,7 +98,9 @@ class Reconciliation:
             .agg(F.sort_array(F.collect_list("tag_number")).alias("tags"))
             .withColumn("tags", F.when(F.size("tags") > 0, F.array_join("tags", ",")))
         )
-        return self._spell_out(self._health_from(contents), self._described_bills, lots).withColumns(
+        notes = self._warehouse.stock.where(is_kit()).selectExpr("id AS kit_stock_id", "hold_note").dropna()
+        health = self._health_from(contents).join(notes, "kit_stock_id", "left")
+        return self._spell_out(health, self._described_bills, lots).withColumns(
             {
                 "kit_name": labels.kit_name(F.col(NUMBER), F.col(SERIAL)),
                 "total_pieces_in_kit": F.col("line_count") - F.col("pieces_missing"),
@@ -104,8 +108,19 @@ class Reconciliation:
             }
         )
 
+    @cached_property
+    def _only_units(self) -> Warehouse:
+        """The warehouse with just the kits and other serial-numbered rows in stock: a small part that is read often."""
+        rows = self._warehouse.stock.where(is_kit() | F.isnotnull("serial_id"))
+        return self._warehouse.with_tables(stock=materialize(rows.drop("lot_id", "quantity_available", "hold_note")))
+
+    @cached_property
+    def _described_bills(self) -> DataFrame:
+        return inventory.bill_lines(self._only_units, self._config, self._scope)
+
     @cached_property
     def _stored(self) -> _Stored:
+        units = inventory.as_units(self._only_units.stock, self._warehouse, self._config, self._scope)
         bills = self._described_bills.select(
             NUMBER, *_BILL_PART, "component_product_id", "component_edi_number", "required_quantity"
         )
@@ -115,8 +130,11 @@ class Reconciliation:
             "quantity_available AS component_qty_on_shelf",
             "component_bin",
         )
+        if self._scope.numbers is not None:
+            needed = inventory.raw_bill_lines(self._warehouse, self._scope.numbers)
+            packs = keep_matching(packs, needed, "component_product_id")
         # Packs of equal size under one bin label count once.
-        extracts = [self._units, bills.distinct(), packs.distinct()]
+        extracts = [units, bills.distinct(), packs.distinct()]
         (units, unit_count), (bills, _), (packs, _) = side_by_side(packs.sparkSession, materialize_counted, extracts)
         return _Stored(units, unit_count, bills, packs)
 
@@ -135,7 +153,7 @@ class Reconciliation:
         ).distinct()
 
     def _health_from(self, contents: DataFrame) -> DataFrame:
-        transfers = inventory.inbound_transfer_counts(self._warehouse, self._config, self._stored.bills)
+        transfers = inventory.inbound_transfer_counts(self._only_units, self._config)
         health = classify_health(
             missing=F.col("pieces_missing"),
             lines=F.col("line_count"),
@@ -190,10 +208,11 @@ class Reconciliation:
     def _spell_out(self, health: DataFrame, bills: DataFrame, contents: DataFrame) -> DataFrame:
         """Each kit's bill lines, times the matching rows of ``contents``, times the shelf packs."""
         expected = materialize(spread_join(health, bills.drop(NUMBER), _BILL_PART))
-        # One line may have very many tags, and only an inner join can be split on that side.
-        filled = spread_join(expected, contents, _IN_KIT).unionByName(
-            drop_matching(expected, contents, _IN_KIT), allowMissingColumns=True
-        )
-        return spread_join(filled, self._stored.packs, _ON_SHELF, "left").fillna(
-            0, ["component_qty_in_kit", "component_qty_on_shelf"]
-        )
+        filled = materialize(_times_matching(expected, contents, _IN_KIT))
+        lines = _times_matching(filled, self._stored.packs, _ON_SHELF)
+        return lines.fillna(0, ["component_qty_in_kit", "component_qty_on_shelf"])
+
+
+def _times_matching(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """A left join in which a key may be hot on both sides, as a seal is among the kits and among the packs."""
+    return tiled_join(rows, others, keys).unionByName(drop_matching(rows, others, keys), allowMissingColumns=True)

@@ -69,7 +69,8 @@ class Scope:
         return cls(watchlist.select(NUMBER), watchlist.select(SERIAL))
 
 
-def _admitted(rows: DataFrame, allowed: DataFrame | None, column: str) -> DataFrame:
+def admitted(rows: DataFrame, allowed: DataFrame | None, column: str) -> DataFrame:
+    """The rows that one half of a ``Scope`` lets in."""
     return rows.where(F.col(column).isNotNull()) if allowed is None else keep_matching(rows, allowed, column)
 
 
@@ -85,8 +86,8 @@ def with_identity(rows: DataFrame, warehouse: Warehouse, scope: Scope | None = N
     )
     how = "left"
     if scope is not None:
-        numbers = _admitted(numbers, scope.numbers, NUMBER)
-        serials = _admitted(serials, scope.serials, SERIAL)
+        numbers = admitted(numbers, scope.numbers, NUMBER)
+        serials = admitted(serials, scope.serials, SERIAL)
         how = "inner"
     return spread_join(spread_join(rows, numbers, "product_id", how), serials, "serial_id", how)
 

@@ -8,6 +8,7 @@ from kitwright.distributed.joins import (
     keep_matching,
     spread_join,
     thin_out,
+    tiled_join,
 )
 from tests.support import bag, final_plan, frame
 
@@ -59,3 +60,10 @@ def test_ids_are_broadcast_only_while_they_are_few(spark):
 
     assert bag(thin_out(rows, "kit", ids, 2)) == bag([(0,), (1,)])
     assert thin_out(rows, "kit", ids, MAX_BROADCAST_IDS + 1) is rows
+
+
+def test_a_tiled_join_equals_a_plain_join(spark):
+    left = frame(spark, "key int, x int", [(key, x) for key, n in [(1, 9), (3, 4), (None, 2)] for x in range(n)])
+    right = frame(spark, "key int, y int", [(key, y % 5) for key, n in [(1, 7), (2, 8), (None, 1)] for y in range(n)])
+
+    assert bag(tiled_join(left, right, "key", block_rows=2)) == bag(left.join(right, "key"))

@@ -195,10 +195,9 @@ def test_transfers_count_from_just_after_the_cutoff_at_the_given_site(spark):
     assert bag(inbound_transfer_counts(warehouse, config)) == bag([(9, 5, 2)])
 
 
-def test_kits_are_never_multiplied_by_shelf_packs(spark):
-    """30,000 kits and 30,000 different packs of their component would be 900 million reconciled lines."""
-    size = 30_000
-    warehouse = warehouse_of(
+def kits_and_packs(spark, size):
+    """So many empty kits that need a seal, and as many different packs of seals."""
+    return warehouse_of(
         spark,
         product=[(1, "K"), (2, "seal", "E2")],
         product_component=[(1, 2, 1)],
@@ -207,11 +206,29 @@ def test_kits_are_never_multiplied_by_shelf_packs(spark):
         stock=[row for n in range(size) for row in (kit(n, product_id=1, serial_id=n), pack(size + n, RACK, 2, n + 9))],
     )
 
-    status = Reconciliation(warehouse, Scope(), CONFIG).status()
+
+def test_kits_are_never_multiplied_by_shelf_packs(spark):
+    """30,000 kits and 30,000 different packs of their component would be 900 million reconciled lines."""
+    size = 30_000
+
+    status = Reconciliation(kits_and_packs(spark, size), Scope(), CONFIG).status()
 
     assert bag(status.groupBy("potential_action_on_kit").count()) == bag([(STOCK, size), ("EMPTY", size)])
 
 
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+@pytest.mark.parametrize("drill_down", [Reconciliation.lines, Reconciliation.component_detail])
+def test_the_lines_of_one_hot_component_are_made_evenly_by_all_tasks(spark, drill_down, broadcast_threshold):
+    size, session = 2000, spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
+
+    lines = drill_down(Reconciliation(kits_and_packs(session, size), Scope(), CONFIG))
+
+    per_task = [count for _, count in lines.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == size * size
+    assert len(per_task) == 8 and max(per_task) < 1.5 * size * size / 8
+
+
 def test_a_time_with_a_zone_is_refused():
     with pytest.raises(ValueError, match="time zone"):
         Config(as_of=datetime(2024, 1, 31, tzinfo=timezone.utc))
