@@ -1,44 +1,27 @@
 """Families of kit products that share components, for planning assembly cells and shelf layout."""
 
-from pyspark.sql import Column, DataFrame
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitwright.distributed.graphs import connected_groups, links_to_hubs
+from kitwright.distributed.graphs import connected_groups
 from kitwright.distributed.joins import spread_join
 from kitwright.distributed.scratch import materialize
-from kitwright.distributed.sets import fingerprint
 from kitwright.operators.fill import all_kits
-from kitwright.operators.similarity import bill_sets, overlaps
+from kitwright.operators.similarity import bill_sets, similarity_links
 from kitwright.warehouse import Warehouse
 
 
-def kit_families(warehouse: Warehouse, min_similarity: float = 0.4, bands: int = 24) -> DataFrame:
+def kit_families(warehouse: Warehouse, min_similarity: Fraction = Fraction(2, 5)) -> DataFrame:
     """Every stocked kit product with its ``family_id``, which is the family's lowest product, and its size.
 
-    A family is held together by links between bills whose Jaccard similarity is at least
-    ``min_similarity``, so a seal that every kit needs binds nothing. MinHash proposes the links: in each
-    band a product is compared only with the lowest product of its bucket, which keeps the work linear
-    however full a bucket is. Every link is then checked exactly, and equal bills always share a family.
-
-    Args:
-        bands: More find more of the weaker links. Two bills of similarity s share a bucket in each band
-            with probability s squared.
+    Two products share a family exactly if a chain of bills leads from one to the other in which neighbours
+    have a Jaccard similarity of at least ``min_similarity``. So a seal that every kit needs binds nothing.
     """
     stocked = materialize(all_kits(warehouse).selectExpr("kit_product_id AS owner").dropna().distinct())
-    members = materialize(spread_join(bill_sets(warehouse.product_component), stocked, "owner", "left_semi"))
-
-    def min_hash(seed: int) -> Column:
-        return F.min(F.xxhash64(F.lit(seed), "component"))
-
-    keys = [F.xxhash64(min_hash(band), min_hash(band + bands)) for band in range(bands)]
-    buckets = (
-        members.groupBy("owner")
-        .agg(F.array(F.xxhash64(fingerprint("component")), *keys).alias("keys"))
-        .select("owner", F.posexplode("keys").alias("band", "bucket"))
-    )
-    proposed = links_to_hubs(buckets, "owner", ["band", "bucket"]).toDF("a", "b").distinct()
-    links = overlaps(proposed, members).where(F.col("shared") / F.col("either") >= min_similarity)
-    families = connected_groups(links.selectExpr("a AS source", "b AS target"))
+    members = spread_join(bill_sets(warehouse.product_component), stocked, "owner", "left_semi")
+    families = connected_groups(similarity_links(members, min_similarity))
     return stocked.join(families, F.col("owner") == F.col("node"), "left").selectExpr(
         "owner AS kit_product_id", "coalesce(group_id, owner) AS family_id", "coalesce(group_size, 1) AS family_size"
     )

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitwright.distributed.joins import drop_matching, spread_join
+from kitwright.distributed.joins import drop_matching, spread_join, tiled_join
 from kitwright.distributed.scratch import materialize
 from kitwright.distributed.sequences import Sequences
 from kitwright.distributed.sets import fingerprint
@@ -54,15 +54,9 @@ def _ceiling(size: Column, share: Fraction) -> Column:
 
 def similar_bills(product_component: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """All pairs of products whose component sets have a Jaccard similarity of at least ``threshold``."""
-    members = materialize(bill_sets(product_component))
-    prints = members.groupBy("owner").agg(fingerprint("component").alias("print"))
-    exemplars = prints.groupBy("print").agg(F.min("owner").alias("exemplar"), F.count("*").alias("copies"))
-    products = materialize(spread_join(prints, exemplars, "print").select("owner", "exemplar", "copies", "print.size"))
-
-    # Equal bills are compared once, through their exemplar, and spelled out only in the result.
-    distinct_sets = products.where(F.col("owner") == F.col("exemplar")).select("owner", "size")
-    itself = distinct_sets.selectExpr("owner AS a", "owner AS b", "size AS shared", "size AS either")
-    similar = _similar_sets(spread_join(members, distinct_sets, "owner"), threshold)
+    products, similar = _similar_exemplars(bill_sets(product_component), threshold)
+    exemplars = products.where(F.col("owner") == F.col("exemplar"))
+    itself = exemplars.selectExpr("owner AS a", "owner AS b", "size AS shared", "size AS either")
     matches = _with_copies(similar.unionByName(itself), products)
     return matches.where((F.col("a") != F.col("b")) | (F.col("product_a") < F.col("product_b"))).select(
         F.least("product_a", "product_b").alias("product_a"),
@@ -72,6 +66,22 @@ def similar_bills(product_component: DataFrame, threshold: Fraction = Fraction(4
     )
 
 
+def similarity_links(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """(source, target) edges that connect the same owners as all pairs of at least that similarity would."""
+    owners, similar = _similar_exemplars(members, threshold)
+    return similar.selectExpr("a AS source", "b AS target").union(owners.select("owner", "exemplar"))
+
+
+def _similar_exemplars(members: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Each ``owner`` with the ``exemplar`` through which all equal sets are compared, and the similar exemplars."""
+    members = materialize(members)
+    prints = members.groupBy("owner").agg(fingerprint("component").alias("print"))
+    exemplars = prints.groupBy("print").agg(F.min("owner").alias("exemplar"), F.count("*").alias("copies"))
+    owners = materialize(spread_join(prints, exemplars, "print").select("owner", "exemplar", "copies", "print.size"))
+    distinct_sets = owners.where(F.col("owner") == F.col("exemplar")).select("owner", "size")
+    return owners, _similar_sets(spread_join(members, distinct_sets, "owner"), threshold)
+
+
 def _with_copies(matches: DataFrame, products: DataFrame) -> DataFrame:
     """Each match of exemplars once per ``product_a`` and ``product_b`` that they stand for.
 
@@ -97,7 +107,7 @@ def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     prefixes = materialize(ranked.rows.where((F.col("users") > 1) & (rank <= size - _ceiling(size, threshold) + 1)))
     short_prefixes = prefixes.where(rank <= size - _ceiling(size, 2 * threshold / (1 + threshold)) + 1)
     candidates = (
-        spread_join(
+        tiled_join(
             short_prefixes.selectExpr("component", "owner AS a", "size AS size_a"),
             prefixes.selectExpr("component", "owner AS b", "size AS size_b"),
             "component",

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
+from itertools import combinations
 
 import pandas
 import pytest
@@ -133,6 +134,23 @@ def test_planted_families_are_found_although_every_kit_needs_the_seal(spark):
     assert bag(families) == bag([*expected, (5000, 5000, 1)])
 
 
+def test_families_equal_the_groups_from_comparing_all_bills(spark):
+    """Product 0 has the three components that all others have too, and yet is similar to none of them."""
+    chance, common = random.Random(2), {-1, -2, -3}
+    bills = {0: common} | {product: common | set(chance.sample(range(400), 5)) for product in range(1, 300)}
+    family_of = {product: {product} for product in bills}
+    for a, b in combinations(bills, 2):
+        if 5 * len(bills[a] & bills[b]) >= 2 * len(bills[a] | bills[b]):
+            merged = family_of[a] | family_of[b]
+            family_of.update(dict.fromkeys(merged, merged))
+    lines = [(product, component, 1) for product, bill in bills.items() for component in bill]
+
+    families = kit_families(warehouse_of(spark, stock=[kit(p, product_id=p) for p in bills], product_component=lines))
+
+    assert family_of[0] == {0} and max(map(len, family_of.values())) > 2
+    assert bag(families) == bag([(product, min(family), len(family)) for product, family in family_of.items()])
+
+
 @pytest.mark.parametrize(
     "query",
     [
