@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from kitwright import codes
 from kitwright.config import Config
 from kitwright.distributed.joins import drop_matching, flag_matching, spread_join
+from kitwright.distributed.scratch import materialize
 from kitwright.functions import rules
 from kitwright.functions.predicates import at_site, in_bin, in_stock_row, is_excluded, is_kit
-from kitwright.operators.fill import all_kits, completeness, pieces_inside, site_kits
+from kitwright.operators.fill import all_kits, completeness_of_few, pieces_inside, site_kits
 from kitwright.operators.watchlist import NUMBER, PAIR, SERIAL, Scope, with_identity
 from kitwright.warehouse import Warehouse
 
@@ -190,8 +191,10 @@ def misjudged_kits(warehouse: Warehouse, snapshot: DataFrame) -> DataFrame:
     finding = F.when((health == rules.VALID) & state.isin("PARTIAL", "EMPTY"), "FALSELY_VALID").when(
         health.isin(rules.INVALID, rules.EMPTY, rules.REPLENISHMENT) & (state == "COMPLETE"), "FALSELY_SHORT"
     )
+    snapshot = materialize(snapshot.select("kit_stock_id", *PAIR, health))
+    judged = site_kits(warehouse).join(snapshot, "kit_stock_id", "left_semi")
     return (
-        snapshot.join(completeness(warehouse, site_kits(warehouse)), "kit_stock_id")
+        snapshot.join(completeness_of_few(warehouse, judged), "kit_stock_id")
         .select("kit_stock_id", *PAIR, health, state, "missing_pieces", "surplus_pieces", finding.alias("finding"))
         .where(F.isnotnull("finding"))
     )
@@ -217,14 +220,40 @@ def stale_tracked_kits(tracked: DataFrame, stock: DataFrame) -> DataFrame:
 def mistyped_numbers(warehouse: Warehouse, watchlist: DataFrame) -> DataFrame:
     """The watched kit numbers that no product has, each with the catalogue number that was probably meant.
 
-    Numbers look alike if they differ only in case, white space and punctuation. ``suggestion`` is the
-    lowest of the ``look_alikes``, and null if there are none.
+    Case, white space and punctuation are set aside. A number then looks alike if it is equal, with 0 ``typos``,
+    or if one character was added, dropped, changed or swapped with its neighbour. ``look_alikes`` counts those
+    with the fewest typos. Of them ``suggestion`` is the lowest that the typed number starts with, or else the
+    lowest of all. It is null, like ``typos``, if there are none.
+
+    Two spellings that are one typo apart become equal when at most one character is dropped from each, so they
+    meet in an equality join on those variants.
     """
-    spelling = F.upper(F.regexp_replace(NUMBER, r"[^\p{L}\p{N}]", ""))
-    catalogue = warehouse.product.withColumnRenamed("product_number", NUMBER)
-    alike = catalogue.groupBy(spelling.alias("spelling")).agg(
-        F.min(NUMBER).alias("suggestion"), F.count_distinct(NUMBER).alias("look_alikes")
-    )
+    catalogue = warehouse.product.selectExpr(f"product_number AS {NUMBER}").dropna().distinct()
     watched = watchlist.groupBy(NUMBER).agg(F.count_distinct(SERIAL).alias("watched_serials"))
-    unknown = drop_matching(watched, catalogue, NUMBER).withColumn("spelling", spelling)
-    return spread_join(unknown, alike, "spelling", "left").drop("spelling").fillna(0, "look_alikes")
+    unknown = materialize(watched.join(catalogue, NUMBER, "left_anti"))
+
+    typed, meant = F.col("typed"), F.col("meant")
+    is_swap = (F.abs(typed["at"] - meant["at"]) == 1) & (typed["dropped"] == meant["dropped"])
+    typos = F.least(F.levenshtein(typed["spelling"], meant["spelling"]), F.when(is_swap, 1))
+    preference = F.struct(~typed[NUMBER].startswith(meant[NUMBER]), meant[NUMBER])
+    nearest = (
+        spread_join(_deletion_variants(unknown, "typed"), _deletion_variants(catalogue, "meant"), "variant")
+        .where(typos <= 1)
+        .groupBy(typed[NUMBER].alias(NUMBER), typos.alias("typos"))
+        .agg(F.min_by(meant[NUMBER], preference).alias("suggestion"), F.count_distinct(meant[NUMBER]).alias("count"))
+        .groupBy(NUMBER)
+        .agg(F.min(F.struct("typos", "suggestion", "count")).alias("best"))
+    )
+    return unknown.join(nearest, NUMBER, "left").selectExpr(
+        NUMBER, "watched_serials", "best.suggestion", "coalesce(best.count, 0) AS look_alikes", "best.typos"
+    )
+
+
+def _deletion_variants(numbers: DataFrame, role: str) -> DataFrame:
+    """Each number with a hash of its spelling without the character ``at`` each place, and of all of it."""
+    spelling, at = F.col("spelling"), F.col("at")
+    spelled = numbers.withColumn("spelling", F.upper(F.regexp_replace(NUMBER, r"[^\p{L}\p{N}]", "")))
+    return spelled.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(spelling) + 1))).select(
+        F.xxhash64(F.overlay(spelling, F.lit(""), at, 1)).alias("variant"),
+        F.struct(NUMBER, spelling, at, F.substring(spelling, at, 1).alias("dropped")).alias(role),
+    )

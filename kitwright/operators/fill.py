@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitwright.distributed.joins import keep_matching, spread_join
+from kitwright.distributed.scratch import materialize
 from kitwright.functions.predicates import at_site, has_pieces, is_kit, is_kit_content
 from kitwright.warehouse import Warehouse
 
@@ -113,6 +114,14 @@ def completeness(warehouse: Warehouse, kits: DataFrame) -> DataFrame:
     )
 
 
+def completeness_of_few(warehouse: Warehouse, kits: DataFrame) -> DataFrame:
+    """``completeness`` for a small part of all kits: the contents of the others are dropped before they are summed."""
+    kits = materialize(kits.select("kit_stock_id", "kit_product_id"))
+    holders = kits.selectExpr("kit_stock_id AS container_id")
+    contents = spread_join(warehouse.stock, holders, "container_id", "left_semi")
+    return completeness(warehouse.with_tables(stock=contents), kits)
+
+
 def surplus_contents(warehouse: Warehouse) -> DataFrame:
     """Pieces beyond the bill, in kits that have one: ``EXCESS`` of a listed component, or ``FOREIGN``."""
     needs = requirements(warehouse)

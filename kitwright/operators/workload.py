@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from kitwright import codes
 from kitwright.config import Config
 from kitwright.distributed.joins import flag_matching, keep_matching, spread_join
+from kitwright.distributed.scratch import materialize
 from kitwright.functions.labels import hold_name
 from kitwright.functions.predicates import at_site, is_kit, is_on_hold, is_on_its_way
-from kitwright.operators.fill import all_kits, completeness, pieces_inside, site_kits
+from kitwright.operators.fill import all_kits, completeness_of_few, pieces_inside, site_kits
 from kitwright.operators.inventory import with_bin
-from kitwright.operators.watchlist import NUMBER, PAIR, SERIAL, Scope, with_identity
+from kitwright.operators.watchlist import NUMBER, PAIR, SERIAL, watched_rows
 from kitwright.warehouse import Warehouse
 
 MILESTONES = ("watched", "stocked", "on_site", "complete", "put_away")
@@ -21,9 +22,10 @@ def watchlist_progress(warehouse: Warehouse, watchlist: DataFrame, config: Confi
 
     A serial that is booked more than once counts as far as its most advanced kit.
     """
-    pairs = watchlist.select(PAIR).distinct()
-    on_site = completeness(warehouse, all_kits(warehouse).where(at_site(config.site)))
-    kits = with_bin(with_identity(warehouse.stock.where(is_kit()), warehouse, Scope()), warehouse)
+    pairs = materialize(watchlist.select(PAIR).distinct())
+    watched = watched_rows(warehouse.stock.where(is_kit()).drop("hold_note"), warehouse, pairs)
+    kits = materialize(with_bin(watched, warehouse))
+    on_site = completeness_of_few(warehouse, kits.where(at_site(config.site)).withColumnRenamed("id", "kit_stock_id"))
     milestone = (
         F.when(F.isnull("state"), MILESTONES.index("stocked"))
         .when(F.col("state") != "COMPLETE", MILESTONES.index("on_site"))

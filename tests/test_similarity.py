@@ -5,10 +5,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from kitwright.distributed.joins import tiled_join
+from kitwright.operators import co_shortage
+from kitwright.operators.audits import mistyped_numbers
 from kitwright.operators.co_shortage import components_missing_together
 from kitwright.operators.similarity import identify_unlabelled_kits, similar_bills
+from kitwright.queries.audits import mistyped_kit_numbers
 from kitwright.sources.inputs import InputFolder
-from tests.support import bag, content, defined_rows, frame, kit, warehouse_of
+from tests.support import bag, content, defined_rows, frame, kit, warehouse_of, watchlist_of
 
 SEAL = -1
 
@@ -67,6 +71,19 @@ def test_two_kits_with_huge_bills_are_counted_without_pairing_their_lacks(spark)
     assert bag(pairs) == bag([(2 * p, 2 * p + 1, 3, 3, 3, len(kits) / 3) for p in small])
 
 
+def test_the_pairs_of_a_third_huge_kit_are_made_by_all_tasks(spark, monkeypatch):
+    size, joined = 900, []
+    monkeypatch.setattr(co_shortage, "tiled_join", lambda *sides: joined.append(tiled_join(*sides)) or joined[0])
+    stock = [row for id in range(5) for row in (kit(id, product_id=1), content(10 + id, id, SEAL))]
+    warehouse = warehouse_of(spark, product_component=[(1, c, 1) for c in [SEAL, *range(size)]], stock=stock)
+
+    pairs = components_missing_together(warehouse)
+
+    assert bag(pairs.groupBy("kits_both").count()) == bag([(5, size * (size - 1) // 2)])
+    per_task = [count for _, count in joined[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_the_pairs_of_many_equal_bills_are_made_by_many_tasks(scattered):
     copies = 3000
     lines = frame(scattered, "product_component", [(product, SEAL, 1) for product in range(copies)])
@@ -75,3 +92,34 @@ def test_the_pairs_of_many_equal_bills_are_made_by_many_tasks(scattered):
 
     assert sum(per_task) == copies * (copies - 1) // 2
     assert max(per_task) < sum(per_task) / 2
+
+
+def test_numbers_that_are_one_typing_mistake_apart_are_suggested(spark):
+    catalogue = ["KE-80471-538", "KE-80471-538", "KF-12345-678", "KF-12345-679", "KÖ-1", None]
+    expected = {
+        "KE-80471-538X": ("KE-80471-538", 1, 1),
+        "KE-8047-538": ("KE-80471-538", 1, 1),
+        "KE-8O471-538": ("KE-80471-538", 1, 1),
+        "KE-84071-538": ("KE-80471-538", 1, 1),
+        "kf 12345.679": ("KF-12345-679", 1, 0),
+        "KF-12345-67": ("KF-12345-678", 2, 1),
+        "ÖK-1": ("KÖ-1", 1, 1),
+        "KE-84701-538": (None, 0, None),
+        "KE-80471-5": (None, 0, None),
+        "": (None, 0, None),
+    }
+    watchlist = watchlist_of(spark, ("KÖ-1", 1), *[(number, 1) for number in expected])
+
+    found = mistyped_numbers(warehouse_of(spark, product=list(enumerate(catalogue))), watchlist)
+
+    assert bag(found) == bag([(number, 1, *result) for number, result in expected.items()])
+
+
+def test_a_catalogue_number_with_one_more_character_is_traced_back_in_the_large_sample(spark, data_root):
+    catalogue = {row[0] for row in InputFolder(spark, f"{data_root}/sf0.1").product.select("product_number").collect()}
+
+    rows = mistyped_kit_numbers(spark, f"{data_root}/sf0.1").collect()
+
+    extended = [row for row in rows if row.kit_product_number[:-1] in catalogue and row.typos != 0]
+    assert len(extended) >= 49
+    assert [row.suggestion for row in extended] == [row.kit_product_number[:-1] for row in extended]
