@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kitwright.distributed.joins import drop_matching, spread_join
-from kitwright.distributed.scratch import materialize, materialize_counted
+from kitwright.distributed.joins import drop_matching, flag_matching, spread_join
+from kitwright.distributed.scratch import advance, materialize, materialize_counted, release
 from kitwright.distributed.sequences import Sequences
 from kitwright.operators.fill import SITE_COMPONENT
 from kitwright.operators.supply import site_shortages, with_shelf_quantity
@@ -14,11 +14,12 @@ from kitwright.warehouse import Warehouse
 def allocate_whole_kits(warehouse: Warehouse) -> DataFrame:
     """Every short kit at a site, with its ``missing_pieces`` and whether it is ``chosen``.
 
-    The result is that of serving kits one by one, those that miss the fewest pieces first, and passing
-    over each that the remaining stock cannot finish. So the chosen kits fit, and no other could be added.
+    The chosen kits fit, no other could be added, and the same input gives the same choice. Kits that miss the
+    fewest pieces are served first.
 
-    Many kits are decided in each pass: a kit is certain once the stock covers it together with every
-    undecided kit ahead of it, and hopeless once the stock no longer covers it alone.
+    Many kits are decided in each pass. They first queue for their scarcest component alone, and those for which
+    it runs out sit the pass out, so that they claim nothing of what all kits share. Of the others, a kit is
+    chosen if the stock covers it together with all ahead of it. A kit is out once the stock no longer covers it.
     """
     needs = materialize(
         with_shelf_quantity(site_shortages(warehouse), warehouse).selectExpr(
@@ -33,26 +34,34 @@ def allocate_whole_kits(warehouse: Warehouse) -> DataFrame:
     priorities = kits.where("possible").select(
         "kit_stock_id", "missing_pieces", F.xxhash64("kit_stock_id").alias("draw")
     )
-    waiting = spread_join(needs, priorities, "kit_stock_id")
+    waiting, undecided = materialize_counted(spread_join(needs, priorities, "kit_stock_id"))
     chosen = kits.select("kit_stock_id").limit(0)
-    undecided = True
     while undecided:
-        queues = Sequences.of(waiting, SITE_COMPONENT, ["missing_pieces", "draw", "kit_stock_id"])
-        verdicts, undecided = materialize_counted(_verdicts(queues), ~F.col("certain"))
-        chosen = chosen.union(verdicts.where("certain").select("kit_stock_id"))
-        waiting = _still_waiting(spread_join(queues.rows, verdicts, "kit_stock_id"))
+        scarcity = F.struct(F.col("remaining") / F.col("missing_quantity"), "component_product_id")
+        scarcest = waiting.groupBy("kit_stock_id").agg(F.min_by(F.struct("*"), scarcity).alias("need")).select("need.*")
+        contenders = _covered_kits(scarcest)
+        certain = _covered_kits(spread_join(waiting, contenders, "kit_stock_id", "left_semi"))
+        release(contenders)
+        chosen = chosen.union(certain)
+        decided = flag_matching(waiting, certain, "kit_stock_id", "certain")
+        waiting, undecided = advance(waiting, _still_waiting(decided))
     return kits.join(chosen.withColumn("chosen", F.lit(True)), "kit_stock_id", "left").select(
         "kit_stock_id", "location_id", "missing_pieces", F.isnotnull("chosen").alias("chosen")
     )
 
 
-def _verdicts(queues: Sequences) -> DataFrame:
-    """Per kit, whether every component would last to its turn even if all kits ahead took their share."""
-    return (
+def _covered_kits(needs: DataFrame) -> DataFrame:
+    """The stored ids of the kits for which each of these needs is met even if all kits ahead take their share."""
+    queues = Sequences.of(needs, SITE_COMPONENT, ["missing_pieces", "draw", "kit_stock_id"])
+    covered = materialize(
         queues.scan(totals={"claimed": F.col("missing_quantity")})
         .rows.groupBy("kit_stock_id")
-        .agg(F.bool_and(F.col("claimed") <= F.col("remaining")).alias("certain"))
+        .agg(F.bool_and(F.col("claimed") <= F.col("remaining")).alias("covered"))
+        .where("covered")
+        .select("kit_stock_id")
     )
+    release(queues.stored)
+    return covered
 
 
 def _still_waiting(needs: DataFrame) -> DataFrame:

@@ -1,23 +1,22 @@
 import random
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
-
+from kitwright.distributed.scratch import advance
+from kitwright.operators import allocation
 from kitwright.operators.allocation import allocate_whole_kits
 from kitwright.sources.inputs import InputFolder
-from tests.support import defined_rows, kit, pack, warehouse_of
+from tests.support import bag, defined_rows, kit, pack, warehouse_of
 
 
-def assert_served_one_by_one(allocation, needs, supply):
-    """Serving in turn implies both laws: the chosen kits fit, and no other kit would."""
-    rows = allocation.orderBy("missing_pieces", F.xxhash64("kit_stock_id")).collect()
+def assert_feasible_and_maximal(result, needs, supply):
+    rows = result.collect()
     assert sorted(row.kit_stock_id for row in rows) == sorted(needs)
+    assert all(row.missing_pieces == needs[row.kit_stock_id].total() for row in rows)
     assert {row.chosen for row in rows} == {True, False}
-    for row in rows:
-        need = needs[row.kit_stock_id]
-        assert (row.missing_pieces, row.chosen) == (need.total(), need <= supply)
-        if row.chosen:
-            supply -= need
+    taken = sum((needs[row.kit_stock_id] for row in rows if row.chosen), Counter())
+    assert taken <= supply
+    left = supply - taken
+    assert all(row.chosen or any(n > left[part] for part, n in needs[row.kit_stock_id].items()) for row in rows)
 
 
 def test_allocation_on_odd_tables(spark, odd_dir):
@@ -26,7 +25,7 @@ def test_allocation_on_odd_tables(spark, odd_dir):
         needs[kit_id][site, component] = missing
     supply = Counter({(site, part): pieces for site, part, _, pieces in defined_rows(odd_dir, "shelf_supply")})
 
-    assert_served_one_by_one(allocate_whole_kits(InputFolder(spark, odd_dir)), needs, supply)
+    assert_feasible_and_maximal(allocate_whole_kits(InputFolder(spark, odd_dir)), needs, supply)
 
 
 def test_allocation_when_all_kits_compete_for_one_component(scattered):
@@ -42,7 +41,30 @@ def test_allocation_when_all_kits_compete_for_one_component(scattered):
     )
     needs = {id: Counter(bills[id % 40]) for id in range(400)}
 
-    assert_served_one_by_one(allocate_whole_kits(warehouse), needs, Counter(shelves))
+    assert_feasible_and_maximal(allocate_whole_kits(warehouse), needs, Counter(shelves))
+
+
+def test_the_choice_does_not_depend_on_the_partitions(spark, scattered, odd_dir):
+    one, other = [bag(allocate_whole_kits(InputFolder(session, odd_dir))) for session in (spark, scattered)]
+
+    assert one == other
+
+
+def test_kits_that_are_bound_to_lose_do_not_hold_up_the_others(spark, monkeypatch):
+    """Each of 200 products has 201 empty kits, and its own part for just one of them. All need the seal."""
+    products, seal, passes = range(1, 201), 0, []
+    monkeypatch.setattr(allocation, "advance", lambda *frames: passes.append(1) or advance(*frames))
+    needs = {1000 * product + n: Counter({seal: 1, product: product}) for product in products for n in range(201)}
+    shelves = Counter({seal: 200, **{product: product for product in products}})
+    warehouse = warehouse_of(
+        spark,
+        product_component=[line for p in products for line in [(-p, seal, 1), (-p, p, p)]],
+        storage_bin=[(1, "A", "1", "1", 370)],
+        stock=[kit(id, product_id=-(id // 1000)) for id in needs] + [pack(c, 1, c, n) for c, n in shelves.items()],
+    )
+
+    assert_feasible_and_maximal(allocate_whole_kits(warehouse), needs, shelves)
+    assert len(passes) <= 2
 
 
 def test_no_kits_no_rows(spark):
