@@ -16,9 +16,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from kitwright.schemas import BIGINT, BOOLEAN, schema_of
+from kitwright.schemas import BIGINT, BOOLEAN, INT, schema_of
 from kitwright.sources.files import SharedPath
 from kitwright.sources.inputs import MissingInputError, conform
 
@@ -72,14 +72,21 @@ class VersionedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
         self._versions = SharedPath(spark, f"{self.path}/_versions")
+        self._last_seen = Version()
 
     def latest(self) -> Version:
-        """The newest version, or version 0 if nothing has been published."""
-        name = (self._versions / "*.json").last_match()
-        return Version(**json.loads((self._versions / name).read_text())) if name else Version()
+        """The newest version, or version 0 if nothing has been published.
+
+        All versions are listed only if the one that this object saw last is gone or has a successor.
+        """
+        seen, successor = self._last_seen, Version(self._last_seen.number + 1)
+        if not (self._versions / seen.file_name).exists() or (self._versions / successor.file_name).exists():
+            name = (self._versions / "*.json").last_match()
+            self._last_seen = Version(**json.loads((self._versions / name).read_text())) if name else Version()
+        return self._last_seen
 
     def exists(self) -> bool:
-        return (self._versions / "*.json").exists()
+        return self.latest().number > 0
 
     def create(self) -> None:
         """Publish an empty version, whatever was there."""
@@ -111,6 +118,7 @@ class VersionedFolder:
             write(self._path_of(parts[-1]))
         version = Version(base.number + 1, parts, batch_id)
         (self._versions / version.file_name).create_whole(json.dumps(asdict(version)))
+        self._last_seen = version
 
     def _path_of(self, part: str) -> str:
         return f"{self.path}/data/{part}"
@@ -174,30 +182,43 @@ class KeyedTable(VersionedFolder):
     """A Parquet table with one row per non-null ``key``, for frequent small updates.
 
     An update writes only its own rows, and ``read`` lays them over the older ones. Once there are
-    more than ``max_updates`` of them, they are folded in.
+    more than ``max_updates`` of them, they are folded in. The folded rows lie in ``buckets`` folders
+    by a hash of their key, so that a look-up opens only the folders of its keys.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: list[str], max_updates: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: list[str],
+        max_updates: int = 16,
+        buckets: int = 16,
     ) -> None:
         super().__init__(spark, path)
         self.schema = schema
         self._key = key
         self._max_updates = max_updates
         self._update_schema = StructType([*schema, *schema_of(_version=BIGINT, _present=BOOLEAN)])
+        # Rows that were stored under another number of buckets have a null here, and are always read.
+        self._bucket_name = f"bucket_of_{buckets}"
+        self._bucket = F.pmod(F.hash(*[F.col(name).cast(schema[name].dataType) for name in key]), F.lit(buckets))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows. Given ``keys``, only theirs, which are picked out before anything is shuffled."""
 
-        def wanted(schema: StructType, paths: list[str]) -> DataFrame:
-            rows = _scan(self.spark, schema, paths)
+        def wanted(rows: DataFrame) -> DataFrame:
             return rows if keys is None else rows.join(keys, self._key, "left_semi")
 
-        paths = self.current_paths()
-        current = wanted(self.schema, paths[:1])
+        paths, bucket = self.current_paths(), F.col(self._bucket_name)
+        current = _scan(self.spark, StructType([*self.schema, StructField(self._bucket_name, INT)]), paths[:1])
+        if paths and keys is not None:
+            (buckets,) = keys.agg(F.collect_set(self._bucket)).first()
+            current = current.where(bucket.isNull() | bucket.isin(buckets))
+        current = wanted(current.drop(self._bucket_name))
         if paths[1:]:
             newest = (
-                wanted(self._update_schema, paths[1:])
+                wanted(_scan(self.spark, self._update_schema, paths[1:]))
                 .groupBy(self._key)
                 .agg(F.max_by(F.struct("*"), F.struct("_version", "_present")).alias("row"))
             )
@@ -215,9 +236,13 @@ class KeyedTable(VersionedFolder):
             tombstones = deleted.select(*self._key, F.lit(False).alias("_present"))
             update = update.unionByName(tombstones, allowMissingColumns=True)
         update = conform(update.withColumn("_version", F.lit(latest.number)), self._update_schema, self.path)
-        self.publish(update.write.parquet, keep=EVERYTHING, batch_id=batch_id)
+        self.publish(update.write.parquet if latest.parts else self._in_buckets(update), EVERYTHING, batch_id)
         if len(latest.parts) > self._max_updates:
-            self.publish(self.read().write.parquet, batch_id=batch_id)
+            self.publish(self._in_buckets(self.read()), batch_id=batch_id)
+
+    def _in_buckets(self, rows: DataFrame) -> Callable[[str], None]:
+        bucketed = rows.select(*self.schema.names, self._bucket.alias(self._bucket_name))
+        return bucketed.hint("rebalance", self._bucket_name).write.partitionBy(self._bucket_name).parquet
 
 
 def create_if_absent(table: Table | VersionedFolder) -> None:

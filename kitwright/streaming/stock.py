@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from kitwright.config import Config
 from kitwright.distributed.joins import drop_matching, keep_matching
-from kitwright.distributed.scratch import materialize, materialize_counted
+from kitwright.distributed.scratch import materialize, materialize_counted, materialize_measured
 from kitwright.operators.changes import change_order, deciding_changes, overlay, rows_after
-from kitwright.operators.impact import affected_kit_numbers
+from kitwright.operators.impact import affected_kit_numbers, bearing_on_status
+from kitwright.operators.inventory import shelf_rows
 from kitwright.operators.status import Reconciliation
 from kitwright.operators.supply import shelf_levels
 from kitwright.operators.validation import snapshot_rows
@@ -29,25 +30,43 @@ class StockFollower(StreamJob):
         self.deciding = KeyedTable(spark, f"{folder}/deciding_changes", INPUT_SCHEMAS["stock_change"], ["stock_id"])
 
     @abstractmethod
-    def react(self, before: DataFrame, after: DataFrame, stock: DataFrame, batch_id: int) -> None:
-        """Update the result, given the changed rows ``before`` and ``after`` the batch and all the new ``stock``."""
+    def relevant(self, stock: DataFrame) -> DataFrame:
+        """The stock rows and values that the result depends on. A change to any other starts no work."""
+
+    @abstractmethod
+    def react(self, changed: DataFrame, stock: DataFrame, batch_id: int) -> None:
+        """Update the result.
+
+        Args:
+            changed: The relevant rows that the batch took away, with ``sign`` -1, and that it brought, with 1.
+            stock: All relevant rows after the batch. Not stored, so every use scans the extract.
+        """
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         create_if_absent(self.deciding)
         arrived = materialize(deciding_changes(batch))
-        earlier = self.deciding.read(arrived)
-        newer, count = materialize_counted(
-            arrived.join(earlier.select("stock_id", change_order().alias("known")), "stock_id", "left")
-            .where(F.isnull("known") | (change_order() > F.col("known")))
-            .drop("known")
+        earlier = self.deciding.read(arrived).select(
+            "stock_id", change_order().alias("known"), F.struct("*").alias("earlier")
+        )
+        newer, ids = materialize_measured(
+            arrived.join(earlier, "stock_id", "left").where(F.isnull("known") | (change_order() > F.col("known"))),
+            lowest=F.min("stock_id"),
+            highest=F.max("stock_id"),
         )
-        if not count:
+        if ids["lowest"] is None:
             return
-        extracted = self.warehouse.stock.join(newer.selectExpr("stock_id AS id"), "id", "left_semi")
-        before = overlay(extracted, earlier.join(newer, "stock_id", "left_semi"))
-        stock = overlay(overlay(self.warehouse.stock, self.deciding.read()), newer)
+        # The range lets the scan skip those files of the extract that hold none of the ids.
+        nearby = self.warehouse.stock.where(F.col("id").between(ids["lowest"], ids["highest"]))
+        extracted = nearby.join(newer.where(F.isnull("known")).selectExpr("stock_id AS id"), "id", "left_semi")
+        before = self.relevant(extracted.unionByName(rows_after(newer.select("earlier.*"))))
+        after = self.relevant(rows_after(newer))
+        signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+        net = signed.groupBy(after.columns).agg(F.sum("sign").alias("sign"))
+        changed, count = materialize_counted(net.where(F.col("sign") != 0))
+        if count:
+            stock = overlay(overlay(self.warehouse.stock, self.deciding.read()), newer)
+            self.react(changed, self.relevant(stock), batch_id)
         # The changes are stored last, so that a replayed batch finds the same ones to be new.
-        self.react(before, rows_after(newer), stock, batch_id)
         self.deciding.upsert(newer, batch_id=batch_id)
 
 
@@ -64,14 +83,13 @@ class ShelfLevels(StockFollower):
     def initialize(self) -> None:
         self.table.upsert(shelf_levels(self.warehouse))
 
-    def react(self, before: DataFrame, after: DataFrame, stock: DataFrame, batch_id: int) -> None:
-        gone = shelf_levels(self.warehouse.with_tables(stock=before))
-        come = shelf_levels(self.warehouse.with_tables(stock=after))
-        net = materialize(
-            come.union(gone.selectExpr(*self.KEY, "-shelf_rows", "-shelf_quantity"))
-            .groupBy(self.KEY)
-            .agg(F.sum("shelf_rows").alias("more_rows"), F.sum("shelf_quantity").alias("more_pieces"))
-        )
+    def relevant(self, stock: DataFrame) -> DataFrame:
+        packs = shelf_rows(self.warehouse.with_tables(stock=stock)).where(F.isnotnull("product_id"))
+        return packs.select("id", *self.KEY, "quantity_available")
+
+    def react(self, changed: DataFrame, stock: DataFrame, batch_id: int) -> None:
+        pieces = F.sum(F.col("sign") * F.col("quantity_available")).alias("more_pieces")
+        net = changed.groupBy(self.KEY).agg(F.sum("sign").alias("more_rows"), pieces)
         levels = net.join(self.table.read(net), self.KEY, "left").select(
             *self.KEY,
             (F.zeroifnull("shelf_rows") + F.col("more_rows")).alias("shelf_rows"),
@@ -94,9 +112,12 @@ class StatusSnapshot(StockFollower):
     def initialize(self) -> None:
         self.table.replace(self._snapshot_of(self.warehouse, self._watchlist))
 
-    def react(self, before: DataFrame, after: DataFrame, stock: DataFrame, batch_id: int) -> None:
-        current = self.warehouse.with_tables(stock=stock)
-        affected = affected_kit_numbers(current, materialize(before.unionByName(after)), self._config)
+    def relevant(self, stock: DataFrame) -> DataFrame:
+        return bearing_on_status(stock, self._config)
+
+    def react(self, changed: DataFrame, stock: DataFrame, batch_id: int) -> None:
+        current = self.warehouse.with_tables(stock=materialize(stock))
+        affected = affected_kit_numbers(current, changed, self._config)
         numbers, count = materialize_counted(keep_matching(affected, self._watchlist, NUMBER))
         if count:
             unaffected = drop_matching(self.table.read(), numbers, NUMBER)

@@ -1,9 +1,11 @@
 import random
 
 import pytest
+from pyarrow.parquet import ParquetFile
 
 from kitwright.plans.extract import Extract
 from kitwright.schemas import BIGINT, WAREHOUSE_SCHEMAS, schema_of
+from kitwright.sources.files import SharedPath
 from kitwright.sources.folders import FolderTable, KeyedTable
 from kitwright.sources.inputs import InputFolder, MissingInputError
 from tests.support import bag, defined_rows, frame, warehouse_of
@@ -56,6 +58,32 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
         assert len(table.current_paths()) <= 3
 
 
+def test_a_look_up_opens_only_the_files_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(spark.range(1000).selectExpr("id AS key", "-id AS value"))
+    keys = frame(spark, "key int", [(7,)])
+    assert bag(KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=5).read(keys)) == bag([(7, -7)])
+
+    others = [it for it in tmp_path.rglob("*.parquet") if 7 not in ParquetFile(it).read()["key"].to_pylist()]
+    for file in others:
+        file.write_text("damaged on purpose, so that opening it fails")
+
+    assert len(others) == 15
+    assert bag(table.read(keys)) == bag([(7, -7)])
+
+
+def test_a_table_lists_its_versions_only_when_someone_else_has_written(spark, tmp_path, monkeypatch):
+    table, other = [FolderTable(spark, str(tmp_path), SCHEMA) for _ in range(2)]
+    table.create()
+    with monkeypatch.context() as patch:
+        patch.delattr(SharedPath, "last_match")
+        table.create()
+
+    other.create()
+
+    assert table.latest().number == 3
+
+
 def test_an_extract_takes_columns_in_any_case_and_turns_blanks_into_null(spark, tmp_path):
     lots = frame(spark, "Lot_Number string, ID int", [("", 1), (" a\n", 2), (" a\n", 2)])
     extract = Extract(spark, str(tmp_path))
@@ -68,7 +96,7 @@ def test_an_extract_takes_columns_in_any_case_and_turns_blanks_into_null(spark,
 
 def test_an_extract_writes_nothing_if_its_last_table_lacks_a_column(spark, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/source/stock_transfer.parquet")
-    source = InputFolder(spark, f"{tmp_path}/source", verify=True)
+    source = InputFolder(spark, f"{tmp_path}/source")
     others = {name: frame(spark, name, []) for name in WAREHOUSE_SCHEMAS if name != "stock_transfer"}
 
     with pytest.raises(MissingInputError, match="to_kit_product_id"):

@@ -4,6 +4,7 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,8 +13,9 @@ from kitwright.operators.impact import affected_kit_numbers
 from kitwright.queries.catalog import QUERIES
 from kitwright.sources.folders import VersionedFolder
 from kitwright.sources.inputs import read_feed
+from kitwright.streaming.stock import ShelfLevels, StatusSnapshot
 from kitwright.streaming.tags import ScanSessions
-from tests.support import CONFIG, bag, content, defined_rows, frame, kit, pack, warehouse_of, write_rows
+from tests.support import CONFIG, bag, content, defined_rows, frame, kit, pack, warehouse_of, watchlist_of, write_rows
 
 FEEDS = {
     "stream_status_snapshot": ["stock_change"],
@@ -79,6 +81,26 @@ def test_shuffled_deliveries_and_stops_change_nothing(outcomes, odd_dir, name):
     assert rows and rows == bag(defined_rows(odd_dir, name))
 
 
+def test_changes_that_cannot_alter_a_result_start_no_work(spark, tmp_path):
+    rows = [pack(1, 1, 9, 5), pack(2, 1, 9, 5), pack(3, 1, 9, 5, location_id=371)]
+    warehouse = warehouse_of(spark, stock=rows, storage_bin=[(1, "A", "1", "1", 370)])
+    status = StatusSnapshot(spark, f"{tmp_path}/status", warehouse, watchlist_of(spark), CONFIG)
+
+    def updates(day, *values):
+        changes = [{**row, **new, "stock_id": row["id"]} for row, new in zip(rows, values)]
+        common = {"change_id": day, "changed_at": datetime(2024, 2, day), "op": "U"}
+        return frame(spark, "stock_change", [change | common for change in changes])
+
+    for job in (status, ShelfLevels(spark, f"{tmp_path}/levels", warehouse)):
+        job.react = Mock()
+
+        job.absorb(updates(1, {"hold_note": "dented"}, {"lot_id": 4, "hold_reason": 2}, {"quantity_available": 1}), 0)
+        assert not job.react.called and job.deciding.read().count() == 3
+
+        job.absorb(updates(2, {"quantity_available": 4}), 1)
+        assert bag(job.react.call_args.args[0].select("sign", "quantity_available")) == bag([(-1, 5), (1, 4)])
+
+
 def test_a_late_read_joins_two_scans_in_a_running_stream(spark, tmp_path):
     def at(minutes):
         return datetime(2024, 2, 1) + timedelta(minutes=minutes)
