@@ -47,15 +47,19 @@ class Sequences:
         return self.sliced.drop("_slice", "_continues")
 
     def scan(
-        self, totals: Mapping[str, Column] | None = None, previous: Mapping[str, Column] | None = None
+        self,
+        totals: Mapping[str, Column] | None = None,
+        previous: Mapping[str, Column] | None = None,
+        maxima: Mapping[str, Column] | None = None,
     ) -> Sequences:
         """Add columns that depend on the earlier rows of each sequence.
 
         Args:
             totals: By new column name, a number to sum up to and including the row.
             previous: By new column name, a value to take from the nearest earlier row that has one.
+            maxima: By new column name, a value of which to take the greatest up to and including the row.
         """
-        totals, previous = totals or {}, previous or {}
+        totals, previous, maxima = totals or {}, previous or {}, maxima or {}
         in_slice = Window.partitionBy(*self.keys, "_slice", "_continues").orderBy(*self.order)
         so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
@@ -66,17 +70,21 @@ class Sequences:
             name: F.coalesce(F.last(value, ignorenulls=True).over(earlier), _carried(name))
             for name, value in previous.items()
         }
-        carried = F.broadcast(self._carry_over(totals, previous))
+        columns |= {name: F.greatest(F.max(value).over(so_far), _carried(name)) for name, value in maxima.items()}
+        carried = F.broadcast(self._carry_over(totals, previous, maxima))
         scanned = self.sliced.join(carried, [*self.keys, "_slice"], "left").withColumns(columns)
         return replace(self, sliced=scanned.drop(*map(_carried, columns)))
 
-    def _carry_over(self, totals: Mapping[str, Column], previous: Mapping[str, Column]) -> DataFrame:
+    def _carry_over(
+        self, totals: Mapping[str, Column], previous: Mapping[str, Column], maxima: Mapping[str, Column]
+    ) -> DataFrame:
         """The state in which each slice begins: at most one row per slice."""
         position = F.struct(*self.order)
         per_slice = self.sliced.where("_continues").groupBy(*self.keys, "_slice")
         summaries = per_slice.agg(
             *[F.sum(value).alias(name) for name, value in totals.items()],
             *[F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in previous.items()],
+            *[F.max(value).alias(name) for name, value in maxima.items()],
         )
         so_far = Window.partitionBy(*self.keys).orderBy("_slice")
         # Every range ends at a row that exists, so no slice between two others is empty.
@@ -85,6 +93,7 @@ class Sequences:
             (F.col("_slice") + 1).alias("_next"),
             *[F.sum(name).over(so_far).alias(_carried(name)) for name in totals],
             *[F.last(name, ignorenulls=True).over(so_far).alias(_carried(name)) for name in previous],
+            *[F.max(name).over(so_far).alias(_carried(name)) for name in maxima],
         ).withColumnRenamed("_next", "_slice")
 
 

@@ -24,16 +24,18 @@ def test_scan_equals_a_walk_through_each_key(scattered, values):
     rows = hot_rows(1, values)
     expected = []
     for sequence in by_key(rows):
-        total, previous = 0, None
+        total, previous, highest = 0, None, None
         for key, time, value in sequence:
             total += value or 0
-            expected.append((key, time, total, previous))
+            highest = max({highest, value} - {None}, default=None)
+            expected.append((key, time, total, previous, highest))
             previous = previous if value is None else value
 
     sequences = Sequences.of(frame(scattered, "key int, time int, value int", rows), ["key"], ["time"])
-    scanned = sequences.scan(totals={"total": F.col("value")}, previous={"previous": F.col("value")})
+    value = F.col("value")
+    scanned = sequences.scan(totals={"total": value}, previous={"previous": value}, maxima={"highest": value})
 
-    assert bag(scanned.rows.select("key", "time", "total", "previous")) == bag(expected)
+    assert bag(scanned.rows.select("key", "time", "total", "previous", "highest")) == bag(expected)
 
 
 def test_a_hot_key_is_cut_into_even_slices(scattered):
