@@ -28,7 +28,6 @@ from kitwright.operators.reports import action_report
 from kitwright.plans.outputs import Outputs
 from kitwright.plans.refresh import refresh, refresh_from_database
 from kitwright.plans.watchlist_update import RefusedFilesError, export_registry, update_registry
-from kitwright.schemas import WAREHOUSE_SCHEMAS
 from kitwright.session import build_session
 from kitwright.sources.database import Database
 from kitwright.sources.folders import create_if_absent
@@ -100,9 +99,7 @@ class Commands:
         self._registry = RegistryFolder(spark, f"{arguments.store}/watch_registry", arguments.seed_registry)
 
     def check(self) -> None:
-        warehouse = self._warehouse()
-        for name in WAREHOUSE_SCHEMAS:
-            warehouse.table(name)
+        self._warehouse().verify()
         existing = [output.spec.name for output in self._outputs().both if output.table.exists()]
         log.info("all warehouse tables are readable; existing outputs: %s", ", ".join(existing) or "none")
 
@@ -141,7 +138,7 @@ class Commands:
 
     def _warehouse(self) -> Warehouse:
         if not self._arguments.source_database:
-            return InputFolder(self._spark, self._given("warehouse"), verify=True)
+            return InputFolder(self._spark, self._given("warehouse"))
         connection = _connection_settings(self._arguments.source_database)
         names = connection.pop("tables", None)
         return Database(self._spark, **connection).warehouse(names)

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitwright import codes
+from kitwright.distributed.joins import spread_join
 from kitwright.functions.labels import serial_list, sorted_set
-from kitwright.operators.watchlist import NUMBER, SERIAL
+from kitwright.functions.rules import VALID
+from kitwright.operators.watchlist import NUMBER, PAIR, SERIAL
 
 # The actions that have a column in the action report, in column order.
 REPORTED_ACTIONS = (
@@ -43,6 +45,19 @@ def action_report(snapshot: DataFrame) -> DataFrame:
     return collected.select(columns)
 
 
+def action_report_lines(snapshot: DataFrame) -> DataFrame:
+    """Each kit number, reported action and serial, with the number of serials under that kit number and action."""
+    key = [NUMBER, "potential_action_on_kit"]
+    lines = snapshot.where(F.col(key[1]).isin(*REPORTED_ACTIONS)).select(*key, SERIAL).distinct()
+    return spread_join(lines, lines.groupBy(key).agg(F.count("*").alias("count_of_serials")), key)
+
+
+def finished_pairs(snapshot: DataFrame) -> DataFrame:
+    """The kit numbers and serials that have snapshot rows, all of which are valid."""
+    is_valid = F.col("kit_health").eqNullSafe(VALID)
+    return snapshot.groupBy(PAIR).agg(F.bool_and(is_valid).alias("finished")).where("finished").select(PAIR)
+
+
 def health_action_totals(snapshot: DataFrame) -> DataFrame:
     """Kits by health and action, with subtotals under ``ALL``. Unlike the action report, it omits none."""
     action = F.coalesce("potential_action_on_kit", F.lit(codes.UNNAMED_HOLD)).alias("action")

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from kitwright.distributed import graphs
 from kitwright.distributed.joins import flag_matching, keep_matching, spread_join
-from kitwright.distributed.scratch import materialize, materialize_counted
+from kitwright.distributed.scratch import advance, materialize, materialize_counted
 from kitwright.functions.predicates import in_bin, in_stock_row
 from kitwright.operators.fill import all_kits, usable_lines
 from kitwright.operators.tags import reads_in_kits, tags_in_kits
 from kitwright.warehouse import Warehouse
 
 
-def _bill_graph(product_component: DataFrame) -> DataFrame:
+def bill_graph(product_component: DataFrame) -> DataFrame:
     """One edge from each assembly (``source``) to each component (``target``), with the total ``quantity``."""
     return (
         usable_lines(product_component)
@@ -23,7 +23,7 @@ def _bill_graph(product_component: DataFrame) -> DataFrame:
 
 def build_order(product_component: DataFrame) -> DataFrame:
     """Each product's ``build_level``, 0 for basic components, or else how it is caught up in a loop."""
-    edges = materialize(_bill_graph(product_component).drop("quantity"))
+    edges = materialize(bill_graph(product_component).drop("quantity"))
     levels = materialize(graphs.longest_paths(edges))
     stuck = levels.where(F.isnull("length"))
     on_loop = graphs.nodes_on_loops(keep_matching(edges, stuck.withColumnRenamed("node", "target"), "target"))
@@ -41,7 +41,7 @@ def explode_bills(product_component: DataFrame) -> DataFrame:
     Every pass replaces each sub-assembly by its own expansion so far, which doubles the depth covered.
     Paths are summed as they meet, so their number never matters.
     """
-    edges = materialize(_bill_graph(product_component))
+    edges = materialize(bill_graph(product_component))
     sound = graphs.longest_paths(edges).where(F.isnotnull("length")).selectExpr("node AS source")
     lines = flag_matching(keep_matching(edges, sound, "source"), sound.toDF("target"), "target", "nested")
     nested = F.col("nested")
@@ -62,7 +62,7 @@ def explode_bills(product_component: DataFrame) -> DataFrame:
             .groupBy("source", "target", "nested")
             .agg(F.sum("quantity").alias("quantity"), F.min("fewest").alias("fewest"), F.max("most").alias("most"))
         )
-        expansion, remaining = materialize_counted(merged, nested)
+        expansion, remaining = advance(expansion, merged, nested)
     return expansion.selectExpr(
         "source AS product_id",
         "target AS leaf_product_id",

@@ -35,7 +35,8 @@ def with_shelf_quantity(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return spread_join(rows, _supply(warehouse), SITE_COMPONENT, "left").fillna(0, "shelf_quantity")
 
 
-def _demand(warehouse: Warehouse) -> DataFrame:
+def site_demand(warehouse: Warehouse) -> DataFrame:
+    """The short kits and their missing pieces, per site and component."""
     return (
         site_shortages(warehouse)
         .groupBy(SITE_COMPONENT)
@@ -46,7 +47,7 @@ def _demand(warehouse: Warehouse) -> DataFrame:
 def net_demand(warehouse: Warehouse) -> DataFrame:
     """Per site and lacking component, the pieces that its shelves cannot cover and that must be ordered."""
     return (
-        _demand(warehouse)
+        site_demand(warehouse)
         .join(_supply(warehouse), SITE_COMPONENT, "left")
         .fillna(0, "shelf_quantity")
         .withColumn("order_quantity", F.greatest(F.col("missing_quantity") - F.col("shelf_quantity"), F.lit(0)))
@@ -104,7 +105,7 @@ def rebalancing(warehouse: Warehouse) -> DataFrame:
     """Shipments from sites with spare pieces to sites that lack them, the largest of each side first."""
     balance = F.col("balance")
     balances = materialize(
-        _demand(warehouse)
+        site_demand(warehouse)
         .join(_supply(warehouse), SITE_COMPONENT, "full")
         .select(*SITE_COMPONENT, (F.zeroifnull("shelf_quantity") - F.zeroifnull("missing_quantity")).alias("balance"))
     )

@@ -1,23 +1,33 @@
-"""Merge manifests into the saved watchlist, and export it for planners."""
+"""Merge manifests into the saved watchlist, retire finished kits from it, and export it for planners."""
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kitwright.distributed.scratch import materialize_counted, scratch_scope, side_by_side
-from kitwright.operators.manifests import announced_pairs, refused_manifests
-from kitwright.operators.registry import registry_documents, registry_pairs, unreadable_documents
-from kitwright.operators.watchlist import all_pairs, planner_sheet, watchlist_size
-from kitwright.schemas import INT, TEXT, schema_of
-from kitwright.sources.folders import FolderTable
+from kitwright.distributed.joins import flag_matching
+from kitwright.distributed.scratch import materialize, materialize_counted, scratch_scope, side_by_side
+from kitwright.operators.manifests import announced_by, deciding_lines, refused_for
+from kitwright.operators.registry import (
+    pairs_among,
+    registry_documents,
+    registry_pairs,
+    registry_rows,
+    unreadable_among,
+)
+from kitwright.operators.reports import finished_pairs
+from kitwright.operators.watchlist import NUMBER, PAIR, all_pairs, planner_sheet, tidy, watchlist_size
+from kitwright.schemas import BIGINT, INT, TEXT, schema_of
+from kitwright.sources.folders import FolderTable, create_if_absent
 from kitwright.sources.registry_folder import RegistryFolder
 from kitwright.sources.sheets import Sheet
 
 log = logging.getLogger(__name__)
 
 REFUSED_FILES = schema_of(file_name=TEXT, kind=TEXT, reason=TEXT, line_no=INT)
+RETIRED_PAIRS = schema_of(kit_product_number=TEXT, kit_serial_number=BIGINT)
+PAIRS_PER_DOCUMENT = 100_000
 
 
 class RefusedFilesError(ValueError):
@@ -40,9 +50,14 @@ def refused_files(registry: RegistryFolder) -> FolderTable:
     return FolderTable(registry.spark, f"{registry.path}/refused_files", REFUSED_FILES)
 
 
+def retired_pairs(registry: RegistryFolder) -> FolderTable:
+    """The archive of the pairs that have left the watchlist because their kits were finished."""
+    return FolderTable(registry.spark, f"{registry.path}/retired_pairs", RETIRED_PAIRS, sort_by=NUMBER)
+
+
 @scratch_scope()
 def update_registry(
-    registry: RegistryFolder, manifests: DataFrame, strict: bool = False, pairs_per_document: int = 100_000
+    registry: RegistryFolder, manifests: DataFrame, strict: bool = False, pairs_per_document: int = PAIRS_PER_DOCUMENT
 ) -> UpdateStats:
     """Publish the union of the saved watchlist and the accepted manifests. A rerun gives the same registry.
 
@@ -50,17 +65,19 @@ def update_registry(
         strict: Leave the registry as it is, and raise ``RefusedFilesError``, if any file gives nothing.
         pairs_per_document: About how many pairs go into one JSON file.
     """
-    saved = registry.read()
-    refused = refused_manifests(manifests).withColumn("kind", F.lit("manifest"))
-    unreadable = unreadable_documents(saved).withColumn("kind", F.lit("registry"))
-    merged = all_pairs(registry_pairs(saved), announced_pairs(manifests))
-    (refused, refused_count), (unreadable, unreadable_count), (merged, _) = side_by_side(
-        registry.spark, materialize_counted, [refused, unreadable, merged]
-    )
-    stats = UpdateStats(*watchlist_size(merged).first(), refused_count, unreadable_count)
-
-    report = refused_files(registry)
-    report.replace(refused.unionByName(unreadable, allowMissingColumns=True))
+    parses = [registry_rows(registry.read()), deciding_lines(manifests)]
+    saved, lines = side_by_side(registry.spark, materialize, parses)
+    merged = all_pairs(pairs_among(saved), announced_by(lines))
+    refused = refused_for(lines).withColumn("kind", F.lit("manifest"))
+    unreadable = unreadable_among(saved).withColumn("kind", F.lit("registry"))
+    left_out = refused.unionByName(unreadable, allowMissingColumns=True)
+
+    report, observation = refused_files(registry), Observation()
+    counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in ("manifest", "registry")]
+    steps = [watchlist_size(merged).first, lambda: report.replace(left_out.observe(observation, *counts))]
+    size, _ = side_by_side(registry.spark, lambda step: step(), steps)
+    refused_count, unreadable_count = observation.get["manifest"], observation.get["registry"]
+    stats = UpdateStats(*size, refused_count, unreadable_count)
     if refused_count or unreadable_count:
         message = f"refused manifests: {refused_count}, unreadable documents: {unreadable_count}; see {report.path}"
         if strict:
@@ -73,6 +90,31 @@ def update_registry(
     return stats
 
 
+@scratch_scope()
+def retire_finished(
+    registry: RegistryFolder, snapshot: DataFrame, pairs_per_document: int = PAIRS_PER_DOCUMENT
+) -> None:
+    """Move the pairs whose snapshot rows are all valid from the registry to its archive.
+
+    The archive is written first, so a stop in between leaves a pair in both places, and a rerun mends that.
+    """
+    saved, unreadable_count = materialize_counted(registry_rows(registry.read()), F.isnotnull("fault"))
+    report = FolderTable(registry.spark, f"{registry.path}/unreadable_at_retirement", unreadable_among(saved).schema)
+    if unreadable_count:
+        report.replace(unreadable_among(saved))
+        log.warning("unreadable documents: %d; see %s", unreadable_count, report.path)
+
+    flagged = flag_matching(tidy(pairs_among(saved)), finished_pairs(snapshot), PAIR, "finished")
+    watched, staying = materialize_counted(flagged, ~F.col("finished"))
+    archive = retired_pairs(registry)
+    create_if_absent(archive)
+    new, new_count = materialize_counted(watched.where("finished").join(archive.read(), PAIR, "left_anti"))
+    if new_count:
+        archive.append(new)
+    registry.replace(registry_documents(watched.where(~F.col("finished")), staying // pairs_per_document + 1))
+    log.info("retired %d kit-serial pairs", new_count)
+
+
 def export_registry(registry: RegistryFolder, sheet: Sheet) -> DataFrame:
     """Publish the saved watchlist as a two-column sheet, and return the rows that the sheet holds."""
     rows = planner_sheet(registry_pairs(registry.read()))

@@ -6,8 +6,16 @@ from kitwright.config import Config
 from kitwright.operators import audits, sampling, similarity
 from kitwright.operators.changes import apply_changes
 from kitwright.operators.validation import snapshot_rows
-from kitwright.queries.common import AT_EXTRACT, merged_watchlist, reconcile_watched, saved_watchlist
+from kitwright.queries.common import (
+    AT_EXTRACT,
+    merged_watchlist,
+    reconcile_watched,
+    saved_watchlist,
+    store_or_fresh,
+    stored_or_loaded,
+)
 from kitwright.queries.outputs import track_watched_kits
+from kitwright.schemas import TRACKED_KITS
 from kitwright.sources.inputs import InputFolder
 
 
@@ -37,9 +45,10 @@ def misjudged_kits(spark: SparkSession, data_dir: str, config: Config = AT_EXTRA
 
 def stale_tracked_kits(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Tracked kits, which are never updated, whose stock row the changes have since deleted or relabelled."""
-    inputs = InputFolder(spark, data_dir)
+    inputs, store = InputFolder(spark, data_dir), store_or_fresh(spark, store)
     stock = apply_changes(inputs.stock, inputs.table("stock_change"))
-    return audits.stale_tracked_kits(track_watched_kits(spark, data_dir, store), stock)
+    tracked = stored_or_loaded(spark, store, TRACKED_KITS, lambda: track_watched_kits(spark, data_dir, store))
+    return audits.stale_tracked_kits(tracked, stock)
 
 
 def duplicate_kit_identities(spark: SparkSession, data_dir: str) -> DataFrame:

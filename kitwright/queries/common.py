@@ -1,17 +1,19 @@
 """Defaults and inputs that many queries have in common."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 
 from kitwright.config import Config
-from kitwright.distributed.scratch import fresh_folder
+from kitwright.distributed.scratch import fresh_folder, materialize
 from kitwright.operators.manifests import announced_pairs
 from kitwright.operators.registry import registry_pairs
 from kitwright.operators.status import Reconciliation
 from kitwright.operators.watchlist import Scope, all_pairs
+from kitwright.plans.outputs import Output
+from kitwright.schemas import OutputSpec
 from kitwright.sources.inputs import InputFolder
 
 AT_EXTRACT = Config(as_of=datetime(2024, 1, 31))
@@ -32,7 +34,13 @@ def merged_watchlist(inputs: InputFolder) -> DataFrame:
 
 def reconcile_watched(spark: SparkSession, data_dir: str, config: Config) -> Reconciliation:
     inputs = InputFolder(spark, data_dir)
-    return Reconciliation(inputs, Scope.of(saved_watchlist(inputs)), config)
+    return Reconciliation(inputs, Scope.of(materialize(saved_watchlist(inputs))), config)
+
+
+def stored_or_loaded(spark: SparkSession, store: str, spec: OutputSpec, load: Callable[[], DataFrame]) -> DataFrame:
+    """An output as it stands in the store. Only if it has never been published there is it loaded first."""
+    table = Output.in_folder(spark, store, spec).table
+    return table.read() if table.exists() else load()
 
 
 def figures(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:

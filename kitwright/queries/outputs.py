@@ -78,6 +78,7 @@ def run_commands(
 ) -> DataFrame:
     """Give the command line ``update``, ``clear`` and ``run``, and return what both outputs then hold."""
     inputs, store = InputFolder(spark, data_dir), store_or_fresh(spark, store)
+    inputs.verify()
     options = {
         "store": store,
         "warehouse": data_dir,
@@ -94,6 +95,7 @@ def reset_outputs(
 ) -> DataFrame:
     """Recreate, fill and empty both outputs, showing that the rows go and the columns stay."""
     inputs = InputFolder(spark, data_dir)
+    inputs.verify()
     watchlist = saved_watchlist(inputs)
     outputs = Outputs.in_folder(spark, store_or_fresh(spark, store))
     outputs.create()

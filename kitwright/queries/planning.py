@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitwright.operators import allocation, co_shortage, fill, supply
+from kitwright.operators import allocation, co_shortage, fill, requirements_plan, supply
 from kitwright.sources.inputs import InputFolder
 
 
@@ -66,3 +66,8 @@ def cross_site_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
 def allocate_whole_kits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short kits to finish completely when they compete for scarce shelf stock."""
     return allocation.allocate_whole_kits(InputFolder(spark, data_dir))
+
+
+def material_requirements_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each site must build and buy to fill its kits, once shelf stock is used at every level of the bills."""
+    return requirements_plan.material_requirements(InputFolder(spark, data_dir))

@@ -1,25 +1,56 @@
-"""Reports on the status snapshot, and on where work is waiting."""
+"""What is read off the status snapshot, and reports on where work is waiting."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kitwright.config import Config
 from kitwright.distributed.scratch import materialize, side_by_side
 from kitwright.operators import reports, transfers, workload
 from kitwright.operators.changes import apply_changes
+from kitwright.operators.registry import registry_pairs
 from kitwright.operators.status import Reconciliation
 from kitwright.operators.tags import apply_reads
 from kitwright.operators.validation import snapshot_rows
-from kitwright.operators.watchlist import Scope
-from kitwright.queries.common import AT_EXTRACT, merged_watchlist, reconcile_watched
+from kitwright.operators.watchlist import Scope, tidy
+from kitwright.plans.watchlist_update import retire_finished, retired_pairs
+from kitwright.queries.common import AT_EXTRACT, merged_watchlist, reconcile_watched, store_or_fresh, stored_or_loaded
 from kitwright.queries.outputs import publish_status_snapshot
+from kitwright.schemas import STATUS_SNAPSHOT
 from kitwright.sources.inputs import InputFolder
+from kitwright.sources.registry_folder import RegistryFolder
+
+
+def _snapshot(spark: SparkSession, data_dir: str, config: Config, store: str | None) -> DataFrame:
+    store = store_or_fresh(spark, store)
+    publish = partial(publish_status_snapshot, spark, data_dir, config, store)
+    return stored_or_loaded(spark, store, STATUS_SNAPSHOT, publish)
 
 
 def action_report(
     spark: SparkSession, data_dir: str, config: Config = AT_EXTRACT, store: str | None = None
 ) -> DataFrame:
-    """Publish the snapshot, and list from the stored table which serials of each kit need which action."""
-    return reports.action_report(publish_status_snapshot(spark, data_dir, config, store))
+    """Which serials of each kit need which action, by the stored snapshot. An empty store gets one first."""
+    return reports.action_report(_snapshot(spark, data_dir, config, store))
+
+
+def action_report_lines(
+    spark: SparkSession, data_dir: str, config: Config = AT_EXTRACT, store: str | None = None
+) -> DataFrame:
+    """The action report with one row per serial, for kit numbers that have too many for one cell."""
+    return reports.action_report_lines(_snapshot(spark, data_dir, config, store))
+
+
+def retire_finished_kits(
+    spark: SparkSession, data_dir: str, config: Config = AT_EXTRACT, store: str | None = None
+) -> DataFrame:
+    """Move the pairs that the stored snapshot calls valid from the watchlist to an archive, and return both."""
+    store, seed = store_or_fresh(spark, store), InputFolder(spark, data_dir).path_of("watch_registry")
+    registry = RegistryFolder(spark, f"{store}/watch_registry", seed)
+    retire_finished(registry, _snapshot(spark, data_dir, config, store))
+    watched = tidy(registry_pairs(registry.read())).withColumn("retired", F.lit(False))
+    return watched.union(retired_pairs(registry).read().withColumn("retired", F.lit(True)))
 
 
 def health_action_totals(spark: SparkSession, data_dir: str, config: Config = AT_EXTRACT) -> DataFrame:
@@ -36,7 +67,7 @@ def status_changes_between_runs(spark: SparkSession, data_dir: str, config: Conf
     )
     runs = [
         reconcile_watched(spark, data_dir, config),
-        Reconciliation(week_later, Scope.of(merged_watchlist(inputs)), config),
+        Reconciliation(week_later, Scope.of(materialize(merged_watchlist(inputs))), config),
     ]
     return reports.status_changes(*side_by_side(spark, lambda run: materialize(snapshot_rows(run.status())), runs))
 

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 
 from kitwright.cli import add_run_options, config_from, start_logging
@@ -21,13 +22,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder with the input tables as <name>.parquet")
     parser.add_argument("--to", help="folder to create for the result, as Parquet")
     parser.add_argument("--store", help="folder for what the query keeps between runs, if it keeps anything")
+    parser.add_argument("--sql-file", help="file with the Spark SQL that run_query_file is to run")
+    parser.add_argument("--parameters", type=json.loads, help="JSON object with a value or list for each :name in it")
     add_run_options(parser)
     arguments = parser.parse_args(argv)
     start_logging(arguments)
 
     query = QUERIES[arguments.query]
-    offered = {"config": config_from(arguments), "store": arguments.store}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
+    offered = {"config": config_from(arguments), **vars(arguments)}
+    taken = {name: offered[name] for name in inspect.signature(query).parameters if offered.get(name) is not None}
     result = query(build_session(), arguments.data, **taken)
     if arguments.to:
         result.write.parquet(arguments.to)

@@ -1,14 +1,17 @@
 """Copying the warehouse, keeping the copy current, and querying it with SQL."""
 
 from collections.abc import Iterable, Mapping
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kitwright import codes
 from kitwright.config import Config
 from kitwright.plans.extract import Extract
-from kitwright.queries.common import store_or_fresh
+from kitwright.queries.common import AT_EXTRACT, store_or_fresh
+from kitwright.sources.folders import FolderTable
 from kitwright.sources.inputs import InputFolder
-from kitwright.sources.stored_query import run_sql
+from kitwright.sources.stored_query import run_sql, run_sql_file
 
 KITS_IN_ZONE = """
     SELECT product.product_number AS kit_product_number,
@@ -26,11 +29,19 @@ KITS_IN_ZONE = """
 """
 FITTERS_ROW = {"site": Config.site, "zone_prefix": "Fitter's Row"}
 
+TRANSFERS_FILE = "recent_transfers.sql"
+OPEN_INBOUND = {
+    "site": Config.site,
+    "cutoff": str(AT_EXTRACT.transfer_cutoff),
+    "transfer_types": list(codes.INBOUND_TRANSFER_TYPES),
+    "statuses": list(codes.OPEN_STATUSES),
+}
+
 
 def extract_warehouse(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Land a typed copy of the eight warehouse tables, and return its row and null counts per column."""
     extract = Extract(spark, store_or_fresh(spark, store))
-    extract.land(InputFolder(spark, data_dir, verify=True))
+    extract.land(InputFolder(spark, data_dir))
     return extract.profile()
 
 
@@ -57,3 +68,21 @@ def run_stored_query(
 ) -> DataFrame:
     """Run SQL with bound parameters over the named tables. By default, look up the kits of one zone."""
     return run_sql(spark, InputFolder(spark, data_dir), text, parameters, tables)
+
+
+def run_query_file(
+    spark: SparkSession,
+    data_dir: str,
+    sql_file: str | None = None,
+    parameters: Mapping[str, object] | None = None,
+    store: str | None = None,
+) -> DataFrame:
+    """Run a SQL file with bound parameters, and replace the stored result. By default, list recent open transfers."""
+    if sql_file is None:
+        with resources.as_file(resources.files(__package__) / TRANSFERS_FILE) as path:
+            given = OPEN_INBOUND if parameters is None else parameters
+            return run_query_file(spark, data_dir, f"file://{path}", given, store)
+    result = run_sql_file(spark, InputFolder(spark, data_dir), sql_file, parameters or {})
+    target = FolderTable(spark, f"{store_or_fresh(spark, store)}/query_result", result.schema)
+    target.replace(result)
+    return target.read()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitwright.config import Config
-from kitwright.operators import manifests, registry, watchlist, workload
+from kitwright.distributed.scratch import materialize
+from kitwright.operators import manifests, milestones, registry, watchlist, workload
 from kitwright.plans.watchlist_update import export_registry, update_registry
 from kitwright.queries.common import AT_EXTRACT, merged_watchlist, saved_watchlist, store_or_fresh
 from kitwright.sources.folders import FolderTable
@@ -26,13 +27,13 @@ def _updated_registry(spark: SparkSession, data_dir: str, store: str) -> Registr
 
 def read_watch_registry(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The saved watchlist as kit-serial pairs. The names of unreadable documents go to the store."""
-    inputs = InputFolder(spark, data_dir)
-    unreadable = registry.unreadable_documents(inputs.table("watch_registry"))
+    rows = materialize(registry.registry_rows(InputFolder(spark, data_dir).table("watch_registry")))
+    unreadable = registry.unreadable_among(rows)
     report = FolderTable(spark, f"{store_or_fresh(spark, store)}/unreadable_documents", unreadable.schema)
     report.replace(unreadable)
     if count := report.read().count():
         log.warning("%d registry documents are unreadable; their file names are in %s", count, report.path)
-    return watchlist.tidy(saved_watchlist(inputs))
+    return watchlist.tidy(registry.pairs_among(rows))
 
 
 def update_watchlist(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -72,3 +73,11 @@ def watchlist_progress(spark: SparkSession, data_dir: str, config: Config = AT_E
     """Per kit number, how many announced serials are stocked, on site, complete and put away."""
     inputs = InputFolder(spark, data_dir)
     return workload.watchlist_progress(inputs, merged_watchlist(inputs), config)
+
+
+def new_kit_milestones(spark: SparkSession, data_dir: str, config: Config = AT_EXTRACT) -> DataFrame:
+    """When each watched kit was announced, and when it was first stocked, on site, complete and put away."""
+    inputs = InputFolder(spark, data_dir)
+    announced = manifests.announced_pairs(inputs.table("manifest_file"))
+    mentions = announced.unionByName(saved_watchlist(inputs), allowMissingColumns=True)
+    return milestones.kit_milestones(inputs, inputs.table("stock_change"), mentions, config)

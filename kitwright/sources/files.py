@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +14,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._text = path.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        self._path = self._hadoop("Path")(self._text)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -22,6 +23,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._text}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         """Whether the path, which may hold wildcards, matches anything."""
         return bool(self._files.globStatus(self._path))
@@ -38,6 +43,18 @@ class SharedPath:
         """The names in this folder, if it exists."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
 
+    def hidden_files(self) -> list[SharedPath]:
+        """The files that start with ``_`` or ``.``, among those that the path matches or that lie in those."""
+        beside = self._files.globStatus((self / "../[_.]*")._path, self._hadoop("GlobFilter")(self.name)) or []
+        inside = self._files.globStatus((self / "[_.]*")._path) or []
+        return [SharedPath(self._spark, entry.getPath().toString()) for entry in [*beside, *inside] if entry.isFile()]
+
+    def copy_to(self, target: SharedPath) -> None:
+        """Copy a file and its time of modification. Fails if the target exists."""
+        settings = self._spark._jsc.hadoopConfiguration()
+        self._hadoop("FileUtil").copy(self._files, self._path, target._files, target._path, False, False, settings)
+        target._files.setTimes(target._path, self._files.getFileStatus(self._path).getModificationTime(), -1)
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path)
@@ -56,3 +73,6 @@ class SharedPath:
             stream.close()
         if self._files.exists(self._path) or not self._files.rename(draft._path, self._path):
             raise FileExistsError(self._text)
+
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")

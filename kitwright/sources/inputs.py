@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kitwright.distributed.scratch import numbered_copies
 from kitwright.schemas import INPUT_SCHEMAS, TEXT
 from kitwright.sources.files import SharedPath
 from kitwright.warehouse import Warehouse
 
+_MARKER = re.compile(r"_SUCCESS|_(started|committed)_\d+|\..+\.crc|.+\._COPYING_")
+
 
 class MissingInputError(LookupError):
     """A file, table or column that a job needs does not exist."""
@@ -39,39 +44,49 @@ def _existing(spark: SparkSession, path: str) -> SharedPath:
     return location
 
 
-def read_parquet(spark: SparkSession, path: str, table: str, verify: bool = False) -> DataFrame:
-    """An input table from a Parquet file or folder, with its declared schema.
-
-    Args:
-        verify: Look into the files first and fail if a column is missing. Without this, the read
-            starts no job, and Spark fills a missing column with nulls.
-    """
+def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """An input table from a Parquet file or folder, with its declared schema. Fails if a column is missing."""
     _existing(spark, path)
-    if verify:
-        return conform(spark.read.parquet(path), INPUT_SCHEMAS[table], path)
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
+    return conform(spark.read.parquet(path), INPUT_SCHEMAS[table], path)
 
 
 def read_documents(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Manifests or registry documents, one row per file with its whole text.
 
+    Spark's readers skip every name that starts with ``_`` or ``.``. Such files are read from copies under
+    other names, except for the markers and checksums that writers leave.
+
     Args:
         path: A table that ends in ``.parquet``, or else a text file, a folder of them or a wildcard.
         table: ``manifest_file`` or ``watch_registry``.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return read_parquet(spark, path, table, verify=True)
-    files = spark.read.text(str(_existing(spark, path)), wholetext=True).select(
+        return read_parquet(spark, path, table)
+    location = _existing(spark, path)
+    files = _whole_texts(spark, str(location))
+    if hidden := [file for file in location.hidden_files() if not _MARKER.fullmatch(file.name)]:
+        number = F.substring_index("file_name", "/", -1).cast("int")
+        copies = _whole_texts(spark, numbered_copies(spark, hidden))
+        files = files.union(copies.withColumn("file_name", F.lit(list(map(str, hidden)))[number]))
+    return conform(files, INPUT_SCHEMAS[table], path)
+
+
+def _whole_texts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("body"),
     )
-    return conform(files, INPUT_SCHEMAS[table], path)
 
 
 def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """An input table as a stream of the Parquet files that arrive in a folder, or of a single file."""
+    """An input table as a stream of the Parquet files that arrive in a folder, or of a single file.
+
+    Fails if the files that are there already lack a column.
+    """
     location = _existing(spark, path)
+    if location.is_file() or (location / "[^_.]*.parquet").exists():
+        read_parquet(spark, path, table)
     if location.is_file():
         # The file source takes a folder or a pattern, so a lone file is given as a pattern of one.
         folder, slash, name = path.rpartition("/")
@@ -83,8 +98,8 @@ def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int =
 class InputFolder(Warehouse):
     """A folder that holds each input table as ``<name>.parquet``."""
 
-    def __init__(self, spark: SparkSession, path: str, verify: bool = False) -> None:
-        super().__init__(lambda name: read_parquet(spark, self.path_of(name), name, verify))
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(lambda name: read_parquet(spark, self.path_of(name), name))
         self._spark = spark
         self._path = path.rstrip("/")
 

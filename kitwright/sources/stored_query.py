@@ -1,10 +1,13 @@
 """A caller's own SQL over the warehouse tables."""
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitwright.schemas import WAREHOUSE_SCHEMAS
+from kitwright.schemas import INPUT_SCHEMAS, WAREHOUSE_SCHEMAS
+from kitwright.sources.files import SharedPath
+from kitwright.sources.inputs import MissingInputError
 from kitwright.warehouse import Warehouse
 
 
@@ -22,3 +25,16 @@ def run_sql(
     for name in tables:
         warehouse.table(name).createOrReplaceTempView(name)
     return spark.sql(text, args=dict(parameters or {}))
+
+
+def run_sql_file(spark: SparkSession, warehouse: Warehouse, path: str, parameters: Mapping[str, object]) -> DataFrame:
+    """``run_sql`` for the text of a UTF-8 file, over the input tables that it names.
+
+    A list is bound as an array, for ``array_contains(:name, column)``. A missing file or parameter raises.
+    """
+    file = SharedPath(spark, path)
+    if not file.is_file():
+        raise MissingInputError(f"{path} does not exist")
+    text = file.read_text().removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
+    words = set(re.findall(r"\w+", text.lower()))
+    return run_sql(spark, warehouse, text, parameters, [name for name in INPUT_SCHEMAS if name in words])

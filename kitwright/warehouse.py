@@ -7,6 +7,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
+from kitwright.schemas import WAREHOUSE_SCHEMAS
+
 
 def _table(name: str) -> property:
     return property(lambda warehouse: warehouse.table(name), doc=f"The {name} table.")
@@ -31,6 +33,11 @@ class Warehouse:
     def __init__(self, read: Callable[[str], DataFrame]) -> None:
         self.table = cache(read)
 
+    def verify(self) -> None:
+        """Open all eight tables now, so that a missing one or a missing column fails before anything is changed."""
+        for name in WAREHOUSE_SCHEMAS:
+            self.table(name)
+
     def with_tables(self, **tables: DataFrame) -> Warehouse:
         """The same warehouse with some tables swapped, such as stock after a week of changes."""
         return Warehouse(lambda name: tables[name] if name in tables else self.table(name))

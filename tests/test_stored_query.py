@@ -1,5 +1,17 @@
+import json
+
+import pytest
+from pyspark.errors import AnalysisException
+
+from kitwright.queries.runner import main
+from kitwright.schemas import BIGINT, schema_of
+from kitwright.sources.folders import FolderTable
+from kitwright.sources.inputs import MissingInputError
 from kitwright.sources.stored_query import run_sql
-from tests.support import bag, warehouse_of
+from tests.support import bag, warehouse_of, write_rows
+
+# The hostile text is made up for the test.
+NUMBERS = ["K-1", "KÖ-2", "x\\') OR true -- ${env:HOME} :numbers"]
 
 
 def test_a_parameter_is_a_value_whatever_it_contains(spark):
@@ -10,3 +22,32 @@ def test_a_parameter_is_a_value_whatever_it_contains(spark):
     found = run_sql(spark, warehouse, "SELECT id AS found FROM product WHERE product_number = :n", {"n": hostile})
 
     assert (found.columns, bag(found)) == (["found"], bag([(2,)]))
+
+
+@pytest.fixture
+def submit(spark, tmp_path):
+    write_rows(tmp_path / "product.parquet", "product", list(enumerate(NUMBERS)))
+    text = "-- Für Planer\nSELECT id AS Found\nFROM product\nWHERE array_contains(:numbers, product_number);\n"
+    (tmp_path / "query.sql").write_text(text, encoding="utf-8-sig")
+
+    def run(file="query.sql", **parameters):
+        options = [f"--data={tmp_path}", f"--store={tmp_path}/store", f"--parameters={json.dumps(parameters)}"]
+        main(["run_query_file", f"--sql-file={tmp_path}/{file}", *options])
+        return bag(FolderTable(spark, f"{tmp_path}/store/query_result", schema_of(Found=BIGINT)).read())
+
+    return run
+
+
+def test_a_query_file_takes_lists_of_any_length_and_each_run_replaces_its_result(submit):
+    assert submit(numbers=NUMBERS[1:] * 600) == bag([(1,), (2,)])
+    assert submit(numbers=["K-1"]) == bag([(0,)])
+    assert submit(numbers=[]) == bag([])
+
+
+def test_nothing_is_written_if_the_file_or_a_parameter_is_missing(submit, tmp_path):
+    with pytest.raises(MissingInputError):
+        submit("absent.sql", numbers=[])
+    with pytest.raises(AnalysisException, match="numbers"):
+        submit(other=1)
+
+    assert not (tmp_path / "store").exists()

@@ -63,6 +63,31 @@ def test_a_kit_with_very_many_serials_is_shared_between_documents(spark, tmp_pat
     assert bag(registry_pairs(registry.read())) == bag([("K", 1), *[("HOT", serial) for serial in range(40_000)]])
 
 
+def test_a_document_of_over_ten_million_serials_survives_an_update(spark, tmp_path):
+    serials = range(2**32, 2**32 + 10_500_000)
+    (tmp_path / "seed.json").write_text(f'{{"data": {{"HOT": [{",".join(map(str, serials))}], "K": [1]}}}}')
+    registry = RegistryFolder(spark, f"{tmp_path}/registry", seed=f"{tmp_path}/seed.json")
+
+    stats = update_registry(registry, frame(spark, "manifest_file", []))
+
+    assert stats == UpdateStats(2, len(serials) + 1, len(serials) + 1, 0, 0)
+    assert registry_pairs(registry.read()).agg(F.sum("kit_serial_number")).first()[0] == sum(serials) + 1
+
+
+@pytest.mark.parametrize(
+    ("path", "found"), [("in", "a _b .c _d"), ("in/*.txt", "a _b .c"), ("i*/", "a _b .c _d"), ("in/_b.txt", "_b")]
+)
+def test_files_that_spark_hides_are_read_but_markers_are_not(spark, tmp_path, path, found):
+    (tmp_path / "in/_temporary").mkdir(parents=True)
+    for name in ("a.txt", "_b.txt", ".c.txt", "_d.log", "_SUCCESS", "_committed_1", ".e.txt.crc", "_temporary/f.txt"):
+        (tmp_path / "in" / name).write_text(name[:-4])
+
+    rows = read_documents(spark, f"{tmp_path}/{path}", "manifest_file").collect()
+
+    assert sorted(row.body for row in rows) == sorted(found.split())
+    assert all(row.file_name[:-4].endswith(f"/in/{row.body}") for row in rows)
+
+
 def test_a_stop_while_writing_leaves_the_old_registry(spark, tmp_path):
     registry = RegistryFolder(spark, str(tmp_path))
     registry.replace(registry_documents(watchlist_of(spark, ("K", 1)), 1))
