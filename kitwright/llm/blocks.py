@@ -140,7 +140,7 @@ class _Reader:
             self._link_chars += len(text.strip())
 
     def start(self, tag: str, attributes: str) -> None:
-        part, classes, hides, links, is_closed = _meaning(tag, attributes)
+        part, classes, hides, links, is_closed = _meaning(tag, "" if tag in _VOID_TAGS else attributes)
         if tag in _IMPLIED_ENDS:
             ended, afresh = map(self._innermost, _IMPLIED_ENDS[tag])
             if ended > afresh:

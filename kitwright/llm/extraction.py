@@ -43,7 +43,7 @@ def train_extractor(
 
 
 @cache
-def starter_extractor(pages: int = 900) -> ChainModel:
+def starter_extractor(pages: int = 1200) -> ChainModel:
     """A model fitted to so many pages of the starter set in ``layouts``."""
     return _fit([labelled_page(seed) for seed in range(pages)])
 

@@ -44,6 +44,7 @@ class _Page:
         top = self._some(0.7, self._header, self._menu) + self._some(0.3, self._notice, self._advert, self._form)
         column = self._some(0.2, self._menu, self._advert) + self._article()
         column += self._some(0.3, self._advert, self._extra, self._form, self._notice) + self._some(0.5, self._comments)
+        column += self._some(0.12, lambda: self._part("extra", self._teaser() + self._teaser(), "teasers"))
         if self._chance.random() < 0.6:
             column = f"<main>{column}</main>" if self._marking == "tags" else self._part("content", column, "column")
         columns = [self._some(0.2, self._sidebar, self._menu), column, self._some(0.4, self._sidebar)]
@@ -54,7 +55,8 @@ class _Page:
         middle = "".join(columns)
         if self._chance.random() < 0.4:
             middle = self._part("sidebar" if self._marking == "names" and self._chance.random() < 0.2 else "", middle)
-        return f"<html><body>{top}{middle}{bottom}</body></html>"
+        whole = self._chance.choices(["{}", "<div>{}</div>", "<form>{}</form>"], [30, 9, 1])[0]
+        return f"<html><body>{whole.format(top + middle + bottom)}</body></html>"
 
     def _article(self) -> str:
         chance = self._chance
@@ -62,8 +64,9 @@ class _Page:
         head += self._some(0.25, self._byline)
         if head and self._marking != "none" and chance.random() < 0.25:
             head = self._part("header", head)
-        if chance.random() < 0.15:
-            body = "".join(f"<section>{self._passage(3)}</section>" for _ in range(chance.randint(2, 4)))
+        if chance.random() < 0.2:
+            chunks = [self._part("", self._passage(3), "chunk") for _ in range(chance.randint(2, 4))]
+            body = "".join(chunk + self._some(0.25, self._insert) for chunk in chunks)
         else:
             body = self._passage(chance.choice([0, 3, 8, 14]))
         if chance.random() < 0.35:
