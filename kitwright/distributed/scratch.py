@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
@@ -82,6 +82,11 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     return [future.result() for future in started]
 
 
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """``side_by_side`` for different jobs."""
+    return side_by_side(spark, lambda job: job(), jobs)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, and return a frame that reads the stored copy."""
     spark = rows.sparkSession

@@ -21,7 +21,7 @@ from kitwright.functions.predicates import (
     is_loose_pack,
     is_on_its_way,
 )
-from kitwright.operators.watchlist import NUMBER, PAIR, Scope, admitted, with_identity
+from kitwright.operators.watchlist import NUMBER, PAIR, with_identity
 from kitwright.warehouse import Warehouse
 
 IDENTITY = ["location_id", *PAIR]
@@ -54,12 +54,22 @@ def with_bin(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return spread_join(rows, bins, ["container_type", "container_id"], "left")
 
 
-def as_units(rows: DataFrame, warehouse: Warehouse, config: Config, scope: Scope | None = None) -> DataFrame:
-    """Stock rows with the number, serial and bin under which the status job knows them, and their note if given.
+def numbered_rows(warehouse: Warehouse) -> DataFrame:
+    """The kits and other serial-numbered stock rows whose product has a number, with that number.
+
+    They are a small part of stock, and all that the status job needs of it besides contents and packs.
+    """
+    rows = warehouse.stock.where(is_kit() | F.isnotnull("serial_id")).drop("lot_id", "quantity_available", "hold_note")
+    numbers = warehouse.product.selectExpr("id AS product_id", f"product_number AS {NUMBER}")
+    return spread_join(rows, numbers.where(F.isnotnull(NUMBER)), "product_id")
+
+
+def as_units(identified: DataFrame, warehouse: Warehouse, config: Config, *others: str) -> DataFrame:
+    """Stock rows that have their number and serial, with their bin, as the status job knows them.
 
     ``is_site_kit`` tells the kits at the site from the rows that can only hold the site's contents.
     """
-    return with_bin(with_identity(rows, warehouse, scope), warehouse).select(
+    return with_bin(identified, warehouse).select(
         "location_id",
         F.col("id").alias("kit_stock_id"),
         "kit_product_number",
@@ -68,31 +78,34 @@ def as_units(rows: DataFrame, warehouse: Warehouse, config: Config, scope: Scope
         F.coalesce("bin_label", F.lit(NO_BIN)).alias("kit_bin"),
         F.col("container_id").alias("kit_container_id"),
         "hold_reason",
-        *{"hold_note"}.intersection(rows.columns),
+        *others,
         (is_kit() & at_site(config.site)).alias("is_site_kit"),
     )
 
 
-def kit_products(warehouse: Warehouse, config: Config) -> DataFrame:
-    """The products that are stocked as a kit anywhere and have a number that is not excluded."""
+def kit_products(numbered: DataFrame, config: Config) -> DataFrame:
+    """From ``numbered_rows``, the products that are stocked as a kit anywhere and whose number is not excluded."""
+    kits = numbered.where(is_kit() & ~is_excluded(NUMBER, config))
+    return kits.selectExpr("product_id AS kit_product_id", NUMBER).distinct()
+
+
+def described_kit_products(warehouse: Warehouse, config: Config) -> DataFrame:
+    """All ``kit_products``, with their EDI numbers and descriptions."""
     stocked = warehouse.stock.where(is_kit()).selectExpr("product_id AS kit_product_id")
     included = _products_as(warehouse, "kit").where(~is_excluded(NUMBER, config))
     return included.join(stocked.distinct(), "kit_product_id", "left_semi")
 
 
-def bill_lines(warehouse: Warehouse, config: Config, scope: Scope = Scope()) -> DataFrame:
-    """The distinct, described bill lines of every kit product in scope. One without a bill keeps a line of nulls.
+def bill_lines(warehouse: Warehouse, products: DataFrame) -> DataFrame:
+    """The distinct, described bill lines of the given kit products. One without a bill keeps a line of nulls.
 
     ``resolved`` is 1 if the component is a known product with a number, and 0 otherwise.
     """
     listed = warehouse.product_component.selectExpr(
         "product_id AS kit_product_id", "component_product_id AS product_id", "quantity AS required_quantity"
     )
-    products = admitted(kit_products(warehouse, config), scope.numbers, NUMBER)
-    unlisted = warehouse.product.selectExpr("id AS kit_product_id").join(
-        listed.select("kit_product_id").distinct(), "kit_product_id", "left_anti"
-    )
-    lines = spread_join(listed.unionByName(unlisted, allowMissingColumns=True), products, "kit_product_id")
+    unlisted = products.join(listed.select("kit_product_id").distinct(), "kit_product_id", "left_anti")
+    lines = spread_join(listed, products, "kit_product_id").unionByName(unlisted, allowMissingColumns=True)
     return (
         _with_component(lines, warehouse)
         .drop("product_id")
@@ -101,15 +114,10 @@ def bill_lines(warehouse: Warehouse, config: Config, scope: Scope = Scope()) ->
     )
 
 
-def raw_bill_lines(warehouse: Warehouse, numbers: DataFrame) -> DataFrame:
-    """The rows of ``product_component`` whose product has one of the kit numbers."""
-    products = warehouse.product.selectExpr("id AS product_id", f"product_number AS {NUMBER}")
-    return spread_join(warehouse.product_component, keep_matching(products, numbers, NUMBER), "product_id", "left_semi")
-
-
 def kit_instances(warehouse: Warehouse, config: Config) -> DataFrame:
     """One row per physical kit at the site, with its serial, bin and hold."""
-    return as_units(warehouse.stock, warehouse, config).where("is_site_kit").drop("is_site_kit")
+    units = as_units(with_identity(warehouse.stock, warehouse), warehouse, config, "hold_note")
+    return units.where("is_site_kit").drop("is_site_kit")
 
 
 def contained_stock(warehouse: Warehouse, config: Config, units: DataFrame | None = None) -> DataFrame:
@@ -121,7 +129,7 @@ def contained_stock(warehouse: Warehouse, config: Config, units: DataFrame | Non
     contents = warehouse.stock.where(is_kit_content() & at_site(config.site))
     if units is None:
         filled = warehouse.stock.join(contents.selectExpr("container_id AS id").distinct(), "id", "left_semi")
-        units = as_units(filled, warehouse, config).where(F.isnotnull(NUMBER))
+        units = as_units(with_identity(filled, warehouse), warehouse, config).where(F.isnotnull(NUMBER))
     holders = units.selectExpr("kit_stock_id AS container_id", *PAIR, "kit_bin")
     lots = warehouse.product_lot.toDF("lot_id", "component_lot_number")
     booked = (
@@ -176,16 +184,16 @@ def recent_transfers(warehouse: Warehouse, config: Config) -> DataFrame:
     )
 
 
-def inbound_transfer_counts(warehouse: Warehouse, config: Config) -> DataFrame:
+def inbound_transfer_counts(warehouse: Warehouse, config: Config, numbered: DataFrame | None = None) -> DataFrame:
     """Per site and serial id, the number of transfers on their way to a kit that stands there.
 
     The target must be one of the ``kit_products``, watched or not. It only needs the same number as the kit's
-    product, not the same id.
+    product, not the same id. A caller that has stored the ``numbered_rows`` may pass them in.
     """
-    targets = kit_products(warehouse, config).selectExpr("kit_product_id AS product_id", NUMBER)
+    numbered = numbered_rows(warehouse) if numbered is None else numbered
+    targets = kit_products(numbered, config).withColumnRenamed("kit_product_id", "product_id")
     addressed = spread_join(recent_transfers(warehouse, config), targets, "product_id")
-    numbers = warehouse.product.selectExpr("id AS product_id", f"product_number AS {NUMBER}")
-    kits = spread_join(warehouse.stock.where(is_kit() & at_site(config.site)), numbers, "product_id")
+    kits = numbered.where(is_kit() & at_site(config.site))
     return (
         keep_matching(addressed, kits, ["location_id", NUMBER, "serial_id"])
         .groupBy("location_id", F.col("serial_id").alias("kit_serial_id"))

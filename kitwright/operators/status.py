@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitwright.config import Config
-from kitwright.distributed.joins import drop_matching, keep_matching, spread_join, thin_out, tiled_join
+from kitwright.distributed.joins import drop_matching, flag_matching, keep_matching, spread_join, thin_out, tiled_join
 from kitwright.distributed.scratch import materialize, materialize_counted, side_by_side
 from kitwright.functions import labels
 from kitwright.functions.predicates import is_kit
 from kitwright.functions.rules import classify_health, recommend_action
 from kitwright.operators import inventory
 from kitwright.operators.inventory import IDENTITY
-from kitwright.operators.watchlist import NUMBER, SERIAL, Scope
+from kitwright.operators.watchlist import NUMBER, SERIAL, Scope, with_identity, with_serial
 from kitwright.schemas import STATUS_SNAPSHOT
 from kitwright.warehouse import Warehouse
 
@@ -52,8 +52,10 @@ class Reconciliation:
 
     def expected_contents(self) -> DataFrame:
         """Every bill line of every kit."""
-        kits = inventory.as_units(self._warehouse.stock, self._warehouse, self._config, self._scope)
-        bills = inventory.bill_lines(self._warehouse, self._config, self._scope)
+        warehouse, config = self._warehouse, self._config
+        in_scope = with_identity(warehouse.stock, warehouse, self._scope)
+        kits = inventory.as_units(in_scope, warehouse, config, "hold_note")
+        bills = inventory.bill_lines(warehouse, inventory.described_kit_products(warehouse, config))
         return spread_join(kits.where("is_site_kit"), bills, NUMBER)
 
     def health(self) -> DataFrame:
@@ -100,7 +102,7 @@ class Reconciliation:
         )
         notes = self._warehouse.stock.where(is_kit()).selectExpr("id AS kit_stock_id", "hold_note").dropna()
         health = self._health_from(contents).join(notes, "kit_stock_id", "left")
-        return self._spell_out(health, self._described_bills, lots).withColumns(
+        return self._spell_out(health, inventory.bill_lines(self._warehouse, self._products), lots).withColumns(
             {
                 "kit_name": labels.kit_name(F.col(NUMBER), F.col(SERIAL)),
                 "total_pieces_in_kit": F.col("line_count") - F.col("pieces_missing"),
@@ -109,34 +111,44 @@ class Reconciliation:
         )
 
     @cached_property
-    def _only_units(self) -> Warehouse:
-        """The warehouse with just the kits and other serial-numbered rows in stock: a small part that is read often."""
-        rows = self._warehouse.stock.where(is_kit() | F.isnotnull("serial_id"))
-        return self._warehouse.with_tables(stock=materialize(rows.drop("lot_id", "quantity_available", "hold_note")))
+    def _numbered(self) -> DataFrame:
+        """The stored ``numbered_rows``, with whether their number is in scope. Transfers need the others too."""
+        rows, numbers = inventory.numbered_rows(self._warehouse), self._scope.numbers
+        if numbers is None:
+            return materialize(rows.withColumn("is_watched", F.lit(True)))
+        return materialize(flag_matching(rows, numbers, NUMBER, "is_watched"))
 
     @cached_property
-    def _described_bills(self) -> DataFrame:
-        return inventory.bill_lines(self._only_units, self._config, self._scope)
+    def _products(self) -> DataFrame:
+        return inventory.kit_products(self._numbered.where("is_watched"), self._config)
 
     @cached_property
     def _stored(self) -> _Stored:
-        units = inventory.as_units(self._only_units.stock, self._warehouse, self._config, self._scope)
-        bills = self._described_bills.select(
-            NUMBER, *_BILL_PART, "component_product_id", "component_edi_number", "required_quantity"
-        )
-        packs = inventory.shelf_rows(self._warehouse, self._config.site).selectExpr(
-            "location_id",
-            "product_id AS component_product_id",
-            "quantity_available AS component_qty_on_shelf",
-            "component_bin",
-        )
-        if self._scope.numbers is not None:
-            needed = inventory.raw_bill_lines(self._warehouse, self._scope.numbers)
-            packs = keep_matching(packs, needed, "component_product_id")
-        # Packs of equal size under one bin label count once.
-        extracts = [units, bills.distinct(), packs.distinct()]
-        (units, unit_count), (bills, _), (packs, _) = side_by_side(packs.sparkSession, materialize_counted, extracts)
-        return _Stored(units, unit_count, bills, packs)
+        warehouse, watched, products = self._warehouse, self._numbered.where("is_watched"), self._products
+
+        def units() -> DataFrame:
+            return inventory.as_units(with_serial(watched, warehouse, self._scope), warehouse, self._config)
+
+        def bills() -> DataFrame:
+            columns = [NUMBER, *_BILL_PART, "component_product_id", "component_edi_number", "required_quantity"]
+            return inventory.bill_lines(warehouse, products).select(columns).distinct()
+
+        def packs() -> DataFrame:
+            listed = warehouse.product_component.withColumnRenamed("product_id", "kit_product_id")
+            shelved = inventory.shelf_rows(warehouse, self._config.site).selectExpr(
+                "location_id",
+                "product_id AS component_product_id",
+                "quantity_available AS component_qty_on_shelf",
+                "component_bin",
+            )
+            if self._scope.numbers is not None:
+                needed = spread_join(listed, products, "kit_product_id", "left_semi")
+                shelved = keep_matching(shelved, needed, "component_product_id")
+            # Packs of equal size under one bin label count once.
+            return shelved.distinct()
+
+        extracts = side_by_side(watched.sparkSession, lambda plan: materialize_counted(plan()), [units, bills, packs])
+        return _Stored(*extracts[0], *[rows for rows, _ in extracts[1:]])
 
     @cached_property
     def _kits(self) -> DataFrame:
@@ -153,7 +165,7 @@ class Reconciliation:
         ).distinct()
 
     def _health_from(self, contents: DataFrame) -> DataFrame:
-        transfers = inventory.inbound_transfer_counts(self._only_units, self._config)
+        transfers = inventory.inbound_transfer_counts(self._warehouse, self._config, self._numbered)
         health = classify_health(
             missing=F.col("pieces_missing"),
             lines=F.col("line_count"),

@@ -29,8 +29,8 @@ def all_pairs(*sources: DataFrame) -> DataFrame:
 def tidy(watchlist: DataFrame) -> DataFrame:
     """Each pair once, and a null serial only for kit numbers that have no other."""
     pairs = watchlist.select(PAIR).distinct()
-    with_serial = pairs.where(F.col(SERIAL).isNotNull())
-    return with_serial.unionByName(drop_matching(pairs.where(F.col(SERIAL).isNull()), with_serial, NUMBER))
+    proper = pairs.where(F.col(SERIAL).isNotNull())
+    return proper.unionByName(drop_matching(pairs.where(F.col(SERIAL).isNull()), proper, NUMBER))
 
 
 def serial_sets(watchlist: DataFrame) -> DataFrame:
@@ -69,8 +69,7 @@ class Scope:
         return cls(watchlist.select(NUMBER), watchlist.select(SERIAL))
 
 
-def admitted(rows: DataFrame, allowed: DataFrame | None, column: str) -> DataFrame:
-    """The rows that one half of a ``Scope`` lets in."""
+def _admitted(rows: DataFrame, allowed: DataFrame | None, column: str) -> DataFrame:
     return rows.where(F.col(column).isNotNull()) if allowed is None else keep_matching(rows, allowed, column)
 
 
@@ -81,15 +80,19 @@ def with_identity(rows: DataFrame, warehouse: Warehouse, scope: Scope | None = N
     scope, only the rows in it are kept, and the two look-up tables are narrowed before they are joined.
     """
     numbers = warehouse.product.selectExpr("id AS product_id", "id AS kit_product_id", f"product_number AS {NUMBER}")
+    if scope is not None:
+        numbers = _admitted(numbers, scope.numbers, NUMBER)
+    return with_serial(spread_join(rows, numbers, "product_id", "inner" if scope else "left"), warehouse, scope)
+
+
+def with_serial(rows: DataFrame, warehouse: Warehouse, scope: Scope | None = None) -> DataFrame:
+    """The half of ``with_identity`` that concerns the serial."""
     serials = warehouse.product_serial.selectExpr(
         "id AS serial_id", "id AS kit_serial_id", f"serial_number AS {SERIAL}"
     )
-    how = "left"
     if scope is not None:
-        numbers = admitted(numbers, scope.numbers, NUMBER)
-        serials = admitted(serials, scope.serials, SERIAL)
-        how = "inner"
-    return spread_join(spread_join(rows, numbers, "product_id", how), serials, "serial_id", how)
+        serials = _admitted(serials, scope.serials, SERIAL)
+    return spread_join(rows, serials, "serial_id", "inner" if scope else "left")
 
 
 def watched_rows(rows: DataFrame, warehouse: Warehouse, watchlist: DataFrame) -> DataFrame:

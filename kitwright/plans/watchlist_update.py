@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kitwright.distributed.joins import flag_matching
-from kitwright.distributed.scratch import materialize, materialize_counted, scratch_scope, side_by_side
+from kitwright.distributed.scratch import materialize, materialize_counted, scratch_scope, together
 from kitwright.operators.manifests import announced_by, deciding_lines, refused_for
 from kitwright.operators.registry import (
     pairs_among,
@@ -65,8 +65,10 @@ def update_registry(
         strict: Leave the registry as it is, and raise ``RefusedFilesError``, if any file gives nothing.
         pairs_per_document: About how many pairs go into one JSON file.
     """
-    parses = [registry_rows(registry.read()), deciding_lines(manifests)]
-    saved, lines = side_by_side(registry.spark, materialize, parses)
+    spark, documents = registry.spark, registry.read()
+    saved, lines = together(
+        spark, lambda: materialize(registry_rows(documents)), lambda: materialize(deciding_lines(manifests))
+    )
     merged = all_pairs(pairs_among(saved), announced_by(lines))
     refused = refused_for(lines).withColumn("kind", F.lit("manifest"))
     unreadable = unreadable_among(saved).withColumn("kind", F.lit("registry"))
@@ -74,8 +76,8 @@ def update_registry(
 
     report, observation = refused_files(registry), Observation()
     counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in ("manifest", "registry")]
-    steps = [watchlist_size(merged).first, lambda: report.replace(left_out.observe(observation, *counts))]
-    size, _ = side_by_side(registry.spark, lambda step: step(), steps)
+    counted = left_out.observe(observation, *counts)
+    size, _ = together(spark, watchlist_size(merged).first, lambda: report.replace(counted))
     refused_count, unreadable_count = observation.get["manifest"], observation.get["registry"]
     stats = UpdateStats(*size, refused_count, unreadable_count)
     if refused_count or unreadable_count:

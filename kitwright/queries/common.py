@@ -7,7 +7,7 @@ import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 
 from kitwright.config import Config
-from kitwright.distributed.scratch import fresh_folder, materialize
+from kitwright.distributed.scratch import fresh_folder, materialize, together
 from kitwright.operators.manifests import announced_pairs
 from kitwright.operators.registry import registry_pairs
 from kitwright.operators.status import Reconciliation
@@ -34,7 +34,8 @@ def merged_watchlist(inputs: InputFolder) -> DataFrame:
 
 def reconcile_watched(spark: SparkSession, data_dir: str, config: Config) -> Reconciliation:
     inputs = InputFolder(spark, data_dir)
-    return Reconciliation(inputs, Scope.of(materialize(saved_watchlist(inputs))), config)
+    watchlist, _ = together(spark, lambda: materialize(saved_watchlist(inputs)), inputs.verify)
+    return Reconciliation(inputs, Scope.of(watchlist), config)
 
 
 def stored_or_loaded(spark: SparkSession, store: str, spec: OutputSpec, load: Callable[[], DataFrame]) -> DataFrame:

@@ -5,10 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from kitwright.config import Config
+from kitwright.distributed.scratch import materialize
 from kitwright.operators import inventory
 from kitwright.operators.status import Reconciliation
 from kitwright.operators.watchlist import Scope
-from kitwright.queries.common import AT_EXTRACT, reconcile_watched
+from kitwright.queries.common import AT_EXTRACT, reconcile_watched, saved_watchlist
 from kitwright.sources.inputs import InputFolder
 
 
@@ -24,7 +25,8 @@ def kit_status_all_sites(spark: SparkSession, data_dir: str, config: Config = AT
 
 def kit_bom_lines(spark: SparkSession, data_dir: str, config: Config = AT_EXTRACT) -> DataFrame:
     """The described bill of materials of every kit product that is stocked anywhere."""
-    return inventory.bill_lines(InputFolder(spark, data_dir), config).select(
+    warehouse = InputFolder(spark, data_dir)
+    return inventory.bill_lines(warehouse, inventory.described_kit_products(warehouse, config)).select(
         "kit_product_id",
         "kit_product_number",
         "kit_edi_number",
@@ -75,7 +77,8 @@ def inbound_transfer_counts(spark: SparkSession, data_dir: str, config: Config =
 
 def expected_contents(spark: SparkSession, data_dir: str, config: Config = AT_EXTRACT) -> DataFrame:
     """Every bill line that each watched kit should hold."""
-    lines = reconcile_watched(spark, data_dir, config).expected_contents()
+    inputs = InputFolder(spark, data_dir)
+    lines = Reconciliation(inputs, Scope.of(materialize(saved_watchlist(inputs))), config).expected_contents()
     return lines.select(
         "kit_stock_id",
         "kit_product_id",
