@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kitwright.distributed.graphs import connected_groups
 from kitwright.distributed.joins import spread_join
 from kitwright.distributed.scratch import materialize, materialize_counted
-from kitwright.llm.frames import DOCUMENT_KEY, document_key, every_block, lean_scratch, named, packed, record, unpacked
+from kitwright.llm.frames import DOCUMENT_KEY, document_key, every_block, lean_scratch, named, packed, record
 from kitwright.llm.tasks import map_values, run_bounds, ship_library, text_bytes, whole_groups
 
 HASH_SEED = 42
