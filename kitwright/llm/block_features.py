@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import compress
 
 from kitwright.llm.blocks import BOX_TAGS, Block, Element
 
@@ -27,33 +28,32 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     if not blocks:
         return []
     boxes = [_box(block.element) for block in blocks]
-    is_plain = [block.element.parts <= _NEUTRAL_PARTS or block.element.part == "content" for block in blocks]
-    prose: dict[Element, float] = defaultdict(float)
-    for block, box in zip(blocks, boxes):
-        trust = 1 if block.element.parts <= _NEUTRAL_PARTS else 0.1 if block.element.part == "content" else 0.01
-        prose[box] += trust * len(block.text) * (1 - block.link_share)
-    core = max(prose, key=prose.get)
+    # The names around a box that has both the most prose and an h1 say nothing, as in a wrapper "with-sidebar".
+    fullest = _fullest_box(blocks, boxes, [1] * len(blocks))
+    has_title = any(blocks[at].element.tag == "h1" for at in fullest.blocks)
+    neutral = _NEUTRAL_PARTS | fullest.parts if has_title else _NEUTRAL_PARTS
+    is_neutral = [block.element.parts <= neutral for block in blocks]
+    is_plain = [own or block.element.part == "content" for own, block in zip(is_neutral, blocks)]
+    core = _fullest_box(blocks, boxes, [10 ** (own + plain) for own, plain in zip(is_neutral, is_plain)])
     headline = _headline(blocks, is_plain, core)
     after = [at for at in range(headline + 1, len(blocks)) if is_plain[at] and blocks[at].link_share < 0.5]
     lead = next((at for at in after if len(blocks[at].text) >= _PROSE_CHARS), after[0] if after else headline)
     story = boxes[headline]
     while lead not in story.blocks:
         story = story.box
-    marks = [
-        any("article" in block.element.tags and block.element.parts <= _NEUTRAL_PARTS for block in blocks),
-        any("content" in block.element.parts and block.element.parts <= _NEUTRAL_PARTS for block in blocks),
-    ]
+    has_article = any("article" in block.element.tags for block in compress(blocks, is_neutral))
+    has_content = any("content" in block.element.parts for block in compress(blocks, is_neutral))
 
     features = []
     for at, ((text, link_share, element), box) in enumerate(zip(blocks, boxes)):
         length, links = min(len(text).bit_length(), 9), round(link_share * 4 + 0.49)
         side = "is" if at == headline else "before" if at < headline else "after"
         near_core, near_lead = _relation(at, box, core), _relation(at, box, boxes[lead])
-        # A name that the story bears as well, such as that of a wrapper "with-sidebar", says nothing.
         own_parts = element.parts - story.parts
+        part = "" if element.part in neutral and element.part not in _NEUTRAL_PARTS else element.part
         features.append(
             [
-                *_ancestor_features(element.tag, element.tags, element.part, own_parts),
+                *_ancestor_features(element.tag, element.tags, part, own_parts),
                 f"length:{length}",
                 f"links:{links}",
                 f"sentence:{text[-1] in _SENTENCE_ENDS}:{element.tag}",
@@ -62,12 +62,13 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
                 f"story:{at in story.blocks}:{story.box is None}:{side}",
                 f"story and tag:{at in story.blocks}:{element.tag}",
                 f"from end:{min(len(blocks) - at, 3)}:{at in story.blocks}",
+                f"core and length:{near_core}:{length}",
                 f"core:{near_core}",
                 f"lead:{near_lead}",
                 f"core and lead:{near_core}:{near_lead}",
                 f"like lead:{element.path == blocks[lead].element.path}",
-                f"article:{marks[0]}:{'article' in element.tags}:{own_parts <= _NEUTRAL_PARTS}",
-                f"content:{marks[1]}:{'content' in element.parts}:{own_parts <= _NEUTRAL_PARTS}",
+                f"article:{has_article}:{'article' in element.tags}:{own_parts <= _NEUTRAL_PARTS}",
+                f"content:{has_content}:{'content' in element.parts}:{own_parts <= _NEUTRAL_PARTS}",
             ]
         )
     return features
@@ -93,6 +94,14 @@ def _box(element: Element) -> Element:
     return box
 
 
+def _fullest_box(blocks: Sequence[Block], boxes: Sequence[Element], weights: Sequence[int]) -> Element:
+    """The box whose own blocks have the most weighted text outside links."""
+    prose: dict[Element, float] = defaultdict(float)
+    for block, box, weight in zip(blocks, boxes, weights):
+        prose[box] += weight * len(block.text) * (1 - block.link_share)
+    return max(prose, key=prose.get)
+
+
 def _headline(blocks: Sequence[Block], is_plain: Sequence[bool], core: Element) -> int:
     """The last h1 before the core, unless that has one of its own; failing both, the core's first block."""
     found = [at for at in range(core.blocks.stop) if blocks[at].element.tag == "h1" and is_plain[at]]

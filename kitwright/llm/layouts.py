@@ -35,14 +35,16 @@ class _Page:
         self._chance = chance
         self._marking = chance.choice(["tags", "names", "none"])
         self._is_grid = self._marking == "none" and chance.random() < 0.3
-        self._paragraph_tag = "div" if self._marking != "tags" and chance.random() < 0.15 else "p"
+        self._paragraph_tag = "div" if self._marking != "tags" and chance.random() < 0.2 else "p"
         self._longest_paragraph = chance.choice([8, 30, 60, 120])
         self._vocabulary = ["".join(chance.choices(ascii_lowercase, k=chance.randint(2, 9))) for _ in range(60)]
         self._classes: dict[str, str] = {}
 
     def html(self) -> str:
+        if self._chance.random() < 0.06:
+            return self._chance.choice([self._article, lambda: self._passage(1)])()
         top = self._some(0.7, self._header, self._menu) + self._some(0.3, self._notice, self._advert, self._form)
-        column = self._some(0.2, self._menu, self._advert) + self._article()
+        column = self._some(0.2, self._menu, self._advert) + self._some(0.97, self._article)
         column += self._some(0.3, self._advert, self._extra, self._form, self._notice) + self._some(0.5, self._comments)
         column += self._some(0.12, lambda: self._part("extra", self._teaser() + self._teaser(), "teasers"))
         if self._chance.random() < 0.6:
@@ -60,7 +62,8 @@ class _Page:
 
     def _article(self) -> str:
         chance = self._chance
-        head = self._main(chance.choice(["h1"] * 6 + ["h2"]), self._text(1, 12, 0.3)) if chance.random() < 0.92 else ""
+        title_tag = chance.choice(["h1"] * 5 + ["h2"] + ["div"] * 4 * (self._paragraph_tag == "div"))
+        head = self._some(0.88, lambda: self._main(title_tag, self._text(1, 12, 0.3)))
         head += self._some(0.25, self._byline)
         if head and self._marking != "none" and chance.random() < 0.25:
             head = self._part("header", head)

@@ -37,6 +37,9 @@ LAYOUTS = {
     "inserts": f"""<article><header><h1>{TITLE}</h1></header><p>{FIRST}</p><aside><p>{OPINION}</p></aside>
         <p>{SECOND}</p><form><p>Get our letter every week.</p><input><button>Go</button></form><p>It was time.</p>
         <div class="share">{LINKS}</div><div class="comments"><p>{OPINION}</p></div></article>""",
+    "misleading names": f"""<div class="content">{LINKS}</div><div class="sidebar-layout"><div>{STORY}</div></div>
+        <div class="main-footer">Coast Post</div>""",
+    "only divs": re.sub(r"\b(h1|p)>", "div>", f"<div>{LINKS}</div><div>{STORY}</div><div>&copy; Coast Post</div>"),
     "nothing else": STORY,
 }
 
@@ -138,6 +141,7 @@ def test_the_sample_pages_give_exactly_their_article_element(spark, data_root):
 def test_odd_pages_and_tables(spark, model):
     long = f"<article><h1>{TITLE}</h1>" + f"<p>{FIRST}" * 12_000
     cases = {None: "", "": "", "<p> </p>": "", long: "\n".join([TITLE, *[FIRST] * 12_000])}
+    cases |= {f"<p>{FIRST}": FIRST, f"<nav>{LINKS}</nav><article></article><footer>{FIRST}</footer>": ""}
     cases["<div>" * 50_000 + STORY] = f"{TITLE}\n{FIRST}\n{SECOND}\nIt was time."
     pages = with_clashing_columns(frame(spark, "html string", [(page,) for page in [*cases, *cases]]), "text")
 
