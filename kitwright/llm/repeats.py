@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from kitwright.distributed.joins import spread_join
 from kitwright.distributed.scratch import materialize, materialize_counted, release
 from kitwright.llm.bwt import repeated_runs
-from kitwright.llm.frames import DOCUMENT_KEY, document_key, lean_scratch, let, named, packed, record, unpacked
+from kitwright.llm.frames import DOCUMENT_KEY, document_key, lean_scratch, let, packed, record, unpacked
 from kitwright.llm.tasks import run_bounds, ship_library, slice_bounds, text_bytes, whole_groups
 
 _DIGEST = ["digest_high", "digest_low"]
@@ -77,17 +77,14 @@ def remove_repeats(
     rows = packed(docs, data=text_bytes(text), **document_key(id, text))
     strings = rows.select(*DOCUMENT_KEY, "data", F.lit(1).cast("long").alias("copies"))
     with lean_scratch(docs.sparkSession):
-        runs = _repeated_windows(strings, _Level(window, min(32, (window + 1) // 2), anchor_bytes))
-        in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
-        spans = materialize(runs.groupBy(DOCUMENT_KEY).agg(let(in_order, _merged).alias("spans")))
-    release(runs)
+        spans = _repeated_spans(strings, _Level(window, min(32, (window + 1) // 2), anchor_bytes))
     removed = F.coalesce("spans", F.array())
     cut = spread_join(rows, spans, DOCUMENT_KEY, "left")
     return unpacked(cut, {"removed_spans": removed, "kept": _outside(F.col("data"), removed)})
 
 
-def _repeated_windows(strings: DataFrame, level: _Level) -> DataFrame:
-    """The stored ``start`` and ``end`` of runs of repeated windows, in keyed ``data`` that stand for ``copies``."""
+def _repeated_spans(strings: DataFrame, level: _Level) -> DataFrame:
+    """The stored maximal ``spans`` of repeated bytes, for keyed ``data`` that each stand for so many ``copies``."""
     segments = materialize(
         strings.mapInArrow(
             lambda batches: _cut_batches(batches, level),
@@ -112,12 +109,12 @@ def _repeated_windows(strings: DataFrame, level: _Level) -> DataFrame:
     )
     stored = [candidates, distinct, crowded]
     if any_crowded:
-        stored.append(_repeated_windows(spread_join(distinct, crowded, "anchor", "left_semi"), level.finer()))
-        runs = runs.unionByName(stored[-1])
+        stored.append(_repeated_spans(spread_join(distinct, crowded, "anchor", "left_semi"), level.finer()))
+        runs = runs.unionByName(stored[-1].select(*DOCUMENT_KEY, F.inline("spans")))
 
     placed = spread_join(candidates, runs.toDF(*_DIGEST, "run_start", "run_end"), _DIGEST)
-    offsets = named(start=F.col("start") + F.col("run_start"), end=F.col("start") + F.col("run_end"))
-    found = materialize(placed.select(*DOCUMENT_KEY, *offsets))
+    run = record(start=F.col("start") + F.col("run_start"), end=F.col("start") + F.col("run_end"))
+    found = materialize(placed.groupBy(DOCUMENT_KEY).agg(let(F.sort_array(F.collect_set(run)), _merged).alias("spans")))
     release(*stored)
     return found
 
