@@ -39,6 +39,14 @@ def document_key(id: str, text: str) -> dict[str, Column]:
     return {"id_key": id_key, "text_key": F.xxhash64(text)}
 
 
+def per_document(results: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus, so that it is joined by shuffle at every size.
+
+    Spark would broadcast it by its compressed size, of which it takes twenty times as much in memory.
+    """
+    return results.hint("merge")
+
+
 def packed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """The caller's columns folded into one struct, ``row``, beside the given ones."""
     return rows.select(*named(row=F.struct("*"), **columns))

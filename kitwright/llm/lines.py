@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kitwright.distributed.joins import spread_join
 from kitwright.distributed.scratch import materialize, release
-from kitwright.llm.frames import DOCUMENT_KEY, document_key, lean_scratch, let, named, packed, unpacked
+from kitwright.llm.frames import DOCUMENT_KEY, document_key, lean_scratch, let, named, packed, per_document, unpacked
 
 # A sketch with 2**n registers errs by about 1.04 / sqrt(2**n). It is trusted from this many such errors away.
 _STANDARD_ERRORS = 7
@@ -45,9 +45,9 @@ def remove_boilerplate(
     release(lines, widespread)
 
     body, removed = F.col("body"), F.col("removed")
-    rows = spread_join(packed(docs, body=F.col(text), **document_key(id, text)), removals, DOCUMENT_KEY, "left")
+    rows = packed(docs, body=F.col(text), **document_key(id, text))
     return unpacked(
-        rows,
+        spread_join(rows, per_document(removals), DOCUMENT_KEY, "left"),
         {
             text: F.when(removed.isNull(), body).otherwise(_without(F.split(body, "\n"), removed)),
             "n_lines": F.when(body != "", F.size(F.split(body, "\n"))).otherwise(0).cast("long"),

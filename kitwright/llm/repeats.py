@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from kitwright.distributed.joins import spread_join
 from kitwright.distributed.scratch import materialize, materialize_counted, release
 from kitwright.llm.bwt import repeated_runs
-from kitwright.llm.frames import DOCUMENT_KEY, document_key, lean_scratch, let, packed, record, unpacked
+from kitwright.llm.frames import DOCUMENT_KEY, document_key, lean_scratch, let, packed, per_document, record, unpacked
 from kitwright.llm.tasks import run_bounds, ship_library, slice_bounds, text_bytes, whole_groups
 
 _DIGEST = ["digest_high", "digest_low"]
@@ -79,7 +79,7 @@ def remove_repeats(
     with lean_scratch(docs.sparkSession):
         spans = _repeated_spans(strings, _Level(window, min(32, (window + 1) // 2), anchor_bytes))
     removed = F.coalesce("spans", F.array())
-    cut = spread_join(rows, spans, DOCUMENT_KEY, "left")
+    cut = spread_join(rows, per_document(spans), DOCUMENT_KEY, "left")
     return unpacked(cut, {"removed_spans": removed, "kept": _outside(F.col("data"), removed)})
 
 

@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 from kitwright.distributed.graphs import connected_groups
 from kitwright.distributed.joins import spread_join
 from kitwright.distributed.scratch import materialize, materialize_counted
-from kitwright.llm.frames import DOCUMENT_KEY, document_key, every_block, lean_scratch, named, packed, record
+from kitwright.llm.frames import (
+    DOCUMENT_KEY,
+    document_key,
+    every_block,
+    lean_scratch,
+    named,
+    packed,
+    per_document,
+    record,
+)
 from kitwright.llm.tasks import map_values, run_bounds, ship_library, text_bytes, whole_groups
 
 HASH_SEED = 42
@@ -70,7 +79,7 @@ def drop_near_duplicates(
     """
     _, leaders = _members_and_leaders(docs, id, text, shingle_words, max_distance)
     rows = packed(docs, **document_key(id, text)).dropDuplicates(DOCUMENT_KEY)
-    return rows.join(leaders.where("leads").select("leader.*"), DOCUMENT_KEY, "left_semi").select("row.*")
+    return rows.join(per_document(leaders.where("leads").select("leader.*")), DOCUMENT_KEY, "left_semi").select("row.*")
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, block_rows: int = 1024) -> DataFrame:
