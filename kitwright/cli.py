@@ -138,7 +138,7 @@ class Commands:
 
     def _warehouse(self) -> Warehouse:
         if not self._arguments.source_database:
-            return InputFolder(self._spark, self._given("warehouse"))
+            return InputFolder(self._spark, self._given("warehouse"), convert=True)
         connection = _connection_settings(self._arguments.source_database)
         names = connection.pop("tables", None)
         return Database(self._spark, **connection).warehouse(names)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kitwright.config import Config
 from kitwright.distributed.joins import drop_matching, flag_matching, keep_matching, spread_join, thin_out, tiled_join
-from kitwright.distributed.scratch import materialize, materialize_counted, side_by_side
+from kitwright.distributed.scratch import materialize, materialize_counted, together
 from kitwright.functions import labels
 from kitwright.functions.predicates import is_kit
 from kitwright.functions.rules import classify_health, recommend_action
@@ -30,12 +30,13 @@ _ON_SHELF = ["location_id", "component_product_id"]
 
 
 class _Stored(NamedTuple):
-    """The narrow extracts of stock that are each used more than once, and so are written down first."""
+    """The narrow extracts that are written down first, side by side, and the plan for the units' ``contents``."""
 
     units: DataFrame
-    unit_count: int
+    contents: DataFrame
     bills: DataFrame
     packs: DataFrame
+    transfers: DataFrame
 
 
 class Reconciliation:
@@ -60,7 +61,7 @@ class Reconciliation:
 
     def health(self) -> DataFrame:
         """Each kit with its totals and ``kit_health``, per product id and per value of ``resolved``."""
-        return self._health_from(self._contents)
+        return self._health_from(self._stored.contents)
 
     def status(self) -> DataFrame:
         """Each kit's health and every action that one of its reconciled lines calls for.
@@ -88,12 +89,12 @@ class Reconciliation:
 
     def lines(self) -> DataFrame:
         """The reconciled lines themselves, each with its kit's totals and health."""
-        contents = materialize(self._contents)
+        contents = materialize(self._stored.contents)
         return self._spell_out(self._health_from(contents), self._stored.bills, contents)
 
     def component_detail(self) -> DataFrame:
         """The reconciled lines with each lot's tags folded into one sorted list, and names spelled out."""
-        contents = materialize(self._contents)
+        contents = materialize(self._stored.contents)
         lots = (
             contents.fillna(0, "component_qty_in_kit")
             .groupBy(*_IN_KIT, "component_lot_number", "component_qty_in_kit")
@@ -147,32 +148,37 @@ class Reconciliation:
             # Packs of equal size under one bin label count once.
             return shelved.distinct()
 
-        extracts = side_by_side(watched.sparkSession, lambda plan: materialize_counted(plan()), [units, bills, packs])
-        return _Stored(*extracts[0], *[rows for rows, _ in extracts[1:]])
+        def transfers() -> DataFrame:
+            return inventory.inbound_transfer_counts(warehouse, self._config, self._numbered)
+
+        def units_and_contents() -> tuple[DataFrame, DataFrame]:
+            stored, count = materialize_counted(units())
+            return stored, self._contents_of(stored, count)
+
+        others = [lambda plan=plan: materialize(plan()) for plan in (bills, packs, transfers)]
+        first, *rest = together(watched.sparkSession, units_and_contents, *others)
+        return _Stored(*first, *rest)
 
     @cached_property
     def _kits(self) -> DataFrame:
         return self._stored.units.where("is_site_kit")
 
-    @cached_property
-    def _contents(self) -> DataFrame:
-        units = self._stored.units
+    def _contents_of(self, units: DataFrame, unit_count: int) -> DataFrame:
         ids = units.select("kit_stock_id")
-        tags = thin_out(self._warehouse.rfid_tag, "last_known_container_id", ids, self._stored.unit_count)
+        tags = thin_out(self._warehouse.rfid_tag, "last_known_container_id", ids, unit_count)
         tagged = inventory.tagged_contents(self._warehouse.with_tables(rfid_tag=tags), self._config, units)
         return tagged.selectExpr(
             *_IN_KIT, "component_lot_number", "tag_number", "quantity AS component_qty_in_kit"
         ).distinct()
 
     def _health_from(self, contents: DataFrame) -> DataFrame:
-        transfers = inventory.inbound_transfer_counts(self._warehouse, self._config, self._numbered)
         health = classify_health(
             missing=F.col("pieces_missing"),
             lines=F.col("line_count"),
             transfers=F.col("number_of_transfers_in"),
             in_assembly=F.col("kit_bin") == self._config.assembly_bin,
         )
-        supplied = spread_join(self._kits, transfers, ["location_id", "kit_serial_id"], "left")
+        supplied = spread_join(self._kits, self._stored.transfers, ["location_id", "kit_serial_id"], "left")
         return (
             spread_join(supplied, self._totals(contents), IDENTITY)
             .fillna(0, "number_of_transfers_in")

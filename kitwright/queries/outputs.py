@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from kitwright import cli
 from kitwright.config import Config
+from kitwright.distributed.scratch import materialize
 from kitwright.functions.rules import VALID
 from kitwright.operators.changes import apply_changes
 from kitwright.operators.watchlist import resolve_watchlist
@@ -40,7 +41,7 @@ def track_watched_kits(spark: SparkSession, data_dir: str, store: str | None = N
     """Append the stock rows of watched pairs that are not tracked yet, and return the tracked kits."""
     inputs = InputFolder(spark, data_dir)
     output = Output.in_folder(spark, store_or_fresh(spark, store), TRACKED_KITS)
-    append_new(resolve_watchlist(inputs, saved_watchlist(inputs)), output)
+    append_new(resolve_watchlist(inputs, materialize(saved_watchlist(inputs))), output)
     return output.table.read()
 
 

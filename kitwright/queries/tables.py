@@ -41,7 +41,7 @@ OPEN_INBOUND = {
 def extract_warehouse(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Land a typed copy of the eight warehouse tables, and return its row and null counts per column."""
     extract = Extract(spark, store_or_fresh(spark, store))
-    extract.land(InputFolder(spark, data_dir))
+    extract.land(InputFolder(spark, data_dir, convert=True))
     return extract.profile()
 
 

@@ -55,6 +55,15 @@ class SharedPath:
         self._hadoop("FileUtil").copy(self._files, self._path, target._files, target._path, False, False, settings)
         target._files.setTimes(target._path, self._files.getFileStatus(self._path).getModificationTime(), -1)
 
+    def has_parquet_columns(self, names: list[str]) -> bool:
+        """Whether the footer of this Parquet file lists all the columns, in just this spelling."""
+        parquet = self._spark._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(self._spark._jsc.hadoopConfiguration(), self._path)
+        try:
+            return all(map(reader.getFileMetaData().getSchema().containsField, names))
+        finally:
+            reader.close()
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +45,21 @@ def _existing(spark: SparkSession, path: str) -> SharedPath:
     return location
 
 
-def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """An input table from a Parquet file or folder, with its declared schema. Fails if a column is missing."""
+def read_parquet(spark: SparkSession, path: str, table: str, convert: bool = False) -> DataFrame:
+    """An input table from a Parquet file or folder, with its declared schema. Fails if a column is missing.
+
+    Args:
+        convert: Also accept columns of other types. Without this, a table whose first file has all the
+            columns is opened without starting a job.
+    """
     _existing(spark, path)
-    return conform(spark.read.parquet(path), INPUT_SCHEMAS[table], path)
+    schema = INPUT_SCHEMAS[table]
+    if not convert:
+        rows = spark.read.schema(schema).parquet(path)
+        files = rows._jdf.inputFiles()
+        if not len(files) or SharedPath(spark, unquote(files[0])).has_parquet_columns(schema.names):
+            return rows
+    return conform(spark.read.parquet(path), schema, path)
 
 
 def read_documents(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -61,7 +73,7 @@ def read_documents(spark: SparkSession, path: str, table: str) -> DataFrame:
         table: ``manifest_file`` or ``watch_registry``.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return read_parquet(spark, path, table)
+        return read_parquet(spark, path, table, convert=True)
     location = _existing(spark, path)
     files = _whole_texts(spark, str(location))
     if hidden := [file for file in location.hidden_files() if not _MARKER.fullmatch(file.name)]:
@@ -84,10 +96,8 @@ def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int =
 
     Fails if the files that are there already lack a column.
     """
-    location = _existing(spark, path)
-    if location.is_file() or (location / "[^_.]*.parquet").exists():
-        read_parquet(spark, path, table)
-    if location.is_file():
+    read_parquet(spark, path, table)
+    if SharedPath(spark, path).is_file():
         # The file source takes a folder or a pattern, so a lone file is given as a pattern of one.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
@@ -98,8 +108,8 @@ def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int =
 class InputFolder(Warehouse):
     """A folder that holds each input table as ``<name>.parquet``."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(lambda name: read_parquet(spark, self.path_of(name), name))
+    def __init__(self, spark: SparkSession, path: str, convert: bool = False) -> None:
+        super().__init__(lambda name: read_parquet(spark, self.path_of(name), name, convert))
         self._spark = spark
         self._path = path.rstrip("/")
 
