@@ -28,19 +28,17 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     if not blocks:
         return []
     boxes = [_box(block.element) for block in blocks]
-    # The names around a box that has both the most prose and an h1 say nothing, as in a wrapper "with-sidebar".
+    # Names around both the most prose and the h1 above it say nothing, as in a wrapper "sidebar-layout".
     fullest = _fullest_box(blocks, boxes, [1] * len(blocks))
-    has_title = any(blocks[at].element.tag == "h1" for at in fullest.blocks)
-    neutral = _NEUTRAL_PARTS | fullest.parts if has_title else _NEUTRAL_PARTS
+    titles = [at for at in range(fullest.blocks.stop) if blocks[at].element.tag == "h1"]
+    neutral = _NEUTRAL_PARTS | _widened(fullest, titles[-1]).parts if titles else _NEUTRAL_PARTS
     is_neutral = [block.element.parts <= neutral for block in blocks]
     is_plain = [own or block.element.part == "content" for own, block in zip(is_neutral, blocks)]
     core = _fullest_box(blocks, boxes, [10 ** (own + plain) for own, plain in zip(is_neutral, is_plain)])
     headline = _headline(blocks, is_plain, core)
     after = [at for at in range(headline + 1, len(blocks)) if is_plain[at] and blocks[at].link_share < 0.5]
     lead = next((at for at in after if len(blocks[at].text) >= _PROSE_CHARS), after[0] if after else headline)
-    story = boxes[headline]
-    while lead not in story.blocks:
-        story = story.box
+    story = _widened(boxes[headline], lead)
     has_article = any("article" in block.element.tags for block in compress(blocks, is_neutral))
     has_content = any("content" in block.element.parts for block in compress(blocks, is_neutral))
 
@@ -94,6 +92,13 @@ def _box(element: Element) -> Element:
     return box
 
 
+def _widened(box: Element, at: int) -> Element:
+    """The box, or the innermost one around it, that holds the block with this number."""
+    while at not in box.blocks:
+        box = box.box
+    return box
+
+
 def _fullest_box(blocks: Sequence[Block], boxes: Sequence[Element], weights: Sequence[int]) -> Element:
     """The box whose own blocks have the most weighted text outside links."""
     prose: dict[Element, float] = defaultdict(float)

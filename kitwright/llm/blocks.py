@@ -48,7 +48,24 @@ PART_NAMES = {
     "header": "banner brand head header logo masthead top topbar",
     "content": "article content entry main post prose story",
 }
-_PART_OF = {word: part for part, words in PART_NAMES.items() for word in words.split()}
+# Words that are run together with those, as in "mainmenu" and "adbox".
+_FILLERS = "area bar block body box container left list main page right section site text top user wrap wrapper".split()
+_PART_OF = {
+    name: part
+    for filler in [*_FILLERS, ""]
+    for part, words in reversed(PART_NAMES.items())
+    for word in words.split()
+    for name in (filler + word, word + filler)
+}
+# Classes that give a state, a subject or a style, and so name no part: "has-sidebar", "tag-social", "border-top".
+_DESCRIBING_CLASS = re.compile(
+    r"""(?:has|is|no|not|with|without|category|tag|topic|align|border|float|margin|padding|rounded)[-_].*
+      | .*[-_](?:allowed|closed|disabled|enabled|free|open)
+      | (?:.*:)?-?(?:top|bottom)-\d+""",
+    re.IGNORECASE | re.VERBOSE,
+)
+# The parts for which even an inline element is a block of its own, if it stands between blocks.
+_INSERTED_PARTS = frozenset(["advert", "notice"])
 
 _TOKEN = re.compile(
     r"""(?P<text>[^<]+|<(?![a-z!?/]))
@@ -130,7 +147,7 @@ class _Reader:
 
     def text(self, text: str) -> None:
         inner = self._open[-1]
-        if inner.is_hidden:
+        if inner.is_hidden or not self._texts and text.isspace():
             return
         if "&" in text:
             # Python refuses numbers of thousands of digits, and eight are enough to be out of range.
@@ -145,7 +162,8 @@ class _Reader:
             ended, afresh = map(self._innermost, _IMPLIED_ENDS[tag])
             if ended > afresh:
                 self.end(self._open[ended].tag)
-        if tag in _BLOCK_TAGS:
+        is_block = tag in _BLOCK_TAGS or self._stands_alone(tag, part)
+        if is_block:
             self._end_block()
             if self._open[-1].element.tag == "p" and self._open[-1].tag not in _UNREAD_TAGS:
                 self._close(self._open[-1].element_depth)
@@ -155,14 +173,16 @@ class _Reader:
             return
 
         _, element, element_depth, is_hidden, is_link = self._open[-1]
-        if tag in _BLOCK_TAGS:
-            element, element_depth = self._child(element, tag, part, classes), len(self._open)
+        if is_block:
+            shown_as = tag if tag in _BLOCK_TAGS else "div"
+            element, element_depth = self._child(element, shown_as, part, classes), len(self._open)
         self._depths[tag].append(len(self._open))
         self._open.append(_Open(tag, element, element_depth, is_hidden or hides, is_link or links))
 
     def end(self, tag: str) -> None:
         depths = self._depths[tag]
-        if depths and (tag in _BLOCK_TAGS or tag in _UNREAD_TAGS or depths[-1] > self._open[-1].element_depth):
+        is_block = depths and self._open[depths[-1]].element_depth == depths[-1]
+        if depths and (is_block or tag in _UNREAD_TAGS or depths[-1] > self._open[-1].element_depth):
             self._close(depths[-1])
         elif tag == "p":
             self._end_block()
@@ -171,6 +191,13 @@ class _Reader:
         self._close(0)
         return self._blocks
 
+    def _stands_alone(self, tag: str, part: str) -> bool:
+        """Whether a custom or inline element is named as a part of the page and does not start amid running text."""
+        if not (part in _INSERTED_PARTS or part and "-" in tag):
+            return False
+        parent = self._open[-1].element
+        return not self._texts and (parent.tag in BOX_TAGS or parent.box is None)
+
     def _child(self, parent: Element, tag: str, part: str, classes: str) -> Element:
         return Element(
             tag,
@@ -207,15 +234,20 @@ def _including(names: frozenset[str], name: str) -> frozenset[str]:
     return names | {name}
 
 
+@lru_cache(512)
+def _named_part(names: str) -> str:
+    """The first of ``PART_NAMES`` that a tag's name, classes, id or role name, or else the empty string."""
+    naming = " ".join([name for name in names.split() if not _DESCRIBING_CLASS.fullmatch(name)])
+    named = {_PART_OF.get(word.lower()) for word in _NAME_WORD.findall(naming)}
+    return next((part for part in PART_NAMES if part in named), "")
+
+
 @lru_cache(512)
 def _meaning(tag: str, attributes: str) -> tuple[str, str, bool, bool, bool]:
     """A start tag's part of the page, its classes, and whether it hides its content, links it, or has none."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes, part = values.get("class", ""), ""
-    if tag in _BLOCK_TAGS:
-        names = " ".join([tag, classes, values.get("id", ""), values.get("role", ""), values.get("itemprop", "")])
-        named = {_PART_OF.get(word.lower()) for word in _NAME_WORD.findall(names)}
-        part = next((part for part in PART_NAMES if part in named), "")
+    classes = values.get("class", "")
+    part = _named_part(" ".join([tag, classes, *[values.get(name, "") for name in ("id", "role", "itemprop")]]))
     hides = tag in _UNREAD_TAGS or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     is_closed = tag in _VOID_TAGS or attributes[-2:] in ("/", " /", '"/', "'/")
     return part, classes, hides, tag == "a" and "href" in values, is_closed

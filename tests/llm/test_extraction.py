@@ -39,6 +39,17 @@ LAYOUTS = {
         <div class="share">{LINKS}</div><div class="comments"><p>{OPINION}</p></div></article>""",
     "misleading names": f"""<div class="content">{LINKS}</div><div class="sidebar-layout"><div>{STORY}</div></div>
         <div class="main-footer">Coast Post</div>""",
+    "misleading wrapper": f"""<div class="sidebar-layout"><nav>{LINKS}</nav><div><h1>{TITLE}</h1>
+        <div><p>{FIRST}<p>{SECOND}<p>It was time.</div></div></div><footer>Coast Post</footer>""",
+    "state classes": f"""<div class="has-sidebar no-ads"><article class="post comments-open tag-social"><h2>{TITLE}</h2>
+        <p>{FIRST}<p>{SECOND}<p>It was time.</article><section class="comments"><p>{OPINION}<p>{OPINION}</section>""",
+    "style classes": f"<nav>{LINKS}</nav><article>{STORY}</article>".replace("<p>", '<p class="margin-bottom top-0">'),
+    "joined names": f"""<div id="mainmenu">{LINKS}</div><div id="cookiebar"><p>{OPINION}</div><div id="maincontent">
+        {STORY}<div class="adbox">{OPINION}</div><div id="usercomments"><p>{OPINION}</div></div>""",
+    "custom elements": f"""<cookie-notice>{OPINION}</cookie-notice><article>{STORY} <amp-ad>Boats for sale.</amp-ad>
+        <comment-list><p>{OPINION}</comment-list></article><site-footer>{OPINION}</site-footer>""",
+    "inline adverts": f"""<article><h1>{TITLE}</h1><p>{FIRST}</p> <ins class="adsbygoogle">Boats for sale.</ins>
+        <p>{SECOND}</p><span class="sponsored">Nets at half price.</span><p>It was time.</p></article>""",
     "only divs": re.sub(r"\b(h1|p)>", "div>", f"<div>{LINKS}</div><div>{STORY}</div><div>&copy; Coast Post</div>"),
     "nothing else": STORY,
 }
@@ -65,6 +76,8 @@ def block_accuracy(model, pages):
         ('<p title="a>b">1 < 2</p><ul><li>a<li>b<ul><li>c</ul>d</ul>', ["1 < 2", "a", "b", "c", "d"]),
         ('<div hidden><p>a</div><p style="display: none">b<p>c<svg><text>d</text></svg><svg/>e', ["ce"]),
         ("<p>a<noscript><div>b</div></noscript>c<select><option>d</select><script>e", ["ac"]),
+        ('<div> <b class="ad">a</b>b <b class="ad">c</b></div><p><site-menu>d</site-menu>e', ["a", "b c", "de"]),
+        ('<div><i class="date">a</i> b <my-icon>c</my-icon></div><site-nav><p>d</site-nav>e', ["a b c", "d", "e"]),
         ("a&#" + "9" * 5000 + ";<![odd]><p", ["a�"]),
     ],
 )
