@@ -6,6 +6,8 @@ HyperLogLog sketch per line, which tasks merge before and after the shuffle, so
 costs a few kilobytes. Only lines whose estimate is too near the threshold to be trusted are counted exactly.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,19 @@ from kitwright.llm.frames import DOCUMENT_KEY, document_key, lean_scratch, let,
 _STANDARD_ERRORS = 7
 
 
+@dataclass(frozen=True)
+class Reprints:
+    """What tells a reprint of an article that many sites carry from a page that has boilerplate around its own text.
+
+    Attributes:
+        share: Widespread lines make up more than this share of a reprint's bytes.
+        min_bytes: They also come to at least so many bytes, which a mere notice does not.
+    """
+
+    share: float = 0.5
+    min_bytes: int = 400
+
+
 def remove_boilerplate(
     docs: DataFrame,
     id: str = "doc_id",
@@ -24,6 +39,7 @@ def remove_boilerplate(
     site: str = "source",
     min_sites: int = 10,
     sketch_bits: int = 12,
+    reprints: Reprints | None = None,
 ) -> DataFrame:
     """Remove from the text column every line that occurs on at least ``min_sites`` sites.
 
@@ -32,11 +48,20 @@ def remove_boilerplate(
     A null site counts as no site, but its texts are cleaned too. Repeated rows add no site and are cleaned alike.
     Ids may be null or repeated, and an empty table stays empty.
 
+    An article that so many sites reprint would thus vanish from the corpus. With ``reprints``, its exact and near
+    copies add no site, so they lose only the lines that are widespread without them, and near-duplicate removal can
+    then keep one.
+
     Adds ``n_lines`` and ``n_lines_removed``, which are 0 for a null or empty text.
     """
     with lean_scratch(docs.sparkSession):
         lines = materialize(_hashed_lines(docs, id, text, site))
         widespread = materialize(widespread_lines(lines, min_sites, sketch_bits).select("line"))
+        if reprints:
+            suspects = materialize(spread_join(lines, widespread, "line", "left_semi"))
+            release(lines, widespread)
+            lines, others = suspects, _outside_reprints(suspects, reprints)
+            widespread = materialize(widespread_lines(others, min_sites, sketch_bits).select("line"))
         removals = materialize(
             spread_join(lines, widespread, "line", "left_semi")
             .groupBy(DOCUMENT_KEY)
@@ -77,16 +102,24 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12) ->
     return certain.unionByName(counted.withColumn("is_exact", F.lit(True)))
 
 
+def _outside_reprints(suspects: DataFrame, reprints: Reprints) -> DataFrame:
+    """From the occurrences of widespread lines, those in documents that are no reprints."""
+    shared = F.sum("line_bytes")
+    is_reprint = (shared >= reprints.min_bytes) & (shared > reprints.share * F.min("text_bytes"))
+    judged = suspects.drop("site", "line").distinct().groupBy(DOCUMENT_KEY).agg(is_reprint.alias("is_reprint"))
+    return spread_join(suspects, per_document(judged.where("is_reprint")), DOCUMENT_KEY, "left_anti")
+
+
 def _hashed_lines(docs: DataFrame, id: str, text: str, site: str) -> DataFrame:
     """One row per line that is not blank, with a 128-bit hash: 64 bits would collide among 10**11 lines."""
     own = docs.select(*named(site=F.col(site).cast("string"), body=F.col(text), **document_key(id, text)))
-    lines = own.select("*", F.posexplode(F.split("body", "\n")).alias("position", "line"))
+    sized = own.withColumn("text_bytes", F.octet_length("body"))
+    lines = sized.select("*", F.posexplode(F.split("body", "\n")).alias("position", "line"))
     trimmed = F.btrim("line", F.lit(" \t\r\f\v"))
     # Sketches skip empty strings, but not their hashes.
     site_hash = F.when(F.col("site").isNotNull(), F.xxhash64("site"))
-    return lines.where(trimmed != "").select(
-        *DOCUMENT_KEY, "position", site_hash.alias("site"), F.unhex(F.md5(trimmed)).alias("line")
-    )
+    hashed = named(line_bytes=F.octet_length("line"), site=site_hash, line=F.unhex(F.md5(trimmed)))
+    return lines.where(trimmed != "").select(*DOCUMENT_KEY, "position", "text_bytes", *hashed)
 
 
 def _without(lines: Column, positions: Column) -> Column:

@@ -1,9 +1,9 @@
 from pyspark.sql import functions as F
 
-from kitwright.llm.lines import remove_boilerplate, widespread_lines
+from kitwright.llm.lines import Reprints, remove_boilerplate, widespread_lines
 from kitwright.llm.queries import documents_without_boilerplate, read_table
 from kitwright.llm.sql import DOCUMENTS_WITHOUT_BOILERPLATE_SQL
-from tests.llm.corpus import documents, in_duckdb, keeps_own_columns, numbered, with_clashing_columns
+from tests.llm.corpus import documents, in_duckdb, keeps_own_columns, numbered, odd_rows, prose, with_clashing_columns
 from tests.support import bag
 
 
@@ -28,6 +28,23 @@ def test_lines_go_by_their_sites_and_not_by_their_count(spark):
     assert keeps_own_columns(rows)
 
 
+def test_reprints_lose_only_the_lines_that_other_pages_have_too(spark):
+    article, licence = f"{prose(1, 60)}\n{prose(2, 60)}", prose(3, 80)
+    cases = [(row, row[1]) for row in odd_rows()] + [((30, licence, None, "a"), ""), ((31, "Menu", None, "a"), "")]
+    for number, site in enumerate("abc"):
+        own, edited = prose(10 + number, 100), f"{article}\nSeen on {site}"
+        cases += [((40, f"Menu\n{article}", None, site), article), ((50 + number, edited, None, site), edited)]
+        # A page that stands twice still consists mostly of its own text.
+        cases += [((60 + number, f"Menu\n{own}\n{licence}", None, site), own)] * 2
+    docs = with_clashing_columns(documents(spark, [row for row, _ in cases]), "line_bytes", "text_bytes")
+
+    rows = remove_boilerplate(docs, min_sites=3, reprints=Reprints()).collect()
+
+    assert bag([row[:2] for row in rows]) == bag([(row[0], text) for row, text in cases])
+    assert keeps_own_columns(rows)
+    assert {row.text for row in remove_boilerplate(docs, min_sites=3).collect() if row.doc_id == 40} == {""}
+
+
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     # Line n is on n sites of its own, far more than a small sketch counts without error.
     lines = spark.range(1, 700).select(F.col("id").alias("line"), F.explode(F.sequence(F.lit(1), "id")).alias("n"))
@@ -51,3 +68,4 @@ def test_the_query_equals_its_sql(spark, corpus_dir):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_boilerplate(numbered(spark, [])).collect() == []
+    assert remove_boilerplate(numbered(spark, []), reprints=Reprints()).collect() == []
