@@ -24,8 +24,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources have, and drop the documents that consisted of nothing else."""
-    cleaned = lines.remove_boilerplate(docs.select(DOCUMENT_COLUMNS))
+    """Remove the lines that ten or more sources have, and drop the documents that consisted of nothing else.
+
+    Reprints of a whole article add no source, so that the next stage can keep one of them.
+    """
+    cleaned = lines.remove_boilerplate(docs.select(DOCUMENT_COLUMNS), reprints=lines.Reprints())
     is_emptied = (F.col("n_lines_removed") > 0) & ~F.col("text").rlike(r"\S")
     return with_length(cleaned.where(~is_emptied)).select(DOCUMENT_COLUMNS)
 
