@@ -16,7 +16,8 @@ PLANTED = {
     "copy": (14, LONG, "aa", "site-4"),
     "near copy": (15, f"{LONG} ka", "aa", "site-5"),
 }
-ROWS = [(id, f"{NOTICE}\n{text}", *rest) for id, text, *rest in CLEAN] + [*PLANTED.values(), *odd_rows()]
+REPRINTS = [(id, f"{prose(20, 90)}\n{prose(21, 90)}", "aa", f"site-{id % 12}") for id in range(20, 32)]
+ROWS = [(id, f"{NOTICE}\n{text}", *rest) for id, text, *rest in CLEAN + REPRINTS] + [*PLANTED.values(), *odd_rows()]
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,12 @@ def test_each_filter_drops_what_it_should_and_keeps_clean_documents(after):
     assert kept >= bag([(*row, len(row[1])) for row in CLEAN]) and max(kept.values()) == 1
 
 
+def test_one_copy_of_an_article_on_every_site_stays_whole(after):
+    kept = [row[:2] for row in after["simhash_near_dedup"] if row.doc_id in {id for id, *_ in REPRINTS}]
+
+    assert kept == [REPRINTS[0][:2]]
+
+
 def test_the_mix_is_a_part_of_its_input_and_is_encoded_whole(after):
     assert bag([]) < bag(after["source_mixing"]) < bag(after["simhash_near_dedup"])
     assert bag([row[:1] for row in after["byte_bpe"]]) == bag([row[:1] for row in after["source_mixing"]])
