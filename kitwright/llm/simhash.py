@@ -9,8 +9,8 @@ Copies share a fingerprint and are indexed once. A crowded signature is cut into
 task passes on only a spanning forest of the links that it verified, so no group's pairs are ever shuffled.
 """
 
-from collections.abc import Iterator
-from itertools import islice, pairwise, repeat, starmap
+from collections.abc import Iterable, Iterator
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,7 @@ HASH_SEED = 42
 _SHINGLES_PER_COUNT = 1 << 15
 _PAIRS_AT_ONCE = 1 << 20
 _LARGE_TILE = 4096
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 1 << 10, 1 << 16
 _TILE = ["signature", "left_block", "right_block"]
 
 
@@ -82,15 +83,23 @@ def drop_near_duplicates(
     return rows.join(per_document(leaders.where("leads").select("leader.*")), DOCUMENT_KEY, "left_semi").select("row.*")
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int, block_rows: int = 1024) -> DataFrame:
+def block_rows_for(fingerprints: int, max_distance: int) -> int:
+    """The block size for so many distinct fingerprints: four times as many as share a segment by chance, in bounds.
+
+    An entry is shuffled once for each block across from it. Under a fixed size, every signature of a large corpus
+    would be crowded, and the shuffle would grow with the square of the corpus.
+    """
+    by_chance = fingerprints >> 64 // _segment_count(max_distance)
+    return min(max(4 * by_chance, _SMALLEST_BLOCK), _LARGEST_BLOCK)
+
+
+def spanning_links(fingerprints: DataFrame, max_distance: int, block_rows: int = _SMALLEST_BLOCK) -> DataFrame:
     """(source, target) edges between distinct fingerprints that connect just the groups that all links would.
 
     A task compares at most about ``block_rows`` fingerprints of one signature with as many others.
     """
-    if not 0 <= max_distance < 64:
-        raise ValueError("max_distance must be from 0 to 63")
+    count = _segment_count(max_distance)
     ship_library(fingerprints.sparkSession)
-    count = max_distance // 2 + 1
     fingerprint = F.col("fingerprint")
     segments = [
         record(low=F.lit(low), high=F.lit(high), value=fingerprint.bitwiseAND(_bit_mask(low, high)))
@@ -109,8 +118,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, block_rows: int =
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, _TILE):
-            if forests := list(starmap(_spanning_forest, _close_pairs(tiles, max_distance))):
-                source, target = _spanning_forest(*map(np.concatenate, zip(*forests)))
+            source, target = _folded(_close_pairs(tiles, max_distance))
+            if len(source):
                 yield pa.record_batch({"source": source, "target": target})
 
     tiled = entries.repartition(*_TILE).sortWithinPartitions(*_TILE, "is_right")
@@ -125,8 +134,9 @@ def _members_and_leaders(
     first = F.min(F.struct(F.isnull("id").alias("is_last"), "id", *DOCUMENT_KEY))
     with lean_scratch(docs.sparkSession):
         members = materialize(with_fingerprint(own, "text", shingle_words).drop("text"))
-        distinct = materialize(members.groupBy("fingerprint").agg(first.alias("first")))
-        groups = connected_groups(spanning_links(distinct, max_distance)).selectExpr("node AS fingerprint", "group_id")
+        distinct, count = materialize_counted(members.groupBy("fingerprint").agg(first.alias("first")))
+        links = spanning_links(distinct, max_distance, block_rows_for(count, max_distance))
+        groups = connected_groups(links).selectExpr("node AS fingerprint", "group_id")
         group = F.coalesce("group_id", "fingerprint")
         grouped = materialize(distinct.join(groups, "fingerprint", "left").withColumn("group_id", group))
     leaders = spread_join(grouped, grouped.groupBy("group_id").agg(F.min("first").alias("leader")), "group_id")
@@ -144,6 +154,12 @@ def _fingerprint(data: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
 
 
+def _segment_count(max_distance: int) -> int:
+    if not 0 <= max_distance < 64:
+        raise ValueError("max_distance must be from 0 to 63")
+    return max_distance // 2 + 1
+
+
 def _bit_mask(low: int, high: int) -> Column:
     return F.shiftleft(F.shiftrightunsigned(F.lit(-1).cast("long"), 64 - (high - low)), low)
 
@@ -192,9 +208,11 @@ def _close_pairs(tiles: pa.Table, max_distance: int) -> Iterator[tuple[np.ndarra
     middles = ends - rights
     pairs = (middles - starts) * rights
     for tile in np.flatnonzero(pairs >= _LARGE_TILE):
-        left, right = values[starts[tile] : middles[tile]], values[middles[tile] : ends[tile]]
-        rows, columns = np.nonzero(np.bitwise_count(left[:, None] ^ right) <= max_distance)
-        yield left[rows], right[columns]
+        right = values[middles[tile] : ends[tile]]
+        for left in np.array_split(values[starts[tile] : middles[tile]], pairs[tile] // _PAIRS_AT_ONCE + 1):
+            is_close = np.bitwise_count(left[:, None] ^ right) <= max_distance
+            rows, columns = np.divmod(np.flatnonzero(is_close), len(right))
+            yield left[rows], right[columns]
     small = np.flatnonzero((pairs > 0) & (pairs < _LARGE_TILE))
     first_pair = np.cumsum(pairs[small]) - pairs[small]
     for start, end in pairwise(run_bounds(first_pair // _PAIRS_AT_ONCE)):
@@ -206,6 +224,16 @@ def _close_pairs(tiles: pa.Table, max_distance: int) -> Iterator[tuple[np.ndarra
         yield left[is_close], right[is_close]
 
 
+def _folded(links: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The spanning forest of all the links, of which only a bounded number are held beside it at any time."""
+    held, waiting = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+    for left, right in links:
+        held.append((left.view(np.int64), right.view(np.int64)))
+        if (waiting := waiting + len(left)) >= _PAIRS_AT_ONCE // 4:
+            held, waiting = [_spanning_forest(*map(np.concatenate, zip(*held)))], 0
+    return _spanning_forest(*map(np.concatenate, zip(*held)))
+
+
 def _spanning_forest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace links by one edge from each node to the lowest that it is connected with."""
     nodes, places = np.unique(np.concatenate([left, right]).view(np.int64), return_inverse=True)

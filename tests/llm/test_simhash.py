@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from kitwright.llm.queries import near_duplicate_groups
-from kitwright.llm.simhash import drop_near_duplicates, group_near_duplicates, spanning_links
+from kitwright.llm.simhash import block_rows_for, drop_near_duplicates, group_near_duplicates, spanning_links
 from tests.llm.corpus import documents, keeps_own_columns, numbered, prose, with_clashing_columns
 from tests.support import bag, frame
 
@@ -72,6 +72,23 @@ def test_a_dense_group_gives_far_fewer_edges_than_it_has_links(spark):
     assert len(edges) < 40 * len(values)
 
 
+def test_a_tile_too_large_to_compare_at_once_loses_no_link(spark):
+    chance = random.Random(1)
+    dense = {flipped(0, bits) for bits in combinations(range(21, 64), 2)}
+    starts = [chance.getrandbits(43) << 21 for _ in range(400)]
+    values = dense | {flipped(start, bits) for start in starts for bits in ([], [22, 23, 50, 51])}
+
+    edges = spanning_links(frame(spark, "fingerprint long", [(value,) for value in values]), 4, 1 << 16).collect()
+
+    assert groups_of(values, edges) == plain_groups(values, 4)
+
+
+def test_blocks_grow_so_that_chance_alone_crowds_no_signature():
+    assert block_rows_for(0, 4) == block_rows_for(10**8, 4) == block_rows_for(10**12, 0) == 1024
+    assert all(block_rows_for(count, 4) > 1.3 * count / 2**21 for count in (10**9, 10**10, 10**11))
+    assert block_rows_for(10**13, 4) == block_rows_for(10**6, 63) == 1 << 16
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     long, other, third = prose(1, 3000), prose(2, 50), prose(3, 50)
     rows = [(None, long), (9, long.upper().replace("É", "é").replace("Ü", "ü")), (7, long + " more"), (8, long)]
