@@ -59,7 +59,8 @@ _PART_OF = {
 }
 # Classes that give a state, a subject or a style, and so name no part: "has-sidebar", "tag-social", "border-top".
 _DESCRIBING_CLASS = re.compile(
-    r"""(?:has|is|no|not|with|without|category|tag|topic|align|border|float|margin|padding|rounded)[-_].*
+    r"""(?:.*--)?(?:has|is|no|not|with|without)[-_].*
+      | (?:category|tag|topic|align|border|float|margin|padding|rounded)[-_].*
       | .*[-_](?:allowed|closed|disabled|enabled|free|open)
       | (?:.*:)?-?(?:top|bottom)-\d+""",
     re.IGNORECASE | re.VERBOSE,

@@ -43,6 +43,8 @@ LAYOUTS = {
         <div><p>{FIRST}<p>{SECOND}<p>It was time.</div></div></div><footer>Coast Post</footer>""",
     "state classes": f"""<div class="has-sidebar no-ads"><article class="post comments-open tag-social"><h2>{TITLE}</h2>
         <p>{FIRST}<p>{SECOND}<p>It was time.</article><section class="comments"><p>{OPINION}<p>{OPINION}</section>""",
+    "state modifiers": f"""<nav>{LINKS}</nav><div class="article article--has-ads"><h1>{TITLE}</h1><p>{FIRST}</p>
+        <div class="article__ad">{OPINION}</div><p>{SECOND}<p>It was time.</div>""",
     "style classes": f"<nav>{LINKS}</nav><article>{STORY}</article>".replace("<p>", '<p class="margin-bottom top-0">'),
     "joined names": f"""<div id="mainmenu">{LINKS}</div><div id="cookiebar"><p>{OPINION}</div><div id="maincontent">
         {STORY}<div class="adbox">{OPINION}</div><div id="usercomments"><p>{OPINION}</div></div>""",
