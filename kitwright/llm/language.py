@@ -7,11 +7,16 @@ is given the language whose prototype has the highest cosine with its profile.
 
 A trigram that a text holds n times is bundled 1 + floor(log2 n) times, so that a repeated line cannot drown the
 rest. Profiles are whole numbers, and thus the same however the rows are partitioned.
+
+Vectors are held as bits that are set for -1. Binding is then exclusive-or, and bundling is counting set bits, so
+the work is in proportion to the text, however large its alphabet.
 """
 
 import hashlib
+import math
 import sys
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache
@@ -22,14 +27,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitwright.llm.frames import named, with_fields
-from kitwright.llm.tasks import SLICE_SIZE, map_values, ship_library, slice_bounds, text_bytes
+from kitwright.llm.tasks import SLICE_SIZE, map_values, run_bounds, ship_library, slice_bounds, text_bytes
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 
 _GAP = ord(" ")
 _LETTER_BITS = 21
-_TRIGRAMS_PER_PRODUCT = 512
+_NO_TRIGRAM = 0
+_TALLIED_TRIGRAMS = 1 << 18
+
+# Trigrams are counted in stacks of 2**n - 1. Many stacks are bound together, and few enough counted to stay in cache.
+_STACK_HEIGHT = 127
+_STACKS_PER_BINDING, _STACKS_PER_COUNT = 512, 16
 
 # The distinct trigrams of a text, each as three code points in one integer, and how often each is bundled.
 Trigrams = tuple[np.ndarray, np.ndarray]
@@ -55,21 +65,14 @@ def learn_prototypes(
     """Bundle all labelled texts, whole, into one prototype per language.
 
     Rows with a null label or without a letter teach nothing, and a repeated row counts again. An empty table gives
-    no languages. Each task sends on one vector per language; more than ``MAX_LANGUAGES`` labels raise ValueError.
+    no languages. Tasks send on only summed vectors; more than ``MAX_LANGUAGES`` labels raise ValueError.
     """
 
     def bundle_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for start, end in slice_bounds(batch["text"]):
-                labels, rows = np.unique(np.array(batch["lang"][start:end]), return_inverse=True)
-                texts = [_trigrams(data) for data in batch["text"][start:end].to_pylist()]
-                for label, profile in zip(labels, _bundle(texts, rows, dimensions, seed)):
-                    sums[label] = sums.get(label, 0) + profile.astype(np.int64)
-                if len(sums) > MAX_LANGUAGES:
-                    yield from _vector_rows(sums)
-                    sums = {}
-        yield from _vector_rows(sums)
+        for tallies in _tallies_by_language(batches):
+            for label, tally in tallies.items():
+                places, [vector] = np.arange(dimensions, dtype=np.int32), _bundle([tally], dimensions, seed)
+                yield pa.record_batch({"lang": pa.repeat(label, dimensions), "dimension": places, "value": vector})
 
     ship_library(docs.sparkSession)
     labelled = docs.select(*named(lang=F.col(lang).cast("string"), text=text_bytes(text))).dropna()
@@ -103,7 +106,7 @@ def identify_language(docs: DataFrame, prototypes: Prototypes, text: str = "text
 
     def nearest(values: pa.Array) -> pa.Array:
         texts = [_trigrams(data) for data in values.to_pylist()]
-        profiles = _bundle(texts, np.arange(len(texts)), len(directions), seed)
+        profiles = _bundle(texts, len(directions), seed).astype(np.float64)
         lengths = np.linalg.norm(profiles, axis=1)
         cosines = (profiles @ directions / np.maximum(lengths, 1)[:, None]).round(9)
         # The last column stands for "undetermined", which wins only for lack of letters or of languages.
@@ -124,10 +127,28 @@ def keep_identified(
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
 
 
-def _vector_rows(vectors: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for label, vector in vectors.items():
-        dimensions = np.arange(len(vector), dtype=np.int32)
-        yield pa.record_batch({"lang": pa.repeat(label, len(vector)), "dimension": dimensions, "value": vector})
+def _tallies_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Trigrams]]:
+    """Sum the texts' trigram weights by label. The sums are handed on whenever they grow large, and at the end."""
+    tallies: dict[str, Trigrams] = {}
+    for batch in batches:
+        for start, end in slice_bounds(batch["text"]):
+            texts: dict[str, list[Trigrams]] = defaultdict(list)
+            for row in batch[start:end].to_pylist():
+                texts[row["lang"]].append(_trigrams(row["text"]))
+            for label, own in texts.items():
+                tallies[label] = _summed([tallies[label], *own] if label in tallies else own)
+            if len(tallies) > MAX_LANGUAGES or sum(len(keys) for keys, _ in tallies.values()) > _TALLIED_TRIGRAMS:
+                yield tallies
+                tallies = {}
+    yield tallies
+
+
+def _summed(parts: Sequence[Trigrams]) -> Trigrams:
+    if len(parts) == 1:
+        return parts[0]
+    keys, weights = map(np.concatenate, zip(*parts))
+    keys, places = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(places, weights).astype(np.int64)
 
 
 @cache
@@ -153,40 +174,81 @@ def _trigrams(data: bytes) -> Trigrams:
         part = symbols[start : start + SLICE_SIZE + 2].astype(np.int64)
         keys = (part[:-2] << _LETTER_BITS | part[1:-1]) << _LETTER_BITS | part[2:]
         counted.append(np.unique(keys, return_counts=True))
-    keys, counts = map(np.concatenate, zip(*counted))
-    if len(counted) > 1:
-        keys, places = np.unique(keys, return_inverse=True)
-        counts = np.bincount(places, counts)
+    keys, counts = _summed(counted)
     return keys, np.frexp(counts)[1]
 
 
-@lru_cache(4096)
 def _letter_vector(point: int, rotation: int, dimensions: int, seed: int) -> np.ndarray:
     random_bytes = np.frombuffer(hashlib.shake_128(f"{seed}:{point}".encode()).digest(dimensions), np.int8)
     return np.roll(random_bytes >> 7 | 1, rotation)
 
 
+@lru_cache(1 << 16)
+def _letter_bits(point: int, rotation: int, dimensions: int, seed: int) -> bytes:
+    """The letter's vector as bits, filled up to whole 64-bit words."""
+    bits = np.packbits(_letter_vector(point, rotation, dimensions, seed) < 0).tobytes()
+    return bits + bytes(-len(bits) % 8)
+
+
 def _bind(trigrams: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
-    """One row of +1 and -1 for each trigram."""
-    vectors = np.ones((len(trigrams), dimensions), np.int8)
+    """One row of 64-bit words for each trigram. ``_NO_TRIGRAM`` has no bit set."""
+    vectors = np.zeros((len(trigrams), math.ceil(dimensions / 64)), np.uint64)
     for rotation in range(3):
         points, places = np.unique(trigrams >> rotation * _LETTER_BITS & (1 << _LETTER_BITS) - 1, return_inverse=True)
-        vectors *= np.array([_letter_vector(point, rotation, dimensions, seed) for point in points.tolist()])[places]
+        letters = b"".join([_letter_bits(point, rotation, dimensions, seed) for point in points.tolist()])
+        vectors ^= np.frombuffer(letters, np.uint64).reshape(len(points), -1).take(places, axis=0)
+    vectors[trigrams == _NO_TRIGRAM] = 0
     return vectors
 
 
-def _bundle(texts: Sequence[Trigrams], rows: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
-    """Sum the trigram vectors of each text into its row. A trigram that several texts share is bound once."""
+def _bundle(texts: Sequence[Trigrams], dimensions: int, seed: int) -> np.ndarray:
+    """One row for each text: the weighted sum of its trigram vectors."""
+    stacks, owners, powers = _stacked(texts)
+    negatives = np.zeros((len(texts), dimensions), np.int64)
+    for owner, power, counts in zip(owners.tolist(), powers.tolist(), _negatives_by_stack(stacks, dimensions, seed)):
+        negatives[owner] += counts.astype(np.int64) << power if power else counts
+    return np.array([weights.sum() for _, weights in texts])[:, None] - 2 * negatives
+
+
+def _stacked(texts: Sequence[Trigrams]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Split weights into powers of two, and stack the trigrams of one text and power: stacks, texts and powers."""
     keys, weights = map(np.concatenate, zip(*texts))
-    order = np.argsort(keys)
-    owners, weights = np.repeat(rows, [len(own) for own, _ in texts])[order], weights[order]
-    distinct, counts = np.unique(keys, return_counts=True)
-    columns = np.repeat(np.arange(len(distinct)), counts)
-    profiles = np.zeros((rows.max() + 1, dimensions), np.float32)
-    for first in range(0, len(distinct), _TRIGRAMS_PER_PRODUCT):
-        vectors = _bind(distinct[first : first + _TRIGRAMS_PER_PRODUCT], dimensions, seed)
-        own = slice(*np.searchsorted(columns, [first, first + len(vectors)]))
-        cells = owners[own] * len(vectors) + columns[own] - first
-        times = np.bincount(cells, weights[own], len(profiles) * len(vectors)).reshape(len(profiles), -1)
-        profiles += times.astype(np.float32) @ vectors.astype(np.float32)
-    return profiles.astype(np.float64)
+    has_power = [weights & 1 << power > 0 for power in range(int(weights.max(initial=1)).bit_length())]
+    powers, chosen = np.nonzero(has_power)
+    owners = np.repeat(np.arange(len(texts)), [len(own) for own, _ in texts])[chosen]
+    runs = run_bounds(powers, owners)
+    levels = (np.arange(len(chosen)) - np.repeat(runs[:-1], np.diff(runs))) % _STACK_HEIGHT
+    is_first = levels == 0
+    stacks = np.full((np.count_nonzero(is_first), _STACK_HEIGHT), _NO_TRIGRAM)
+    stacks[np.cumsum(is_first) - 1, levels] = keys[chosen]
+    return stacks, owners[is_first], powers[is_first]
+
+
+def _negatives_by_stack(stacks: np.ndarray, dimensions: int, seed: int) -> Iterator[np.ndarray]:
+    """For each stack, how many of its trigram vectors are -1 in each dimension."""
+    for start in range(0, len(stacks), _STACKS_PER_BINDING):
+        distinct, places = np.unique(stacks[start : start + _STACKS_PER_BINDING], return_inverse=True)
+        vectors, places = _bind(distinct, dimensions, seed), places.reshape(-1, _STACK_HEIGHT)
+        for first in range(0, len(places), _STACKS_PER_COUNT):
+            yield from _count_bits(vectors.take(places[first : first + _STACKS_PER_COUNT].T, axis=0))[:, :dimensions]
+
+
+def _count_bits(words: np.ndarray) -> np.ndarray:
+    """Count the set bits at each position along the first axis, of length 2**n - 1, with a tree of adders.
+
+    ``digits`` holds numbers by their binary digits. Each step adds one half of them to the other, and uses up as
+    many of the remaining rows as carries.
+    """
+    half = len(words) // 2 + 1
+    digits, remaining = [words[:half]], words[half:]
+    while half := half // 2:
+        carry, remaining = remaining[:half], remaining[half:]
+        for place, digit in enumerate(digits):
+            left, right = digit[:half], digit[half:]
+            is_odd = left ^ right
+            digits[place], carry = is_odd ^ carry, left & right | is_odd & carry
+        digits.append(carry)
+    counts = 0
+    for [digit] in reversed(digits):
+        counts = counts + counts + np.unpackbits(digit.view(np.uint8), axis=-1)
+    return counts

@@ -1,7 +1,9 @@
+import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kitwright.llm import language
@@ -19,15 +21,20 @@ def prototypes(spark):
     return learn_prototypes(documents(spark, [*TAUGHT, (4, "unlabelled", None), (5, "123", "nn"), (6, None, "nn")]))
 
 
-def plain_profile(words):
+def plain_profile(words, dimensions=4096):
     text = f" {words} "
-    profile = np.zeros(4096)
+    profile = np.zeros(dimensions)
     for trigram, count in Counter(zip(text, text[1:], text[2:])).items():
-        first, second, third = [language._letter_vector(ord(letter), 0, 4096, 0) for letter in trigram]
+        first, second, third = [language._letter_vector(ord(letter), 0, dimensions, 0) for letter in trigram]
         profile += count.bit_length() * np.roll(first, 2) * np.roll(second, 1) * third
     return profile
 
 
+def ideographs(seed, length):
+    """Made-up text in an alphabet so large that hardly a trigram recurs."""
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5600), k=length)))
+
+
 def is_held_out(id):
     return id is not None and zlib.crc32(str(id).encode()) % 4 == 2
 
@@ -48,6 +55,28 @@ def test_the_score_is_the_cosine_of_the_whole_text(spark, prototypes):
     assert [row.score for row in rows] == pytest.approx([*cosines, cosines[0]])
 
 
+@pytest.mark.parametrize("dimensions", [1, 64, 100])
+def test_counting_bits_equals_adding_vectors(dimensions):
+    texts = [ideographs(length, length) for length in (1, 126, 127, 128, 254, 255)]
+    texts += [prose(seed, 5, VOWELS) for seed in range(600)] + ["a" * 70_000]
+
+    profiles = language._bundle([language._trigrams(text.encode()) for text in ["", *texts]], dimensions, 0)
+
+    assert not profiles[0].any()
+    assert (profiles[1:] == [plain_profile(text, dimensions) for text in texts]).all()
+
+
+def test_tallies_stay_bounded_and_lose_nothing(monkeypatch):
+    monkeypatch.setattr(language, "_TALLIED_TRIGRAMS", 500)
+    texts = [ideographs(seed // 2, 200) for seed in range(12)]
+    batches = [pa.record_batch({"lang": ["zh"], "text": [text.encode()]}) for text in texts]
+
+    tallies = [tally for part in language._tallies_by_language(batches) for tally in part.values()]
+
+    assert len(tallies) > 1 and max(len(keys) for keys, _ in tallies) <= 700
+    assert (language._bundle(tallies, 64, 0).sum(axis=0) == sum(plain_profile(text, 64) for text in texts)).all()
+
+
 def test_held_out_documents_get_their_language(spark, data_root):
     folder = str(data_root / "sf0.01")
     rows = predicted_languages(spark, folder).join(read_table(spark, folder), "doc_id").where("held_out").collect()
