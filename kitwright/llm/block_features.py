@@ -1,7 +1,7 @@
 """What the extraction model knows of a block: its ancestors, its text, and its place among the page's landmarks."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import compress
@@ -9,6 +9,7 @@ from itertools import compress
 from kitwright.llm.blocks import BOX_TAGS, Block, Element
 
 _NEUTRAL_PARTS = frozenset(["content", "header"])
+_SUBHEADINGS = frozenset(["h2", "h3", "h4", "h5", "h6"])
 _PROSE_CHARS = 60
 _SENTENCE_ENDS = ".!?…。\"”»"
 
@@ -41,6 +42,9 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     story = _widened(boxes[headline], lead)
     has_article = any("article" in block.element.tags for block in compress(blocks, is_neutral))
     has_content = any("content" in block.element.parts for block in compress(blocks, is_neutral))
+    has_title = blocks[headline].element.tag == "h1"
+    leads_to_links = [*[block.link_share > 0.7 for block in blocks[1:]], False]
+    openings = _repeated_openings(blocks, boxes)
 
     features = []
     for at, ((text, link_share, element), box) in enumerate(zip(blocks, boxes)):
@@ -54,9 +58,12 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
                 *_ancestor_features(element.tag, element.tags, part, own_parts),
                 f"length:{length}",
                 f"links:{links}",
+                f"leads to links:{leads_to_links[at] and at + 1 in box.blocks}:{element.tag in _SUBHEADINGS}",
+                f"repeated box:{openings.get(box)}",
                 f"sentence:{text[-1] in _SENTENCE_ENDS}:{element.tag}",
                 f"cue:{length < 9 and bool(_CUES.search(text.lower()))}",
-                f"headline:{side}:{blocks[headline].element.tag == 'h1'}",
+                f"headline:{side}:{has_title}",
+                f"titled story:{has_title}:{at in story.blocks}",
                 f"story:{at in story.blocks}:{story.box is None}:{side}",
                 f"story and tag:{at in story.blocks}:{element.tag}",
                 f"from end:{min(len(blocks) - at, 3)}:{at in story.blocks}",
@@ -92,6 +99,19 @@ def _box(element: Element) -> Element:
     return box
 
 
+def _repeated_openings(blocks: Sequence[Block], boxes: Sequence[Element]) -> dict[Element, str]:
+    """How each box opens that has a like sibling: sections do so with a heading, and comments with a short label."""
+
+    def opening(box: Element) -> str:
+        text, _, element = blocks[box.blocks.start]
+        is_label = len(text) < _PROSE_CHARS and text[-1] not in _SENTENCE_ENDS
+        return "heading" if element.tag in _SUBHEADINGS else "label" if is_label and element.tag != "h1" else "prose"
+
+    kinds = {box: (opening(box), box.path, box.box) for box in set(boxes)}
+    siblings = Counter(kinds.values())
+    return {box: kind[0] for box, kind in kinds.items() if siblings[kind] > 1}
+
+
 def _widened(box: Element, at: int) -> Element:
     """The box, or the innermost one around it, that holds the block with this number."""
     while at not in box.blocks:

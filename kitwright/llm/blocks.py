@@ -48,13 +48,22 @@ PART_NAMES = {
     "header": "banner brand head header logo masthead top topbar",
     "content": "article content entry main post prose story",
 }
+# Names of the same parts on German, French, Spanish, Portuguese, Italian and Dutch sites.
+_TRANSLATED_NAMES = {
+    "comment": "kommentar kommentare commentaire commentaires comentario comentarios commento commenti reacties",
+    "advert": "anzeige werbung publicite anuncio publicidad publicidade pubblicita advertentie reclame",
+    "sidebar": "seitenleiste laterale lateral zijbalk",
+    "footer": "fuss fusszeile impressum pied rodape",
+    "header": "kopf kopfzeile entete cabecera cabecalho",
+    "content": "artikel inhalt contenu articulo contenido conteudo articolo contenuto inhoud",
+}
 # Words that are run together with those, as in "mainmenu" and "adbox".
 _FILLERS = "area bar block body box container left list main page right section site text top user wrap wrapper".split()
 _PART_OF = {
     name: part
     for filler in [*_FILLERS, ""]
     for part, words in reversed(PART_NAMES.items())
-    for word in words.split()
+    for word in [*words.split(), *_TRANSLATED_NAMES.get(part, "").split()]
     for name in (filler + word, word + filler)
 }
 # Classes that give a state, a subject or a style, and so name no part: "has-sidebar", "tag-social", "border-top".

@@ -141,7 +141,8 @@ class _Page:
         return form if self._marking == "tags" else self._part("form", form)
 
     def _extra(self) -> str:
-        return self._part("extra", self._some(0.6, lambda: self._heading("extra")) + self._links(9))
+        listed = self._some(0.6, lambda: self._heading("extra")) + self._links(9)
+        return self._part("extra", listed) if self._chance.random() < 0.7 else listed
 
     def _sidebar(self) -> str:
         kinds = [lambda: self._links(8), lambda: self._prose("sidebar", 50), self._teaser, self._advert]

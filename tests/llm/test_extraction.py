@@ -52,6 +52,11 @@ LAYOUTS = {
         <comment-list><p>{OPINION}</comment-list></article><site-footer>{OPINION}</site-footer>""",
     "inline adverts": f"""<article><h1>{TITLE}</h1><p>{FIRST}</p> <ins class="adsbygoogle">Boats for sale.</ins>
         <p>{SECOND}</p><span class="sponsored">Nets at half price.</span><p>It was time.</p></article>""",
+    "unnamed links": f"<nav>{LINKS}</nav><article>{STORY}<h3>Also on the coast</h3>{LINKS}</article>",
+    "translated names": f"""<div class="kopf">{LINKS}</div><div class="inhalt">{STORY}
+        <div class="publicidad"><p>{OPINION}</div><div class="commentaires"><p>{OPINION}<p>{OPINION}</div></div>""",
+    "unnamed thread": f"""<div class="k1">{LINKS}</div><div class="k2">{STORY}<div class="k3">
+        <div><div>Sam</div><p>{OPINION}</div><div><div>Kim</div><p>{OPINION}</div></div></div>""",
     "only divs": re.sub(r"\b(h1|p)>", "div>", f"<div>{LINKS}</div><div>{STORY}</div><div>&copy; Coast Post</div>"),
     "nothing else": STORY,
 }
