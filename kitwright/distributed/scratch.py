@@ -53,6 +53,7 @@ class _ScratchFolder(SharedPath):
 
 
 _made_in_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch_folders", default=None)
+_write_options: ContextVar[dict[str, str]] = ContextVar("scratch_options")
 _folder_of: WeakKeyDictionary[DataFrame, _ScratchFolder] = WeakKeyDictionary()
 
 
@@ -72,6 +73,16 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def lean_scratch() -> Iterator[None]:
+    """Compress the intermediates written inside the block harder, for jobs whose intermediates are bulky."""
+    token = _write_options.set({"compression": "zstd"})
+    try:
+        yield
+    finally:
+        _write_options.reset(token)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a job for each item at the same time, so that the cluster is not idle while a small one ends.
 
@@ -93,7 +104,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = _ScratchFolder(spark)
     made = _made_in_scope.get()
     try:
-        rows.write.parquet(str(folder))
+        rows.write.options(**_write_options.get({})).parquet(str(folder))
     finally:
         if made is None:
             folder.remove_on_exit()
