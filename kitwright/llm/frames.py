@@ -3,16 +3,17 @@
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DOCUMENT_KEY = ["id_key", "text_key"]
 
-_LEAN_SETTINGS = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_settings_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_setting = Lock()
 
 
 def named(**columns: Column) -> list[Column]:
@@ -80,16 +81,17 @@ def every_block(count: Column) -> Column:
 
 
 @contextmanager
-def lean_scratch(spark: SparkSession) -> Iterator[None]:
-    """Inside the block, compress intermediates well and free each step's shuffle files once it is stored.
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files once it is stored, so a job needs the disk of its largest step only.
 
-    A job of many steps then needs the disk of its largest step, not that of all steps together.
+    This is a setting of the session, so it is for whole jobs, and no operator uses it. Blocks may overlap: the
+    setting returns to what it was when the last of them ends.
     """
-    before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
+    with _setting:
+        _settings_before.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        for name, value in _LEAN_SETTINGS.items():
-            spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _setting:
+            spark.conf.set(_SHUFFLE_CLEANUP, _settings_before[spark].pop())

@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitwright.distributed.shipping import ship_library
 from kitwright.llm.frames import named, with_fields
-from kitwright.llm.tasks import SLICE_SIZE, map_values, run_bounds, ship_library, slice_bounds, text_bytes
+from kitwright.llm.tasks import SLICE_SIZE, map_values, run_bounds, slice_bounds, text_bytes
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitwright.distributed.joins import spread_join
-from kitwright.distributed.scratch import materialize, release
-from kitwright.llm.frames import DOCUMENT_KEY, document_key, lean_scratch, let, named, packed, per_document, unpacked
+from kitwright.distributed.scratch import lean_scratch, materialize, release
+from kitwright.llm.frames import DOCUMENT_KEY, document_key, let, named, packed, per_document, unpacked
 
 # A sketch with 2**n registers errs by about 1.04 / sqrt(2**n). It is trusted from this many such errors away.
 _STANDARD_ERRORS = 7
@@ -54,7 +54,7 @@ def remove_boilerplate(
 
     Adds ``n_lines`` and ``n_lines_removed``, which are 0 for a null or empty text.
     """
-    with lean_scratch(docs.sparkSession):
+    with lean_scratch():
         lines = materialize(_hashed_lines(docs, id, text, site))
         widespread = materialize(widespread_lines(lines, min_sites, sketch_bits).select("line"))
         if reprints:

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitwright.distributed.joins import spread_join
-from kitwright.distributed.scratch import advance, materialize, materialize_measured, release
-from kitwright.llm.frames import lean_scratch, named, packed, unpacked
+from kitwright.distributed.scratch import advance, lean_scratch, materialize, materialize_measured, release
+from kitwright.llm.frames import named, packed, unpacked
 
 log = logging.getLogger(__name__)
 
@@ -100,7 +100,7 @@ def calibrate(
     # Arrays that hold nulls compare as equal, so a cell is one key to group and join on.
     cell = F.array(*[F.col(name).cast("string") for name in targets])
     sized = docs.select(*named(cell=cell, tokens=F.greatest(tokens, F.lit(0)).cast("long")))
-    with lean_scratch(docs.sparkSession):
+    with lean_scratch():
         cells = sized.groupBy("cell").agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
         probabilities = _probabilities(cells, list(targets.values()), budget_share, raking)
 

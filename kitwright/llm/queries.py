@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitwright.llm import extraction, language, lines, mixing, repeats, search, sharding, simhash, tokens
+from kitwright.llm.frames import freeing_shuffles
 
 SHARDS = 16
 NEIGHBOURS, QUERY_EVERY, VECTOR_SCALE = 10, 100, 1024
@@ -84,7 +85,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_removal_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what the removal of repeated 200-byte strings takes away, and a digest of what it leaves."""
     size = F.zeroifnull(F.octet_length("text")).cast("long")
-    return repeats.remove_repeats(read_table(spark, data_dir).select("doc_id", "text", size.alias("n_bytes"))).select(
+    with freeing_shuffles(spark):
+        cut = repeats.remove_repeats(read_table(spark, data_dir).select("doc_id", "text", size.alias("n_bytes")))
+    return cut.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),

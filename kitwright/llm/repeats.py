@@ -27,10 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitwright.distributed.joins import spread_join
-from kitwright.distributed.scratch import materialize, materialize_counted, release
+from kitwright.distributed.scratch import lean_scratch, materialize, materialize_counted, release
+from kitwright.distributed.shipping import ship_library
 from kitwright.llm.bwt import repeated_runs
-from kitwright.llm.frames import DOCUMENT_KEY, document_key, lean_scratch, let, packed, per_document, record, unpacked
-from kitwright.llm.tasks import run_bounds, ship_library, slice_bounds, text_bytes, whole_groups
+from kitwright.llm.frames import DOCUMENT_KEY, document_key, let, packed, per_document, record, unpacked
+from kitwright.llm.tasks import run_bounds, slice_bounds, text_bytes, whole_groups
 
 _DIGEST = ["digest_high", "digest_low"]
 _WINDOWS_AT_ONCE = 1 << 15
@@ -76,7 +77,7 @@ def remove_repeats(
     ship_library(docs.sparkSession)
     rows = packed(docs, data=text_bytes(text), **document_key(id, text))
     strings = rows.select(*DOCUMENT_KEY, "data", F.lit(1).cast("long").alias("copies"))
-    with lean_scratch(docs.sparkSession):
+    with lean_scratch():
         spans = _repeated_spans(strings, _Level(window, min(32, (window + 1) // 2), anchor_bytes))
     removed = F.coalesce("spans", F.array())
     cut = spread_join(rows, per_document(spans), DOCUMENT_KEY, "left")

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from kitwright.distributed.scratch import materialize_measured
-from kitwright.llm.frames import every_block, lean_scratch, named
-from kitwright.llm.tasks import ship_library
+from kitwright.distributed.scratch import lean_scratch, materialize_measured
+from kitwright.distributed.shipping import ship_library
+from kitwright.llm.frames import every_block, named
 
 _SCORES_AT_ONCE = 1 << 20
 _LARGEST_SCORE = 2**63 - 1
@@ -90,7 +90,7 @@ def _search(rows: DataFrame, k: int, id: str, tiling: Tiling) -> DataFrame:
     ship_library(spark)
     score_type = "long" if isinstance(rows.schema["vector"].dataType.elementType, IntegralType) else "double"
     typed = rows.withColumn("vector", F.col("vector").cast(f"array<{score_type}>"))
-    with lean_scratch(spark):
+    with lean_scratch():
         rows, counts = materialize_measured(
             typed.withColumn("serial", F.monotonically_increasing_id()),
             queries=F.count_if("is_query"),

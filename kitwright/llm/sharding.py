@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField, TimestampNTZType, TimestampType
 
 from kitwright.distributed.joins import spread_join
-from kitwright.distributed.scratch import materialize, materialize_measured, release
+from kitwright.distributed.scratch import lean_scratch, materialize, materialize_measured, release
 from kitwright.distributed.sequences import Sequences
-from kitwright.llm.frames import lean_scratch, packed, unpacked
+from kitwright.llm.frames import packed, unpacked
 
 
 def assign_shards(
@@ -59,7 +59,7 @@ def assign_shards(
         group=F.when(F.col(group).isNotNull(), F.xxhash64(group)) if group else F.lit(None).cast("long"),
         **coordinates,
     )
-    with lean_scratch(docs.sparkSession):
+    with lean_scratch():
         widths = {axis: F.max(axis) - F.min(axis) for axis in axes}
         rows, whole = materialize_measured(rows, bytes=F.sum("size"), largest=F.max("size"), **widths)
         total = whole["bytes"] or 1

@@ -20,18 +20,18 @@ from pyspark.sql import functions as F
 
 from kitwright.distributed.graphs import connected_groups
 from kitwright.distributed.joins import spread_join
-from kitwright.distributed.scratch import materialize, materialize_counted
+from kitwright.distributed.scratch import lean_scratch, materialize, materialize_counted
+from kitwright.distributed.shipping import ship_library
 from kitwright.llm.frames import (
     DOCUMENT_KEY,
     document_key,
     every_block,
-    lean_scratch,
     named,
     packed,
     per_document,
     record,
 )
-from kitwright.llm.tasks import map_values, run_bounds, ship_library, text_bytes, whole_groups
+from kitwright.llm.tasks import map_values, run_bounds, text_bytes, whole_groups
 
 HASH_SEED = 42
 
@@ -132,7 +132,7 @@ def _members_and_leaders(
     """The fingerprint of each row; and per fingerprint its group's first document, and whether that is its own."""
     own = docs.select(*named(id=F.col(id), text=F.col(text), **document_key(id, text)))
     first = F.min(F.struct(F.isnull("id").alias("is_last"), "id", *DOCUMENT_KEY))
-    with lean_scratch(docs.sparkSession):
+    with lean_scratch():
         members = materialize(with_fingerprint(own, "text", shingle_words).drop("text"))
         distinct, count = materialize_counted(members.groupBy("fingerprint").agg(first.alias("first")))
         links = spanning_links(distinct, max_distance, block_rows_for(count, max_distance))

@@ -1,40 +1,19 @@
 """Running Python inside Spark's tasks on Arrow batches of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from kitwright.distributed.scratch import scratch_file
+from kitwright.distributed.shipping import ship_library
 
 SLICE_SIZE = 1 << 20
 SLICE_ROWS = 256
 
-_shipped_to: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send this library's modules to the executors, once per application, so that they need not install it."""
-    root = Path(__file__).resolve().parents[1]
-    # A library that is no folder came as an archive through ``--py-files``, and is there already.
-    if spark.sparkContext in _shipped_to or not root.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in root.rglob("*.py"):
-            archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    spark.sparkContext.addPyFile(scratch_file(spark, "kitwright-modules.zip", content.getvalue()))
-    _shipped_to.add(spark.sparkContext)
-
 
 def text_bytes(text: str) -> Column:
     """The UTF-8 bytes of a text column, with null as empty."""
