@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitwright import build_session
-from kitwright.distributed.scratch import materialize, release, scratch_scope
+from kitwright.distributed.scratch import lean_scratch, materialize, release, scratch_scope
 from kitwright.llm import language, lines, simhash, tokens
-from kitwright.llm.frames import lean_scratch
 from kitwright.llm.queries import read_table, with_draw, with_length
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -67,7 +66,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each reads what the one before wrote to the shared folder."""
     docs, stored = read_table(spark, sf_dir), []
-    with lean_scratch(spark):
+    with lean_scratch():
         for _, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir))
             release(*stored)
