@@ -59,3 +59,17 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
             yield table[:last_start]
     if held:
         yield pa.Table.from_batches(held)
+
+
+def to_packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The stretches of an array between the bounds as binary values, without a copy."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+
+
+def from_packed(packed: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``to_packed``: the values end to end as numbers of that kind, and their bounds."""
+    _, offsets, data = packed.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(packed) + 1, 4 * packed.offset).astype(np.int64)
+    values = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].view(kind)
+    return values, (bounds - bounds[0]) // values.itemsize
