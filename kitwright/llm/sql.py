@@ -35,3 +35,24 @@ SELECT doc_id, coalesce(kept, text) AS text, lang, source, length(coalesce(kept,
        coalesce(n_lines, 0) AS n_lines, coalesce(n_lines_removed, 0) AS n_lines_removed
 FROM numbered LEFT JOIN cleaned USING (row_no)
 """
+
+SIMILAR_VECTOR_GROUPS_SQL = """
+WITH RECURSIVE vectors AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS components, sqrt(list_sum([x::DOUBLE * x FOR x IN embedding])) AS norm
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), links AS MATERIALIZED (
+    SELECT one.vec_id, other.vec_id AS other_id
+    FROM vectors AS one JOIN vectors AS other ON len(one.components) = len(other.components)
+    WHERE one.vec_id <> other.vec_id AND one.norm > 0 AND other.norm > 0
+      AND list_dot_product(one.components, other.components) / (one.norm * other.norm) >= 0.95
+), reached AS (
+    SELECT vec_id, vec_id AS origin FROM embeddings
+    UNION
+    SELECT other_id, origin FROM reached JOIN links USING (vec_id)
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(origin) AS component_id, vec_id = min(origin) AS kept
+FROM reached
+GROUP BY vec_id
+"""
