@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitwright.llm import extraction, language, lines, mixing, repeats, search, sharding, simhash, tokens
-from kitwright.llm.frames import freeing_shuffles
+from kitwright.llm import extraction, language, lines, merkle, mixing, repeats, search, sharding, simhash, tokens
+from kitwright.llm.alignment import Alignment
+from kitwright.llm.frames import freeing_shuffles, per_document
+from kitwright.llm.similar_vectors import group_similar_vectors
+from kitwright.llm.tokenizer_pair import TokenizerPair
 
+DOCUMENT_FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 SHARDS = 16
 NEIGHBOURS, QUERY_EVERY, VECTOR_SCALE = 10, 100, 1024
 
@@ -109,6 +113,28 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_length(extracted.select("page_id", "url", "text"))
 
 
+def alignment_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are in the whole corpus."""
+    alignment = Alignment(read_table(spark, data_dir), TokenizerPair.load())
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    groups = alignment.written_groups().withColumn("groups_sha256", digest).drop("groups", "doc_id")
+    scored = alignment.link_scores().join(per_document(groups), "row_no")
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, the smallest id that they reach, and whether it is kept."""
+    return group_similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def proof_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its leaf and roots, a digest of its proof, and whether its ``received_text`` verifies."""
+    checked = merkle.check_against_manifest(docs, DOCUMENT_FIELDS, {"text": "received_text"})
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    proof_sha256 = F.sha2(siblings, 256).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof_sha256, "folded_root", "verified")
+
+
 def with_length(docs: DataFrame) -> DataFrame:
     """Set ``n_chars`` to the code points of the text."""
     return docs.withColumn("n_chars", F.length("text").cast("long"))

@@ -22,15 +22,7 @@ from kitwright.distributed.graphs import connected_groups
 from kitwright.distributed.joins import spread_join
 from kitwright.distributed.scratch import lean_scratch, materialize, materialize_counted
 from kitwright.distributed.shipping import ship_library
-from kitwright.llm.frames import (
-    DOCUMENT_KEY,
-    document_key,
-    every_block,
-    named,
-    packed,
-    per_document,
-    record,
-)
+from kitwright.llm.frames import DOCUMENT_KEY, document_key, every_block, named, packed, per_document, record
 from kitwright.llm.tasks import map_values, run_bounds, text_bytes, whole_groups
 
 HASH_SEED = 42
