@@ -147,12 +147,3 @@ def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
     (folder / name).create_whole(content)
     folder.remove_on_exit()
     return str(folder / name)
-
-
-def numbered_copies(spark: SparkSession, files: Iterable[SharedPath]) -> str:
-    """A new folder that holds copies of the files, named 0, 1 and so on, until the application ends."""
-    folder = _ScratchFolder(spark)
-    for number, file in enumerate(files):
-        file.copy_to(folder / str(number))
-    folder.remove_on_exit()
-    return str(folder)

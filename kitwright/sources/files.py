@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
-from py4j.java_gateway import JavaClass
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -43,26 +44,30 @@ class SharedPath:
         """The names in this folder, if it exists."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
 
-    def hidden_files(self) -> list[SharedPath]:
-        """The files that start with ``_`` or ``.``, among those that the path matches or that lie in those."""
-        beside = self._files.globStatus((self / "../[_.]*")._path, self._hadoop("GlobFilter")(self.name)) or []
-        inside = self._files.globStatus((self / "[_.]*")._path) or []
-        return [SharedPath(self._spark, entry.getPath().toString()) for entry in [*beside, *inside] if entry.isFile()]
-
-    def copy_to(self, target: SharedPath) -> None:
-        """Copy a file and its time of modification. Fails if the target exists."""
-        settings = self._spark._jsc.hadoopConfiguration()
-        self._hadoop("FileUtil").copy(self._files, self._path, target._files, target._path, False, False, settings)
-        target._files.setTimes(target._path, self._files.getFileStatus(self._path).getModificationTime(), -1)
-
-    def has_parquet_columns(self, names: list[str]) -> bool:
-        """Whether the footer of this Parquet file lists all the columns, in just this spelling."""
-        parquet = self._spark._jvm.org.apache.parquet.hadoop
-        reader = parquet.ParquetFileReader.open(self._spark._jsc.hadoopConfiguration(), self._path)
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._files.makeQualified(self._path).toString()
+
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._files.makeQualified(self._path).depth()
+
+    def hidden_paths(self) -> list[str]:
+        """The qualified paths whose names start with ``_`` or ``.``, among those that this one matches or holds."""
+        beside = self._files.globStatus((self / "../[_.]*")._path, self._hadoop("GlobFilter")(self.name))
+        inside = self._files.globStatus((self / "[_.]*")._path)
+        listings = [self._hadoop("FileUtil").stat2Paths(found) for found in (beside, inside) if found]
+        return [path for paths in listings for path in _as_texts(self._spark, paths)]
+
+    def read_end(self, count: int) -> bytes:
+        """So many bytes from the end of a file, or all of a shorter one."""
+        size = self._files.getFileStatus(self._path).getLen()
+        stream = self._files.open(self._path)
         try:
-            return all(map(reader.getFileMetaData().getSchema().containsField, names))
+            stream.seek(max(size - count, 0))
+            return bytes(stream.readAllBytes())
         finally:
-            reader.close()
+            stream.close()
 
     def read_text(self) -> str:
         """The content of a small file."""
@@ -85,3 +90,14 @@ class SharedPath:
 
     def _hadoop(self, name: str) -> JavaClass:
         return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """The files of a scan, as ``scheme://authority/path`` without escapes."""
+    return [unquote(uri) for uri in _as_texts(scan.sparkSession, scan._jdf.inputFiles())]
+
+
+def _as_texts(spark: SparkSession, array: JavaObject) -> list[str]:
+    """The elements of a JVM array as text, fetched in one call instead of one for each."""
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []

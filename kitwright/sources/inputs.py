@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
+from collections.abc import Callable, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kitwright.distributed.scratch import numbered_copies
-from kitwright.schemas import INPUT_SCHEMAS, TEXT
+from kitwright.schemas import INPUT_SCHEMAS, TEXT, TIME, WAREHOUSE_SCHEMAS
 from kitwright.sources.files import SharedPath
+from kitwright.sources.footers import MISSING, MISTYPED, UNREADABLE, TableFile, table_files, tally_faults
+from kitwright.sources.texts import numbered_lines, whole_texts
 from kitwright.warehouse import Warehouse
 
-_MARKER = re.compile(r"_SUCCESS|_(started|committed)_\d+|\..+\.crc|.+\._COPYING_")
+# By declared type, the others that Spark reads as that without a conversion.
+_READ_AS = {
+    "bigint": {"tinyint", "smallint", "int", "void"},
+    "int": {"tinyint", "smallint", "void"},
+    "string": {"binary"},
+    "timestamp_ntz": {"timestamp"},
+}
+_FAULT_TEXTS = {
+    MISSING: "no column {column_name}",
+    MISTYPED: "{column_name} as {found_type} instead of {expected_type}",
+    UNREADABLE: "no readable Parquet footer",
+}
+
+_arrival_checks: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 class MissingInputError(LookupError):
-    """A file, table or column that a job needs does not exist."""
+    """A file, table or column that a job needs does not exist, or not in a form that it can read."""
 
 
 def conform(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
@@ -45,64 +59,96 @@ def _existing(spark: SparkSession, path: str) -> SharedPath:
     return location
 
 
+def _check_files(spark: SparkSession, path: str, files: Sequence[TableFile], convert: bool = False) -> dict[str, str]:
+    """Raise unless every file can be read as its table. Returns the stored types of the columns to convert."""
+    stored_types, faults = {}, []
+    for finding, (count, first) in tally_faults(spark, files).items():
+        if finding.found_type in _READ_AS.get(finding.expected_type, ()):
+            continue
+        if convert and finding.reason == MISTYPED and count == len(files):
+            # A column of nothing but nulls is stored as integers.
+            stored_types[finding.column_name] = "int" if finding.found_type == "void" else finding.found_type
+        else:
+            fault = _FAULT_TEXTS[finding.reason].format(**finding._asdict())
+            faults.append(f"{fault} in {count} of {len(files)} files, such as {first}")
+    if faults:
+        raise MissingInputError(f"{path} has {'; '.join(sorted(faults))}")
+    return stored_types
+
+
 def read_parquet(spark: SparkSession, path: str, table: str, convert: bool = False) -> DataFrame:
-    """An input table from a Parquet file or folder, with its declared schema. Fails if a column is missing.
+    """An input table from a Parquet file or folder, with its declared schema.
+
+    Fails if any one of its files is unreadable, or lacks a column or has it with another type, and if a warehouse table
+    has no file at all. The result reads just the files that were checked.
 
     Args:
-        convert: Also accept columns of other types. Without this, a table whose first file has all the
-            columns is opened without starting a job.
+        convert: Also accept a column of another type, if all files agree on that.
     """
     _existing(spark, path)
     schema = INPUT_SCHEMAS[table]
-    if not convert:
-        rows = spark.read.schema(schema).parquet(path)
-        files = rows._jdf.inputFiles()
-        if not len(files) or SharedPath(spark, unquote(files[0])).has_parquet_columns(schema.names):
-            return rows
-    return conform(spark.read.parquet(path), schema, path)
+    rows = spark.read.schema(schema).parquet(path)
+    files = table_files(spark, path, table, rows)
+    if not files and table in WAREHOUSE_SCHEMAS:
+        raise MissingInputError(f"{path} holds no Parquet file")
+    if stored_types := _check_files(spark, path, files, convert):
+        stored = [f"{c.name} {stored_types.get(c.name, c.dataType.simpleString())}" for c in schema]
+        rows = spark.read.schema(", ".join(stored)).parquet(path)
+        if set(table_files(spark, path, table, rows)) != set(files):
+            raise MissingInputError(f"{path} changed while it was being opened")
+    return conform(rows, schema, path)
 
 
-def read_documents(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Manifests or registry documents, one row per file with its whole text.
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
 
-    Spark's readers skip every name that starts with ``_`` or ``.``. Such files are read from copies under
-    other names, except for the markers and checksums that writers leave.
+
+def read_documents(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Manifests or registry documents, one row per file with its whole text. Hidden files are read too.
 
     Args:
         path: A table that ends in ``.parquet``, or else a text file, a folder of them or a wildcard.
         table: ``manifest_file`` or ``watch_registry``.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_table(path):
         return read_parquet(spark, path, table, convert=True)
-    location = _existing(spark, path)
-    files = _whole_texts(spark, str(location))
-    if hidden := [file for file in location.hidden_files() if not _MARKER.fullmatch(file.name)]:
-        number = F.substring_index("file_name", "/", -1).cast("int")
-        copies = _whole_texts(spark, numbered_copies(spark, hidden))
-        files = files.union(copies.withColumn("file_name", F.lit(list(map(str, hidden)))[number]))
-    return conform(files, INPUT_SCHEMAS[table], path)
+    return conform(whole_texts(spark, _existing(spark, path)), INPUT_SCHEMAS[table], path)
 
 
-def _whole_texts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("written_at"),
-        F.col("value").alias("body"),
-    )
+def read_manifests(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_documents``, but text files come as numbered lines, so that they may be of any size."""
+    if _is_table(path):
+        return read_documents(spark, path, "manifest_file")
+    return numbered_lines(spark, _existing(spark, path)).withColumn("written_at", F.col("written_at").cast(TIME))
 
 
 def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """An input table as a stream of the Parquet files that arrive in a folder, or of a single file.
 
-    Fails if the files that are there already lack a column.
+    Fails if one of the files that are there already is faulty. ``check_arrivals`` does the same for later ones.
     """
-    read_parquet(spark, path, table)
-    if SharedPath(spark, path).is_file():
+    sound: set[TableFile] = set()
+
+    def check_new_files() -> None:
+        new = [file for file in table_files(spark, path, table) if file not in sound]
+        _check_files(spark, path, new)
+        sound.update(new)
+
+    pattern = path
+    if _existing(spark, path).is_file():
         # The file source takes a folder or a pattern, so a lone file is given as a pattern of one.
         folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        pattern = f"{folder}{slash}{{{name}}}"
+    check_new_files()
+    feed = spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    _arrival_checks[feed] = check_new_files
+    return feed
+
+
+def check_arrivals(feed: DataFrame) -> None:
+    """Fail if a faulty file has arrived for a stream from ``read_feed``. Other streams are not checked."""
+    if feed in _arrival_checks:
+        _arrival_checks[feed]()
 
 
 class InputFolder(Warehouse):

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from kitwright.distributed.scratch import materialize_measured, scratch_scope
 from kitwright.functions.times import moment
 from kitwright.sources.folders import FolderTable, KeyedTable, create_if_absent
+from kitwright.sources.inputs import check_arrivals
 
 
 class StreamJob(ABC):
@@ -45,6 +46,13 @@ class StreamJob(ABC):
 
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"5 minutes"``, or else stop after those there now."""
+
+        @scratch_scope()
+        def check_and_absorb(batch: DataFrame, batch_id: int) -> None:
+            for feed in feeds:
+                check_arrivals(feed)
+            self.absorb(batch, batch_id)
+
         if not self.table.exists():
             with scratch_scope():
                 self.initialize()
@@ -52,7 +60,7 @@ class StreamJob(ABC):
         return (
             self.prepare(*feeds)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(scratch_scope()(self.absorb))
+            .foreachBatch(check_and_absorb)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
