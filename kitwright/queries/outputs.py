@@ -13,6 +13,7 @@ from kitwright.distributed.scratch import materialize
 from kitwright.functions.rules import VALID
 from kitwright.operators.changes import apply_changes
 from kitwright.operators.watchlist import resolve_watchlist
+from kitwright.plans.delivery import offer_delivery
 from kitwright.plans.outputs import Output, Outputs
 from kitwright.plans.refresh import append_new, refresh, replace_snapshot
 from kitwright.queries.common import (
@@ -52,6 +53,14 @@ def publish_status_snapshot(
     return _loaded_snapshot(spark, data_dir, config, store).table.read()
 
 
+def publish_delivery(
+    spark: SparkSession, data_dir: str, config: Config = AT_EXTRACT, store: str | None = None
+) -> DataFrame:
+    """Check every file of the warehouse tables, replace the snapshot only if all are sound, and report per batch."""
+    delivery = InputFolder(spark, data_dir)
+    return offer_delivery(spark, delivery, saved_watchlist(delivery), store_or_fresh(spark, store), config)
+
+
 def snapshot_load_rejects(
     spark: SparkSession, data_dir: str, config: Config = AT_EXTRACT, store: str | None = None
 ) -> DataFrame:
