@@ -18,11 +18,43 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
-# The one limit that Spark offers no option for. Two UTF-16 units may go to a character.
-_LONGEST_KEY = 50_000
+# The parser refuses keys of over 50,000 characters, and no option lifts that. Far shorter ones are set aside.
+_LONG_KEY_CHARS = 10_000
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LONG_KEY = rf'(?="(?:[^"\\]|\\.){{{_LONG_KEY_CHARS}}}+){_STRING}\s*+:'
+# Scans string by string, giving a stretch without long keys, a long key, or the rest after an unclosed quote.
+_PIECE = rf'(?s)(?:[^"]++|(?!{_LONG_KEY}){_STRING})++|{_STRING}|".*+'
 _NEIGHBOUR_BITS = 10
 
 
+def _with_long_keys_set_aside(documents: DataFrame) -> DataFrame:
+    """Put a short stand-in for each very long key of a ``body``: the body's ``digest`` and an index into ``long_keys``.
+
+    Only a valid string is replaced, and by another, so a body is exactly as sound or as damaged as it was.
+    """
+
+    def decoded(piece: Column) -> Column:
+        is_long_key = (F.octet_length(piece) > _LONG_KEY_CHARS) & piece.rlike(rf"(?s)\A{_STRING}\z")
+        as_array = F.concat(F.lit("["), piece, F.lit("]"))
+        return F.when(is_long_key, F.get(F.from_json(as_array, "ARRAY<STRING>", _STRICT), 0))
+
+    def shortened(piece: Column, index: Column) -> Column:
+        stand_in = F.concat(F.lit('"'), "digest", index.cast("string"), F.lit('"'))
+        return F.when(F.col("long_keys")[index].isNull(), piece).otherwise(stand_in)
+
+    return (
+        documents.withColumns({"digest": F.md5("body"), "pieces": F.regexp_extract_all("body", F.lit(_PIECE), 0)})
+        .withColumn("long_keys", F.transform("pieces", decoded))
+        .withColumn("body", F.array_join(F.transform("pieces", shortened), ""))
+    )
+
+
+def _restored(key: Column) -> Column:
+    """The long key for a stand-in, and any other key as it is. No key can start with the digest of its own body."""
+    index = F.replace(key, F.col("digest")).try_cast("int")
+    return F.when(key.startswith(F.col("digest")), F.col("long_keys")[index]).otherwise(key)
+
+
 def _parses(body: Column) -> Column:
     """A struct of two parses of the body: ``sealed`` shows whether it is valid, and ``marked`` shows its types.
 
@@ -32,7 +64,7 @@ def _parses(body: Column) -> Column:
     Asked for text, the parser gives ``[1]`` and ``"[1]"`` alike. So the body is also parsed with a space
     after every quote, which leaves it as valid as it was and makes just the strings start with a space.
     """
-    digest = F.md5(body)
+    digest = F.col("digest")
     sealed = F.from_json(
         F.concat(F.lit('{"items": ['), body, F.lit(', {"seal": "'), digest, F.lit('"}]}')),
         "items ARRAY<STRUCT<data: STRING, kits: STRING, seal: STRING>>, error STRING",
@@ -41,7 +73,7 @@ def _parses(body: Column) -> Column:
     spaced = F.replace(body, F.lit('"'), F.lit('" '))
     marked = F.from_json(spaced, "` data` STRING, ` kits` STRING, ` serials` STRING", _STRICT)
     renamed = marked.cast("STRUCT<data: STRING, kits: STRING, serials: STRING>")
-    return F.struct(digest.alias("digest"), sealed.alias("sealed"), renamed.alias("marked"))
+    return F.struct(digest, "long_keys", sealed.alias("sealed"), renamed.alias("marked"))
 
 
 def _integers(marked: Column) -> Column:
@@ -60,8 +92,8 @@ def _entries(plain: Column, marked: Column) -> Column:
     """Every mention of a kit number in the ``data`` object, sorted, with its place and serials."""
 
     def entry(pair: Column, place: Column) -> Column:
-        serials = _integers(pair["value"])
-        return F.struct(pair["key"].alias("kit_product_number"), place.alias("place"), serials.alias("serials"))
+        number, serials = _restored(pair["key"]), _integers(pair["value"])
+        return F.struct(number.alias("kit_product_number"), place.alias("place"), serials.alias("serials"))
 
     keys = F.map_keys(F.from_json(plain, "MAP<STRING, STRING>", _STRICT)).alias("key")
     values = F.map_values(F.from_json(marked, "MAP<STRING, STRING>", _STRICT)).alias("value")
@@ -72,23 +104,22 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     """One row per document: ``file_name``, ``fault``, ``entries``, ``kits`` and ``serials``.
 
     ``fault`` is null for a readable document. ``entries`` then holds its kit numbers, in order, each with
-    the serials of its last mention, and is null otherwise. A missing or ill-typed list is null. A document
-    with a key that is too long for the parser fails the job, since it may well be sound.
+    the serials of its last mention, and is null otherwise. A missing or ill-typed list is null. Keys, like all
+    else, may be of any length.
     """
     entries = F.col("entries")
     document, after = F.get("sealed.items", 0), F.get("sealed.items", 1)
     is_json = F.isnull("sealed.error") & document.isNotNull() & after["seal"].eqNullSafe(F.col("digest"))
     has_data = F.col("marked.data").startswith("{") & F.forall(entries["serials"], F.isnotnull)
-    has_long_key = F.col("sealed.error").rlike(rf'"[^"]{{{_LONGEST_KEY // 2},}}+"\s*:')
-    too_long = F.raise_error(F.concat("file_name", F.lit(" has a key that is too long for the JSON parser")))
-    fault = F.when(has_long_key, too_long).when(~is_json, INVALID_JSON).when(has_data, None).otherwise(INVALID_DATA)
+    fault = F.when(~is_json, INVALID_JSON).when(has_data, None).otherwise(INVALID_DATA)
 
     def is_last_mention(entry: Column, at: Column) -> Column:
         return ~entry["kit_product_number"].eqNullSafe(F.get(entries, at + 1)["kit_product_number"])
 
     # inline() keeps the optimizer from repeating the parses for every use of their results.
     return (
-        documents.select("file_name", F.inline(F.array(_parses(F.col("body")))))
+        _with_long_keys_set_aside(documents)
+        .select("file_name", F.inline(F.array(_parses(F.col("body")))))
         .withColumn("entries", _entries(document["data"], F.col("marked.data")))
         .withColumn("entries", F.filter(entries, is_last_mention))
         .select(

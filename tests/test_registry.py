@@ -91,11 +91,26 @@ def test_deep_nesting_and_long_numbers_elsewhere_in_a_document_are_no_damage(spa
     assert bag(registry_pairs(documents_of(spark, bodies))) == bag([("K", 1)] * 2)
 
 
-def test_a_key_beyond_the_parsers_limit_fails_the_job_and_is_not_called_damage(spark):
-    documents = frame(spark, "watch_registry", [("long.json", json.dumps({"data": {"K" * 60_000: [1]}}))])
+@pytest.mark.parametrize("length", [9_999, 10_000, 30_000, 60_000])
+def test_only_its_structure_decides_whether_a_document_with_long_keys_is_read(spark, length):
+    key = ('K"😀\\' * length)[:length]
+    plain, escaped, filler = json.dumps(key, ensure_ascii=False), json.dumps(key), "K" * length
+    # The damage is made up for the test.
+    expected = {
+        f'{{"data": {{{plain} : [1], "{filler}": [2]}}, "{filler}": {plain}}}': {key: [1], filler: [2]},
+        f'{{"data": {{{plain}: [1], {escaped}: [2]}}}}': {key: [2]},
+        f'{{"data": {{"{filler}": {plain}}}}}': "INVALID_DATA",
+        f'{{"data": {{"{filler}": [1]}}, "kits": [': "INVALID_JSON",
+        f'{{"data": {{"{filler}": [1], "{filler}': "INVALID_JSON",
+        f'{{"data": {{"{filler}\\x": [1]}}}}': "INVALID_JSON",
+        f'{{"data": {{"{filler}\n": [1]}}}}': "INVALID_JSON",
+        f'{{"data": {{"{filler}" "{filler}": [1]}}}}': "INVALID_JSON",
+    }
+
+    parsed = parse_documents(documents_of(spark, expected)).collect()
 
-    with pytest.raises(Exception, match="long.json has a key that is too long"):
-        registry_pairs(documents).collect()
+    found = {row.file_name: row.fault or {it.kit_product_number: it.serials for it in row.entries} for row in parsed}
+    assert [found[body] == reading for body, reading in expected.items()] == [True] * len(expected)
 
 
 def test_a_null_serial_is_left_only_for_numbers_without_any(spark):

@@ -54,6 +54,16 @@ def test_text_manifests_are_merged_into_a_json_registry(spark, tmp_path):
     assert written_documents(registry) == [merged]
 
 
+def test_a_cut_off_document_with_a_long_key_is_skipped_and_a_whole_one_is_kept(spark, tmp_path):
+    number = "K" * 70_000
+    registry = seeded_registry(spark, tmp_path, {number: [1]})
+    # The damage is made up for the test.
+    (tmp_path / "cut-off.json").write_text(json.dumps({"data": {number: [2]}})[:-1])
+
+    assert update_registry(registry, frame(spark, "manifest_file", [])) == UpdateStats(1, 1, 1, 0, 1)
+    assert bag(registry_pairs(registry.read())) == bag([(number, 1)])
+
+
 def test_a_kit_with_very_many_serials_is_shared_between_documents(spark, tmp_path):
     registry = seeded_registry(spark, tmp_path, {"HOT": list(range(40_000)), "K": [1]})
 
