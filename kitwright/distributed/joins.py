@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitwright.distributed.bloom import possibly_matching
+
 Keys = str | Sequence[str]
 
 MAX_BROADCAST_IDS = 2_000_000
@@ -75,8 +77,9 @@ def flag_matching(rows: DataFrame, others: DataFrame, on: Keys, flag: str) -> Da
 def thin_out(rows: DataFrame, column: str, ids: DataFrame, id_count: int) -> DataFrame:
     """Ahead of a shuffle, drop the rows whose ``column`` is not among one column of ``bigint`` ids.
 
-    Only a shortcut for a join that follows: ids that are too many to broadcast leave the rows as they are.
+    Only a shortcut for a join that follows. Ids that are too many to broadcast are sent as a Bloom filter of bounded
+    size, which lets some other rows pass.
     """
     if id_count > MAX_BROADCAST_IDS:
-        return rows
+        return possibly_matching(rows, column, ids, id_count)
     return rows.join(F.broadcast(ids.toDF(column)), column, "left_semi")

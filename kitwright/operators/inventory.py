@@ -21,7 +21,7 @@ from kitwright.functions.predicates import (
     is_loose_pack,
     is_on_its_way,
 )
-from kitwright.operators.watchlist import NUMBER, PAIR, with_identity
+from kitwright.operators.watchlist import NUMBER, PAIR, Scope, admitted, with_identity
 from kitwright.warehouse import Warehouse
 
 IDENTITY = ["location_id", *PAIR]
@@ -54,14 +54,14 @@ def with_bin(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return spread_join(rows, bins, ["container_type", "container_id"], "left")
 
 
-def numbered_rows(warehouse: Warehouse) -> DataFrame:
-    """The kits and other serial-numbered stock rows whose product has a number, with that number.
+def numbered_rows(warehouse: Warehouse, scope: Scope = Scope()) -> DataFrame:
+    """The kits and other serial-numbered stock rows whose product has a number in scope, with that number.
 
     They are a small part of stock, and all that the status job needs of it besides contents and packs.
     """
     rows = warehouse.stock.where(is_kit() | F.isnotnull("serial_id")).drop("lot_id", "quantity_available", "hold_note")
     numbers = warehouse.product.selectExpr("id AS product_id", f"product_number AS {NUMBER}")
-    return spread_join(rows, numbers.where(F.isnotnull(NUMBER)), "product_id")
+    return spread_join(rows, admitted(numbers, scope.numbers, NUMBER), "product_id")
 
 
 def as_units(identified: DataFrame, warehouse: Warehouse, config: Config, *others: str) -> DataFrame:
@@ -184,13 +184,13 @@ def recent_transfers(warehouse: Warehouse, config: Config) -> DataFrame:
     )
 
 
-def inbound_transfer_counts(warehouse: Warehouse, config: Config, numbered: DataFrame | None = None) -> DataFrame:
+def inbound_transfer_counts(warehouse: Warehouse, config: Config) -> DataFrame:
     """Per site and serial id, the number of transfers on their way to a kit that stands there.
 
     The target must be one of the ``kit_products``, watched or not. It only needs the same number as the kit's
-    product, not the same id. A caller that has stored the ``numbered_rows`` may pass them in.
+    product, not the same id.
     """
-    numbered = numbered_rows(warehouse) if numbered is None else numbered
+    numbered = numbered_rows(warehouse)
     targets = kit_products(numbered, config).withColumnRenamed("kit_product_id", "product_id")
     addressed = spread_join(recent_transfers(warehouse, config), targets, "product_id")
     kits = numbered.where(is_kit() & at_site(config.site))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitwright.config import Config
-from kitwright.distributed.joins import drop_matching, flag_matching, keep_matching, spread_join, thin_out, tiled_join
+from kitwright.distributed.joins import drop_matching, keep_matching, spread_join, thin_out, tiled_join
 from kitwright.distributed.scratch import materialize, materialize_counted, together
 from kitwright.functions import labels
 from kitwright.functions.predicates import is_kit
@@ -30,12 +30,13 @@ _ON_SHELF = ["location_id", "component_product_id"]
 
 
 class _Stored(NamedTuple):
-    """The narrow extracts that are written down first, side by side, and the plan for the units' ``contents``."""
+    """The narrow extracts that are written down first, and the plans for what is read only once."""
 
-    units: DataFrame
-    contents: DataFrame
+    kits: DataFrame
+    products: DataFrame
     bills: DataFrame
     packs: DataFrame
+    contents: DataFrame
     transfers: DataFrame
 
 
@@ -103,7 +104,8 @@ class Reconciliation:
         )
         notes = self._warehouse.stock.where(is_kit()).selectExpr("id AS kit_stock_id", "hold_note").dropna()
         health = self._health_from(contents).join(notes, "kit_stock_id", "left")
-        return self._spell_out(health, inventory.bill_lines(self._warehouse, self._products), lots).withColumns(
+        bills = inventory.bill_lines(self._warehouse, self._stored.products)
+        return self._spell_out(health, bills, lots).withColumns(
             {
                 "kit_name": labels.kit_name(F.col(NUMBER), F.col(SERIAL)),
                 "total_pieces_in_kit": F.col("line_count") - F.col("pieces_missing"),
@@ -111,65 +113,54 @@ class Reconciliation:
             }
         )
 
-    @cached_property
-    def _numbered(self) -> DataFrame:
-        """The stored ``numbered_rows``, with whether their number is in scope. Transfers need the others too."""
-        rows, numbers = inventory.numbered_rows(self._warehouse), self._scope.numbers
-        if numbers is None:
-            return materialize(rows.withColumn("is_watched", F.lit(True)))
-        return materialize(flag_matching(rows, numbers, NUMBER, "is_watched"))
-
-    @cached_property
-    def _products(self) -> DataFrame:
-        return inventory.kit_products(self._numbered.where("is_watched"), self._config)
-
     @cached_property
     def _stored(self) -> _Stored:
-        warehouse, watched, products = self._warehouse, self._numbered.where("is_watched"), self._products
-
-        def units() -> DataFrame:
-            return inventory.as_units(with_serial(watched, warehouse, self._scope), warehouse, self._config)
+        warehouse, config, scope = self._warehouse, self._config, self._scope
+        # The units are the rows in scope. The other kits of their numbers say which products lend their bills.
+        is_unit = F.isnotnull(SERIAL)
+        numbered = with_serial(inventory.numbered_rows(warehouse, scope), warehouse, scope, "left")
+        wanted = numbered.where(is_unit | is_kit())
+        rows, unit_count = materialize_counted(
+            inventory.as_units(wanted, warehouse, config, "product_id", "stock_type", "inventory_type"), is_unit
+        )
+        units = rows.where(is_unit).drop("product_id", "stock_type", "inventory_type")
+        kits, products = units.where("is_site_kit"), inventory.kit_products(rows, config)
 
         def bills() -> DataFrame:
             columns = [NUMBER, *_BILL_PART, "component_product_id", "component_edi_number", "required_quantity"]
-            return inventory.bill_lines(warehouse, products).select(columns).distinct()
+            return materialize(inventory.bill_lines(warehouse, products).select(columns).distinct())
 
         def packs() -> DataFrame:
             listed = warehouse.product_component.withColumnRenamed("product_id", "kit_product_id")
-            shelved = inventory.shelf_rows(warehouse, self._config.site).selectExpr(
+            shelved = inventory.shelf_rows(warehouse, config.site).selectExpr(
                 "location_id",
                 "product_id AS component_product_id",
                 "quantity_available AS component_qty_on_shelf",
                 "component_bin",
             )
-            if self._scope.numbers is not None:
+            if scope.numbers is not None:
                 needed = spread_join(listed, products, "kit_product_id", "left_semi")
                 shelved = keep_matching(shelved, needed, "component_product_id")
             # Packs of equal size under one bin label count once.
-            return shelved.distinct()
-
-        def transfers() -> DataFrame:
-            return inventory.inbound_transfer_counts(warehouse, self._config, self._numbered)
-
-        def units_and_contents() -> tuple[DataFrame, DataFrame]:
-            stored, count = materialize_counted(units())
-            return stored, self._contents_of(stored, count)
+            return materialize(shelved.distinct())
 
-        others = [lambda plan=plan: materialize(plan()) for plan in (bills, packs, transfers)]
-        first, *rest = together(watched.sparkSession, units_and_contents, *others)
-        return _Stored(*first, *rest)
+        def contents() -> DataFrame:
+            ids = units.select("kit_stock_id")
+            thinned = warehouse.with_tables(
+                stock=thin_out(warehouse.stock, "container_id", ids, unit_count),
+                rfid_tag=thin_out(warehouse.rfid_tag, "last_known_container_id", ids, unit_count),
+            )
+            tagged = inventory.tagged_contents(thinned, config, units)
+            return tagged.selectExpr(
+                *_IN_KIT, "component_lot_number", "tag_number", "quantity AS component_qty_in_kit"
+            ).distinct()
 
-    @cached_property
-    def _kits(self) -> DataFrame:
-        return self._stored.units.where("is_site_kit")
+        def transfers() -> DataFrame:
+            serials = kits.select("kit_serial_id")
+            addressed = thin_out(warehouse.stock_transfer, "to_kit_serial_id", serials, unit_count)
+            return inventory.inbound_transfer_counts(warehouse.with_tables(stock_transfer=addressed), config)
 
-    def _contents_of(self, units: DataFrame, unit_count: int) -> DataFrame:
-        ids = units.select("kit_stock_id")
-        tags = thin_out(self._warehouse.rfid_tag, "last_known_container_id", ids, unit_count)
-        tagged = inventory.tagged_contents(self._warehouse.with_tables(rfid_tag=tags), self._config, units)
-        return tagged.selectExpr(
-            *_IN_KIT, "component_lot_number", "tag_number", "quantity AS component_qty_in_kit"
-        ).distinct()
+        return _Stored(kits, products, *together(rows.sparkSession, bills, packs, contents, transfers))
 
     def _health_from(self, contents: DataFrame) -> DataFrame:
         health = classify_health(
@@ -178,7 +169,7 @@ class Reconciliation:
             transfers=F.col("number_of_transfers_in"),
             in_assembly=F.col("kit_bin") == self._config.assembly_bin,
         )
-        supplied = spread_join(self._kits, self._stored.transfers, ["location_id", "kit_serial_id"], "left")
+        supplied = spread_join(self._stored.kits, self._stored.transfers, ["location_id", "kit_serial_id"], "left")
         return (
             spread_join(supplied, self._totals(contents), IDENTITY)
             .fillna(0, "number_of_transfers_in")
@@ -187,7 +178,7 @@ class Reconciliation:
 
     def _totals(self, contents: DataFrame) -> DataFrame:
         """``line_count``, ``pieces_missing`` and the range of pack sizes, per identity and part of a bill."""
-        bookings = self._kits.groupBy(IDENTITY).agg(F.count("*").alias("bookings"))
+        bookings = self._stored.kits.groupBy(IDENTITY).agg(F.count("*").alias("bookings"))
         in_kit = contents.groupBy(_IN_KIT).agg(F.count("*").alias("tags"), F.sum("component_qty_in_kit").alias("held"))
         on_shelf = self._stored.packs.groupBy(_ON_SHELF).agg(
             F.count("*").alias("packs"),

@@ -69,7 +69,8 @@ class Scope:
         return cls(watchlist.select(NUMBER), watchlist.select(SERIAL))
 
 
-def _admitted(rows: DataFrame, allowed: DataFrame | None, column: str) -> DataFrame:
+def admitted(rows: DataFrame, allowed: DataFrame | None, column: str) -> DataFrame:
+    """The rows whose value in a column is among those that one half of a ``Scope`` allows."""
     return rows.where(F.col(column).isNotNull()) if allowed is None else keep_matching(rows, allowed, column)
 
 
@@ -81,18 +82,19 @@ def with_identity(rows: DataFrame, warehouse: Warehouse, scope: Scope | None = N
     """
     numbers = warehouse.product.selectExpr("id AS product_id", "id AS kit_product_id", f"product_number AS {NUMBER}")
     if scope is not None:
-        numbers = _admitted(numbers, scope.numbers, NUMBER)
-    return with_serial(spread_join(rows, numbers, "product_id", "inner" if scope else "left"), warehouse, scope)
+        numbers = admitted(numbers, scope.numbers, NUMBER)
+    how = "inner" if scope else "left"
+    return with_serial(spread_join(rows, numbers, "product_id", how), warehouse, scope, how)
 
 
-def with_serial(rows: DataFrame, warehouse: Warehouse, scope: Scope | None = None) -> DataFrame:
-    """The half of ``with_identity`` that concerns the serial."""
+def with_serial(rows: DataFrame, warehouse: Warehouse, scope: Scope | None, how: str) -> DataFrame:
+    """The half of ``with_identity`` that concerns the serial. A left join gives null to serials out of scope."""
     serials = warehouse.product_serial.selectExpr(
         "id AS serial_id", "id AS kit_serial_id", f"serial_number AS {SERIAL}"
     )
     if scope is not None:
-        serials = _admitted(serials, scope.serials, SERIAL)
-    return spread_join(rows, serials, "serial_id", "inner" if scope else "left")
+        serials = admitted(serials, scope.serials, SERIAL)
+    return spread_join(rows, serials, "serial_id", how)
 
 
 def watched_rows(rows: DataFrame, warehouse: Warehouse, watchlist: DataFrame) -> DataFrame:

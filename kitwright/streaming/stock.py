@@ -64,7 +64,8 @@ class StockFollower(StreamJob):
         net = signed.groupBy(after.columns).agg(F.sum("sign").alias("sign"))
         changed, count = materialize_counted(net.where(F.col("sign") != 0))
         if count:
-            stock = overlay(overlay(self.warehouse.stock, self.deciding.read()), newer)
+            kept = self.deciding.read().join(newer, "stock_id", "left_anti")
+            stock = overlay(self.warehouse.stock, kept.unionByName(newer.select(kept.columns)))
             self.react(changed, self.relevant(stock), batch_id)
         # The changes are stored last, so that a replayed batch finds the same ones to be new.
         self.deciding.upsert(newer, batch_id=batch_id)
@@ -116,7 +117,7 @@ class StatusSnapshot(StockFollower):
         return bearing_on_status(stock, self._config)
 
     def react(self, changed: DataFrame, stock: DataFrame, batch_id: int) -> None:
-        current = self.warehouse.with_tables(stock=materialize(stock))
+        current = self.warehouse.with_tables(stock=stock)
         affected = affected_kit_numbers(current, changed, self._config)
         numbers, count = materialize_counted(keep_matching(affected, self._watchlist, NUMBER))
         if count:

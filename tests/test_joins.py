@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kitwright.distributed.bloom import possibly_matching
 from kitwright.distributed.joins import (
     MAX_BROADCAST_IDS,
     drop_matching,
@@ -55,11 +56,35 @@ def test_matching_ignores_repeats_and_never_matches_null(spark):
     assert bag(flag_matching(rows, others, "key", "found")) == bag([(1, True), (1, True), (2, False), (None, False)])
 
 
-def test_ids_are_broadcast_only_while_they_are_few(spark):
+def test_ids_are_broadcast_only_while_they_are_few_and_then_as_a_filter(spark):
     rows, ids = spark.range(5).toDF("kit"), spark.range(2)
 
-    assert bag(thin_out(rows, "kit", ids, 2)) == bag([(0,), (1,)])
-    assert thin_out(rows, "kit", ids, MAX_BROADCAST_IDS + 1) is rows
+    few, many = thin_out(rows, "kit", ids, 2), thin_out(rows, "kit", ids, MAX_BROADCAST_IDS + 1)
+
+    assert bag(few) == bag(many) == bag([(0,), (1,)])
+    assert "bit_or" not in final_plan(few) and "bit_or" in final_plan(many)
+
+
+def test_rows_are_thinned_without_a_shuffle_beyond_the_ids_that_can_be_broadcast(without_broadcasts):
+    count = MAX_BROADCAST_IDS + 100_000
+    rows = without_broadcasts.range(10 * count).toDF("kit")
+
+    thinned = thin_out(rows, "kit", without_broadcasts.range(0, 10 * count, 10), count)
+
+    wanted, others = thinned.agg(F.count_if(F.col("kit") % 10 == 0), F.count_if(F.col("kit") % 10 > 0)).first()
+    assert wanted == count and others < 0.01 * 9 * count
+    assert "BroadcastHashJoin" in thinned._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(("bits_per_key", "passing"), [(4, 0.18), (1, 0.66)])
+def test_a_full_filter_lets_more_rows_pass_but_loses_none(spark, bits_per_key, passing):
+    rows = spark.range(102_400).select(F.xxhash64("id").alias("kit"), (F.col("id") % 2 == 0).alias("is_wanted"))
+    keys = rows.where("is_wanted").select("kit")
+
+    kept = possibly_matching(rows, "kit", keys, 51_200, max_blocks=100 * bits_per_key)
+
+    counts = dict(kept.groupBy("is_wanted").count().collect())
+    assert counts[True] == 51_200 and counts[False] < passing * 51_200
 
 
 def test_a_tiled_join_equals_a_plain_join(spark):
