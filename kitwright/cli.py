@@ -2,7 +2,8 @@
 
 Give any of the commands, in any order. They always run in this one:
 
-  check    open the warehouse tables and the outputs, and change nothing
+  check    open every file of the warehouse and the outputs, and change nothing
+  extract  copy the warehouse into the store, by site, and note how its stock has changed
   update   merge the manifests into the registry
   export   write the watchlist as a sheet for planners
   create   drop and recreate both output tables
@@ -10,6 +11,7 @@ Give any of the commands, in any order. They always run in this one:
   run      append the newly resolved kits, then replace the status snapshot
   report   write the action report of the stored snapshot as a sheet
 
+Without a source, or after "extract", the commands read the copy in the store.
 A command whose input is missing is skipped, with a warning, and the exit status is 1.
 """
 
@@ -23,22 +25,24 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from kitwright.config import Config
+from kitwright.distributed.scratch import scratch_scope
 from kitwright.operators.registry import registry_pairs
 from kitwright.operators.reports import action_report
+from kitwright.plans.extract import Extract, store_stock_differences
 from kitwright.plans.outputs import Outputs
 from kitwright.plans.refresh import refresh, refresh_from_database
 from kitwright.plans.watchlist_update import RefusedFilesError, export_registry, update_registry
 from kitwright.session import build_session
 from kitwright.sources.database import Database
 from kitwright.sources.folders import create_if_absent
-from kitwright.sources.inputs import InputFolder, MissingInputError, read_documents
+from kitwright.sources.inputs import InputFolder, MissingInputError, read_manifests
 from kitwright.sources.registry_folder import RegistryFolder
 from kitwright.sources.sheets import Sheet
 from kitwright.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-COMMANDS = ("check", "update", "export", "create", "clear", "run", "report")
+COMMANDS = ("check", "extract", "update", "export", "create", "clear", "run", "report")
 
 
 def add_run_options(parser: argparse.ArgumentParser) -> None:
@@ -97,15 +101,25 @@ class Commands:
         self._arguments = arguments
         self._config = config
         self._registry = RegistryFolder(spark, f"{arguments.store}/watch_registry", arguments.seed_registry)
+        self._extract = Extract(spark, f"{arguments.store}/extract")
+        self._reads_extract = not arguments.warehouse and not arguments.source_database
 
     def check(self) -> None:
         self._warehouse().verify()
         existing = [output.spec.name for output in self._outputs().both if output.table.exists()]
         log.info("all warehouse tables are readable; existing outputs: %s", ", ".join(existing) or "none")
 
+    def extract(self) -> None:
+        stock = self._extract.table("stock")
+        before = stock.read() if stock.exists() else None
+        self._extract.land(self._source())
+        self._reads_extract = True
+        if before is not None:
+            store_stock_differences(before, stock.read(), self._arguments.store)
+
+    @scratch_scope()
     def update(self) -> None:
-        manifests = read_documents(self._spark, self._given("manifests"), "manifest_file")
-        update_registry(self._registry, manifests, self._arguments.strict)
+        update_registry(self._registry, read_manifests(self._spark, self._given("manifests")), self._arguments.strict)
 
     def export(self) -> None:
         export_registry(self._registry, self._sheet("watchlist_sheet"))
@@ -121,7 +135,7 @@ class Commands:
             raise CommandFailed("not every table was emptied")
 
     def run(self) -> None:
-        job = refresh_from_database if self._arguments.source_database else refresh
+        job = refresh_from_database if self._arguments.source_database and not self._reads_extract else refresh
         job(self._warehouse(), registry_pairs(self._registry.read()), self._outputs(), self._config)
 
     def report(self) -> None:
@@ -137,6 +151,9 @@ class Commands:
         return Sheet(self._spark, f"{self._arguments.store}/{name}")
 
     def _warehouse(self) -> Warehouse:
+        return self._extract.warehouse() if self._reads_extract else self._source()
+
+    def _source(self) -> Warehouse:
         if not self._arguments.source_database:
             return InputFolder(self._spark, self._given("warehouse"), convert=True)
         connection = _connection_settings(self._arguments.source_database)

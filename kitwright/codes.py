@@ -21,6 +21,7 @@ CANCELLED_STATUS = 3
 
 # op of a stock change
 INSERT = "I"
+UPDATE = "U"
 DELETE = "D"
 
 # hold_reason; null and 0 mean no hold, and higher codes have no name

@@ -52,6 +52,26 @@ def apply_changes(stock: DataFrame, changes: DataFrame) -> DataFrame:
     return overlay(stock, deciding_changes(changes))
 
 
+def stock_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that turn one stock table into another, matched by id.
+
+    Each has ``stock_id``, ``op``, the ``changed_columns`` of an update, and the new values. Null equals only null.
+    """
+    op = F.when(F.isnull("old.id"), codes.INSERT).when(F.isnull("new.id"), codes.DELETE).otherwise(codes.UPDATE)
+    differing = [F.when(F.expr(f"old.id = new.id AND NOT old.{it} <=> new.{it}"), it) for it in STOCK_ATTRIBUTES]
+    return (
+        old.alias("old")
+        .join(new.alias("new"), F.expr("old.id = new.id"), "full")
+        .where((op != codes.UPDATE) | F.coalesce(*differing).isNotNull())
+        .select(
+            F.coalesce("old.id", "new.id").alias("stock_id"),
+            op.alias("op"),
+            F.array_compact(F.array(*differing)).alias("changed_columns"),
+            *[f"new.{name}" for name in STOCK_ATTRIBUTES],
+        )
+    )
+
+
 def kit_place_history(stock: DataFrame, changes: DataFrame) -> DataFrame:
     """Where each kit stood and under which hold, as numbered periods. The extract's period has no start."""
     place = F.struct(*KIT_PLACE)
@@ -68,7 +88,7 @@ def kit_place_history(stock: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _daily_versions(stock: DataFrame, changes: DataFrame, first_day: date, days: int) -> DataFrame:
+def daily_versions(stock: DataFrame, changes: DataFrame, first_day: date, days: int) -> DataFrame:
     """Stock rows with the days, counted from 0, at whose start they stood: ``from_day`` up to ``to_day``."""
     last_start = datetime.combine(first_day + timedelta(days=days - 1), time())
     first_seen = F.greatest(F.datediff(F.col("changed_at").cast("date"), F.lit(first_day)) + 1, F.lit(0))
@@ -95,7 +115,7 @@ def daily_completeness(warehouse: Warehouse, changes: DataFrame, first_day: date
     def stands_on(day: int | Column) -> Column:
         return (F.col("from_day") <= day) & (F.col("to_day") > day)
 
-    versions = _daily_versions(warehouse.stock, changes, first_day, days)
+    versions = daily_versions(warehouse.stock, changes, first_day, days)
     held = (
         versions.where(is_kit_content() & has_pieces())
         .groupBy(F.col("container_id").alias("kit_stock_id"), F.col("product_id").alias("component_product_id"))

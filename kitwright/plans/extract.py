@@ -6,23 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitwright.distributed.scratch import side_by_side
-from kitwright.operators.changes import apply_changes
+from kitwright.functions.predicates import at_site, has_location
+from kitwright.operators.changes import apply_changes, stock_differences
 from kitwright.operators.tags import apply_reads
 from kitwright.schemas import WAREHOUSE_SCHEMAS
-from kitwright.sources.folders import FolderTable
+from kitwright.sources.folders import FolderTable, SiteTable
 from kitwright.sources.inputs import blanks_to_null, conform
 from kitwright.warehouse import Warehouse
 
 
 class Extract:
-    """A stored copy of the warehouse, with one versioned folder per table."""
+    """A stored copy of the warehouse, with one versioned folder per table.
+
+    Stock, transfers and bins are partitioned by site, so that a run for one site reads little of the others.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
 
     def table(self, name: str) -> FolderTable:
-        return FolderTable(self._spark, f"{self._path}/{name}", WAREHOUSE_SCHEMAS[name])
+        place = self._spark, f"{self._path}/{name}", WAREHOUSE_SCHEMAS[name]
+        by_site = {
+            "stock": (at_site(), "stock_type"),
+            "stock_transfer": (has_location(), "created_date"),
+            "storage_bin": (has_location(), "id"),
+        }
+        return SiteTable(*place, *by_site[name]) if name in by_site else FolderTable(*place)
 
     def warehouse(self) -> Warehouse:
         """The copy as an input for other jobs."""
@@ -64,3 +74,15 @@ class Extract:
         return counts.unpivot("row_count", columns, "column_name", "null_count").select(
             F.lit(name).alias("table_name"), "column_name", "row_count", "null_count"
         )
+
+
+def store_stock_differences(old: DataFrame, new: DataFrame, store: str) -> DataFrame:
+    """Replace the store's ``stock_differences`` by those between two extracts of stock, and return the stored rows.
+
+    They stand in for the change feed of a source that offers none.
+    """
+    schema = WAREHOUSE_SCHEMAS["stock"]
+    differences = stock_differences(conform(old, schema, "the old extract"), conform(new, schema, "the new extract"))
+    table = FolderTable(old.sparkSession, f"{store}/stock_differences", differences.schema)
+    table.replace(differences)
+    return table.read()

@@ -12,9 +12,10 @@ import json
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -148,7 +149,7 @@ class FolderTable(VersionedFolder):
         self.create()
 
     def read(self) -> DataFrame:
-        return _scan(self.spark, self.schema, self.current_paths())
+        return self._read(self.current_paths())
 
     def append(self, rows: DataFrame) -> None:
         """Add all the rows at once.
@@ -160,24 +161,53 @@ class FolderTable(VersionedFolder):
         kept, number = len(latest.parts), latest.number + 1
         while number % _PARTS_PER_MERGE == 0:
             kept, number = max(kept - (_PARTS_PER_MERGE - 1), 0), number // _PARTS_PER_MERGE
-        taken_in = _scan(self.spark, self.schema, [self._path_of(part) for part in latest.parts[kept:]])
+        taken_in = self._read([self._path_of(part) for part in latest.parts[kept:]])
         self.publish(lambda path: self._write(self._conformed(rows).union(taken_in), path), keep=slice(kept))
 
     def replace(self, rows: DataFrame, audit: Audit | None = None) -> None:
         def write_and_audit(path: str) -> None:
             self._write(self._conformed(rows), path)
             if audit is not None:
-                audit(_scan(self.spark, self.schema, [path]))
+                audit(self._read([path]))
 
         self.publish(write_and_audit)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema, f"the load into {self.path}")
 
+    def _read(self, paths: list[str]) -> DataFrame:
+        return _scan(self.spark, self.schema, paths)
+
     def _write(self, rows: DataFrame, path: str) -> None:
         (rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows).write.parquet(path)
 
 
+class SiteTable(FolderTable):
+    """A table with a folder for each site, of which a filter on one ``location_id`` opens only its own.
+
+    Field locations are many and small, so all the rows that are not at a site share one more folder. Its files are
+    sorted by location, so that the same filter skips their row groups.
+
+    Args:
+        is_at_site: Which rows have a site as their ``location_id``.
+        sort_by: What to sort a location's rows by, so that filters on that skip row groups too.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, is_at_site: Column, sort_by: str) -> None:
+        super().__init__(spark, path, schema, sort_by)
+        self._is_at_site = is_at_site
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        schema, site = StructType([*self.schema, StructField("site", BIGINT)]), F.col("site")
+        parts = [_scan(self.spark, schema, [path]) for path in paths] or [_scan(self.spark, schema, [])]
+        # True of every row. The optimizer puts a query's constant for the location in, and prunes folders with that.
+        return reduce(DataFrame.union, parts).where(site.isNull() | (site == F.col("location_id"))).drop("site")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        by_site = rows.withColumn("site", F.when(self._is_at_site, F.col("location_id"))).hint("rebalance", "site")
+        by_site.sortWithinPartitions("site", "location_id", self._sort_by).write.partitionBy("site").parquet(path)
+
+
 class KeyedTable(VersionedFolder):
     """A Parquet table with one row per non-null ``key``, for frequent small updates.
 

@@ -6,7 +6,8 @@ from kitwright.plans.outputs import Outputs
 from kitwright.queries.runner import main as run_query
 from kitwright.schemas import WAREHOUSE_SCHEMAS
 from kitwright.sources.inputs import InputFolder
-from tests.support import bag, defined_rows
+from tests.support import bag, defined_rows, write_tables
+from tests.test_worked_example import TABLES, A
 
 
 def execute(spark, *arguments):
@@ -40,6 +41,22 @@ def test_commands_without_their_input_are_skipped_and_write_nothing(spark, odd_d
     assert cli.main(arguments) == 1
 
 
+def test_a_second_extract_notes_what_changed_and_a_run_needs_no_source(spark, tmp_path):
+    store, manifest = f"--store={tmp_path}/store", tmp_path / "_manifest.txt"
+    manifest.write_text(f"{A}   serials 1,2\n")
+    for day, stock in enumerate([TABLES["stock"], TABLES["stock"][1:]]):
+        data_dir = write_tables(tmp_path / str(day), {**TABLES, "stock": stock, "watch_registry": []})
+        execute(spark, "extract", store, f"--warehouse={data_dir}")
+
+    seed = f"--seed-registry={data_dir}/watch_registry.parquet"
+    assert execute(spark, "update", "run", store, seed, f"--manifests={manifest}") == {"update": True, "run": True}
+
+    differences = spark.read.parquet(f"{tmp_path}/store/stock_differences/data/*")
+    snapshot = Outputs.in_folder(spark, f"{tmp_path}/store").status_snapshot.table.read()
+    assert bag(differences.select("stock_id", "op")) == bag([(1, "D")])
+    assert bag(snapshot.select("kit_stock_id", "kit_health")) == bag([(2, "VALID")])
+
+
 def test_a_missing_connection_file_skips_the_command(spark, tmp_path):
     assert execute(spark, "clear", f"--store={tmp_path}", f"--target-database={tmp_path}/absent") == {"clear": False}
 
