@@ -10,5 +10,5 @@ LEFT JOIN product ON product.id = to_kit_product_id
 LEFT JOIN product_serial ON product_serial.id = to_kit_serial_id
 WHERE location_id = :site
   AND created_date > CAST(:cutoff AS TIMESTAMP_NTZ)
-  AND array_contains(:transfer_types, transfer_type)
-  AND array_contains(:statuses, status)
+  AND transfer_type IN (:transfer_types)
+  AND status IN (:statuses)

@@ -22,8 +22,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder with the input tables as <name>.parquet")
     parser.add_argument("--to", help="folder to create for the result, as Parquet")
     parser.add_argument("--store", help="folder for what the query keeps between runs, if it keeps anything")
-    parser.add_argument("--sql-file", help="file with the Spark SQL that run_query_file is to run")
+    parser.add_argument("--sql-file", help="file with the Spark SQL for run_query_file or run_watchlist_query")
     parser.add_argument("--parameters", type=json.loads, help="JSON object with a value or list for each :name in it")
+    parser.add_argument("--days", type=int, help="how many dates from --as-of on a history covers")
     add_run_options(parser)
     arguments = parser.parse_args(argv)
     start_logging(arguments)

@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitwright import codes
 from kitwright.config import Config
+from kitwright.distributed.scratch import materialize
+from kitwright.operators.registry import registry_pairs
+from kitwright.operators.status import Reconciliation
+from kitwright.operators.watchlist import NUMBER, SERIAL, Scope
 from kitwright.plans.extract import Extract
-from kitwright.queries.common import AT_EXTRACT, store_or_fresh
+from kitwright.queries.common import AT_EXTRACT, saved_watchlist, store_or_fresh
 from kitwright.sources.folders import FolderTable
 from kitwright.sources.inputs import InputFolder
+from kitwright.sources.registry_folder import RegistryFolder
 from kitwright.sources.stored_query import run_sql, run_sql_file
 
 KITS_IN_ZONE = """
@@ -37,6 +42,16 @@ OPEN_INBOUND = {
     "statuses": list(codes.OPEN_STATUSES),
 }
 
+WATCHED_STOCK_FILE = "watched_stock_places.sql"
+KIT_TYPES = {"stock_types": list(codes.KIT_STOCK_TYPES)}
+
+
+def _run_file(
+    spark: SparkSession, data_dir: str, sql_file: str | None, default_file: str, parameters: Mapping[str, object]
+) -> DataFrame:
+    with resources.as_file(resources.files(__package__) / default_file) as default:
+        return run_sql_file(spark, InputFolder(spark, data_dir), sql_file or f"file://{default}", parameters)
+
 
 def extract_warehouse(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Land a typed copy of the eight warehouse tables, and return its row and null counts per column."""
@@ -45,6 +60,16 @@ def extract_warehouse(spark: SparkSession, data_dir: str, store: str | None = No
     return extract.profile()
 
 
+def kit_status_from_extract(
+    spark: SparkSession, data_dir: str, config: Config = AT_EXTRACT, store: str | None = None
+) -> DataFrame:
+    """Land the copy that is partitioned by site, and work out one site's ``kit_status`` from that."""
+    inputs, extract = InputFolder(spark, data_dir, convert=True), Extract(spark, store_or_fresh(spark, store))
+    extract.land(inputs)
+    scope = Scope.of(materialize(saved_watchlist(inputs)))
+    return Reconciliation(extract.warehouse(), scope, config).status().drop("location_id")
+
+
 def apply_stock_changes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge the inserts, updates and deletes into the stored stock table, and return it."""
     inputs = InputFolder(spark, data_dir)
@@ -78,11 +103,28 @@ def run_query_file(
     store: str | None = None,
 ) -> DataFrame:
     """Run a SQL file with bound parameters, and replace the stored result. By default, list recent open transfers."""
-    if sql_file is None:
-        with resources.as_file(resources.files(__package__) / TRANSFERS_FILE) as path:
-            given = OPEN_INBOUND if parameters is None else parameters
-            return run_query_file(spark, data_dir, f"file://{path}", given, store)
-    result = run_sql_file(spark, InputFolder(spark, data_dir), sql_file, parameters or {})
+    if parameters is None:
+        parameters = {} if sql_file else OPEN_INBOUND
+    result = _run_file(spark, data_dir, sql_file, TRANSFERS_FILE, parameters)
     target = FolderTable(spark, f"{store_or_fresh(spark, store)}/query_result", result.schema)
     target.replace(result)
     return target.read()
+
+
+def run_watchlist_query(
+    spark: SparkSession,
+    data_dir: str,
+    sql_file: str | None = None,
+    parameters: Mapping[str, object] = KIT_TYPES,
+    store: str | None = None,
+) -> DataFrame:
+    """Run a SQL file whose lists are filled from the saved watchlist. By default, find where the watched stock is.
+
+    The file may test ``IN (:watched_numbers)`` and ``IN (:watched_serials)``, however long those are. The watchlist is
+    the store's, or else that of the tables.
+    """
+    seed = InputFolder(spark, data_dir).path_of("watch_registry")
+    registry = RegistryFolder(spark, f"{store_or_fresh(spark, store)}/watch_registry", seed)
+    watched = materialize(registry_pairs(registry.read()))
+    lists = {"watched_numbers": watched.select(NUMBER), "watched_serials": watched.select(SERIAL).dropna()}
+    return _run_file(spark, data_dir, sql_file, WATCHED_STOCK_FILE, {**parameters, **lists})

@@ -1,15 +1,32 @@
 """A caller's own SQL over the warehouse tables."""
 
 import re
+import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import ExitStack
+from functools import cache
 
+import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 
+from kitwright.distributed.scratch import materialize_counted
 from kitwright.schemas import INPUT_SCHEMAS, WAREHOUSE_SCHEMAS
 from kitwright.sources.files import SharedPath
 from kitwright.sources.inputs import MissingInputError
 from kitwright.warehouse import Warehouse
 
+# The longest IN list that every database accepts when the filter is pushed down to it.
+MAX_BOUND_VALUES = 1000
+
+_LISTS = (list, tuple, set, frozenset, range, DataFrame)
+_COMMENT = r"--[^\r\n]*(?![^\r\n])|/\*(?:[^*]|\*(?!/))*\*/"
+_QUOTED = r"""\br'[^']*'|\br"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+_GAP = rf"(?:\s|{_COMMENT})*"
+# Comments and quoted text are matched too, so that what only looks like a list in them is passed over.
+_IN_LIST = re.compile(
+    rf"{_COMMENT}|{_QUOTED}|\bIN{_GAP}(?:\({_GAP}:(?P<enclosed>\w+){_GAP}\)|:(?P<bare>\w+))", re.DOTALL | re.IGNORECASE
+)
+
 
 def run_sql(
     spark: SparkSession,
@@ -17,20 +34,47 @@ def run_sql(
     text: str,
     parameters: Mapping[str, object] | None = None,
     tables: Iterable[str] = tuple(WAREHOUSE_SCHEMAS),
+    max_bound_values: int = MAX_BOUND_VALUES,
 ) -> DataFrame:
     """Run Spark SQL with ``:name`` markers bound to values, so no character in them alters the query.
 
+    In ``IN (:name)``, ``IN :name`` and their negations, the value may be a list or a DataFrame of one column, of any
+    length. Up to ``max_bound_values`` different members are bound one by one, so that the test reaches the scan. More
+    are joined as a table, with the same result. An empty list matches nothing. Elsewhere a list is bound as an array.
+
     The ``tables`` become temporary views of the session under their own names.
     """
+    parameters = parameters or {}
+    bound: dict[str, object] = {}
+
+    @cache
+    def members(name: str) -> str:
+        values = _few_or_table(spark, parameters[name], max_bound_values)
+        prefix = f"{name}_{uuid.uuid4().hex}"
+        if isinstance(values, DataFrame):
+            values.createTempView(prefix)
+            views.callback(spark.catalog.dropTempView, prefix)
+            return f"SELECT * FROM {prefix}"
+        markers = {f"{prefix}_{place}": value for place, value in enumerate(values)}
+        bound.update(markers)
+        return ", ".join(f":{marker}" for marker in markers) or "SELECT NULL WHERE false"
+
+    def expanded(match: re.Match) -> str:
+        name = match["enclosed"] or match["bare"]
+        return f"IN ({members(name)})" if isinstance(parameters.get(name), _LISTS) else match[0]
+
     for name in tables:
         warehouse.table(name).createOrReplaceTempView(name)
-    return spark.sql(text, args=dict(parameters or {}))
+    with ExitStack() as views:
+        text = _IN_LIST.sub(expanded, text)
+        mentioned = set(re.findall(r":(\w+)", re.sub(f"(?is){_COMMENT}|{_QUOTED}", " ", text)))
+        return spark.sql(text, args=bound | {name: parameters[name] for name in mentioned & parameters.keys()})
 
 
 def run_sql_file(spark: SparkSession, warehouse: Warehouse, path: str, parameters: Mapping[str, object]) -> DataFrame:
     """``run_sql`` for the text of a UTF-8 file, over the input tables that it names.
 
-    A list is bound as an array, for ``array_contains(:name, column)``. A missing file or parameter raises.
+    A missing file or parameter raises.
     """
     file = SharedPath(spark, path)
     if not file.is_file():
@@ -38,3 +82,12 @@ def run_sql_file(spark: SparkSession, warehouse: Warehouse, path: str, parameter
     text = file.read_text().removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
     words = set(re.findall(r"\w+", text.lower()))
     return run_sql(spark, warehouse, text, parameters, [name for name in INPUT_SCHEMAS if name in words])
+
+
+def _few_or_table(spark: SparkSession, values: Iterable | DataFrame, most: int) -> list | DataFrame:
+    """The different members of a list: themselves if they are at most so many, and else as a table."""
+    if isinstance(values, DataFrame):
+        stored, count = materialize_counted(values.toDF("member").distinct())
+        return stored if count > most else [row.member for row in stored.collect()]
+    different = list(dict.fromkeys(values))
+    return spark.createDataFrame(pyarrow.table({"member": different})) if len(different) > most else different

@@ -1,11 +1,14 @@
 """Filters and column choices reach the scans, even from behind joins."""
 
 import re
+from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
+from kitwright.distributed import bloom, joins
 from kitwright.queries.catalog import QUERIES
-from tests.support import final_plan
+from tests.support import bag, defined_rows, final_plan
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +31,9 @@ def scans(plan, table):
         ("shelf_stock", "storage_bin", ["EqualTo(location_id,370)"], None),
         ("tagged_kit_contents", "rfid_tag", ["EqualTo(last_known_container_type,2)"], None),
         ("inbound_transfer_counts", "stock_transfer", ["GreaterThan(created_date,2024-01-17T00:00)"], None),
+        ("run_watchlist_query", "stock", ["In(stock_type, [3,4])"], "hold_note"),
+        ("run_watchlist_query", "product", ["In(product_number, ["], "description"),
+        ("run_watchlist_query", "product_serial", ["In(serial_number, ["], None),
         ("kit_shortages", "stock", ["(stock_type,"], "hold_note"),
     ],
 )
@@ -43,3 +49,13 @@ def test_scans_are_filtered_and_pruned(plan_of, name, table, pushed, unread):
 
 def test_the_top_components_are_cut_down_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of("top_missing_components"))
+
+
+def test_the_status_is_the_same_when_a_leaky_bloom_filter_thins_its_inputs(spark, odd_dir, monkeypatch):
+    thinning = Mock(side_effect=partial(bloom.possibly_matching, max_blocks=1))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(joins, "possibly_matching", thinning)
+
+    assert bag(QUERIES["kit_status"](spark, odd_dir)) == bag(defined_rows(odd_dir, "kit_status"))
+    thinned = {call.args[1] for call in thinning.call_args_list}
+    assert thinned == {"container_id", "last_known_container_id", "to_kit_serial_id"}

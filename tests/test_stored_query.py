@@ -1,14 +1,17 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from kitwright.queries import tables
 from kitwright.queries.runner import main
 from kitwright.schemas import BIGINT, schema_of
 from kitwright.sources.folders import FolderTable
-from kitwright.sources.inputs import MissingInputError
-from kitwright.sources.stored_query import run_sql
-from tests.support import bag, warehouse_of, write_rows
+from kitwright.sources.inputs import InputFolder, MissingInputError
+from kitwright.sources.stored_query import run_sql, run_sql_file
+from tests.support import bag, final_plan, frame, warehouse_of, write_rows
 
 # The hostile text is made up for the test.
 NUMBERS = ["K-1", "KÖ-2", "x\\') OR true -- ${env:HOME} :numbers"]
@@ -24,10 +27,49 @@ def test_a_parameter_is_a_value_whatever_it_contains(spark):
     assert (found.columns, bag(found)) == (["found"], bag([(2,)]))
 
 
+@pytest.mark.parametrize("max_bound_values", [0, 1000])
+@pytest.mark.parametrize("as_table", [False, True])
+def test_a_list_follows_plain_sql_whether_it_is_bound_or_joined(spark, as_table, max_bound_values):
+    lists = {"many": [*NUMBERS[1:] * 2, "a,b", "{}"], "one": NUMBERS[:1], "none": [], "unsure": ["K-1", None]}
+    if as_table:
+        lists = {name: frame(spark, "number string", zip(values)) for name, values in lists.items()}
+    tests = ["IN (:many)", "not in(/* it's */ :many -- )\n)", "IN :one", "IN (:none)", "NOT IN :none", "NOT IN :unsure"]
+    text = " UNION ALL ".join(f"SELECT {n}, id FROM product WHERE product_number {it}" for n, it in enumerate(tests))
+    warehouse = warehouse_of(spark, product=list(enumerate([*NUMBERS, None])))
+
+    found = run_sql(spark, warehouse, text, lists, ["product"], max_bound_values)
+
+    assert bag(found) == bag([(0, 1), (0, 2), (1, 0), (2, 0), (4, 0), (4, 1), (4, 2), (4, 3)])
+    assert spark.catalog.listTables(pattern="many_*") == []
+
+
+def test_only_the_lists_of_real_membership_tests_are_spelled_out(spark):
+    text = r"""SELECT 'it\'s IN (:ids)' AS `IN (:ids)`, r'\', 1 IN (:ids), 2 IN (:two), size(:ids) -- IN (:unused)"""
+
+    found = run_sql(spark, warehouse_of(spark), text, {"ids": [1, 5], "two": 2, "unused": spark.range(1)}, [])
+
+    assert (found.columns[0], bag(found)) == ("IN (:ids)", bag([("it's IN (:ids)", "\\", True, True, 2)]))
+
+
+def test_a_list_of_any_length_is_never_cut_short(spark):
+    text = "SELECT count(*) FROM range(300000) WHERE id IN (:ids)"
+
+    assert run_sql(spark, warehouse_of(spark), text, {"ids": range(0, 400_000, 2)}, []).first()[0] == 150_000
+
+
+def test_both_lists_of_the_transfer_query_reach_the_scan(spark, odd_dir):
+    session, path = spark.newSession(), Path(tables.__file__).with_name(tables.TRANSFERS_FILE)
+    session.conf.set("spark.sql.maxMetadataStringLength", "5000")
+
+    plan = final_plan(run_sql_file(session, InputFolder(session, odd_dir), str(path), tables.OPEN_INBOUND))
+
+    assert re.search(r"PushedFilters: .*In\(transfer_type, \[1,13\]\), In\(status, \[0,1\]\)", plan)
+
+
 @pytest.fixture
 def submit(spark, tmp_path):
     write_rows(tmp_path / "product.parquet", "product", list(enumerate(NUMBERS)))
-    text = "-- Für Planer\nSELECT id AS Found\nFROM product\nWHERE array_contains(:numbers, product_number);\n"
+    text = "-- Für Planer\nSELECT id AS Found\nFROM product\nWHERE product_number IN (:numbers);\n"
     (tmp_path / "query.sql").write_text(text, encoding="utf-8-sig")
 
     def run(file="query.sql", **parameters):
