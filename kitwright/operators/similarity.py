@@ -173,9 +173,9 @@ def _overlaps_through_common(kits: DataFrame, bills: DataFrame) -> DataFrame:
     No other bill can win on common components alone. Profiles are compared, not their many owners.
     """
     kits, bills = kits.where("common"), bills.where("common")
-    smallest = bills.groupBy("bill_profile", "component").agg(F.min("bill").alias("bill"))
+    smallest = materialize(bills.groupBy("bill_profile", "component").agg(F.min("bill").alias("bill")))
     best_per_overlap = (
-        spread_join(kits.select("kit_profile", "component").distinct(), smallest, "component")
+        tiled_join(materialize(kits.select("kit_profile", "component").distinct()), smallest, "component")
         .groupBy("kit_profile", "bill")
         .agg(F.count("*").alias("shared"))
         .groupBy("kit_profile", "shared")
