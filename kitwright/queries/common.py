@@ -32,6 +32,11 @@ def merged_watchlist(inputs: InputFolder) -> DataFrame:
     return all_pairs(saved_watchlist(inputs), announced_pairs(inputs.table("manifest_file")))
 
 
+def dated_pairs(inputs: InputFolder) -> DataFrame:
+    """The pairs of the merged watchlist, with the ``written_at`` of each manifest and with null for the saved ones."""
+    return announced_pairs(inputs.table("manifest_file")).unionByName(saved_watchlist(inputs), allowMissingColumns=True)
+
+
 def reconcile_watched(spark: SparkSession, data_dir: str, config: Config) -> Reconciliation:
     inputs = InputFolder(spark, data_dir)
     watchlist, _ = together(spark, lambda: materialize(saved_watchlist(inputs)), inputs.verify)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kitwright.operators import allocation, co_shortage, fill, requirements_plan, supply
+from kitwright.operators import allocation, co_shortage, consolidation, fill, requirements_plan, supply
 from kitwright.sources.inputs import InputFolder
 
 
@@ -68,6 +68,11 @@ def allocate_whole_kits(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.allocate_whole_kits(InputFolder(spark, data_dir))
 
 
+def consolidate_short_kits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces to move among a site's short kits of one product, to complete the most without any shelf stock."""
+    return consolidation.consolidation_moves(InputFolder(spark, data_dir))
+
+
 def material_requirements_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each site must build and buy to fill its kits, once shelf stock is used at every level of the bills."""
     return requirements_plan.material_requirements(InputFolder(spark, data_dir))

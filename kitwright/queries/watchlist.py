@@ -9,7 +9,7 @@ from kitwright.config import Config
 from kitwright.distributed.scratch import materialize
 from kitwright.operators import manifests, milestones, registry, watchlist, workload
 from kitwright.plans.watchlist_update import export_registry, update_registry
-from kitwright.queries.common import AT_EXTRACT, merged_watchlist, saved_watchlist, store_or_fresh
+from kitwright.queries.common import AT_EXTRACT, dated_pairs, merged_watchlist, saved_watchlist, store_or_fresh
 from kitwright.sources.folders import FolderTable
 from kitwright.sources.inputs import InputFolder
 from kitwright.sources.registry_folder import RegistryFolder
@@ -78,6 +78,4 @@ def watchlist_progress(spark: SparkSession, data_dir: str, config: Config = AT_E
 def new_kit_milestones(spark: SparkSession, data_dir: str, config: Config = AT_EXTRACT) -> DataFrame:
     """When each watched kit was announced, and when it was first stocked, on site, complete and put away."""
     inputs = InputFolder(spark, data_dir)
-    announced = manifests.announced_pairs(inputs.table("manifest_file"))
-    mentions = announced.unionByName(saved_watchlist(inputs), allowMissingColumns=True)
-    return milestones.kit_milestones(inputs, inputs.table("stock_change"), mentions, config)
+    return milestones.kit_milestones(inputs, inputs.table("stock_change"), dated_pairs(inputs), config)
