@@ -184,7 +184,7 @@ def recent_transfers(warehouse: Warehouse, config: Config) -> DataFrame:
     )
 
 
-def inbound_transfer_counts(warehouse: Warehouse, config: Config) -> DataFrame:
+def transfers_by_serial(warehouse: Warehouse, config: Config) -> DataFrame:
     """Per site and serial id, the number of transfers on their way to a kit that stands there.
 
     The target must be one of the ``kit_products``, watched or not. It only needs the same number as the kit's
@@ -198,5 +198,10 @@ def inbound_transfer_counts(warehouse: Warehouse, config: Config) -> DataFrame:
         keep_matching(addressed, kits, ["location_id", NUMBER, "serial_id"])
         .groupBy("location_id", F.col("serial_id").alias("kit_serial_id"))
         .agg(F.count("*").alias("number_of_transfers_in"))
-        .join(warehouse.product_serial, F.col("kit_serial_id") == F.col("id"), "left_semi")
     )
+
+
+def inbound_transfer_counts(warehouse: Warehouse, config: Config) -> DataFrame:
+    """``transfers_by_serial`` for the serial ids that are known."""
+    known = warehouse.product_serial.selectExpr("id AS kit_serial_id")
+    return spread_join(transfers_by_serial(warehouse, config), known, "kit_serial_id", "left_semi")

@@ -6,6 +6,7 @@ those lines grow with kits times packs. Only the two drill-downs that show them
 and the status are worked out from counts, with one row per kit and bill line.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kitwright.config import Config
 from kitwright.distributed.joins import drop_matching, keep_matching, spread_join, thin_out, tiled_join
-from kitwright.distributed.scratch import materialize, materialize_counted, together
+from kitwright.distributed.scratch import materialize, materialize_counted, side_by_side
 from kitwright.functions import labels
 from kitwright.functions.predicates import is_kit
 from kitwright.functions.rules import classify_health, recommend_action
@@ -26,18 +27,17 @@ from kitwright.warehouse import Warehouse
 
 _BILL_PART = ["kit_product_id", "resolved"]
 _IN_KIT = [*IDENTITY, "component_edi_number"]
+_AT_SERIAL = ["location_id", "kit_serial_id"]
+_KIND = ["product_id", "stock_type", "inventory_type"]
 _ON_SHELF = ["location_id", "component_product_id"]
 
 
 class _Stored(NamedTuple):
-    """The narrow extracts that are written down first, and the plans for what is read only once."""
+    """The narrow extracts for the kits in scope, which are written down side by side."""
 
-    kits: DataFrame
-    products: DataFrame
     bills: DataFrame
     packs: DataFrame
     contents: DataFrame
-    transfers: DataFrame
 
 
 class Reconciliation:
@@ -62,7 +62,8 @@ class Reconciliation:
 
     def health(self) -> DataFrame:
         """Each kit with its totals and ``kit_health``, per product id and per value of ``resolved``."""
-        return self._health_from(self._stored.contents)
+        stored = self._store(_counted)
+        return self._health_from(stored, stored.contents)
 
     def status(self) -> DataFrame:
         """Each kit's health and every action that one of its reconciled lines calls for.
@@ -70,13 +71,13 @@ class Reconciliation:
         An action depends on a pack only through whether it is absent, holds exactly the missing pieces,
         or holds some other number. So the smallest, the largest and the exact pack stand for all.
         """
-        health = materialize(self.health())
-        usual = F.array(F.when(F.col("has_unshelved"), 0), "smallest_pack", "largest_pack")
+        stored = self._store(_counted)
+        packs = F.array(F.when(F.col("has_unshelved"), 0), "smallest_pack", "largest_pack", "exact_pack")
         action = recommend_action(F.col("kit_health"), F.col("pieces_missing"), F.col("pack"), F.col("hold_reason"))
         return (
-            health.withColumn("pack", F.explode(usual))
+            _with_exact_pack(self._health_from(stored, stored.contents), stored)
+            .withColumn("pack", F.explode(packs))
             .where(F.isnotnull("pack"))
-            .unionByName(self._with_exact_pack(health))
             .withColumns(
                 {
                     "potential_action_on_kit": action,
@@ -90,22 +91,22 @@ class Reconciliation:
 
     def lines(self) -> DataFrame:
         """The reconciled lines themselves, each with its kit's totals and health."""
-        contents = materialize(self._stored.contents)
-        return self._spell_out(self._health_from(contents), self._stored.bills, contents)
+        stored = self._store(lambda contents: contents)
+        return _spell_out(self._health_from(stored, _counted(stored.contents)), stored)
 
     def component_detail(self) -> DataFrame:
         """The reconciled lines with each lot's tags folded into one sorted list, and names spelled out."""
-        contents = materialize(self._stored.contents)
+        stored = self._store(lambda contents: contents)
         lots = (
-            contents.fillna(0, "component_qty_in_kit")
+            stored.contents.fillna(0, "component_qty_in_kit")
             .groupBy(*_IN_KIT, "component_lot_number", "component_qty_in_kit")
             .agg(F.sort_array(F.collect_list("tag_number")).alias("tags"))
             .withColumn("tags", F.when(F.size("tags") > 0, F.array_join("tags", ",")))
         )
         notes = self._warehouse.stock.where(is_kit()).selectExpr("id AS kit_stock_id", "hold_note").dropna()
-        health = self._health_from(contents).join(notes, "kit_stock_id", "left")
-        bills = inventory.bill_lines(self._warehouse, self._stored.products)
-        return self._spell_out(health, bills, lots).withColumns(
+        health = self._health_from(stored, _counted(stored.contents)).join(notes, "kit_stock_id", "left")
+        described = inventory.bill_lines(self._warehouse, self._products)
+        return _spell_out(health, _Stored(described, stored.packs, lots)).withColumns(
             {
                 "kit_name": labels.kit_name(F.col(NUMBER), F.col(SERIAL)),
                 "total_pieces_in_kit": F.col("line_count") - F.col("pieces_missing"),
@@ -114,78 +115,80 @@ class Reconciliation:
         )
 
     @cached_property
-    def _stored(self) -> _Stored:
-        warehouse, config, scope = self._warehouse, self._config, self._scope
-        # The units are the rows in scope. The other kits of their numbers say which products lend their bills.
-        is_unit = F.isnotnull(SERIAL)
-        numbered = with_serial(inventory.numbered_rows(warehouse, scope), warehouse, scope, "left")
-        wanted = numbered.where(is_unit | is_kit())
-        rows, unit_count = materialize_counted(
-            inventory.as_units(wanted, warehouse, config, "product_id", "stock_type", "inventory_type"), is_unit
-        )
-        units = rows.where(is_unit).drop("product_id", "stock_type", "inventory_type")
-        kits, products = units.where("is_site_kit"), inventory.kit_products(rows, config)
+    def _numbered(self) -> tuple[DataFrame, int]:
+        """The stored rows of the numbers in scope, with their bins and transfers, and how many of them are units.
+
+        Units have a serial in scope too. The other rows are kits, which say what products lend their bills.
+        """
+        warehouse, config, is_unit = self._warehouse, self._config, F.isnotnull(SERIAL)
+        rows = with_serial(inventory.numbered_rows(warehouse, self._scope), warehouse, self._scope, "left")
+        placed = inventory.as_units(rows.where(is_unit | is_kit()), warehouse, config, *_KIND)
+        supplied = spread_join(placed, inventory.transfers_by_serial(warehouse, config), _AT_SERIAL, "left")
+        return materialize_counted(supplied.fillna(0, "number_of_transfers_in"), is_unit)
+
+    @cached_property
+    def _products(self) -> DataFrame:
+        return inventory.kit_products(self._numbered[0], self._config)
+
+    @cached_property
+    def _units(self) -> DataFrame:
+        return self._numbered[0].where(F.isnotnull(SERIAL)).drop(*_KIND)
+
+    @cached_property
+    def _kits(self) -> DataFrame:
+        return self._units.where("is_site_kit")
+
+    def _store(self, reduced: Callable[[DataFrame], DataFrame]) -> _Stored:
+        """Write the extracts, of which the tagged contents are first ``reduced`` to what the caller needs."""
+        warehouse, products, (_, unit_count) = self._warehouse, self._products, self._numbered
 
         def bills() -> DataFrame:
             columns = [NUMBER, *_BILL_PART, "component_product_id", "component_edi_number", "required_quantity"]
-            return materialize(inventory.bill_lines(warehouse, products).select(columns).distinct())
+            return inventory.bill_lines(warehouse, products).select(columns).distinct()
 
         def packs() -> DataFrame:
             listed = warehouse.product_component.withColumnRenamed("product_id", "kit_product_id")
-            shelved = inventory.shelf_rows(warehouse, config.site).selectExpr(
+            shelved = inventory.shelf_rows(warehouse, self._config.site).selectExpr(
                 "location_id",
                 "product_id AS component_product_id",
                 "quantity_available AS component_qty_on_shelf",
                 "component_bin",
             )
-            if scope.numbers is not None:
+            if self._scope.numbers is not None:
                 needed = spread_join(listed, products, "kit_product_id", "left_semi")
                 shelved = keep_matching(shelved, needed, "component_product_id")
             # Packs of equal size under one bin label count once.
-            return materialize(shelved.distinct())
+            return shelved.distinct()
 
         def contents() -> DataFrame:
-            ids = units.select("kit_stock_id")
+            ids = self._units.select("kit_stock_id")
             thinned = warehouse.with_tables(
                 stock=thin_out(warehouse.stock, "container_id", ids, unit_count),
                 rfid_tag=thin_out(warehouse.rfid_tag, "last_known_container_id", ids, unit_count),
             )
-            tagged = inventory.tagged_contents(thinned, config, units)
-            return tagged.selectExpr(
-                *_IN_KIT, "component_lot_number", "tag_number", "quantity AS component_qty_in_kit"
-            ).distinct()
-
-        def transfers() -> DataFrame:
-            serials = kits.select("kit_serial_id")
-            addressed = thin_out(warehouse.stock_transfer, "to_kit_serial_id", serials, unit_count)
-            return inventory.inbound_transfer_counts(warehouse.with_tables(stock_transfer=addressed), config)
+            columns = [*_IN_KIT, "component_lot_number", "tag_number", "quantity AS component_qty_in_kit"]
+            return reduced(inventory.tagged_contents(thinned, self._config, self._units).selectExpr(columns).distinct())
 
-        return _Stored(kits, products, *together(rows.sparkSession, bills, packs, contents, transfers))
+        return _Stored(*side_by_side(products.sparkSession, lambda plan: materialize(plan()), [bills, packs, contents]))
 
-    def _health_from(self, contents: DataFrame) -> DataFrame:
+    def _health_from(self, stored: _Stored, in_kit: DataFrame) -> DataFrame:
         health = classify_health(
             missing=F.col("pieces_missing"),
             lines=F.col("line_count"),
             transfers=F.col("number_of_transfers_in"),
             in_assembly=F.col("kit_bin") == self._config.assembly_bin,
         )
-        supplied = spread_join(self._stored.kits, self._stored.transfers, ["location_id", "kit_serial_id"], "left")
-        return (
-            spread_join(supplied, self._totals(contents), IDENTITY)
-            .fillna(0, "number_of_transfers_in")
-            .withColumn("kit_health", health)
-        )
+        return spread_join(self._kits, self._totals(stored, in_kit), IDENTITY).withColumn("kit_health", health)
 
-    def _totals(self, contents: DataFrame) -> DataFrame:
+    def _totals(self, stored: _Stored, in_kit: DataFrame) -> DataFrame:
         """``line_count``, ``pieces_missing`` and the range of pack sizes, per identity and part of a bill."""
-        bookings = self._stored.kits.groupBy(IDENTITY).agg(F.count("*").alias("bookings"))
-        in_kit = contents.groupBy(_IN_KIT).agg(F.count("*").alias("tags"), F.sum("component_qty_in_kit").alias("held"))
-        on_shelf = self._stored.packs.groupBy(_ON_SHELF).agg(
+        bookings = self._kits.groupBy(IDENTITY).agg(F.count("*").alias("bookings"))
+        on_shelf = stored.packs.groupBy(_ON_SHELF).agg(
             F.count("*").alias("packs"),
             F.min("component_qty_on_shelf").alias("smallest_pack"),
             F.max("component_qty_on_shelf").alias("largest_pack"),
         )
-        expected = spread_join(bookings, self._stored.bills, NUMBER)
+        expected = spread_join(bookings, stored.bills, NUMBER)
         counted = spread_join(expected.join(in_kit, _IN_KIT, "left"), on_shelf, _ON_SHELF, "left")
 
         # A bill line stands once per tag, and all of those again for each pack and each booking of the kit.
@@ -206,20 +209,31 @@ class Reconciliation:
             }
         ).drop("lines", "missing")
 
-    def _with_exact_pack(self, health: DataFrame) -> DataFrame:
-        """The rows for which a ``pack`` between the smallest and the largest holds just the missing pieces."""
-        asking = health.where("smallest_pack < pieces_missing AND pieces_missing < largest_pack")
-        probes = spread_join(asking, self._stored.bills.select(*_BILL_PART, "component_product_id"), _BILL_PART)
-        sizes = self._stored.packs.withColumnRenamed("component_qty_on_shelf", "pieces_missing")
-        found = keep_matching(probes, sizes, [*_ON_SHELF, "pieces_missing"])
-        return found.drop("component_product_id").withColumn("pack", F.col("pieces_missing"))
-
-    def _spell_out(self, health: DataFrame, bills: DataFrame, contents: DataFrame) -> DataFrame:
-        """Each kit's bill lines, times the matching rows of ``contents``, times the shelf packs."""
-        expected = materialize(spread_join(health, bills.drop(NUMBER), _BILL_PART))
-        filled = materialize(_times_matching(expected, contents, _IN_KIT))
-        lines = _times_matching(filled, self._stored.packs, _ON_SHELF)
-        return lines.fillna(0, ["component_qty_in_kit", "component_qty_on_shelf"])
+
+def _counted(contents: DataFrame) -> DataFrame:
+    """The ``tags`` and the pieces that they say are ``held``, per kit and component."""
+    return contents.groupBy(_IN_KIT).agg(F.count("*").alias("tags"), F.sum("component_qty_in_kit").alias("held"))
+
+
+def _with_exact_pack(health: DataFrame, stored: _Stored) -> DataFrame:
+    """Add ``exact_pack``, a size that equals the missing pieces, repeating a row for each component that may have it.
+
+    Only the rows whose missing pieces lie between their smallest and largest pack need to ask.
+    """
+    asking = health.withColumn("asks", F.expr("smallest_pack < pieces_missing AND pieces_missing < largest_pack"))
+    components = stored.bills.selectExpr(*_BILL_PART, "true AS asks", "component_product_id")
+    sizes = stored.packs.selectExpr(*_ON_SHELF, "component_qty_on_shelf AS pieces_missing").distinct()
+    probes = spread_join(asking, components, [*_BILL_PART, "asks"], "left")
+    exact = sizes.withColumn("exact_pack", F.col("pieces_missing"))
+    return spread_join(probes, exact, [*_ON_SHELF, "pieces_missing"], "left")
+
+
+def _spell_out(health: DataFrame, stored: _Stored) -> DataFrame:
+    """Each kit's bill lines, times the matching contents, times the shelf packs."""
+    expected = materialize(spread_join(health, stored.bills.drop(NUMBER), _BILL_PART))
+    filled = materialize(_times_matching(expected, stored.contents, _IN_KIT))
+    lines = _times_matching(filled, stored.packs, _ON_SHELF)
+    return lines.fillna(0, ["component_qty_in_kit", "component_qty_on_shelf"])
 
 
 def _times_matching(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:

@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from kitwright.operators import status
 from kitwright.operators.changes import overlay
+from kitwright.operators.status import Reconciliation
 from kitwright.operators.watchlist import Scope
 from kitwright.plans.extract import Extract, store_stock_differences
 from tests.support import CONFIG, bag, frame, kit, pack, warehouse_of, watchlist_of
@@ -49,11 +50,11 @@ def test_each_site_has_a_folder_and_all_other_rows_share_one(landed):
 def test_a_run_for_one_site_prunes_every_scan_that_is_bound_to_it(landed, monkeypatch):
     _, source, copy = landed
     scope, planned = Scope.of(watchlist_of(copy.stock.sparkSession, (A, 1), (A, 3))), []
-    expected = bag(status.Reconciliation(source, scope, CONFIG).status())
-    store = status.materialize
-    monkeypatch.setattr(status, "materialize", lambda rows: planned.append(rows) or store(rows))
+    expected = bag(Reconciliation(source, scope, CONFIG).status())
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda it, path: planned.append(it._df) or write(it, path))
 
-    assert bag(status.Reconciliation(copy, scope, CONFIG).status()) == expected
+    assert bag(Reconciliation(copy, scope, CONFIG).status()) == expected
 
     plans = "\n".join(rows._jdf.queryExecution().executedPlan().toString() for rows in planned)
     scans = re.findall(r"FileScan .*/(\w+)/data/.*PartitionFilters: \[(.*?)\], .*EqualTo\(location_id,370\)", plans)
