@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from functools import lru_cache
 from itertools import compress
 
-from kitwright.llm.blocks import BOX_TAGS, Block, Element
+from kitwright.llm.blocks import BOX_TAGS, HEADING_TAGS, Block, Element
 
-_NEUTRAL_PARTS = frozenset(["content", "header"])
-_SUBHEADINGS = frozenset(["h2", "h3", "h4", "h5", "h6"])
+NEUTRAL_PARTS = frozenset(["content", "header"])
+_SUBHEADINGS = HEADING_TAGS - {"h1"}
 _PROSE_CHARS = 60
 _SENTENCE_ENDS = ".!?…。\"”»"
 
@@ -32,7 +32,7 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     # Names around both the most prose and the h1 above it say nothing, as in a wrapper "sidebar-layout".
     fullest = _fullest_box(blocks, boxes, [1] * len(blocks))
     titles = [at for at in range(fullest.blocks.stop) if blocks[at].element.tag == "h1"]
-    neutral = _NEUTRAL_PARTS | _widened(fullest, titles[-1]).parts if titles else _NEUTRAL_PARTS
+    neutral = NEUTRAL_PARTS | _widened(fullest, titles[-1]).parts if titles else NEUTRAL_PARTS
     is_neutral = [block.element.parts <= neutral for block in blocks]
     is_plain = [own or block.element.part == "content" for own, block in zip(is_neutral, blocks)]
     core = _fullest_box(blocks, boxes, [10 ** (own + plain) for own, plain in zip(is_neutral, is_plain)])
@@ -52,7 +52,7 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
         side = "is" if at == headline else "before" if at < headline else "after"
         near_core, near_lead = _relation(at, box, core), _relation(at, box, boxes[lead])
         own_parts = element.parts - story.parts
-        part = "" if element.part in neutral and element.part not in _NEUTRAL_PARTS else element.part
+        part = "" if element.part in neutral and element.part not in NEUTRAL_PARTS else element.part
         features.append(
             [
                 *_ancestor_features(element.tag, element.tags, part, own_parts),
@@ -61,7 +61,7 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
                 f"leads to links:{leads_to_links[at] and at + 1 in box.blocks}:{element.tag in _SUBHEADINGS}",
                 f"repeated box:{openings.get(box)}",
                 f"sentence:{text[-1] in _SENTENCE_ENDS}:{element.tag}",
-                f"cue:{length < 9 and bool(_CUES.search(text.lower()))}",
+                f"cue:{has_cue(text)}",
                 f"headline:{side}:{has_title}",
                 f"titled story:{has_title}:{at in story.blocks}",
                 f"story:{at in story.blocks}:{story.box is None}:{side}",
@@ -72,20 +72,38 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
                 f"lead:{near_lead}",
                 f"core and lead:{near_core}:{near_lead}",
                 f"like lead:{element.path == blocks[lead].element.path}",
-                f"article:{has_article}:{'article' in element.tags}:{own_parts <= _NEUTRAL_PARTS}",
-                f"content:{has_content}:{'content' in element.parts}:{own_parts <= _NEUTRAL_PARTS}",
+                f"article:{has_article}:{'article' in element.tags}:{own_parts <= NEUTRAL_PARTS}",
+                f"content:{has_content}:{'content' in element.parts}:{own_parts <= NEUTRAL_PARTS}",
             ]
         )
     return features
 
 
+def has_cue(text: str) -> bool:
+    """Whether a short text holds a phrase that is typical of an article's surroundings."""
+    return len(text) < 256 and bool(_CUES.search(text.lower()))
+
+
+def opening(block: Block) -> str:
+    """Whether a box that starts with this block opens with a ``heading``, a short ``label`` or ``prose``."""
+    text, _, element = block
+    is_label = len(text) < _PROSE_CHARS and text[-1] not in _SENTENCE_ENDS
+    return "heading" if element.tag in _SUBHEADINGS else "label" if is_label and element.tag != "h1" else "prose"
+
+
+def title_of(blocks: Sequence[Block]) -> int:
+    """The number of the headline's block, going by the text alone and not by any name."""
+    everything = [True] * len(blocks)
+    return _headline(blocks, everything, _fullest_box(blocks, [_box(block.element) for block in blocks], everything))
+
+
 @lru_cache(4096)
 def _ancestor_features(tag: str, tags: frozenset[str], part: str, parts: frozenset[str]) -> tuple[str, ...]:
     return (
         f"tag:{tag}",
         f"part:{part}",
         f"tag and part:{tag}:{part}",
-        f"set apart:{not parts <= _NEUTRAL_PARTS}",
+        f"set apart:{not parts <= NEUTRAL_PARTS}",
         *sorted(f"in tag:{name}" for name in tags),
         *sorted(f"in part:{name}" for name in parts),
     )
@@ -101,13 +119,8 @@ def _box(element: Element) -> Element:
 
 def _repeated_openings(blocks: Sequence[Block], boxes: Sequence[Element]) -> dict[Element, str]:
     """How each box opens that has a like sibling: sections do so with a heading, and comments with a short label."""
-
-    def opening(box: Element) -> str:
-        text, _, element = blocks[box.blocks.start]
-        is_label = len(text) < _PROSE_CHARS and text[-1] not in _SENTENCE_ENDS
-        return "heading" if element.tag in _SUBHEADINGS else "label" if is_label and element.tag != "h1" else "prose"
-
-    kinds = {box: (opening(box), box.path, box.box) for box in set(boxes)}
+    firsts = {box: blocks[box.blocks.start] for box in boxes}
+    kinds = {box: (opening(first), first.element.path, box.path, box.box) for box, first in firsts.items()}
     siblings = Counter(kinds.values())
     return {box: kind[0] for box, kind in kinds.items() if siblings[kind] > 1}
 

@@ -9,14 +9,17 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import filterfalse
 from typing import NamedTuple
 
 # The HTML elements by the way they are displayed.
 BOX_TAGS = frozenset("article aside center dialog div footer form header li main nav section td".split())
-_BLOCK_TAGS = BOX_TAGS | frozenset(
-    "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend "
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCK_TAGS = BOX_TAGS | HEADING_TAGS | frozenset(
+    "address blockquote caption dd details dl dt fieldset figcaption figure hgroup hr legend "
     "menu ol p pre search summary table tbody tfoot th thead tr ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -91,6 +94,24 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
+class Name(NamedTuple):
+    """How an element is named as a ``part`` of a page.
+
+    Attributes:
+        source: ``tag``, ``role``, ``class`` or ``id``.
+        word: Which of the name's ``words`` names the part.
+        is_exact: Whether the other words only name parts too, as in "comment-list" but not in "side-effects".
+        is_also_content: Whether any of the element's names is also one for the article.
+    """
+
+    part: str
+    source: str
+    word: str
+    words: tuple[str, ...]
+    is_exact: bool
+    is_also_content: bool
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     """A block-level element.
@@ -104,12 +125,19 @@ class Element:
     """
 
     tag: str
-    box: Element | None
-    tags: frozenset[str]
-    parts: frozenset[str]
-    part: str
-    path: int
-    blocks: range
+    name: Name | None = None
+    parent: Element | None = field(default=None, repr=False)
+    box: Element | None = field(default=None, repr=False)
+    tags: frozenset[str] = frozenset()
+    parts: frozenset[str] = frozenset()
+    part: str = ""
+    path: int = 0
+    blocks: range = range(0)
+
+    def take_part(self, part: str) -> None:
+        """Become this part of the page within the parent's parts, or with the empty string, only belong to those."""
+        self.parts = _including(self.parent.parts, part) if part else self.parent.parts
+        self.part = part or self.parent.part
 
 
 class Block(NamedTuple):
@@ -120,6 +148,21 @@ class Block(NamedTuple):
     element: Element
 
 
+class Page(NamedTuple):
+    """A page's blocks and its block-level elements, both in the order in which they start."""
+
+    blocks: list[Block]
+    elements: list[Element]
+
+    def ignore_names(self, misnamed: Collection[Element]) -> None:
+        """Work out all the elements' parts again, as if these were named as the article or not at all."""
+        for element in self.elements[1:] if misnamed else []:
+            if element in misnamed:
+                element.take_part("content" if element.name.is_also_content else "")
+            else:
+                element.take_part(element.name.part if element.name else "")
+
+
 class _Open(NamedTuple):
     """An open tag of any kind, with the block-level element that it is or lies in, and that element's depth."""
 
@@ -127,11 +170,16 @@ class _Open(NamedTuple):
     element: Element
     element_depth: int
     is_hidden: bool
-    is_link: bool
+    link: str | None
 
 
 def leaf_blocks(page: str) -> list[Block]:
     """The page's blocks in order, without scripts, styles, form controls and hidden elements."""
+    return parse_page(page).blocks
+
+
+def parse_page(page: str) -> Page:
+    """``leaf_blocks`` together with the elements, all of whose names are taken at their word."""
     reader = _Reader()
     for token in _TOKEN.finditer(page):
         text, _, slash, tag, attributes = token.groups()
@@ -147,8 +195,8 @@ def leaf_blocks(page: str) -> list[Block]:
 
 class _Reader:
     def __init__(self) -> None:
-        page = Element("body", None, frozenset(), frozenset(), "", 0, range(0))
-        self._open = [_Open("body", page, 0, False, False)]
+        self._elements = [Element("body")]
+        self._open = [_Open("body", self._elements[0], 0, False, None)]
         self._depths: dict[str, list[int]] = defaultdict(list, body=[0])
         self._paths: dict[tuple[int, str, str], int] = {}
         self._blocks: list[Block] = []
@@ -163,16 +211,17 @@ class _Reader:
             # Python refuses numbers of thousands of digits, and eight are enough to be out of range.
             text = html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
         self._texts.append(text)
-        if inner.is_link:
+        # A heading that points to an anchor offers its own address, and leads nowhere.
+        if inner.link is not None and not (inner.element.tag in HEADING_TAGS and "#" in inner.link[:-1]):
             self._link_chars += len(text.strip())
 
     def start(self, tag: str, attributes: str) -> None:
-        part, classes, hides, links, is_closed = _meaning(tag, "" if tag in _VOID_TAGS else attributes)
+        name, classes, hides, href, is_closed = _meaning(tag, "" if tag in _VOID_TAGS else attributes)
         if tag in _IMPLIED_ENDS:
             ended, afresh = map(self._innermost, _IMPLIED_ENDS[tag])
             if ended > afresh:
                 self.end(self._open[ended].tag)
-        is_block = tag in _BLOCK_TAGS or self._stands_alone(tag, part)
+        is_block = tag in _BLOCK_TAGS or name and self._stands_alone(tag, name.part)
         if is_block:
             self._end_block()
             if self._open[-1].element.tag == "p" and self._open[-1].tag not in _UNREAD_TAGS:
@@ -182,12 +231,12 @@ class _Reader:
         if is_closed:
             return
 
-        _, element, element_depth, is_hidden, is_link = self._open[-1]
+        _, element, element_depth, is_hidden, link = self._open[-1]
         if is_block:
             shown_as = tag if tag in _BLOCK_TAGS else "div"
-            element, element_depth = self._child(element, shown_as, part, classes), len(self._open)
+            element, element_depth = self._child(element, shown_as, name, classes), len(self._open)
         self._depths[tag].append(len(self._open))
-        self._open.append(_Open(tag, element, element_depth, is_hidden or hides, is_link or links))
+        self._open.append(_Open(tag, element, element_depth, is_hidden or hides, link if href is None else href))
 
     def end(self, tag: str) -> None:
         depths = self._depths[tag]
@@ -197,27 +246,30 @@ class _Reader:
         elif tag == "p":
             self._end_block()
 
-    def finish(self) -> list[Block]:
+    def finish(self) -> Page:
         self._close(0)
-        return self._blocks
+        return Page(self._blocks, self._elements)
 
     def _stands_alone(self, tag: str, part: str) -> bool:
         """Whether a custom or inline element is named as a part of the page and does not start amid running text."""
-        if not (part in _INSERTED_PARTS or part and "-" in tag):
+        if not (part in _INSERTED_PARTS or "-" in tag):
             return False
         parent = self._open[-1].element
         return not self._texts and (parent.tag in BOX_TAGS or parent.box is None)
 
-    def _child(self, parent: Element, tag: str, part: str, classes: str) -> Element:
-        return Element(
+    def _child(self, parent: Element, tag: str, name: Name | None, classes: str) -> Element:
+        child = Element(
             tag,
+            name,
+            parent,
             box=parent if parent.tag in BOX_TAGS or parent.box is None else parent.box,
             tags=_including(parent.tags, tag),
-            parts=_including(parent.parts, part) if part else parent.parts,
-            part=part or parent.part,
             path=self._paths.setdefault((parent.path, tag, classes), len(self._paths) + 1),
             blocks=range(len(self._blocks), len(self._blocks)),
         )
+        child.take_part(name.part if name else "")
+        self._elements.append(child)
+        return child
 
     def _innermost(self, tags: list[str]) -> int:
         return max([depths[-1] for tag in tags if (depths := self._depths[tag])], default=0)
@@ -244,20 +296,27 @@ def _including(names: frozenset[str], name: str) -> frozenset[str]:
     return names | {name}
 
 
-@lru_cache(512)
-def _named_part(names: str) -> str:
-    """The first of ``PART_NAMES`` that a tag's name, classes, id or role name, or else the empty string."""
-    naming = " ".join([name for name in names.split() if not _DESCRIBING_CLASS.fullmatch(name)])
-    named = {_PART_OF.get(word.lower()) for word in _NAME_WORD.findall(naming)}
-    return next((part for part in PART_NAMES if part in named), "")
+def _name_among(names: Mapping[str, str]) -> Name | None:
+    """From an element's names by source, the most exact one for the first of ``PART_NAMES`` that any names."""
+    found = []
+    for source, listed in names.items():
+        for name in filterfalse(_DESCRIBING_CLASS.fullmatch, listed.split()):
+            words = tuple(word.lower() for word in _NAME_WORD.findall(name))
+            is_exact = all(word in _PART_OF or word in _FILLERS for word in words)
+            found += [Name(_PART_OF[word], source, word, words, is_exact, False) for word in words if word in _PART_OF]
+    if not found:
+        return None
+    best = min(found, key=lambda name: (list(PART_NAMES).index(name.part), not name.is_exact))
+    return best._replace(is_also_content=any(name.part == "content" for name in found))
 
 
 @lru_cache(512)
-def _meaning(tag: str, attributes: str) -> tuple[str, str, bool, bool, bool]:
-    """A start tag's part of the page, its classes, and whether it hides its content, links it, or has none."""
+def _meaning(tag: str, attributes: str) -> tuple[Name | None, str, bool, str | None, bool]:
+    """A start tag's name as a part, its classes, whether it hides its content, its link, and whether it is empty."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = values.get("class", "")
-    part = _named_part(" ".join([tag, classes, *[values.get(name, "") for name in ("id", "role", "itemprop")]]))
+    roles = f"{values.get('role', '')} {values.get('itemprop', '')}"
+    name = _name_among({"tag": tag, "role": roles, "class": classes, "id": values.get("id", "")})
     hides = tag in _UNREAD_TAGS or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     is_closed = tag in _VOID_TAGS or attributes[-2:] in ("/", " /", '"/', "'/")
-    return part, classes, hides, tag == "a" and "href" in values, is_closed
+    return name, classes, hides, values.get("href") if tag == "a" else None, is_closed

@@ -2,8 +2,11 @@
 
 A block is before the article, in it, an insert amid it, or after it. With those four labels the chain remembers
 where on the page it is, so that a long reader comment does not pass for the article's next paragraph.
+
+Among a block's features are the names of its ancestors. A second, small model first judges which of those mislead.
 """
 
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 from enum import IntEnum
 from functools import cache
@@ -14,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitwright.llm.block_features import block_features
-from kitwright.llm.blocks import Block, leaf_blocks
+from kitwright.llm.blocks import Block, Page, parse_page
 from kitwright.llm.crf import ChainModel
 from kitwright.llm.frames import named
 from kitwright.llm.layouts import labelled_page
+from kitwright.llm.name_features import name_features, suspects
 from kitwright.llm.tasks import map_values, text_bytes
 
 
@@ -28,9 +32,17 @@ class Label(IntEnum):
     AFTER = 3
 
 
+@dataclass(frozen=True)
+class Extractor:
+    """The model of whether a named element holds article text, if any page had one, and that of the blocks' labels."""
+
+    names: ChainModel | None
+    blocks: ChainModel
+
+
 def train_extractor(
     labelled: DataFrame, html: str = "html", main_text: str = "main_text", max_pages: int = 2_000
-) -> ChainModel:
+) -> Extractor:
     """Fit a model to pages whose main text is known, with one block on each of its lines.
 
     The fit takes a sample of at most ``max_pages`` pages, chosen by a hash, and holds it in memory. Pages with a null
@@ -43,17 +55,18 @@ def train_extractor(
 
 
 @cache
-def starter_extractor(pages: int = 1200) -> ChainModel:
+def starter_extractor(pages: int = 1200) -> Extractor:
     """A model fitted to so many pages of the starter set in ``layouts``."""
     return _fit([labelled_page(seed) for seed in range(pages)])
 
 
-def extract_main_text(pages: DataFrame, model: ChainModel, html: str = "html") -> DataFrame:
+def extract_main_text(pages: DataFrame, model: Extractor, html: str = "html") -> DataFrame:
     """Add ``text``: the blocks of the whole page that the model takes for the article, in order, one on each line.
 
     Character references are decoded, and white space and line breaks inside a block become one space. A page that
     is null, empty or without an article gives the empty text, and faulty markup is read as far as it goes. Rows are
-    independent, so repeated rows get equal texts and an empty table stays empty.
+    independent, so repeated rows get equal texts and an empty table stays empty. A page of any length is taken whole,
+    and a column named ``text`` is replaced.
     """
 
     def extract(values: pa.Array) -> pa.Array:
@@ -62,17 +75,38 @@ def extract_main_text(pages: DataFrame, model: ChainModel, html: str = "html") -
     return pages.withColumn("text", map_values(pages.sparkSession, text_bytes(html), extract, "string"))
 
 
-def main_texts(pages: list[str], model: ChainModel) -> list[str]:
+def main_texts(pages: list[str], model: Extractor) -> list[str]:
     """The main texts of a few pages, as a task computes them."""
-    blocks = [leaf_blocks(page) for page in pages]
-    labels = model.decode([block_features(own) for own in blocks])
-    return ["\n".join([it.text for it in compress(own, found == Label.MAIN)]) for own, found in zip(blocks, labels)]
+    parsed = [parse_page(page) for page in pages]
+    _ignore_misleading_names(parsed, model.names)
+    labels = model.blocks.decode([block_features(page.blocks) for page in parsed])
+    kept = [compress(page.blocks, found == Label.MAIN) for page, found in zip(parsed, labels)]
+    return ["\n".join([block.text for block in blocks]) for blocks in kept]
+
 
+def _ignore_misleading_names(pages: list[Page], model: ChainModel | None) -> None:
+    if model is not None:
+        verdicts = iter(model.decode(_name_chains(pages)))
+        for page in pages:
+            page.ignore_names({element for element, [misleads] in zip(suspects(page), verdicts) if misleads})
 
-def _fit(pages: list[tuple[str, str]]) -> ChainModel:
-    blocks = [leaf_blocks(page) for page, _ in pages]
-    labels = [_labels(own, main_text) for own, (_, main_text) in zip(blocks, pages)]
-    return ChainModel.fit([block_features(own) for own in blocks], labels, len(Label))
+
+def _name_chains(pages: list[Page]) -> list[list[list[str]]]:
+    """A chain of one position for each suspect, on which the random field is a logistic regression."""
+    return [[features] for page in pages for features in name_features(page)]
+
+
+def _fit(labelled: list[tuple[str, str]]) -> Extractor:
+    pages = [parse_page(page) for page, _ in labelled]
+    labels = [_labels(page.blocks, main_text) for page, (_, main_text) in zip(pages, labelled)]
+    misleads = [
+        [Label.MAIN in own[element.blocks.start : element.blocks.stop]]
+        for page, own in zip(pages, labels)
+        for element in suspects(page)
+    ]
+    names = ChainModel.fit(_name_chains(pages), misleads, 2, steps=50) if misleads else None
+    _ignore_misleading_names(pages, names)
+    return Extractor(names, ChainModel.fit([block_features(page.blocks) for page in pages], labels, len(Label)))
 
 
 def _labels(blocks: list[Block], main_text: str) -> list[Label]:

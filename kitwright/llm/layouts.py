@@ -2,7 +2,8 @@
 
 The pages are put together at random from the parts that news sites and blogs commonly have, and filled with
 meaningless words, so that a model can learn only from structure and the shape of the text. A third mark their parts
-with HTML5 tags, a third with telling class names, and a third not at all.
+with HTML5 tags, a third with telling class names, and a third not at all. Any may have sections and wrappers
+of the article whose names sound like other parts.
 """
 
 import random
@@ -35,10 +36,12 @@ class _Page:
         self._chance = chance
         self._marking = chance.choice(["tags", "names", "none"])
         self._is_grid = self._marking == "none" and chance.random() < 0.3
-        self._paragraph_tag = "div" if self._marking != "tags" and chance.random() < 0.2 else "p"
+        self._paragraph_tag = "div" if self._marking != "tags" and chance.random() < 0.25 else "p"
+        # Many articles are nothing but a title and paragraphs.
+        self._is_plain = chance.random() < (0.5 if self._paragraph_tag == "div" else 0.1)
         self._longest_paragraph = chance.choice([8, 30, 60, 120])
         self._vocabulary = ["".join(chance.choices(ascii_lowercase, k=chance.randint(2, 9))) for _ in range(60)]
-        self._classes: dict[str, str] = {}
+        self._namings: dict[str, str] = {}
 
     def html(self) -> str:
         if self._chance.random() < 0.06:
@@ -67,17 +70,71 @@ class _Page:
         head += self._some(0.25, self._byline)
         if head and self._marking != "none" and chance.random() < 0.25:
             head = self._part("header", head)
-        if chance.random() < 0.2:
+        if self._is_plain:
+            return self._part("content", head + "".join(self._paragraph() for _ in range(chance.randint(1, 6))))
+        if chance.random() < 0.1:
+            wrapper = self._misnamed_wrapper()
+            head = wrapper.format(head) if chance.random() < 0.3 else head
+            body = "".join(wrapper.format(self._passage(4)) for _ in range(chance.choice([1, 1, 2, 4])))
+        elif chance.random() < 0.2:
             chunks = [self._part("", self._passage(3), "chunk") for _ in range(chance.randint(2, 4))]
             body = "".join(chunk + self._some(0.25, self._insert) for chunk in chunks)
         else:
             body = self._passage(chance.choice([0, 3, 8, 14]))
+        body += self._some(0.25, self._sections) + self._some(0.12, self._misnamed_rest)
         if chance.random() < 0.35:
             body = self._part(chance.choice(["content", ""]), body, "body")
-        body += self._some(0.12, self._extra, self._footer, self._comments)
+        body += self._some(0.12, self._extra, self._footer, self._comments, self._titled_box)
         before, inside = (head, body) if chance.random() < 0.1 else ("", head + body)
         return before + (f"<article>{inside}</article>" if self._marking == "tags" else self._part("content", inside))
 
+    def _sections(self) -> str:
+        """Sections or headings that are named for their subjects, some of which have a word in common with a part."""
+        chance = self._chance
+        tag = chance.choice(["section", "section", "div", "h2"])
+        attribute = chance.choice(["id"] * 6 + ["class"])
+        sections = []
+        for _ in range(chance.randint(1, 3)):
+            name = self._loose(self._part_word() if chance.random() < 0.7 else "notes")
+            title = name.replace("-", " ").capitalize() if chance.random() < 0.6 else self._text(1, 5, 0)
+            own = self._linked_heading("h2", title) + self._paragraph() + self._some(0.5, lambda: self._passage(2))
+            start = f'<{tag} {attribute}="{name}">'
+            sections.append(own.replace("<h2>", start, 1) if tag == "h2" else f"{start}{own}</{tag}>")
+        return "".join(sections) + self._some(0.3, self._paragraph)
+
+    def _misnamed_rest(self) -> str:
+        """The paragraphs behind a fold or a paywall, which are named for that together or one by one."""
+        chance = self._chance
+        gate = chance.choice(["paywall", "paywall", self._loose(self._part_word("notice", "form", "extra"))])
+        naming = chance.choice([f'class="{gate}"', f'class="{gate}"', f'id="more-{chance.randrange(999)}"'])
+        paragraphs = "".join(self._main("p", self._text(8, 60, 0.95)) for _ in range(chance.randint(1, 4)))
+        if chance.random() < 0.4:
+            return paragraphs.replace("<p>", f"<p {naming}>")
+        return f"<div {naming}>{paragraphs}{self._some(0.4, lambda: self._passage(4))}</div>"
+
+    def _misnamed_wrapper(self) -> str:
+        """The boxes that a page builder puts around each piece of the article."""
+        word = self._chance.choice(["widget", self._part_word("sidebar", "extra", "footer", "byline", "notice")])
+        depth = self._chance.randint(1, 2)
+        return "".join(f'<div class="{self._loose(word)}">' for _ in range(depth)) + "{}" + "</div>" * depth
+
+    def _titled_box(self) -> str:
+        """A part that looks like a section, and is known only by its name."""
+        part = self._chance.choice(["advert", "byline", "comment", "extra", "form", "notice", "sidebar"])
+        prose = "".join(f"<p>{self._phrased(part, 40)}</p>" for _ in range(self._chance.randint(1, 2)))
+        return "" if self._marking == "none" else self._part(part, self._heading(part) + prose, "box", 1)
+
+    def _part_word(self, *parts: str) -> str:
+        return self._chance.choice(PART_NAMES[self._chance.choice(parts or list(PART_NAMES))].split())
+
+    def _loose(self, word: str) -> str:
+        words = [word, *self._chance.choices(self._vocabulary, k=self._chance.choice([1, 1, 2]))]
+        return "-".join(self._chance.sample(words, len(words)))
+
+    def _linked_heading(self, tag: str, text: str) -> str:
+        heading = self._main(tag, text)
+        return f'<{tag}><a href="#here">{text}</a></{tag}>' if self._chance.random() < 0.15 else heading
+
     def _passage(self, most: int) -> str:
         kinds = [self._paragraph, self._subheading, self._list, self._quote, self._table, self._insert]
         chosen = self._chance.choices(kinds, [20, 3, 2, 2, 1, 2], k=self._chance.randint(0, most))
@@ -113,7 +170,7 @@ class _Page:
 
     def _insert(self) -> str:
         unmarked = [self._extra, self._form, lambda: self._part("advert", self._link(self._text(2, 12, 0.5)))]
-        marked = [self._advert, self._advert, self._sidebar, self._notice]
+        marked = [self._advert, self._advert, self._sidebar, self._notice, self._titled_box]
         return self._chance.choice(unmarked if self._marking == "none" else unmarked + marked)()
 
     def _header(self) -> str:
@@ -171,17 +228,21 @@ class _Page:
     def _footer(self) -> str:
         return self._part("footer", self._some(0.4, lambda: self._links(3)) + self._prose("footer", 30))
 
-    def _part(self, part: str, content: str, role: str = "") -> str:
-        """Wrap a part in the page's manner. Parts of one kind and role get the same class throughout."""
+    def _part(self, part: str, content: str, role: str = "", named_share: float = 0.93) -> str:
+        """Wrap a part in the page's manner. Parts of one kind and role get the same name throughout."""
         chance = self._chance
         if self._marking == "tags" and part in _TAG_OF_PART:
             return f"<{_TAG_OF_PART[part]}>{content}</{_TAG_OF_PART[part]}>"
         if self._is_grid and part in ("content", "footer") and chance.random() < 0.7:
             return content
-        is_named = part and self._marking != "none" and chance.random() < 0.93
-        name = chance.choice(PART_NAMES[part].split() if is_named else ["", *[f"c{len(self._classes)}"] * 2])
+        if part and self._marking != "none" and chance.random() < named_share:
+            name = self._part_word(part)
+            name = self._loose(name) if chance.random() < 0.25 else name
+            naming = f'{chance.choice(["class"] * 4 + ["id"])}="{name}"'
+        else:
+            naming = chance.choice(["", *[f'class="c{len(self._namings)}"'] * 2])
         tag = "section" if self._marking == "tags" and chance.random() < 0.3 else "div"
-        return f'<{tag} class="{self._classes.setdefault(part + role, name)}">{content}</{tag}>'
+        return f"<{tag} {self._namings.setdefault(part + role, naming)}>{content}</{tag}>"
 
     def _main(self, tag: str, text: str) -> str:
         self.main_blocks.append(text)

@@ -14,6 +14,7 @@ from kitwright.llm.blocks import leaf_blocks
 from kitwright.llm.extraction import extract_main_text, main_texts, starter_extractor, train_extractor
 from kitwright.llm.layouts import labelled_page
 from tests.llm.corpus import keeps_own_columns, with_clashing_columns
+from tests.llm.unseen_pages import TEMPLATES, unseen_page
 from tests.support import bag, frame
 
 TITLE = "The harbour reopens"
@@ -132,6 +133,40 @@ def test_handwritten_pages_give_just_their_article(model, layout):
     assert main_texts([LAYOUTS[layout]], model) == [f"{TITLE}\n{FIRST}\n{SECOND}\nIt was time."]
 
 
+SUBJECTS = "side-effects social-impact legal-status binary-search related-work popular-culture rail-transport".split()
+WRAPPERS = ['class="elementor-widget-container"', 'id="more-123"', 'class="paywall"']
+SURROUNDINGS = f"""<div class="ad-slot"><p>Boats at half price, only this week and only here.</p></div>
+    <section id="comments"><h2>Comments</h2><p>{OPINION}</p></section>"""
+
+
+@pytest.mark.parametrize("surroundings", ["", SURROUNDINGS], ids=["alone", "amid others"])
+@pytest.mark.parametrize(
+    "body",
+    [
+        *[
+            f'<p>{FIRST}</p><section id="{subject}"><h2>{heading}</h2><p>{SECOND}</p></section>{end}'
+            for subject in [*SUBJECTS, "release-date", "history"]
+            for heading, end in [(subject.replace("-", " ").title(), ""), ("What comes next", "<p>It was time.</p>")]
+        ],
+        *[f"<div {naming}><p>{FIRST}</p><p>{SECOND}</p></div>" for naming in WRAPPERS],
+        *[f"<p>{FIRST}</p><div {naming}><p>{SECOND}</p><p>It was time.</p></div>" for naming in WRAPPERS[1:]],
+        *[f"<p>{FIRST}</p><p {naming}>{SECOND}</p>" for naming in WRAPPERS[1:]],
+        f'<p>{FIRST}</p><h2><a href="#cost">What it cost</a></h2><p>{SECOND}</p>',
+    ],
+    ids=lambda body: re.search('"(.*?)"', body)[1],
+)
+def test_misleading_names_inside_an_article_drop_nothing_while_true_ones_still_do(model, body, surroundings):
+    page = f"<nav>{LINKS}</nav><article><h1>{TITLE}</h1>{body}{surroundings}</article><footer>Coast Post</footer>"
+
+    assert main_texts([page], model) == ["\n".join([TITLE, *[block.text for block in leaf_blocks(body)]])]
+
+
+def test_pages_in_styles_that_the_model_has_never_seen(model):
+    pages = [unseen_page(name, seed) for name in TEMPLATES for seed in range(25)]
+
+    assert block_accuracy(model, [(page, "\n".join(blocks)) for page, blocks in pages]) >= 0.95
+
+
 def test_held_out_starter_pages(model):
     assert block_accuracy(model, [labelled_page(seed) for seed in range(10_000, 10_300)]) >= 0.97
 
