@@ -24,12 +24,11 @@ class Reprints:
     """What tells a reprint of an article that many sites carry from a page that has boilerplate around its own text.
 
     Attributes:
-        share: Widespread lines make up more than this share of a reprint's bytes.
-        min_bytes: They also come to at least so many bytes, which a mere notice does not.
+        share: Widespread lines make up more than this share of a reprint's bytes, blank lines aside. An exact
+            copy has nothing else, so it is a reprint however short it is.
     """
 
     share: float = 0.5
-    min_bytes: int = 400
 
 
 def remove_boilerplate(
@@ -46,13 +45,13 @@ def remove_boilerplate(
     Lines end at line feeds, and are compared without the ASCII white space around them. Blank lines always stay,
     and the others stay unchanged and in order. A null text stays null; a text that loses all its lines is empty.
     A null site counts as no site, but its texts are cleaned too. Repeated rows add no site and are cleaned alike.
-    Ids may be null or repeated, and an empty table stays empty.
+    Ids may be null or repeated, a text of any length is taken whole, and an empty table stays empty.
 
     An article that so many sites reprint would thus vanish from the corpus. With ``reprints``, its exact and near
     copies add no site, so they lose only the lines that are widespread without them, and near-duplicate removal can
     then keep one.
 
-    Adds ``n_lines`` and ``n_lines_removed``, which are 0 for a null or empty text.
+    Adds ``n_lines`` and ``n_lines_removed``, which are 0 for a null or empty text and replace columns of those names.
     """
     with lean_scratch():
         lines = materialize(_hashed_lines(docs, id, text, site))
@@ -104,8 +103,7 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12) ->
 
 def _outside_reprints(suspects: DataFrame, reprints: Reprints) -> DataFrame:
     """From the occurrences of widespread lines, those in documents that are no reprints."""
-    shared = F.sum("line_bytes")
-    is_reprint = (shared >= reprints.min_bytes) & (shared > reprints.share * F.min("text_bytes"))
+    is_reprint = F.sum("line_bytes") > reprints.share * F.min("text_bytes")
     judged = suspects.drop("site", "line").distinct().groupBy(DOCUMENT_KEY).agg(is_reprint.alias("is_reprint"))
     return spread_join(suspects, per_document(judged.where("is_reprint")), DOCUMENT_KEY, "left_anti")
 
@@ -113,13 +111,13 @@ def _outside_reprints(suspects: DataFrame, reprints: Reprints) -> DataFrame:
 def _hashed_lines(docs: DataFrame, id: str, text: str, site: str) -> DataFrame:
     """One row per line that is not blank, with a 128-bit hash: 64 bits would collide among 10**11 lines."""
     own = docs.select(*named(site=F.col(site).cast("string"), body=F.col(text), **document_key(id, text)))
-    sized = own.withColumn("text_bytes", F.octet_length("body"))
-    lines = sized.select("*", F.posexplode(F.split("body", "\n")).alias("position", "line"))
-    trimmed = F.btrim("line", F.lit(" \t\r\f\v"))
+    trimmed = own.withColumn("lines", F.transform(F.split("body", "\n"), lambda it: F.btrim(it, F.lit(" \t\r\f\v"))))
+    sized = trimmed.withColumn("text_bytes", F.aggregate("lines", F.lit(0), lambda n, it: n + F.octet_length(it)))
+    lines = sized.select("*", F.posexplode_outer("lines").alias("position", "line")).where(F.col("line") != "")
     # Sketches skip empty strings, but not their hashes.
     site_hash = F.when(F.col("site").isNotNull(), F.xxhash64("site"))
-    hashed = named(line_bytes=F.octet_length("line"), site=site_hash, line=F.unhex(F.md5(trimmed)))
-    return lines.where(trimmed != "").select(*DOCUMENT_KEY, "position", "text_bytes", *hashed)
+    hashed = named(line_bytes=F.octet_length("line"), site=site_hash, line=F.unhex(F.md5("line")))
+    return lines.select(*DOCUMENT_KEY, "position", "text_bytes", *hashed)
 
 
 def _without(lines: Column, positions: Column) -> Column:

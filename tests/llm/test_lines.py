@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from kitwright.llm.lines import Reprints, remove_boilerplate, widespread_lines
@@ -45,6 +47,29 @@ def test_reprints_lose_only_the_lines_that_other_pages_have_too(spark):
     assert {row.text for row in remove_boilerplate(docs, min_sites=3).collect() if row.doc_id == 40} == {""}
 
 
+def test_a_reprint_is_spared_whatever_its_length(spark):
+    texts = ["a", "b\n\n\n \n\nc", "d" * 399, "e" * 400, prose(1, 2000)]
+    rows = [(10 * number + site, text, None, f"site-{site}") for number, text in enumerate(texts) for site in range(10)]
+
+    cleaned = remove_boilerplate(documents(spark, rows), reprints=Reprints())
+
+    assert bag(cleaned.select("doc_id", "text")) == bag([row[:2] for row in rows])
+
+
+def test_the_query_equals_counting_each_lines_sites_in_a_set(spark, corpus, corpus_dir):
+    sites = defaultdict(set)
+    for _, text, _, source in corpus:
+        for line in (text or "").encode().split(b"\n"):
+            sites[line.strip()] |= {source} - {None}
+
+    def cleaned(text):
+        return "\n".join(it for it in text.split("\n") if not it.strip() or len(sites[it.encode().strip()]) < 10)
+
+    found = documents_without_boilerplate(spark, corpus_dir).select("doc_id", "text")
+
+    assert bag(found) == bag([(id, text and cleaned(text)) for id, text, *_ in corpus])
+
+
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     # Line n is on n sites of its own, far more than a small sketch counts without error.
     lines = spark.range(1, 700).select(F.col("id").alias("line"), F.explode(F.sequence(F.lit(1), "id")).alias("n"))
