@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField, TimestampNTZType, TimestampType
 
 from kitwright.distributed.joins import spread_join
-from kitwright.distributed.scratch import lean_scratch, materialize, materialize_measured, release
+from kitwright.distributed.scratch import advance, lean_scratch, materialize, materialize_measured, release
 from kitwright.distributed.sequences import Sequences
 from kitwright.llm.frames import packed, unpacked
 
@@ -28,14 +28,14 @@ def assign_shards(
     shards: int | None = None,
     id: str = "doc_id",
     group: str | None = None,
-    group_share: float = 0.05,
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, which numbers the rows of a shard from 0 in the order of their ids.
 
     Every row gets a slot of its own, repeated ones included. Null and non-finite coordinates sort first and add
     no width, and ties are cut in the order of group and id, so even rows with equal metadata give even shards.
-    A size that is null or below 1 counts as 1. Rows are never cut, so a row far above the target leaves other
-    shards small or empty. An empty table stays empty.
+    A size that is null or below 1 counts as 1. Rows and groups are never cut, so a shard is at most the largest of them
+    above the target. One that exceeds the target counts as a full shard, and the others share the remaining bytes. An
+    empty table stays empty, and columns named like the two results are replaced.
 
     Args:
         dimensions: Columns to split along. Numbers and times are taken as they are, and other values by a hash.
@@ -43,9 +43,7 @@ def assign_shards(
         size: The column with each row's bytes.
         target_bytes: The size to reach. Give either this or ``shards``.
         shards: The number of leaves, for a target of the total bytes divided by it.
-        group: A column whose equal values, unless null, lie at one point and so share a shard.
-        group_share: A median may cut a group only if that is larger than this share of the target and than any
-            single row. Otherwise one large group would make even shards impossible.
+        group: A column whose equal values, unless null, lie at one point and so share a shard, however many.
     """
     if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1 or not dimensions:
         raise ValueError("give at least one dimension, and either a positive target_bytes or a positive shards")
@@ -61,15 +59,12 @@ def assign_shards(
     )
     with lean_scratch():
         widths = {axis: F.max(axis) - F.min(axis) for axis in axes}
-        rows, whole = materialize_measured(rows, bytes=F.sum("size"), largest=F.max("size"), **widths)
+        rows, whole = materialize_measured(rows, bytes=F.sum("size"), **widths)
         total = whole["bytes"] or 1
         shards = shards or math.ceil(total / target_bytes)
-        members = materialize(_with_units(rows, axes, max(whole["largest"] or 1, group_share * total / shards)))
-        units = materialize(
-            members.groupBy("unit")
-            .agg(F.sum("size").alias("size"), *[F.min(name).alias(name) for name in ("group", "id", *axes)])
-            .withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
-        )
+        members = materialize(_with_units(rows, axes))
+        lowest = [F.min(name).alias(name) for name in ("group", "id", *axes)]
+        units = _root_node(members.groupBy("unit").agg(F.sum("size").alias("size"), *lowest), shards, total)
         for _ in range((shards - 1).bit_length()):
             units = _split_nodes(units, {axis: whole[axis] or 1.0 for axis in axes})
         placed = spread_join(members.select("serial", "id", "size", "unit"), units.select("unit", "shard"), "unit")
@@ -92,18 +87,13 @@ def _coordinate(name: str, field: StructField) -> Column:
     return F.when(value.isNotNull(), F.xxhash64(value).cast("double"))
 
 
-def _with_units(rows: DataFrame, axes: Sequence[str], largest_unit: float) -> DataFrame:
+def _with_units(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Put each row at its group's point, and name the ``unit`` that no median may cut: the group, or the row."""
+    lowest = [F.min(name).alias(name) for name in ("serial", *axes)]
     groups = (
         rows.where(F.col("group").isNotNull())
         .groupBy("group")
-        .agg(
-            F.struct(
-                F.count("*").alias("rows"),
-                F.sum("size").alias("size"),
-                *[F.min(name).alias(name) for name in ("serial", *axes)],
-            ).alias("shared")
-        )
+        .agg(F.struct(F.count("*").alias("rows"), *lowest).alias("shared"))
     )
     shared = F.col("shared")
     return spread_join(rows, groups.where(shared["rows"] > 1), "group", "left").select(
@@ -111,11 +101,25 @@ def _with_units(rows: DataFrame, axes: Sequence[str], largest_unit: float) -> Da
         "id",
         "size",
         "group",
-        F.when(shared["size"] <= largest_unit, shared["serial"]).otherwise(F.col("serial")).alias("unit"),
+        F.coalesce(shared["serial"], "serial").alias("unit"),
         *[F.coalesce(shared[axis], axis).alias(axis) for axis in axes],
     )
 
 
+def _root_node(units: DataFrame, shards: int, total: int) -> DataFrame:
+    """The stored units as one node, none of which weighs more than a shard. A heavier one would leave leaves empty."""
+    size, target = F.col("size"), math.ceil(total / shards)
+    node = units.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
+    units, whole = materialize_measured(node, largest=F.max(size))
+    if (whole["largest"] or 0) <= target:
+        return units
+    full, before = 0, -1
+    while before < full < shards:
+        before, (full, rest) = full, units.agg(F.count_if(size > target), F.sum(F.when(size <= target, size))).first()
+        target = math.ceil((rest or 1) / max(shards - full, 1))
+    return advance(units, units.withColumn("size", F.least(size, F.lit(target))))[0]
+
+
 def _split_nodes(units: DataFrame, whole_widths: dict[str, float]) -> DataFrame:
     """Move the stored units one level down. A node is named by its first ``shard`` and its number of ``leaves``."""
     widths = F.array(*[(F.max(axis) - F.min(axis)) / whole for axis, whole in whole_widths.items()])

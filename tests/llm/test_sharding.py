@@ -1,7 +1,9 @@
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import accumulate
 
 import pyarrow.parquet
 import pytest
@@ -40,15 +42,46 @@ def test_nodes_are_cut_at_the_weighted_median_of_their_widest_dimension(scattere
     assert keeps_own_columns(sharded.collect())
 
 
-def test_ties_odd_values_and_one_huge_group_still_give_even_shards(scattered):
+def test_a_huge_group_stays_whole_and_ties_and_odd_values_fill_the_other_shards(scattered):
     rows = [(7, 10, 1.0, 1.0, "huge", date(2024, 1, 1))] * 300 + [(None, None, None, None, None, None)] * 5
     rows += [(id, 10, [math.nan, math.inf, None, 2.0][id % 4], 1.0, f"pair {id // 2}", None) for id in range(200)]
 
     found = assign_shards(frame(scattered, POINTS, rows), ["x", "y", "day"], "size", shards=5, group="kind").collect()
 
     assert len(found) == len(rows) and has_gapless_slots(found)
-    assert sorted(loads(found)) == [0, 1, 2, 3, 4] and all(abs(load - 1001) <= 20 for load in loads(found).values())
-    assert len({(row.kind, row.shard) for row in found if row.kind not in ("huge", None)}) == 100
+    assert len({(row.kind, row.shard) for row in found if row.kind}) == 101
+    assert sorted(loads(found).values()) == pytest.approx([501, 501, 501, 501, 3000], abs=30)
+
+
+def test_rows_with_equal_metadata_still_give_even_shards(scattered):
+    rows = [(7, 10, 1.0, 1.0, None, date(2024, 1, 1))] * 300 + [(id, 10, None, 1.0) for id in range(200)]
+
+    found = assign_shards(frame(scattered, POINTS, rows), ["x", "y", "day"], "size", shards=2, group="kind").collect()
+
+    assert has_gapless_slots(found) and loads(found) == {0: 2500, 1: 2500}
+
+
+def test_the_shards_equal_those_of_a_plain_recursive_tree_of_whole_groups(scattered):
+    chance = random.Random(1)
+    groups = [(chance.random(), chance.random() ** 3, chance.choice([1, 1, 2, 30]), n) for n in range(90)]
+    rows = [(100 * n + copy, 10, x, y, str(n)) for x, y, copies, n in groups for copy in range(copies)]
+
+    def width(node, axis):
+        return max(it[axis] for it in node) - min(it[axis] for it in node)
+
+    def split(node, leaves):
+        if leaves == 1:
+            return [node]
+        axis = max((0, 1), key=lambda axis: width(node, axis) / width(groups, axis))
+        node = sorted(node, key=lambda it: it[axis])
+        ends = list(accumulate(it[2] for it in node))
+        cut = sum((end - it[2] / 2) / ends[-1] < leaves // 2 / leaves for end, it in zip(ends, node))
+        return split(node[:cut], leaves // 2) + split(node[cut:], leaves - leaves // 2)
+
+    found = assign_shards(frame(scattered, POINTS, rows), ["x", "y"], "size", shards=7, group="kind").collect()
+
+    expected = {(str(it[3]), shard) for shard, leaf in enumerate(split(groups, 7)) for it in leaf}
+    assert {(row.kind, row.shard) for row in found} == expected
 
 
 def test_the_sample_gets_sixteen_even_shards_that_keep_equal_texts_together(spark, data_root):
