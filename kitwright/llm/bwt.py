@@ -48,7 +48,7 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.n
 
     Returns:
         The rows in merged order, numbered on from one transform to the next; and the length of the prefix that
-        each is known to share with the row before. That is ``depth`` exactly if they share as many or more.
+        each shares with the row before, up to ``depth``.
     """
     offsets = np.cumsum([0, *map(len, transforms)])
     # The inverse of the last-to-first mapping: from the row of a suffix to that of the suffix one symbol shorter.
@@ -65,8 +65,9 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.n
         return first
 
     block = np.concatenate(transforms)[successor].astype(np.int64)
-    interleave, shared, seen = np.arange(len(block)), np.zeros(len(block), np.int32), 1
+    interleave, passes, seen = np.arange(len(block)), [], 1
     while True:
+        passes.append((seen, block.astype(np.int32)))
         block_bits = int(block.max() | 1).bit_length()
         key, reach = block, seen
         for part in range(1, 63 // block_bits):
@@ -77,11 +78,23 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.n
         refinement = np.argsort(key, kind="stable")
         interleave, key, seen = interleave[refinement], key[refinement], reach
         differs = key[1:] != key[:-1]
-        np.putmask(shared[1:], ~differs, seen)
         if seen == depth or differs.all():
-            return interleave, shared
+            break
         block[interleave[1:]] = np.cumsum(differs)
 
+    # Neighbours that part before the depth are followed along the text, in the strides of ever earlier passes.
+    parted = np.flatnonzero(differs)
+    left, right, common = interleave[parted], interleave[parted + 1], np.zeros(len(parted), np.int32)
+    for stride, block in reversed(passes):
+        equal = np.flatnonzero(block[left] == block[right])
+        while len(equal):
+            left[equal], right[equal] = rows = ahead(stride)[left[equal]], ahead(stride)[right[equal]]
+            common[equal] += stride
+            equal = equal[block[rows[0]] == block[rows[1]]]
+    shared = np.append(0, np.full(len(differs), depth))
+    shared[parted + 1] = common
+    return interleave, shared
+
 
 def repeated_runs(
     strings: Sequence[bytes], copies: np.ndarray, window: int, shard_symbols: int = SHARD_SYMBOLS

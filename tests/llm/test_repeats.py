@@ -46,8 +46,7 @@ def test_merging_transforms_orders_all_suffixes_and_finds_their_common_prefixes(
     prefixes = [(shard * (depth + 1))[at : at + depth] for shard, order in zip(shards, orders) for at in order]
     assert list(interleave) == sorted(range(len(prefixes)), key=prefixes.__getitem__)
     for known, (before, row) in zip(shared[1:], pairwise(interleave)):
-        common = len(commonprefix([prefixes[before], prefixes[row]]))
-        assert known <= common and (known == depth) == (common == depth)
+        assert known == len(commonprefix([prefixes[before], prefixes[row]]))
 
 
 @settings(deadline=None)
