@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
 Each takes and returns DataFrames. Unless its docstring says otherwise, an operator returns every input row
-with all its columns, and adds its results as columns, which replace any of the same name.
+with all its columns, and adds its results as columns, which replace any of the same name. No text is
+ever cut short, so the longest must fit into a task's memory several times over.
 
 Nothing else in the library depends on this package.
 """

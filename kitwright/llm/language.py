@@ -122,7 +122,12 @@ def identify_language(docs: DataFrame, prototypes: Prototypes, text: str = "text
 def keep_identified(
     docs: DataFrame, prototypes: Prototypes, text: str = "text", min_score: float | None = None
 ) -> DataFrame:
-    """The rows of ``identify_language`` that have a language and reach a score: by default twice that of chance."""
+    """The rows of ``identify_language`` that have a language and reach a score: by default twice that of chance.
+
+    Raises ValueError if there are rows but no language was learned, since all of them would be dropped.
+    """
+    if not prototypes.languages and not docs.isEmpty():
+        raise ValueError("no language was learned: label some documents that have letters")
     min_score = 2 * prototypes.chance_score if min_score is None else min_score
     identified = identify_language(docs, prototypes, text)
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))

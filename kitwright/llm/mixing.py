@@ -2,9 +2,11 @@
 
 Documents with equal values in all target columns form a cell. Iterative proportional fitting, or raking, gives
 each cell a weight: it scales the cells of every source to that source's goal, then those of every language, and so
-on in turns until the weights settle. A document is then drawn with its cell's weight as its probability.
+on in turns until all goals are met. A document is then drawn with its cell's weight as its probability.
 
 A probability cannot exceed 1, so raking counts a cell with a larger weight as whole, and makes up for it elsewhere.
+A weight is the product of one factor for each of its cell's values, and only those factors change. They are kept as
+logarithms, since targets that contradict each other drive them apart without end.
 """
 
 import logging
@@ -19,14 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitwright.distributed.joins import spread_join
-from kitwright.distributed.scratch import advance, lean_scratch, materialize, materialize_measured, release
-from kitwright.llm.frames import named, packed, unpacked
+from kitwright.distributed.scratch import lean_scratch, materialize, materialize_measured, release
+from kitwright.llm.frames import named, packed, record, unpacked
 
 log = logging.getLogger(__name__)
 
-# The weights of a value that cannot reach its goal would grow in every sweep.
-_LARGEST_WEIGHT = 1e6
-
 
 @dataclass(frozen=True)
 class Shares:
@@ -58,8 +57,8 @@ class Raking:
     """When raking ends and where it runs.
 
     Attributes:
-        tolerance: It ends after a sweep that changed no probability by more than this share.
-        max_sweeps: Targets that contradict each other may never settle; a warning is then logged.
+        tolerance: A goal is met if it is missed by at most this share.
+        max_sweeps: Raking ends when all goals are met, when a sweep brings them no nearer, or after so many sweeps.
         max_local_cells: So many cells are raked in memory, and more by joins, with the same result.
     """
 
@@ -68,11 +67,6 @@ class Raking:
     max_local_cells: int = 200_000
 
 
-def word_count(text: Column) -> Column:
-    """The number of words between ASCII white space; 0 for null. It stands in where tokens are not counted yet."""
-    return F.zeroifnull(F.regexp_count(text, F.lit(r"\S+"))).cast("long")
-
-
 def calibrate(
     docs: DataFrame,
     targets: Mapping[str, Shares | Tempered],
@@ -88,7 +82,11 @@ def calibrate(
     Null is a value like any other in a target column. A value with too few tokens for its share gives all that it
     has, and the column's other values make up the rest. Null or negative tokens count as 0, and a cell without any
     tokens has probability 0. The draw is a hash of seed, id and text, so that retries and repeated rows agree; ids
-    may be null or repeated. An empty table stays empty.
+    may be null or repeated. An empty table stays empty, and columns named like the results are replaced.
+
+    Targets can contradict each other, as when one source alone has a language. So each row also gets, for each target
+    column, the share of the budget that its value should have and has, as ``<column>_goal`` and ``<column>_reached``;
+    null in a cell without tokens. ``on_target`` is false if any of those goals is missed, and a warning is logged.
 
     Args:
         targets: By column, the shares that its values should have of the selected tokens.
@@ -102,31 +100,51 @@ def calibrate(
     sized = docs.select(*named(cell=cell, tokens=F.greatest(tokens, F.lit(0)).cast("long")))
     with lean_scratch():
         cells = sized.groupBy("cell").agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-        probabilities = _probabilities(cells, list(targets.values()), budget_share, raking)
+        raked = _raked_cells(cells, targets, budget_share, raking)
 
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id, text), 11) / 2.0**53
-    rows = spread_join(packed(docs, cell=cell, draw=draw), probabilities, "cell", "left")
-    probability = F.zeroifnull("probability")
-    return unpacked(rows, {"probability": probability, "selected": F.col("draw") < probability})
+    rows = spread_join(packed(docs, cell=cell, draw=draw), raked, "cell", "left")
+    probability, margins = F.zeroifnull("probability"), [F.col(f"margin_{axis}") for axis in range(len(targets))]
+    shares = {f"{name}_{kind}": margin[kind] for name, margin in zip(targets, margins) for kind in ("goal", "reached")}
+    on_target = F.least(F.lit(True), *[margin["is_met"] for margin in margins])
+    drawn = {"probability": probability, "selected": F.col("draw") < probability}
+    return unpacked(rows, {**drawn, **shares, "on_target": on_target})
 
 
-def _probabilities(
-    cells: DataFrame, targets: Sequence[Shares | Tempered], budget_share: float, raking: Raking
+def _raked_cells(
+    cells: DataFrame, targets: Mapping[str, Shares | Tempered], budget_share: float, raking: Raking
 ) -> DataFrame:
+    """The stored ``probability`` of each ``cell``, and for each axis the ``margin_<axis>`` of its value."""
     cells, whole = materialize_measured(cells, cells=F.count("*"), tokens=F.sum("tokens"))
-    goals = _goals(cells, targets, budget_share * (whole["tokens"] or 0))
-    rake = _rake_in_memory if whole["cells"] <= raking.max_local_cells else _rake_by_joins
-    raked = rake(cells.withColumn("weight", F.lit(float(budget_share))), goals, len(targets), raking)
+    axes, budget = range(len(targets)), budget_share * (whole["tokens"] or 1)
+    goals = _goals(cells, list(targets.values()), budget)
+    raker = (_InMemory if whole["cells"] <= raking.max_local_cells else _ByJoins)(cells, goals, axes, budget_share)
+    before = math.inf
+    for _ in range(raking.max_sweeps):
+        missed = sum(raker.scale(axis) for axis in axes)
+        if missed <= raking.tolerance / 2 or math.isclose(missed, before, rel_tol=raking.tolerance / 1000):
+            break
+        before = missed
+
     # Rounding hides the order in which floating-point sums were taken.
-    probabilities = materialize(raked.select("cell", F.round(F.least("weight", F.lit(1.0)), 12).alias("probability")))
+    weighted = raked = raker.probabilities().withColumn("probability", F.round("probability", 12))
+    goal, reached = F.least("goal", "tokens"), F.col("reached")
+    shares = {"goal": F.round(goal / budget, 12), "reached": F.round(reached / budget, 12)}
+    for axis in axes:
+        margin = record(**shares, is_met=_miss() <= raking.tolerance).alias(f"margin_{axis}")
+        raked = _with_values(raked, _reached(weighted, _goals_of(goals, axis), axis).select("key", margin), axis)
+    missed_cells = {name: F.count_if(~F.col(f"margin_{axis}.is_met")) for axis, name in enumerate(targets)}
+    raked, missed_cells = materialize_measured(raked.drop("tokens"), **missed_cells)
+    if any(missed_cells.values()):
+        log.warning("raking misses goals for %s; see on_target", ", ".join(filter(missed_cells.get, targets)))
     release(cells)
-    return probabilities
+    return raked
 
 
 def _goals(cells: DataFrame, targets: Sequence[Shares | Tempered], budget: float) -> DataFrame:
     """The ``goal`` in tokens of each ``value`` of each target, which is numbered as ``axis``.
 
-    A target's weights are scaled up until the budget is met although no value gives more than it has.
+    A target's weights are scaled up until the budget is met although no value gives more than its ``tokens``.
     """
     axis, value, weight, tokens = map(F.col, ["axis", "value", "weight", "tokens"])
     values = cells.select(F.posexplode("cell").alias("axis", "value"), tokens)
@@ -139,51 +157,80 @@ def _goals(cells: DataFrame, targets: Sequence[Shares | Tempered], budget: float
         needed = dict(margins.groupBy(axis).agg(F.try_divide(left, F.sum(F.when(goal < tokens, weight)))).collect())
         raised = [max(scale, needed.get(number) or 0.0) for number, scale in enumerate(scales)]
         if all(map(math.isclose, raised, scales)):
-            return margins.select(axis, value, goal.alias("goal"))
+            return margins.select(axis, value, tokens, goal.alias("goal"))
         scales = raised
 
 
-def _rake_in_memory(cells: DataFrame, goals: DataFrame, axes: int, raking: Raking) -> DataFrame:
-    table, goal_table = cells.toArrow(), goals.toArrow()
-    margins = []
-    for axis in range(axes):
-        own = goal_table.filter(pc.equal(goal_table["axis"], axis))
-        values = pc.index_in(pc.list_element(table["cell"], axis), own["value"].combine_chunks())
-        margins.append((values.to_numpy(), own["goal"].to_numpy()))
-    tokens, weights = table["tokens"].to_numpy(), table["weight"].to_numpy()
-    for _ in range(raking.max_sweeps):
-        before = np.minimum(weights, 1)
-        for values, goal in margins:
-            reached = np.bincount(values, tokens * np.minimum(weights, 1), len(goal))
-            factors = np.divide(goal, reached, out=np.zeros(len(goal)), where=reached > 0)
-            weights = np.minimum(weights * factors[values], _LARGEST_WEIGHT)
-        if (abs(np.minimum(weights, 1) - before) <= raking.tolerance * before).all():
-            break
-    else:
-        log.warning("raking has not settled after %d sweeps", raking.max_sweeps)
-    raked = pa.table({"cell": table["cell"], "weight": weights})
-    return cells.sparkSession.createDataFrame(raked, "cell array<string>, weight double").coalesce(1)
+def _goals_of(goals: DataFrame, axis: int) -> DataFrame:
+    """One axis's goals by ``key``: the value in an array, so that null joins with null."""
+    return goals.where(F.col("axis") == axis).select(F.array("value").alias("key"), "tokens", "goal")
 
 
-def _rake_by_joins(cells: DataFrame, goals: DataFrame, axes: int, raking: Raking) -> DataFrame:
-    probability = F.least("weight", F.lit(1.0))
-    has_moved = F.abs(probability - F.col("before")) > raking.tolerance * F.col("before")
-    cells = materialize(cells.withColumn("before", probability))
-    for _ in range(raking.max_sweeps):
-        for axis in range(axes):
-            keyed = cells.withColumn("key", F.slice("cell", axis + 1, 1))
-            reached = keyed.groupBy("key").agg(F.sum(F.col("tokens") * probability).alias("reached"))
-            own = goals.where(F.col("axis") == axis).select(F.array("value").alias("key"), "goal")
-            factor = F.zeroifnull(F.try_divide("goal", "reached"))
-            scaled = spread_join(keyed, reached.join(own, "key"), "key").select(
-                "cell",
-                "tokens",
-                F.least(F.col("weight") * factor, F.lit(_LARGEST_WEIGHT)).alias("weight"),
-                (F.col("before") if axis else probability).alias("before"),
-            )
-            cells, moved = advance(cells, scaled, has_moved)
-        if not moved:
-            break
-    else:
-        log.warning("raking has not settled after %d sweeps", raking.max_sweeps)
-    return cells
+def _with_values(cells: DataFrame, by_key: DataFrame, axis: int) -> DataFrame:
+    return spread_join(cells.withColumn("key", F.slice("cell", axis + 1, 1)), by_key, "key").drop("key")
+
+
+def _reached(weighted: DataFrame, by_key: DataFrame, axis: int) -> DataFrame:
+    """Add the tokens that the cells' probabilities give each value, as ``reached``."""
+    expected = F.sum(F.col("tokens") * F.col("probability")).alias("reached")
+    return weighted.groupBy(F.slice("cell", axis + 1, 1).alias("key")).agg(expected).join(by_key, "key")
+
+
+def _miss() -> Column:
+    """By what share a value misses its goal, or all that it has if that is less."""
+    goal, reached = F.least("goal", "tokens"), F.col("reached")
+    return F.zeroifnull(F.try_divide(F.abs(reached - goal), F.greatest(reached, goal)))
+
+
+class _InMemory:
+    """Raking in arrays, for cells that were counted and found few. It does the same as ``_ByJoins``."""
+
+    def __init__(self, cells: DataFrame, goals: DataFrame, axes: range, start: float) -> None:
+        self._spark, self._cells, table = cells.sparkSession, cells.toArrow(), goals.toArrow()
+        self._goals = [table.filter(pc.equal(table["axis"], axis)) for axis in axes]
+        self._values = [
+            pc.index_in(pc.list_element(self._cells["cell"], axis), own["value"].combine_chunks()).to_numpy()
+            for axis, own in zip(axes, self._goals)
+        ]
+        self._log_weights = np.full(len(self._cells), math.log(start))
+
+    def scale(self, axis: int) -> float:
+        values, goal, tokens = self._values[axis], *[self._goals[axis][name].to_numpy() for name in ("goal", "tokens")]
+        reached = np.bincount(values, self._cells["tokens"].to_numpy() * self._probabilities(), len(goal))
+        possible = np.minimum(goal, tokens)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            self._log_weights += np.where(reached > 0, np.log(goal / reached), 0)[values]
+            return np.nansum(abs(reached - possible) / np.maximum(reached, possible))
+
+    def probabilities(self) -> DataFrame:
+        raked = self._cells.append_column("probability", pa.array(self._probabilities()))
+        return self._spark.createDataFrame(raked, "cell array<string>, tokens long, probability double")
+
+    def _probabilities(self) -> np.ndarray:
+        return np.exp(np.minimum(self._log_weights, 0))
+
+
+class _ByJoins:
+    """Raking for any number of cells. They are only read; a step stores just one axis's factors."""
+
+    def __init__(self, cells: DataFrame, goals: DataFrame, axes: range, start: float) -> None:
+        self._cells, self._start = cells, math.log(start)
+        self._factors = [materialize(_goals_of(goals, axis).withColumn("log_factor", F.lit(0.0))) for axis in axes]
+
+    def scale(self, axis: int) -> float:
+        """Scale each value of the axis to its goal, and return the sum of the shares by which they missed it."""
+        before, ratio = self._factors[axis], F.try_divide("goal", "reached")
+        step = F.when(ratio == 0, -math.inf).otherwise(F.zeroifnull(F.log(ratio)))
+        scaled = _reached(self.probabilities(), before.drop("reached"), axis)
+        scaled = scaled.withColumn("log_factor", F.col("log_factor") + step)
+        self._factors[axis], measured = materialize_measured(scaled, missed=F.sum(_miss()))
+        release(before)
+        return measured["missed"] or 0.0
+
+    def probabilities(self) -> DataFrame:
+        """The cells with their ``tokens`` and their present ``probability``."""
+        weighted = self._cells.withColumn("log_weight", F.lit(self._start))
+        for axis, factors in enumerate(self._factors):
+            joined = _with_values(weighted, factors.select("key", "log_factor"), axis)
+            weighted = joined.selectExpr("cell", "tokens", "log_weight + log_factor AS log_weight")
+        return weighted.selectExpr("cell", "tokens", "exp(least(log_weight, 0)) AS probability")

@@ -1,13 +1,19 @@
 """The corpus operators with their production settings, each applied to a whole table of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kitwright.distributed.scratch import lean_scratch, materialize
 from kitwright.llm import extraction, language, lines, merkle, mixing, repeats, search, sharding, simhash, tokens
 from kitwright.llm.alignment import Alignment
+from kitwright.llm.fingerprints import compare_versions, subtract_texts
 from kitwright.llm.frames import freeing_shuffles, per_document
+from kitwright.llm.neighbours import with_next_text
 from kitwright.llm.similar_vectors import group_similar_vectors
 from kitwright.llm.tokenizer_pair import TokenizerPair
+from kitwright.llm.topics import with_term_vectors, with_topics
 
 DOCUMENT_FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 SHARDS = 16
@@ -17,13 +23,6 @@ NEIGHBOURS, QUERY_EVERY, VECTOR_SCALE = 10, 100, 1024
 MIX_BUDGET_SHARE = 0.5
 MIX_TARGETS = dict.fromkeys(["source", "lang", "topic"], mixing.Tempered(0.7))
 
-# The documents carry no topic, so the first of these of which a text holds a sign names it. The rest is prose.
-TOPIC_SIGNS = {
-    "legal": ["License", "license", "Copyright", "rights reserved"],
-    "technical": ["://", "@", "="],
-    "tabular": ["|", "\t"],
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -61,7 +60,7 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's slot in one of sixteen shards of near-equal bytes, cut by language, source and size.
 
-    Equal texts share a shard, unless they are so many that a median has to part them.
+    Equal texts always share a shard.
     """
     text = F.ifnull("text", F.lit(""))
     size = F.octet_length(text).cast("long") + 1
@@ -100,11 +99,32 @@ def repeat_removal_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def neighbouring_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text and that of the next by descending id."""
+    with freeing_shuffles(spark):
+        return with_next_text(read_table(spark, data_dir))
+
+
+def version_likenesses(versions: DataFrame) -> DataFrame:
+    """Each document's fingerprint, and its likeness to those of its ``edited`` version and of the ``next_text``."""
+    text, following = F.col("text"), F.col("next_text")
+    return compare_versions(versions, "text", "edited").select(
+        "doc_id",
+        F.length(text).cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.col("old_fingerprint").alias("fingerprint"),
+        F.col("new_fingerprint").alias("edited_fingerprint"),
+        F.col("likeness").alias("near_edited"),
+        subtract_texts(text, following)["likeness"].alias("near_next"),
+        F.col("removed").alias("removed_paragraphs"),
+        F.col("added").alias("added_paragraphs"),
+        "cells",
+    )
+
+
 def mixture_draw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's topic, words and calibrated probability, and whether it is drawn into the training mix."""
-    docs = with_draw(read_table(spark, data_dir))
-    n_tokens = mixing.word_count(F.col("text")).alias("n_tokens")
-    return docs.select("doc_id", *MIX_TARGETS, n_tokens, "probability", "selected")
+    """Each document's topic, tokens and probability, whether it is drawn, and the goals that the mix reaches."""
+    return with_draw(read_table(spark, data_dir), ["doc_id", "source", "lang"])
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +160,10 @@ def with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def with_draw(docs: DataFrame) -> DataFrame:
-    """Add ``topic``, ``probability`` and ``selected`` for the production mix."""
-    text = F.col("text")
-    signed = [F.when(text.contains(sign), topic) for topic, signs in TOPIC_SIGNS.items() for sign in signs]
-    with_topic = docs.withColumn("topic", F.coalesce(*signed, F.lit("prose")))
-    return mixing.calibrate(with_topic, MIX_TARGETS, mixing.word_count(text), MIX_BUDGET_SHARE)
+def with_draw(docs: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns with ``n_tokens``, a learned ``topic`` and the results of calibrating the production mix."""
+    measured = tokens.count_tokens(with_term_vectors(docs), tokens.Vocabulary.load())
+    with lean_scratch():
+        stored = materialize(measured.select(*kept, "n_tokens", "term_vector", F.xxhash64("text").alias("text_key")))
+    drawn = mixing.calibrate(with_topics(stored), MIX_TARGETS, "n_tokens", MIX_BUDGET_SHARE, text="text_key")
+    return drawn.drop("term_vector", "text_key")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -17,6 +18,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 _CACHED_PIECES = 340_000
 _LONGEST_CACHED_PIECE = 32
 _IDS_PER_FEED = 1 << 14
+# With the standard pattern, no piece reaches across the start of such a space.
+_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
 
 
 @dataclass(frozen=True)
@@ -86,6 +90,32 @@ def _token_bytes(vocabulary: Vocabulary) -> pa.Array:
     return pa.array([tokens.get(id, unknown) for id in range(max(tokens) + 2)], pa.binary())
 
 
+class _TokenCounts(dict):
+    """From a word to its number of tokens after a space. Mere counts are left to ``tiktoken``, which is quicker."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        pattern, ranks = vocabulary.pattern, vocabulary.ranks()
+        self._encode = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._is_standard = pattern == SPLIT_PATTERN
+
+    def __missing__(self, word: str) -> int:
+        count = len(self._encode(f" {word}"))
+        if len(word) <= _LONGEST_CACHED_PIECE:
+            self[word] = count
+        return count
+
+    def of_text(self, text: str) -> int:
+        if len(self) >= _CACHED_PIECES:
+            self.clear()
+        first, *words = _SPACE_AFTER_WORD.split(text) if self._is_standard else [text]
+        return len(self._encode(first)) + sum(map(self.__getitem__, words))
+
+
+@lru_cache(1)
+def _token_counts(vocabulary: Vocabulary) -> _TokenCounts:
+    return _TokenCounts(vocabulary)
+
+
 class StreamDecoder:
     """Decodes ids as they arrive, holding back the bytes of a character that the next token has to complete."""
 
@@ -132,12 +162,23 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     """Add ``token_ids``: the whole text encoded piece by piece, without special tokens.
 
     A null or empty text has no ids. Ill-formed UTF-8 is read as U+FFFD. Rows are independent of one another, so
-    repeated rows get equal ids and an empty table stays empty.
+    repeated rows get equal ids and an empty table stays empty. A text of any length is taken whole, and a column named
+    like the result is replaced.
     """
     ids = map_values(docs.sparkSession, text_bytes(text), lambda texts: _encode_texts(texts, vocabulary), "array<int>")
     return docs.withColumn("token_ids", ids)
 
 
+def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add ``n_tokens``: how many ids ``encode`` gives each text."""
+
+    def count(texts: pa.Array) -> pa.Array:
+        counts = _token_counts(vocabulary)
+        return pa.array([counts.of_text(data.decode(errors="replace")) for data in texts.to_pylist()], pa.int64())
+
+    return docs.withColumn("n_tokens", map_values(docs.sparkSession, text_bytes(text), count, "long"))
+
+
 def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``: the text of each array of ids.
 

@@ -5,6 +5,7 @@ import pytest
 
 from kitwright.llm.mixing import Raking, Shares, Tempered, calibrate
 from kitwright.llm.queries import mixture_draw
+from kitwright.llm.tokens import Vocabulary, encode
 from tests.llm.corpus import documents, keeps_own_columns, with_clashing_columns
 from tests.support import bag
 
@@ -45,15 +46,46 @@ def test_the_sample_meets_all_margins_though_some_cells_are_used_up(spark):
         assert totals(found, column, lambda row: row.n_chars * row.selected / budget) == pytest.approx(own, rel=0.06)
 
 
-def test_raking_by_joins_equals_raking_in_memory(spark, caplog):
+@pytest.mark.parametrize("max_local_cells", [0, 100], ids=["by joins", "in memory"])
+def test_both_ways_converge_to_a_plain_raking(spark, caplog, max_local_cells):
+    sizes = {("en", "a"): 900, (None, "a"): 400, ("en", None): 270, (None, None): 100, ("en", "b"): 45, (None, "b"): 25}
+    weights = dict.fromkeys(sizes, 0.1)
+    for axis in [0, 1] * 100:
+        reached = totals(sizes, axis, lambda cell: sizes[cell] * min(weights[cell], 1))
+        weights = {cell: weight * 174 / len(reached) / reached[cell[axis]] for cell, weight in weights.items()}
+    docs = documents(spark, [(id, "", *cell, size) for id, (cell, size) in enumerate(sizes.items())])
+
+    rows = calibrate(docs, EVEN, "n_chars", 0.1, raking=Raking(1e-3, max_local_cells=max_local_cells)).collect()
+
+    expected = {cell: min(weight, 1) for cell, weight in weights.items()}
+    assert {(row.lang, row.source): row.probability for row in rows} == pytest.approx(expected, rel=2e-3)
+    assert all(row.on_target for row in rows) and "misses" not in caplog.text
+
+
+def test_raking_that_is_cut_short_says_so_and_is_the_same_by_joins(spark, caplog):
     cells = [(1, "", "en", "a", 900), (2, "", None, "a", 50), (3, "", "en", None, 70), (4, "", None, None, 20)]
-    docs = documents(spark, cells)
+    docs = documents(spark, [*cells, (5, "", "en", "unwanted", 9)])
+    targets = {**EVEN, "source": Shares({"a": 1, None: 1})}
 
-    in_memory = calibrate(docs, EVEN, "n_chars", 0.2, raking=Raking(max_sweeps=3))
-    by_joins = calibrate(docs.repartition(3), EVEN, "n_chars", 0.2, raking=Raking(max_sweeps=3, max_local_cells=0))
+    in_memory = calibrate(docs, targets, "n_chars", 0.2, raking=Raking(max_sweeps=3))
+    by_joins = calibrate(docs.repartition(3), targets, "n_chars", 0.2, raking=Raking(max_sweeps=3, max_local_cells=0))
 
     assert bag(by_joins) == bag(in_memory)
-    assert caplog.text.count("has not settled") == 2
+    rows = by_joins.collect()
+    are_met = [all(row[f"{it}_reached"] == pytest.approx(row[f"{it}_goal"]) for it in EVEN) for row in rows]
+    assert [row.on_target for row in rows] == are_met and not all(are_met)
+    assert caplog.text.count("misses goals for source") == 2
+
+
+def test_targets_that_contradict_each_other_show_their_goals_and_what_was_reached(spark, caplog):
+    docs = documents(spark, [(id, "", "en" if id else "de", f"site-{id}", 100) for id in range(10)])
+
+    rows = calibrate(docs, dict.fromkeys(EVEN, Tempered(0.7)), "n_chars", 0.5).orderBy("doc_id").collect()
+
+    german = 1 / (1 + 9**0.7)
+    shares = [rows[0][f"{column}_{kind}"] for column in EVEN for kind in ("goal", "reached")]
+    assert shares == pytest.approx([0.1, german, german, german])
+    assert not any(row.on_target for row in rows) and "misses goals for source;" in caplog.text
 
 
 def test_a_value_that_is_too_small_gives_all_it_has_and_the_others_make_up_for_it(spark):
@@ -64,7 +96,7 @@ def test_a_value_that_is_too_small_gives_all_it_has_and_the_others_make_up_for_i
     assert [row.probability for row in rows] == pytest.approx([490 / 990, 1, 0, 0])
 
 
-def test_the_production_mix_has_tempered_shares_of_half_the_words(spark, data_root):
+def test_the_production_mix_has_tempered_shares_of_half_the_tokens(spark, data_root):
     rows = mixture_draw(spark, str(data_root / "sf0.01")).collect()
 
     budget = sum(row.n_tokens for row in rows) / 2
@@ -74,13 +106,15 @@ def test_the_production_mix_has_tempered_shares_of_half_the_words(spark, data_ro
         scale = max(drawn[value] / has[value] ** 0.7 for value in has)
         assert drawn == pytest.approx({value: min(n, scale * n**0.7) for value, n in has.items()}, rel=1e-4)
         assert sum(drawn.values()) == pytest.approx(budget, rel=1e-4)
+        assert {row[column]: row[f"{column}_reached"] * budget for row in rows} == pytest.approx(drawn)
+    assert all(row.on_target for row in rows) and max(totals(rows, "topic", lambda _: 1).values()) < len(rows) / 3
 
 
 def test_odd_rows_all_get_a_probability(spark, corpus, corpus_dir):
     rows = mixture_draw(spark, corpus_dir).collect()
 
-    words = [(id, len((text or "").encode().split())) for id, text, *_ in corpus]
-    assert bag([(row.doc_id, row.n_tokens) for row in rows]) == bag(words)
+    encoded = encode(documents(spark, corpus), Vocabulary.load()).selectExpr("doc_id", "size(token_ids)")
+    assert bag([(row.doc_id, row.n_tokens) for row in rows]) == bag(encoded)
     assert all(0 <= row.probability <= 1 and row.selected is not None for row in rows)
 
 

@@ -80,3 +80,16 @@ def test_a_run_equals_its_stages(spark, after, tmp_path):
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_with(tmp_path, documents=documents(spark, []))).collect() == []
+
+
+def test_one_copy_of_a_short_text_on_ten_sites_stays(spark):
+    docs = documents(spark, [(site, "A short made-up report.", "aa", f"site-{site}") for site in range(10)])
+
+    kept = corpus_pipeline.drop_near_copies(spark, corpus_pipeline.strip_boilerplate(spark, docs, ""), "")
+
+    assert bag(kept.select("doc_id", "text")) == bag([(0, "A short made-up report.")])
+
+
+def test_a_corpus_without_labels_is_an_error_and_not_an_empty_result(spark):
+    with pytest.raises(ValueError, match="no language was learned"):
+        corpus_pipeline.keep_known_languages(spark, documents(spark, [row[:2] for row in CLEAN]), "")
