@@ -1,6 +1,9 @@
 """From raw documents to token ids: identify languages, strip boilerplate, drop near copies, mix and encode.
 
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``, or call ``run``.
+
+Every stage takes texts of any length whole, ignores further columns, allows null and repeated ids, and gives no rows
+for an empty table.
 """
 
 import argparse
@@ -17,7 +20,11 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble none of the labelled languages, and label those that lack one."""
+    """Drop the documents that resemble none of the labelled languages, and label those that lack one.
+
+    Null texts and those without letters go. A tie goes to the language that sorts first, and repeated rows are treated
+    alike. A corpus in which no text with letters has a label raises ValueError.
+    """
     identified = language.keep_identified(docs, language.learn_prototypes(docs))
     return identified.withColumn("lang", F.coalesce("lang", "lang_pred")).select(DOCUMENT_COLUMNS)
 
@@ -25,7 +32,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more sources have, and drop the documents that consisted of nothing else.
 
-    Reprints of a whole article add no source, so that the next stage can keep one of them.
+    Reprints of a whole article add no source, so that the next stage can keep one of them, however short. Null and
+    blank texts stay as they are, and a null source or a repeated row adds no source.
     """
     cleaned = lines.remove_boilerplate(docs.select(DOCUMENT_COLUMNS), reprints=lines.Reprints())
     is_emptied = (F.col("n_lines_removed") > 0) & ~F.col("text").rlike(r"\S")
@@ -33,17 +41,27 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose SimHashes of four-word shingles are linked within four bits."""
+    """Keep the first of each group of documents whose SimHashes of four-word shingles are linked within four bits.
+
+    Repeated rows are copies, of which one stays. Null, empty and blank texts form one group.
+    """
     return simhash.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=4, max_distance=4)
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the words, in the target shares of sources, languages and topics."""
-    return with_draw(docs).where("selected").select(DOCUMENT_COLUMNS)
+    """Draw half of the tokens, in the target shares of sources, languages and learned topics.
+
+    Null is a source or a language like any other, and a null text has no tokens. Repeated rows are drawn together or
+    not at all. Targets that contradict each other are approached, with a warning.
+    """
+    return with_draw(docs, DOCUMENT_COLUMNS).where("selected").select(DOCUMENT_COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, none for null, and say whether decoding them gives the text back."""
+    """Replace each text by its token ids, and say whether decoding them gives the text back.
+
+    A null or empty text has no ids, and repeated rows all stay.
+    """
     return tokens.round_trip(docs, tokens.Vocabulary.load()).select(
         "doc_id",
         "lang",
