@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ _IDS_PER_FEED = 1 << 14
 # With the standard pattern, no piece reaches across the start of such a space.
 _SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
 
+Cache = TypeVar("Cache", bound=dict)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -62,9 +65,9 @@ class Vocabulary:
 class _PieceIds(dict):
     """From a piece of text to its ids as 32-bit integers, worked out when first asked for."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self._ranks = ranks
-        self._transducer = Transducer(ranks)
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._ranks = vocabulary.ranks()
+        self._transducer = Transducer(self._ranks)
 
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
@@ -78,8 +81,9 @@ class _PieceIds(dict):
 
 
 @lru_cache(1)
-def _piece_ids(vocabulary: Vocabulary) -> _PieceIds:
-    return _PieceIds(vocabulary.ranks())
+def _worker_cache(kind: type[Cache], vocabulary: Vocabulary) -> Cache:
+    """A worker keeps only the cache that it used last, so that the steps of a long job do not add up in memory."""
+    return kind(vocabulary)
 
 
 @lru_cache(1)
@@ -111,11 +115,6 @@ class _TokenCounts(dict):
         return len(self._encode(first)) + sum(map(self.__getitem__, words))
 
 
-@lru_cache(1)
-def _token_counts(vocabulary: Vocabulary) -> _TokenCounts:
-    return _TokenCounts(vocabulary)
-
-
 class StreamDecoder:
     """Decodes ids as they arrive, holding back the bytes of a character that the next token has to complete."""
 
@@ -135,7 +134,7 @@ class StreamDecoder:
 
 
 def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    ids_of, pattern = _piece_ids(vocabulary), regex.compile(vocabulary.pattern)
+    ids_of, pattern = _worker_cache(_PieceIds, vocabulary), regex.compile(vocabulary.pattern)
     ids, offsets = array("i"), [0]
     for data in texts.to_pylist():
         text = data.decode(errors="replace")
@@ -173,7 +172,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     """Add ``n_tokens``: how many ids ``encode`` gives each text."""
 
     def count(texts: pa.Array) -> pa.Array:
-        counts = _token_counts(vocabulary)
+        counts = _worker_cache(_TokenCounts, vocabulary)
         return pa.array([counts.of_text(data.decode(errors="replace")) for data in texts.to_pylist()], pa.int64())
 
     return docs.withColumn("n_tokens", map_values(docs.sparkSession, text_bytes(text), count, "long"))
