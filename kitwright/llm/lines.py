@@ -49,23 +49,22 @@ def remove_boilerplate(
 
     An article that so many sites reprint would thus vanish from the corpus. With ``reprints``, its exact and near
     copies add no site, so they lose only the lines that are widespread without them, and near-duplicate removal can
-    then keep one.
+    then keep one. Even of those they keep the lines that stand mostly in reprints, which other pages merely quote.
 
     Adds ``n_lines`` and ``n_lines_removed``, which are 0 for a null or empty text and replace columns of those names.
     """
     with lean_scratch():
         lines = materialize(_hashed_lines(docs, id, text, site))
         widespread = materialize(widespread_lines(lines, min_sites, sketch_bits).select("line"))
+        found = spread_join(lines, widespread, "line", "left_semi")
         if reprints:
-            suspects = materialize(spread_join(lines, widespread, "line", "left_semi"))
+            suspects = materialize(found)
             release(lines, widespread)
-            lines, others = suspects, _outside_reprints(suspects, reprints)
-            widespread = materialize(widespread_lines(others, min_sites, sketch_bits).select("line"))
-        removals = materialize(
-            spread_join(lines, widespread, "line", "left_semi")
-            .groupBy(DOCUMENT_KEY)
-            .agg(F.collect_set("position").alias("removed"))
-        )
+            lines = materialize(_with_reprint_flag(suspects, reprints))
+            widespread = materialize(_widespread_beyond_reprints(lines, min_sites, sketch_bits))
+            release(suspects)
+            found = spread_join(lines, widespread, "line").where("NOT (is_reprint AND is_quoted)")
+        removals = materialize(found.groupBy(DOCUMENT_KEY).agg(F.collect_set("position").alias("removed")))
     release(lines, widespread)
 
     body, removed = F.col("body"), F.col("removed")
@@ -101,11 +100,18 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12) ->
     return certain.unionByName(counted.withColumn("is_exact", F.lit(True)))
 
 
-def _outside_reprints(suspects: DataFrame, reprints: Reprints) -> DataFrame:
-    """From the occurrences of widespread lines, those in documents that are no reprints."""
+def _with_reprint_flag(suspects: DataFrame, reprints: Reprints) -> DataFrame:
+    """Add to the occurrences of widespread lines whether their document ``is_reprint``."""
     is_reprint = F.sum("line_bytes") > reprints.share * F.min("text_bytes")
     judged = suspects.drop("site", "line").distinct().groupBy(DOCUMENT_KEY).agg(is_reprint.alias("is_reprint"))
-    return spread_join(suspects, per_document(judged.where("is_reprint")), DOCUMENT_KEY, "left_anti")
+    return spread_join(suspects.drop("line_bytes", "text_bytes"), per_document(judged), DOCUMENT_KEY)
+
+
+def _widespread_beyond_reprints(flagged: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
+    """Each ``line`` that is widespread without the reprints, and whether it ``is_quoted``: found mostly in those."""
+    widespread = widespread_lines(flagged.where("NOT is_reprint"), min_sites, sketch_bits).select("line")
+    is_quoted = (2 * F.count_if("is_reprint") > F.count("*")).alias("is_quoted")
+    return flagged.groupBy("line").agg(is_quoted).join(widespread, "line")
 
 
 def _hashed_lines(docs: DataFrame, id: str, text: str, site: str) -> DataFrame:

@@ -56,6 +56,16 @@ def test_a_reprint_is_spared_whatever_its_length(spark):
     assert bag(cleaned.select("doc_id", "text")) == bag([row[:2] for row in rows])
 
 
+def test_reprints_keep_a_line_that_goes_from_the_pages_which_quote_it(spark):
+    article, own = prose(1, 20), [prose(2 + site, 60) for site in range(3)]
+    cases = [(f"{own[site]}\n{article}", site, own[site]) for site in range(3)] + [(article, 0, article)] * 4
+    docs = documents(spark, [(id, text, None, f"site-{site}") for id, (text, site, _) in enumerate(cases)])
+
+    cleaned = remove_boilerplate(docs, min_sites=3, reprints=Reprints())
+
+    assert bag(cleaned.select("doc_id", "text")) == bag([(id, case[2]) for id, case in enumerate(cases)])
+
+
 def test_the_query_equals_counting_each_lines_sites_in_a_set(spark, corpus, corpus_dir):
     sites = defaultdict(set)
     for _, text, _, source in corpus:
