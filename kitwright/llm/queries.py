@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +10,12 @@ from kitwright.distributed.scratch import lean_scratch, materialize
 from kitwright.llm import extraction, language, lines, merkle, mixing, repeats, search, sharding, simhash, tokens
 from kitwright.llm.alignment import Alignment
 from kitwright.llm.fingerprints import compare_versions, subtract_texts
-from kitwright.llm.frames import freeing_shuffles, per_document
+from kitwright.llm.frames import freeing_shuffles, per_document, with_fields
 from kitwright.llm.neighbours import with_next_text
 from kitwright.llm.similar_vectors import group_similar_vectors
+from kitwright.llm.tasks import map_values, text_bytes
 from kitwright.llm.tokenizer_pair import TokenizerPair
-from kitwright.llm.topics import with_term_vectors, with_topics
+from kitwright.llm.topics import term_vectoriser, with_topics
 
 DOCUMENT_FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 SHARDS = 16
@@ -162,8 +164,15 @@ def with_length(docs: DataFrame) -> DataFrame:
 
 def with_draw(docs: DataFrame, kept: Sequence[str]) -> DataFrame:
     """The ``kept`` columns with ``n_tokens``, a learned ``topic`` and the results of calibrating the production mix."""
-    measured = tokens.count_tokens(with_term_vectors(docs), tokens.Vocabulary.load())
+    vectorise, vocabulary, measures = term_vectoriser(docs), tokens.Vocabulary.load(), ["n_tokens", "term_vector"]
+
+    # As two functions, these would each take a Python worker of their own in every task.
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([tokens.token_counts(texts, vocabulary), vectorise(texts)], measures)
+
+    both = map_values(docs.sparkSession, text_bytes("text"), measure, "n_tokens long, term_vector binary")
+    measured = with_fields(docs, both, measures)
     with lean_scratch():
-        stored = materialize(measured.select(*kept, "n_tokens", "term_vector", F.xxhash64("text").alias("text_key")))
+        stored = materialize(measured.select(*kept, *measures, F.xxhash64("text").alias("text_key")))
     drawn = mixing.calibrate(with_topics(stored), MIX_TARGETS, "n_tokens", MIX_BUDGET_SHARE, text="text_key")
     return drawn.drop("term_vector", "text_key")

@@ -157,6 +157,12 @@ def _decode_lists(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
+def token_counts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """Inside a task, how many ids ``encode`` gives each of a few binary texts."""
+    counts = _worker_cache(_TokenCounts, vocabulary)
+    return pa.array([counts.of_text(data.decode(errors="replace")) for data in texts.to_pylist()], pa.int64())
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``token_ids``: the whole text encoded piece by piece, without special tokens.
 
@@ -168,16 +174,6 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     return docs.withColumn("token_ids", ids)
 
 
-def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Add ``n_tokens``: how many ids ``encode`` gives each text."""
-
-    def count(texts: pa.Array) -> pa.Array:
-        counts = _worker_cache(_TokenCounts, vocabulary)
-        return pa.array([counts.of_text(data.decode(errors="replace")) for data in texts.to_pylist()], pa.int64())
-
-    return docs.withColumn("n_tokens", map_values(docs.sparkSession, text_bytes(text), count, "long"))
-
-
 def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``: the text of each array of ids.
 

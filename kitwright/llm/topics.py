@@ -34,6 +34,12 @@ def with_term_vectors(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A null text, or one without letters, gets the zero vector. A repeated row counts as another document.
     """
+    vectors = map_values(docs.sparkSession, text_bytes(text), term_vectoriser(docs, text), "binary")
+    return docs.withColumn("term_vector", vectors)
+
+
+def term_vectoriser(docs: DataFrame, text: str = "text") -> Callable[[pa.Array], pa.Array]:
+    """Count each term's documents, and return the function with which a task turns binary texts into vectors."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One term more stands in every document.
@@ -53,7 +59,7 @@ def with_term_vectors(docs: DataFrame, text: str = "text") -> DataFrame:
     ship_library(docs.sparkSession)
     documents = _summed(docs.select(text_bytes(text)), count_documents, _TERMS + 1)
     weights = np.log((1 + documents[-1]) / (1 + documents[:-1])) * np.resize([1, -1], _TERMS)
-    return docs.withColumn("term_vector", map_values(docs.sparkSession, text_bytes(text), weigh, "binary"))
+    return weigh
 
 
 def with_topics(rows: DataFrame, topics: int = 8, lang: str = "lang", passes: int = 6, seed: int = 0) -> DataFrame:
