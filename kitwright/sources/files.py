@@ -35,6 +35,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all in a folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def last_match(self) -> str | None:
         """The greatest name that the path's wildcards match."""
         matches = self._files.globStatus(self._path)

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from kitwright.schemas import BIGINT, BOOLEAN, INT, schema_of
+from kitwright.distributed.lookups import SMALL_PAGES, pushed_keys
+from kitwright.schemas import BIGINT, BOOLEAN, schema_of
 from kitwright.sources.files import SharedPath
 from kitwright.sources.inputs import MissingInputError, conform
 
@@ -211,50 +212,33 @@ class SiteTable(FolderTable):
 class KeyedTable(VersionedFolder):
     """A Parquet table with one row per non-null ``key``, for frequent small updates.
 
-    An update writes only its own rows, and ``read`` lays them over the older ones. Once there are
-    more than ``max_updates`` of them, they are folded in. The folded rows lie in ``buckets`` folders
-    by a hash of their key, so that a look-up opens only the folders of its keys.
+    An update writes only its own rows, and ``read`` lays them over the older ones. Once there are more than
+    ``max_updates`` of them, they are merged into one. They are folded into the base only when they have grown to a
+    quarter of its size, so the cost of an update does not grow with the table. Files are sorted by key, for look-ups.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: list[str],
-        max_updates: int = 16,
-        buckets: int = 16,
+        self, spark: SparkSession, path: str, schema: StructType, key: list[str], max_updates: int = 16
     ) -> None:
         super().__init__(spark, path)
         self.schema = schema
         self._key = key
         self._max_updates = max_updates
         self._update_schema = StructType([*schema, *schema_of(_version=BIGINT, _present=BOOLEAN)])
-        # Rows that were stored under another number of buckets have a null here, and are always read.
-        self._bucket_name = f"bucket_of_{buckets}"
-        self._bucket = F.pmod(F.hash(*[F.col(name).cast(schema[name].dataType) for name in key]), F.lit(buckets))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows. Given ``keys``, only theirs, which are picked out before anything is shuffled."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, self._key, "left_semi")
-
-        paths, bucket = self.current_paths(), F.col(self._bucket_name)
-        current = _scan(self.spark, StructType([*self.schema, StructField(self._bucket_name, INT)]), paths[:1])
+        paths = self.current_paths()
+        current, updates = _scan(self.spark, self.schema, paths[:1]), _scan(self.spark, self._update_schema, paths[1:])
         if paths and keys is not None:
-            (buckets,) = keys.agg(F.collect_set(self._bucket)).first()
-            current = current.where(bucket.isNull() | bucket.isin(buckets))
-        current = wanted(current.drop(self._bucket_name))
+            pushed = pushed_keys(keys.select(self._key))
+            current, updates = (rows.where(pushed).join(keys, self._key, "left_semi") for rows in (current, updates))
+        current = current.select(self.schema.names)
         if paths[1:]:
-            newest = (
-                wanted(_scan(self.spark, self._update_schema, paths[1:]))
-                .groupBy(self._key)
-                .agg(F.max_by(F.struct("*"), F.struct("_version", "_present")).alias("row"))
-            )
-            updated = newest.where("row._present").select("row.*").select(self.schema.names)
-            current = updated.unionByName(current.join(newest, self._key, "left_anti"))
-        return current.select(self.schema.names)
+            newest = self._newest(updates)
+            unchanged = current.join(newest, self._key, "left_anti")
+            return newest.where("_present").select(self.schema.names).unionByName(unchanged)
+        return current
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, batch_id: int | None = None) -> None:
         """Remove the ``deleted`` keys, then insert or replace the rows. A replayed batch is ignored."""
@@ -266,13 +250,27 @@ class KeyedTable(VersionedFolder):
             tombstones = deleted.select(*self._key, F.lit(False).alias("_present"))
             update = update.unionByName(tombstones, allowMissingColumns=True)
         update = conform(update.withColumn("_version", F.lit(latest.number)), self._update_schema, self.path)
-        self.publish(update.write.parquet if latest.parts else self._in_buckets(update), EVERYTHING, batch_id)
+        self.publish(self._as_update(update) if latest.parts else self._as_base(update), EVERYTHING, batch_id)
         if len(latest.parts) > self._max_updates:
-            self.publish(self._in_buckets(self.read()), batch_id=batch_id)
+            self._compact(batch_id)
+
+    def _compact(self, batch_id: int | None) -> None:
+        base, *updates = [SharedPath(self.spark, path) for path in self.current_paths()]
+        if 4 * sum(update.size() for update in updates) >= base.size():
+            self.publish(self._as_base(self.read()), batch_id=batch_id)
+        else:
+            merged = self._newest(_scan(self.spark, self._update_schema, list(map(str, updates))))
+            self.publish(self._as_update(merged), slice(1), batch_id)
+
+    def _newest(self, updates: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct("*"), F.struct("_version", "_present"))
+        return updates.groupBy(self._key).agg(newest.alias("row")).select("row.*")
+
+    def _as_base(self, rows: DataFrame) -> Callable[[str], None]:
+        return rows.select(self.schema.names).orderBy(self._key).write.options(**SMALL_PAGES).parquet
 
-    def _in_buckets(self, rows: DataFrame) -> Callable[[str], None]:
-        bucketed = rows.select(*self.schema.names, self._bucket.alias(self._bucket_name))
-        return bucketed.hint("rebalance", self._bucket_name).write.partitionBy(self._bucket_name).parquet
+    def _as_update(self, rows: DataFrame) -> Callable[[str], None]:
+        return rows.sortWithinPartitions(self._key).write.options(**SMALL_PAGES).parquet
 
 
 def create_if_absent(table: Table | VersionedFolder) -> None:

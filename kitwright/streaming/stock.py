@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from kitwright.config import Config
 from kitwright.distributed.joins import drop_matching, keep_matching
-from kitwright.distributed.scratch import materialize, materialize_counted, materialize_measured
+from kitwright.distributed.lookups import pushed_keys
+from kitwright.distributed.scratch import materialize, materialize_counted, together
 from kitwright.operators.changes import change_order, deciding_changes, overlay, rows_after
 from kitwright.operators.impact import affected_kit_numbers, bearing_on_status
 from kitwright.operators.inventory import shelf_rows
@@ -42,23 +43,25 @@ class StockFollower(StreamJob):
             stock: All relevant rows after the batch. Not stored, so every use scans the extract.
         """
 
+    def extracted(self, ids: DataFrame) -> DataFrame:
+        """The relevant rows of the extract that have these ids."""
+        return self.relevant(self.warehouse.stock.where(pushed_keys(ids)).join(ids, "id", "left_semi"))
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         create_if_absent(self.deciding)
-        arrived = materialize(deciding_changes(batch))
+        arrived = deciding_changes(batch)
+        if self.deciding.latest().parts:
+            arrived = materialize(arrived)
         earlier = self.deciding.read(arrived).select(
             "stock_id", change_order().alias("known"), F.struct("*").alias("earlier")
         )
-        newer, ids = materialize_measured(
-            arrived.join(earlier, "stock_id", "left").where(F.isnull("known") | (change_order() > F.col("known"))),
-            lowest=F.min("stock_id"),
-            highest=F.max("stock_id"),
+        newer, newer_count = materialize_counted(
+            arrived.join(earlier, "stock_id", "left").where(F.isnull("known") | (change_order() > F.col("known")))
         )
-        if ids["lowest"] is None:
+        if not newer_count:
             return
-        # The range lets the scan skip those files of the extract that hold none of the ids.
-        nearby = self.warehouse.stock.where(F.col("id").between(ids["lowest"], ids["highest"]))
-        extracted = nearby.join(newer.where(F.isnull("known")).selectExpr("stock_id AS id"), "id", "left_semi")
-        before = self.relevant(extracted.unionByName(rows_after(newer.select("earlier.*"))))
+        extracted = self.extracted(newer.where(F.isnull("known")).selectExpr("stock_id AS id"))
+        before = extracted.unionByName(self.relevant(rows_after(newer.select("earlier.*"))))
         after = self.relevant(rows_after(newer))
         signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
         net = signed.groupBy(after.columns).agg(F.sum("sign").alias("sign"))
@@ -72,7 +75,10 @@ class StockFollower(StreamJob):
 
 
 class ShelfLevels(StockFollower):
-    """Keeps the packs and pieces on each site's shelves per product, by subtracting old rows and adding new."""
+    """Keeps the packs and pieces on each site's shelves per product, by subtracting old rows and adding new.
+
+    The extract is read once, for a copy of its packs that is sorted by id. A batch then looks up only its own keys.
+    """
 
     KEY = ["location_id", "product_id"]
 
@@ -80,9 +86,20 @@ class ShelfLevels(StockFollower):
         super().__init__(spark, folder, warehouse)
         schema = schema_of(location_id=BIGINT, product_id=BIGINT, shelf_rows=BIGINT, shelf_quantity=BIGINT)
         self.table = KeyedTable(spark, f"{folder}/shelf_levels", schema, self.KEY)
+        packs = schema_of(id=BIGINT, location_id=BIGINT, product_id=BIGINT, quantity_available=BIGINT)
+        self._packs = KeyedTable(spark, f"{folder}/extracted_packs", packs, ["id"])
 
     def initialize(self) -> None:
-        self.table.upsert(shelf_levels(self.warehouse))
+        levels = shelf_levels(self.warehouse)
+        together(self.spark, self._copy_packs, lambda: self.table.upsert(levels))
+
+    def extracted(self, ids: DataFrame) -> DataFrame:
+        self._copy_packs()
+        return self._packs.read(ids)
+
+    def _copy_packs(self) -> None:
+        if not self._packs.exists():
+            self._packs.upsert(self.relevant(self.warehouse.stock))
 
     def relevant(self, stock: DataFrame) -> DataFrame:
         packs = shelf_rows(self.warehouse.with_tables(stock=stock)).where(F.isnotnull("product_id"))
@@ -91,7 +108,7 @@ class ShelfLevels(StockFollower):
     def react(self, changed: DataFrame, stock: DataFrame, batch_id: int) -> None:
         pieces = F.sum(F.col("sign") * F.col("quantity_available")).alias("more_pieces")
         net = changed.groupBy(self.KEY).agg(F.sum("sign").alias("more_rows"), pieces)
-        levels = net.join(self.table.read(net), self.KEY, "left").select(
+        levels = net.join(self.table.read(changed), self.KEY, "left").select(
             *self.KEY,
             (F.zeroifnull("shelf_rows") + F.col("more_rows")).alias("shelf_rows"),
             (F.zeroifnull("shelf_quantity") + F.col("more_pieces")).alias("shelf_quantity"),

@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyarrow.parquet import ParquetFile
 
 from kitwright.plans.extract import Extract
 from kitwright.schemas import BIGINT, WAREHOUSE_SCHEMAS, schema_of
@@ -58,18 +57,30 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
         assert len(table.current_paths()) <= 3
 
 
-def test_a_look_up_opens_only_the_files_of_its_keys(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
-    table.upsert(spark.range(1000).selectExpr("id AS key", "-id AS value"))
-    keys = frame(spark, "key int", [(7,)])
-    assert bag(KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=5).read(keys)) == bag([(7, -7)])
+def test_a_look_up_reads_one_page_for_each_of_its_keys(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = KeyedTable(session, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(session.range(300_000).repartition(4).selectExpr("id AS key", "-id AS value"))
+    keys = [7, 150_000, 299_999]
 
-    others = [it for it in tmp_path.rglob("*.parquet") if 7 not in ParquetFile(it).read()["key"].to_pylist()]
-    for file in others:
-        file.write_text("damaged on purpose, so that opening it fails")
+    found = table.read(frame(session, "key int", zip(keys)))
 
-    assert len(others) == 15
-    assert bag(table.read(keys)) == bag([(7, -7)])
+    assert bag(found) == bag([(key, -key) for key in keys])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert len(keys) <= scan.metrics().apply("numOutputRows").value() <= 256 * len(keys)
+
+
+def test_small_updates_are_merged_without_rewriting_a_large_base(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_updates=2)
+    table.upsert(spark.range(50_000).selectExpr("id AS key", "-id AS value"))
+    [base] = table.current_paths()
+
+    for value in (1, 2, 3):
+        table.upsert(frame(spark, SCHEMA, [(0, value)]), deleted=frame(spark, "key long", [(value,)]))
+
+    assert table.current_paths()[:-1] == [base]
+    assert bag(table.read().where("key < 5")) == bag([(0, 3), (4, -4)])
 
 
 def test_a_table_lists_its_versions_only_when_someone_else_has_written(spark, tmp_path, monkeypatch):

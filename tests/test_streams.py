@@ -6,8 +6,10 @@ from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.dataset
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from kitwright.operators.impact import affected_kit_numbers
 from kitwright.queries.catalog import QUERIES
@@ -101,6 +103,43 @@ def test_changes_that_cannot_alter_a_result_start_no_work(spark, tmp_path):
         assert bag(job.react.call_args.args[0].select("sign", "quantity_available")) == bag([(-1, 5), (1, 4)])
 
 
+def test_the_rows_that_a_batch_writes_do_not_grow_with_the_extract(spark, tmp_path, monkeypatch):
+    write, written = DataFrameWriter.parquet, []
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        written.append(pyarrow.dataset.dataset(path).count_rows())
+
+    def rows_written(kits):
+        """Each kit has a product, a content and a pack of its own. A hundred of them, all watched, lose a piece."""
+        ids = range(kits)
+        stock = [kit(id, product_id=id, serial_id=1) for id in ids] + [content(10_000 + id, id, -id) for id in ids]
+        warehouse = warehouse_of(
+            spark,
+            stock=stock + [pack(20_000 + id, 1, -id, 5) for id in ids],
+            product=[(id, f"K-{id}") for id in ids],
+            product_component=[(id, -id, 2) for id in ids],
+            product_serial=[(1, 1)],
+            storage_bin=[(1, "A", "1", "1", 370)],
+        )
+        watchlist = watchlist_of(spark, *[(f"K-{id}", 1) for id in range(100)])
+        common = {"change_id": 1, "changed_at": datetime(2024, 2, 1), "op": "U"}
+        batch = frame(spark, "stock_change", [pack(0, 1, -id, 4, stock_id=20_000 + id, **common) for id in range(100)])
+        levels = ShelfLevels(spark, f"{tmp_path}/levels-{kits}", warehouse)
+        status = StatusSnapshot(spark, f"{tmp_path}/status-{kits}", warehouse, watchlist, CONFIG)
+        levels.initialize()
+        status.table.create()
+        written.clear()
+        for job in (levels, status):
+            job.absorb(batch, 0)
+        assert status.table.read().count() == 100
+        return sum(written)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+
+    assert rows_written(2000) == rows_written(200)
+
+
 def test_a_late_read_joins_two_scans_in_a_running_stream(spark, tmp_path):
     def at(minutes):
         return datetime(2024, 2, 1) + timedelta(minutes=minutes)
