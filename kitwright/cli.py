@@ -11,7 +11,7 @@ Give any of the commands, in any order. They always run in this one:
   run      append the newly resolved kits, then replace the status snapshot
   report   write the action report of the stored snapshot as a sheet
 
-Without a source, or after "extract", the commands read the copy in the store.
+Without a warehouse or a source database, "check" and "run" read the copy in the store.
 A command whose input is missing is skipped, with a warning, and the exit status is 1.
 """
 
@@ -102,7 +102,6 @@ class Commands:
         self._config = config
         self._registry = RegistryFolder(spark, f"{arguments.store}/watch_registry", arguments.seed_registry)
         self._extract = Extract(spark, f"{arguments.store}/extract")
-        self._reads_extract = not arguments.warehouse and not arguments.source_database
 
     def check(self) -> None:
         self._warehouse().verify()
@@ -113,7 +112,6 @@ class Commands:
         stock = self._extract.table("stock")
         before = stock.read() if stock.exists() else None
         self._extract.land(self._source())
-        self._reads_extract = True
         if before is not None:
             store_stock_differences(before, stock.read(), self._arguments.store)
 
@@ -135,7 +133,7 @@ class Commands:
             raise CommandFailed("not every table was emptied")
 
     def run(self) -> None:
-        job = refresh_from_database if self._arguments.source_database and not self._reads_extract else refresh
+        job = refresh_from_database if self._arguments.source_database else refresh
         job(self._warehouse(), registry_pairs(self._registry.read()), self._outputs(), self._config)
 
     def report(self) -> None:
@@ -151,7 +149,8 @@ class Commands:
         return Sheet(self._spark, f"{self._arguments.store}/{name}")
 
     def _warehouse(self) -> Warehouse:
-        return self._extract.warehouse() if self._reads_extract else self._source()
+        has_source = self._arguments.warehouse or self._arguments.source_database
+        return self._source() if has_source else self._extract.warehouse()
 
     def _source(self) -> Warehouse:
         if not self._arguments.source_database:
