@@ -58,4 +58,4 @@ def test_the_status_is_the_same_when_a_leaky_bloom_filter_thins_its_inputs(spark
 
     assert bag(QUERIES["kit_status"](spark, odd_dir)) == bag(defined_rows(odd_dir, "kit_status"))
     thinned = {call.args[1] for call in thinning.call_args_list}
-    assert thinned == {"container_id", "last_known_container_id", "to_kit_serial_id"}
+    assert thinned == {"container_id", "last_known_container_id"}
