@@ -22,10 +22,11 @@ _LISTS = (list, tuple, set, frozenset, range, DataFrame)
 _COMMENT = r"--[^\r\n]*(?![^\r\n])|/\*(?:[^*]|\*(?!/))*\*/"
 _QUOTED = r"""\br'[^']*'|\br"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _GAP = rf"(?:\s|{_COMMENT})*"
+_COLUMN = r"(?:[\w.]|`[^`]*`)++"
+_COLUMN_NOT = rf"(?P<opening>\b(?:WHERE|AND|OR)\b|\(){_GAP}(?P<column>{_COLUMN}){_GAP}NOT{_GAP}"
+_MARKER = rf"\({_GAP}:(?P<enclosed>\w+){_GAP}\)|:(?P<bare>\w+)"
 # Comments and quoted text are matched too, so that what only looks like a list in them is passed over.
-_IN_LIST = re.compile(
-    rf"{_COMMENT}|{_QUOTED}|\bIN{_GAP}(?:\({_GAP}:(?P<enclosed>\w+){_GAP}\)|:(?P<bare>\w+))", re.DOTALL | re.IGNORECASE
-)
+_IN_LIST = re.compile(rf"{_COMMENT}|{_QUOTED}|(?:{_COLUMN_NOT})?\bIN{_GAP}(?:{_MARKER})", re.DOTALL | re.IGNORECASE)
 
 
 def run_sql(
@@ -42,17 +43,22 @@ def run_sql(
     length. Up to ``max_bound_values`` different members are bound one by one, so that the test reaches the scan. More
     are joined as a table, with the same result. An empty list matches nothing. Elsewhere a list is bound as an array.
 
+    To exclude a list of any size, write ``column NOT IN (:name)`` in a ``WHERE`` clause. For other negations, such as
+    that of a computed value, Spark sends the whole list to every executor.
+
     The ``tables`` become temporary views of the session under their own names.
     """
     parameters = parameters or {}
     bound: dict[str, object] = {}
+    view_of: dict[str, str] = {}
 
     @cache
     def members(name: str) -> str:
         values = _few_or_table(spark, parameters[name], max_bound_values)
         prefix = f"{name}_{uuid.uuid4().hex}"
         if isinstance(values, DataFrame):
-            values.createTempView(prefix)
+            values.toDF(prefix).createTempView(prefix)
+            view_of[name] = prefix
             views.callback(spark.catalog.dropTempView, prefix)
             return f"SELECT * FROM {prefix}"
         markers = {f"{prefix}_{place}": value for place, value in enumerate(values)}
@@ -60,8 +66,14 @@ def run_sql(
         return ", ".join(f":{marker}" for marker in markers) or "SELECT NULL WHERE false"
 
     def expanded(match: re.Match) -> str:
-        name = match["enclosed"] or match["bare"]
-        return f"IN ({members(name)})" if isinstance(parameters.get(name), _LISTS) else match[0]
+        name, column = match["enclosed"] or match["bare"], match["column"]
+        if not isinstance(parameters.get(name), _LISTS):
+            return match[0]
+        test = f"IN ({members(name)})"
+        if not column:
+            return test
+        exclusion = _absent_from(view_of[name], column) if name in view_of else f"{column} NOT {test}"
+        return f"{match['opening']} {exclusion}"
 
     for name in tables:
         warehouse.table(name).createOrReplaceTempView(name)
@@ -84,6 +96,15 @@ def run_sql_file(spark: SparkSession, warehouse: Warehouse, path: str, parameter
     return run_sql(spark, warehouse, text, parameters, [name for name in INPUT_SCHEMAS if name in words])
 
 
+def _absent_from(view: str, column: str) -> str:
+    """``NOT IN``, nulls included, for a view that has rows and one column of its own name.
+
+    Spark plans this as a plain anti join, which it can shuffle and split. ``NOT IN`` itself always broadcasts the view.
+    """
+    is_certain = f"{column} IS NOT NULL AND (SELECT count(*) = count({view}) FROM {view})"
+    return f"(NOT EXISTS (SELECT 1 FROM {view} WHERE {view} = {column}) AND IF({is_certain}, true, NULL))"
+
+
 def _few_or_table(spark: SparkSession, values: Iterable | DataFrame, most: int) -> list | DataFrame:
     """The different members of a list: themselves if they are at most so many, and else as a table."""
     if isinstance(values, DataFrame):

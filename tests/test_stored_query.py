@@ -57,6 +57,39 @@ def test_a_list_of_any_length_is_never_cut_short(spark):
     assert run_sql(spark, warehouse_of(spark), text, {"ids": range(0, 400_000, 2)}, []).first()[0] == 150_000
 
 
+def test_excluding_a_long_list_broadcasts_nothing(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse = warehouse_of(session, stock=[{"id": id, "lot_id": lot} for id, lot in enumerate([7, 5000, None])])
+    text = "SELECT id FROM stock s WHERE s.`lot_id` NOT IN (:lots)"
+
+    found = run_sql(session, warehouse, text, {"lots": range(2000)}, ["stock"])
+
+    assert bag(found) == bag([(1,)])
+    assert "LeftAnti" in final_plan(found) and "Broadcast" not in final_plan(found)
+
+
+@pytest.mark.parametrize("lots", [[1, 2], [1, None]])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "SELECT id, (lot_id NOT IN (:lots)) FROM stock",
+        "SELECT id FROM stock WHERE NOT (lot_id NOT IN :lots) OR id = 2",
+        "SELECT id FROM stock WHERE id = 0 OR lot_id NOT IN (:lots)",
+        "SELECT id FROM stock WHERE id > 0 AND 4 - lot_id NOT IN (:lots)",
+        "SELECT id FROM stock WHERE NOT lot_id IN (:lots)",
+        "SELECT max(id) FROM stock GROUP BY lot_id HAVING count(*) > 0 AND lot_id NOT IN (:lots)",
+        "SELECT a.id, b.id FROM stock a LEFT JOIN stock b ON a.id = b.id AND b.lot_id NOT IN (:lots)",
+    ],
+)
+def test_an_exclusion_means_the_same_bound_or_joined_wherever_it_stands(spark, text, lots):
+    warehouse = warehouse_of(spark, stock=[{"id": id, "lot_id": lot} for id, lot in enumerate([1, 2, 3, None])])
+
+    joined, bound = (run_sql(spark, warehouse, text, {"lots": lots}, ["stock"], most) for most in (0, 1000))
+
+    assert bag(joined) == bag(bound)
+
+
 def test_both_lists_of_the_transfer_query_reach_the_scan(spark, odd_dir):
     session, path = spark.newSession(), Path(tables.__file__).with_name(tables.TRANSFERS_FILE)
     session.conf.set("spark.sql.maxMetadataStringLength", "5000")
