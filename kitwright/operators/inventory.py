@@ -190,10 +190,9 @@ def transfers_by_serial(warehouse: Warehouse, config: Config) -> DataFrame:
     The target must be one of the ``kit_products``, watched or not. It only needs the same number as the kit's
     product, not the same id.
     """
-    numbered = numbered_rows(warehouse)
-    targets = kit_products(numbered, config).withColumnRenamed("kit_product_id", "product_id")
+    targets = described_kit_products(warehouse, config).selectExpr("kit_product_id AS product_id", NUMBER)
     addressed = spread_join(recent_transfers(warehouse, config), targets, "product_id")
-    kits = numbered.where(is_kit() & at_site(config.site))
+    kits = numbered_rows(warehouse).where(is_kit() & at_site(config.site))
     return (
         keep_matching(addressed, kits, ["location_id", NUMBER, "serial_id"])
         .groupBy("location_id", F.col("serial_id").alias("kit_serial_id"))
