@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitwright.config import Config
-from kitwright.distributed.joins import drop_matching, keep_matching
+from kitwright.distributed.joins import keep_matching
 from kitwright.distributed.lookups import pushed_keys
 from kitwright.distributed.scratch import materialize, materialize_counted, together
 from kitwright.operators.changes import change_order, deciding_changes, overlay, rows_after
@@ -17,7 +17,7 @@ from kitwright.operators.supply import shelf_levels
 from kitwright.operators.validation import snapshot_rows
 from kitwright.operators.watchlist import NUMBER, Scope
 from kitwright.schemas import BIGINT, INPUT_SCHEMAS, STATUS_SNAPSHOT, schema_of
-from kitwright.sources.folders import FolderTable, KeyedTable, create_if_absent
+from kitwright.sources.folders import KeyedTable, create_if_absent
 from kitwright.streaming.job import StreamJob
 from kitwright.warehouse import Warehouse
 
@@ -62,10 +62,7 @@ class StockFollower(StreamJob):
             return
         extracted = self.extracted(newer.where(F.isnull("known")).selectExpr("stock_id AS id"))
         before = extracted.unionByName(self.relevant(rows_after(newer.select("earlier.*"))))
-        after = self.relevant(rows_after(newer))
-        signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-        net = signed.groupBy(after.columns).agg(F.sum("sign").alias("sign"))
-        changed, count = materialize_counted(net.where(F.col("sign") != 0))
+        changed, count = materialize_counted(_differences(before, self.relevant(rows_after(newer))))
         if count:
             kept = self.deciding.read().join(newer, "stock_id", "left_anti")
             stock = overlay(self.warehouse.stock, kept.unionByName(newer.select(kept.columns)))
@@ -117,7 +114,10 @@ class ShelfLevels(StockFollower):
 
 
 class StatusSnapshot(StockFollower):
-    """Publishes a whole snapshot after each batch, but reconciles only the kit numbers that it affects."""
+    """Keeps the validated snapshot current, of which ``table.read()`` always gives one whole version.
+
+    A batch reconciles only the kit numbers that it affects, and writes only the rows that come out differently.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, warehouse: Warehouse, watchlist: DataFrame, config: Config
@@ -125,10 +125,10 @@ class StatusSnapshot(StockFollower):
         super().__init__(spark, folder, warehouse)
         self._watchlist = materialize(watchlist)
         self._config = config
-        self.table = FolderTable(spark, f"{folder}/status_snapshot", STATUS_SNAPSHOT.schema, sort_by=NUMBER)
+        self.table = KeyedTable(spark, f"{folder}/status_snapshot", STATUS_SNAPSHOT.schema, [STATUS_SNAPSHOT.key])
 
     def initialize(self) -> None:
-        self.table.replace(self._snapshot_of(self.warehouse, self._watchlist))
+        self.table.upsert(self._snapshot_of(self.warehouse, self._watchlist))
 
     def relevant(self, stock: DataFrame) -> DataFrame:
         return bearing_on_status(stock, self._config)
@@ -137,9 +137,18 @@ class StatusSnapshot(StockFollower):
         current = self.warehouse.with_tables(stock=stock)
         affected = affected_kit_numbers(current, changed, self._config)
         numbers, count = materialize_counted(keep_matching(affected, self._watchlist, NUMBER))
+        if not count:
+            return
+        published = keep_matching(self.table.read(), numbers, NUMBER)
+        altered, count = materialize_counted(_differences(published, self._snapshot_of(current, numbers)))
         if count:
-            unaffected = drop_matching(self.table.read(), numbers, NUMBER)
-            self.table.replace(unaffected.unionByName(self._snapshot_of(current, numbers)))
+            self.table.upsert(altered.where("sign > 0"), altered.where("sign < 0"), batch_id)
 
     def _snapshot_of(self, warehouse: Warehouse, numbers: DataFrame) -> DataFrame:
         return snapshot_rows(Reconciliation(warehouse, Scope(numbers, self._watchlist), self._config).status())
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that went, with ``sign`` -1, and those that came, with 1. Neither side may repeat a row."""
+    signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+    return signed.groupBy(after.columns).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)

@@ -140,6 +140,36 @@ def test_the_rows_that_a_batch_writes_do_not_grow_with_the_extract(spark, tmp_pa
     assert rows_written(2000) == rows_written(200)
 
 
+def test_a_batch_publishes_only_the_snapshot_rows_that_it_alters(spark, tmp_path):
+    """Fifty kits share a number, so all are reconciled again. One moves, one is deleted and one is relabelled."""
+    kits = [kit(id, product_id=1, serial_id=id) for id in range(50)]
+    warehouse = warehouse_of(
+        spark,
+        stock=kits,
+        product=[(1, "K-1"), (2, "K-2")],
+        product_serial=[(id, id) for id in range(50)],
+        storage_bin=[(1, "A", "1", "1", 370)],
+    )
+    watchlist = watchlist_of(spark, ("K-2", 0), *[("K-1", id) for id in range(50)])
+    job = StatusSnapshot(spark, str(tmp_path), warehouse, watchlist, CONFIG)
+
+    def absorb(batch_id, *changes):
+        common = {"change_id": batch_id, "changed_at": datetime(2024, 2, 1), "op": "U"}
+        job.absorb(frame(spark, "stock_change", [{**common, **it, "stock_id": it["id"]} for it in changes]), batch_id)
+        return {row.kit_stock_id: (row.kit_product_number, row.kit_container_id) for row in job.table.read().collect()}
+
+    job.initialize()
+    moved, relabelled = kits[0] | {"container_type": 1, "container_id": 1}, kits[2] | {"product_id": 2}
+    expected = {0: ("K-1", 1), 2: ("K-2", None)} | dict.fromkeys(range(3, 50), ("K-1", None))
+
+    assert absorb(0, moved, {"id": 1, "op": "D"}, relabelled) == expected
+    _, update = paths = job.table.current_paths()
+    assert set(pyarrow.dataset.dataset(update).to_table()["kit_stock_id"].to_pylist()) == {0, 1, 2}
+
+    assert absorb(1, kit(99, product_id=1, location_id=371)) == expected
+    assert job.table.current_paths() == paths
+
+
 def test_a_late_read_joins_two_scans_in_a_running_stream(spark, tmp_path):
     def at(minutes):
         return datetime(2024, 2, 1) + timedelta(minutes=minutes)
