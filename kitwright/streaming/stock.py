@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from kitwright.config import Config
 from kitwright.distributed.joins import keep_matching
-from kitwright.distributed.lookups import pushed_keys
+from kitwright.distributed.lookups import SMALL_PAGES, pushed_keys
 from kitwright.distributed.scratch import materialize, materialize_counted, together
-from kitwright.operators.changes import change_order, deciding_changes, overlay, rows_after
+from kitwright.operators.changes import change_order, deciding_changes, rows_after
 from kitwright.operators.impact import affected_kit_numbers, bearing_on_status
 from kitwright.operators.inventory import shelf_rows
 from kitwright.operators.status import Reconciliation
@@ -17,13 +17,21 @@ from kitwright.operators.supply import shelf_levels
 from kitwright.operators.validation import snapshot_rows
 from kitwright.operators.watchlist import NUMBER, Scope
 from kitwright.schemas import BIGINT, INPUT_SCHEMAS, STATUS_SNAPSHOT, schema_of
-from kitwright.sources.folders import KeyedTable, create_if_absent
+from kitwright.sources.folders import FolderTable, KeyedTable, create_if_absent
 from kitwright.streaming.job import StreamJob
 from kitwright.warehouse import Warehouse
 
 
 class StockFollower(StreamJob):
-    """Remembers each stock id's deciding change, deletes included, so a late older one never undoes it."""
+    """Remembers each stock id's deciding change, deletes included, so a late older one never undoes it.
+
+    The extract's stock is read once, for a sorted copy of its relevant rows. Batches read only that copy.
+
+    Attributes:
+        kinds: The columns by which ``react`` filters stock. The copy is sorted by them, and then by id.
+    """
+
+    kinds: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse) -> None:
         super().__init__(spark, folder)
@@ -40,12 +48,16 @@ class StockFollower(StreamJob):
 
         Args:
             changed: The relevant rows that the batch took away, with ``sign`` -1, and that it brought, with 1.
-            stock: All relevant rows after the batch. Not stored, so every use scans the extract.
+            stock: All relevant rows after the batch. Not stored, so every use scans its kinds in the copy.
         """
 
-    def extracted(self, ids: DataFrame) -> DataFrame:
-        """The relevant rows of the extract that have these ids."""
-        return self.relevant(self.warehouse.stock.where(pushed_keys(ids)).join(ids, "id", "left_semi"))
+    def extracted(self) -> DataFrame:
+        """The copy of the extract's relevant rows, which the first call writes."""
+        rows = self.relevant(self.warehouse.stock)
+        copy = FolderTable(self.spark, f"{self.folder}/extracted_stock", rows.schema)
+        if not copy.exists():
+            copy.publish(rows.orderBy(*self.kinds, "id").write.options(**SMALL_PAGES).parquet)
+        return copy.read()
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         create_if_absent(self.deciding)
@@ -60,13 +72,15 @@ class StockFollower(StreamJob):
         )
         if not newer_count:
             return
-        extracted = self.extracted(newer.where(F.isnull("known")).selectExpr("stock_id AS id"))
-        before = extracted.unionByName(self.relevant(rows_after(newer.select("earlier.*"))))
+        extracted, first_ids = self.extracted(), newer.where(F.isnull("known")).selectExpr("stock_id AS id")
+        originals = extracted.where(pushed_keys(first_ids)).join(first_ids, "id", "left_semi")
+        before = originals.unionByName(self.relevant(rows_after(newer.select("earlier.*"))))
         changed, count = materialize_counted(_differences(before, self.relevant(rows_after(newer))))
         if count:
             kept = self.deciding.read().join(newer, "stock_id", "left_anti")
-            stock = overlay(self.warehouse.stock, kept.unionByName(newer.select(kept.columns)))
-            self.react(changed, self.relevant(stock), batch_id)
+            deciding = kept.unionByName(newer.select(kept.columns))
+            untouched = extracted.join(deciding.selectExpr("stock_id AS id"), "id", "left_anti")
+            self.react(changed, untouched.unionByName(self.relevant(rows_after(deciding))), batch_id)
         # The changes are stored last, so that a replayed batch finds the same ones to be new.
         self.deciding.upsert(newer, batch_id=batch_id)
 
@@ -74,7 +88,7 @@ class StockFollower(StreamJob):
 class ShelfLevels(StockFollower):
     """Keeps the packs and pieces on each site's shelves per product, by subtracting old rows and adding new.
 
-    The extract is read once, for a copy of its packs that is sorted by id. A batch then looks up only its own keys.
+    A batch looks up only its own keys.
     """
 
     KEY = ["location_id", "product_id"]
@@ -83,20 +97,10 @@ class ShelfLevels(StockFollower):
         super().__init__(spark, folder, warehouse)
         schema = schema_of(location_id=BIGINT, product_id=BIGINT, shelf_rows=BIGINT, shelf_quantity=BIGINT)
         self.table = KeyedTable(spark, f"{folder}/shelf_levels", schema, self.KEY)
-        packs = schema_of(id=BIGINT, location_id=BIGINT, product_id=BIGINT, quantity_available=BIGINT)
-        self._packs = KeyedTable(spark, f"{folder}/extracted_packs", packs, ["id"])
 
     def initialize(self) -> None:
         levels = shelf_levels(self.warehouse)
-        together(self.spark, self._copy_packs, lambda: self.table.upsert(levels))
-
-    def extracted(self, ids: DataFrame) -> DataFrame:
-        self._copy_packs()
-        return self._packs.read(ids)
-
-    def _copy_packs(self) -> None:
-        if not self._packs.exists():
-            self._packs.upsert(self.relevant(self.warehouse.stock))
+        together(self.spark, self.extracted, lambda: self.table.upsert(levels))
 
     def relevant(self, stock: DataFrame) -> DataFrame:
         packs = shelf_rows(self.warehouse.with_tables(stock=stock)).where(F.isnotnull("product_id"))
@@ -119,6 +123,8 @@ class StatusSnapshot(StockFollower):
     A batch reconciles only the kit numbers that it affects, and writes only the rows that come out differently.
     """
 
+    kinds = ("stock_type", "container_type")
+
     def __init__(
         self, spark: SparkSession, folder: str, warehouse: Warehouse, watchlist: DataFrame, config: Config
     ) -> None:
@@ -128,7 +134,11 @@ class StatusSnapshot(StockFollower):
         self.table = KeyedTable(spark, f"{folder}/status_snapshot", STATUS_SNAPSHOT.schema, [STATUS_SNAPSHOT.key])
 
     def initialize(self) -> None:
-        self.table.upsert(self._snapshot_of(self.warehouse, self._watchlist))
+        def publish() -> None:
+            self.table.upsert(self._snapshot_of(self.warehouse, self._watchlist))
+
+        self.warehouse.verify()
+        together(self.spark, self.extracted, publish)
 
     def relevant(self, stock: DataFrame) -> DataFrame:
         return bearing_on_status(stock, self._config)

@@ -128,6 +128,7 @@ def test_the_rows_that_a_batch_writes_do_not_grow_with_the_extract(spark, tmp_pa
         levels = ShelfLevels(spark, f"{tmp_path}/levels-{kits}", warehouse)
         status = StatusSnapshot(spark, f"{tmp_path}/status-{kits}", warehouse, watchlist, CONFIG)
         levels.initialize()
+        status.extracted()
         status.table.create()
         written.clear()
         for job in (levels, status):
@@ -159,6 +160,8 @@ def test_a_batch_publishes_only_the_snapshot_rows_that_it_alters(spark, tmp_path
         return {row.kit_stock_id: (row.kit_product_number, row.kit_container_id) for row in job.table.read().collect()}
 
     job.initialize()
+    # From here on, only the job's own copy knows the stock.
+    job.warehouse = warehouse.with_tables(stock=frame(spark, "stock", []))
     moved, relabelled = kits[0] | {"container_type": 1, "container_id": 1}, kits[2] | {"product_id": 2}
     expected = {0: ("K-1", 1), 2: ("K-2", None)} | dict.fromkeys(range(3, 50), ("K-1", None))
 
