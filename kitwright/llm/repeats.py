@@ -6,6 +6,7 @@ no machine, so the windows are first dealt out in such a way that equal windows
 1. The *anchor* of a window is the smallest hash of its substrings of a fixed length. Neighbouring windows mostly
    have one anchor, and together form a *segment*. Segments whose anchor occurs just once cannot repeat.
 2. Equal segments are counted, and the bytes of one of them are fetched. A million copies then cost as much as two.
+   Those that echo an earlier one of the same text are counted before the shuffle, so periodic text makes few rows.
 3. Segments are shuffled by anchor. Tasks transform them in small shards, merge the transforms, and read the
    repeated windows from the intervals of common prefixes.
 4. An anchor with too many bytes for one merge has its segments cut again under longer anchors. In the end the
@@ -98,7 +99,8 @@ def _repeated_spans(strings: DataFrame, level: _Level) -> DataFrame:
     candidates = materialize(spread_join(segments.drop("anchor_recurs"), shared, "anchor", "left_semi"))
     release(segments)
 
-    distinct = materialize(_fetch_distinct(candidates, strings))
+    firsts, echoes = candidates.where("copies > 0"), candidates.where("copies = 0")
+    distinct = materialize(_fetch_distinct(firsts, strings))
     loads = distinct.groupBy("anchor").agg(F.sum("length").alias("bytes"))
     is_crowded = F.lit(False) if level.is_last else F.col("bytes") > level.anchor_bytes
     crowded, any_crowded = materialize_counted(loads.where(is_crowded).select("anchor"))
@@ -113,7 +115,8 @@ def _repeated_spans(strings: DataFrame, level: _Level) -> DataFrame:
         stored.append(_repeated_spans(spread_join(distinct, crowded, "anchor", "left_semi"), level.finer()))
         runs = runs.unionByName(stored[-1].select(*DOCUMENT_KEY, F.inline("spans")))
 
-    placed = spread_join(candidates, runs.toDF(*_DIGEST, "run_start", "run_end"), _DIGEST)
+    whole = echoes.withColumns({"run_start": F.lit(0), "run_end": F.col("length")})
+    placed = spread_join(firsts, runs.toDF(*_DIGEST, "run_start", "run_end"), _DIGEST).unionByName(whole)
     run = record(start=F.col("start") + F.col("run_start"), end=F.col("start") + F.col("run_end"))
     found = materialize(placed.groupBy(DOCUMENT_KEY).agg(let(F.sort_array(F.collect_set(run)), _merged).alias("spans")))
     release(*stored)
@@ -159,10 +162,26 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], level: _Level) -> Iterator[p
                     parts.append((np.full(len(starts), row), starts + offset, *others))
             if parts:
                 rows, starts, lengths, anchors, recurs, digests = map(np.concatenate, zip(*parts))
-                columns = {name: batch[name].take(rows) for name in (*DOCUMENT_KEY, "copies")}
-                columns |= {"start": starts.astype(np.int32), "length": lengths.astype(np.int32)}
-                columns |= {"anchor": anchors, "anchor_recurs": recurs, **dict(zip(_DIGEST, digests.T))}
-                yield pa.record_batch(columns)
+                kept, ends, counts = _join_echoes(rows, starts + lengths, digests)
+                columns = {name: batch[name].take(rows[kept]) for name in DOCUMENT_KEY}
+                columns["copies"] = batch["copies"].to_numpy()[rows[kept]] * counts
+                columns |= {"start": starts[kept].astype(np.int32), "length": (ends - starts[kept]).astype(np.int32)}
+                columns |= {"anchor": anchors[kept], "anchor_recurs": recurs[kept]}
+                yield pa.record_batch(columns | dict(zip(_DIGEST, digests[kept].T)))
+
+
+def _join_echoes(rows: np.ndarray, ends: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Let the first of a row's equal segments count for the later ones, and join those echoes where they adjoin.
+
+    Returns:
+        For each first segment and each stretch of echoes: its index, its end, and its count, which is 0 for echoes.
+    """
+    order = np.lexsort([*digests.T, rows])
+    equals = run_bounds(rows[order], *digests[order].T)
+    counts = np.zeros(len(rows), np.int64)
+    counts[order[equals[:-1]]] = np.diff(equals)
+    bounds = run_bounds(rows, np.where(counts > 0, np.arange(len(rows)), -1))
+    return bounds[:-1], ends[bounds[1:] - 1], counts[bounds[:-1]]
 
 
 @cache

@@ -6,13 +6,14 @@ from itertools import compress, pairwise
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kitwright.llm.bwt import merge_transforms, repeated_runs, suffix_array
 from kitwright.llm.queries import repeat_removal_digests
-from kitwright.llm.repeats import remove_repeats
+from kitwright.llm.repeats import _cut_batches, _Level, remove_repeats
 from tests.llm.corpus import documents, keeps_own_columns, numbered, prose, with_clashing_columns
 from tests.support import bag
 
@@ -98,11 +99,23 @@ def test_the_edges_of_the_rule(spark):
 def test_crowded_anchors_are_cut_again_without_changing_the_result(spark, window, anchor_bytes):
     passage, line = prose(0, 60), prose(1, 12)
     texts = [f"{prose(n, 30)} {[passage, line, line * 9][n % 3]} {prose(-n - 1000, 30)}" for n in range(2, 90)]
-    texts += texts[:9]
+    texts += [*texts[:9], *[f"{n}{'to and fro ' * n}{n}" for n in range(15, 45)], f"{prose(-1, 90)}|" * 3]
     docs = documents(spark, [(None if n % 2 else n // 4, text) for n, text in enumerate(texts)])
 
     assert bag(removal(docs, window=window, anchor_bytes=anchor_bytes)) == bag(list(plain_removal(texts, window)))
 
 
+@pytest.mark.parametrize("anchor_length", [32, 179, 198, 200])
+def test_periodic_text_makes_few_rows_that_cover_each_window_once(anchor_length):
+    data = b"to and fro " * 9000
+    batch = pa.record_batch({"id_key": [1], "text_key": [2], "copies": [3], "data": [data]})
+
+    [segments] = _cut_batches([batch], _Level(200, anchor_length, 1000))
+
+    assert len(segments) < 25
+    windows = [at for it in segments.to_pylist() for at in range(it["start"], it["start"] + it["length"] - 199)]
+    assert windows == list(range(len(data) - 199))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert removal(numbered(spark, [])) == []
