@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # The status job alone has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Stages that run side by side get their ids by chance. Without those in its name, equal code is compiled once.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
