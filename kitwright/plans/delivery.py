@@ -49,8 +49,8 @@ def offer_delivery(
 ) -> DataFrame:
     """Store the delivery's findings, and replace the status snapshot from it unless any file is unsound.
 
-    A file is sound if it can be read and has each of its table's columns with just the declared type. Further columns
-    are reported but do no harm.
+    A file is sound if it can be read, lies where scans find it, and has each of its table's columns once and with just
+    the declared type. Further columns are reported but do no harm.
 
     Returns:
         The ``batch_summary``, with the ``snapshot_rows`` that are stored afterwards.

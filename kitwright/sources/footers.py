@@ -1,7 +1,8 @@
 """The columns of every Parquet file of a table, set against its declared schema.
 
 Spark fills a column that a file lacks with nulls, and its own look at a table takes one file or the union of all. So
-only each file's footer can show that a table is whole. Tasks read just those few kilobytes of each file.
+only each file's footer can show that a table is whole. Tasks read just those few kilobytes of each file. Spark also passes
+over files in the wrong folder without a word, so those are reported too.
 """
 
 from __future__ import annotations
@@ -20,27 +21,47 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from kitwright.distributed.shipping import ship_library
-from kitwright.schemas import BIGINT, INPUT_SCHEMAS, INT, TEXT, schema_of
+from kitwright.schemas import BIGINT, BOOLEAN, INPUT_SCHEMAS, INT, TEXT, schema_of
 from kitwright.sources.files import SharedPath, input_files
 from kitwright.sources.task_files import locate, path_of, tasks_can_open
 
 MISSING = "MISSING"
 MISTYPED = "MISTYPED"
 EXTRA = "EXTRA"
+REPEATED = "REPEATED"
 UNREADABLE = "UNREADABLE"
+MISPLACED = "MISPLACED"
 
 # So many footers are read sooner than a job starts.
 FEW_FILES = 16
 _MAGIC = b"PAR1"
 _TRAILER_BYTES = 8
+# Most footers are shorter than this, and then cost an object store one request.
+_FIRST_READ_BYTES = 1 << 15
 
 
 class TableFile(NamedTuple):
-    """A file of an input table, and the ``depth`` of the table, below which folders may be named ``column=value``."""
+    """A file of an input table, and the ``depth`` of the table, below which folders may be named ``column=value``.
+
+    A table with such folders ``is_partitioned``. Scans then read only what lies in those, and else only the top folder.
+    """
 
     table_name: str
     file_name: str
     depth: int
+    is_partitioned: bool = False
+
+    @property
+    def folders(self) -> list[str]:
+        return path_of(self.file_name).split("/")[self.depth + 1 : -1]
+
+    @property
+    def folder_columns(self) -> set[str]:
+        return {unquote(folder.partition("=")[0]).lower() for folder in self.folders if "=" in folder}
+
+    @property
+    def is_scanned(self) -> bool:
+        return bool(self.folder_columns) if self.is_partitioned else not self.folders
 
 
 class Finding(NamedTuple):
@@ -52,7 +73,7 @@ class Finding(NamedTuple):
     found_type: str | None = None
 
 
-_TABLE_FILES = schema_of(table_name=TEXT, file_name=TEXT, depth=INT)
+_TABLE_FILES = schema_of(table_name=TEXT, file_name=TEXT, depth=INT, is_partitioned=BOOLEAN)
 FINDING = schema_of(**dict.fromkeys(Finding._fields, TEXT))
 FILE_AUDIT = schema_of(table_name=TEXT, file_name=TEXT, row_count=BIGINT, findings=ArrayType(FINDING))
 
@@ -60,11 +81,25 @@ ReadEnd = Callable[[str, int], bytes]
 """Returns so many bytes from the end of a file, or all of a shorter one."""
 
 
-def table_files(spark: SparkSession, path: str, table: str, scan: DataFrame | None = None) -> list[TableFile]:
-    """The files that a scan of the path reads. A caller that has one already may pass it, to save a listing."""
-    scan = spark.read.schema(INPUT_SCHEMAS[table]).parquet(path) if scan is None else scan
-    depth = SharedPath(spark, path).depth()
-    return [TableFile(table, name, depth) for name in input_files(scan)]
+def open_table(
+    spark: SparkSession, path: str, table: str, schema: str | None = None
+) -> tuple[DataFrame, list[TableFile]]:
+    """A scan of the path, by default with the declared schema, and the files at any depth, scanned or not."""
+    reader, depth = spark.read.schema(schema or INPUT_SCHEMAS[table]), SharedPath(spark, path).depth()
+    files: set[TableFile] = set()
+    # The recursive scan finds every file but takes no column from a folder's name, so it serves a flat table only.
+    for is_recursive in (True, False):
+        scan = reader.parquet(path, recursiveFileLookup=is_recursive)
+        files.update(TableFile(table, name, depth) for name in input_files(scan))
+        if not any(file.folders for file in files):
+            break
+    is_partitioned = any(file.folder_columns for file in files)
+    return scan, [file._replace(is_partitioned=is_partitioned) for file in sorted(files)]
+
+
+def table_files(spark: SparkSession, path: str, table: str) -> list[TableFile]:
+    """The files of ``open_table``."""
+    return open_table(spark, path, table)[1]
 
 
 def audit_files(spark: SparkSession, files: Sequence[TableFile]) -> DataFrame:
@@ -114,20 +149,23 @@ def _as_table(audits: list[dict]) -> pa.Table:
 
 def _audit(file: TableFile, read_end: ReadEnd) -> dict:
     footer = _footer(file.file_name, read_end)
+    findings = [Finding(UNREADABLE)] if footer is None else _findings(file, footer)
     return {
         "table_name": file.table_name,
         "file_name": file.file_name,
         "row_count": None if footer is None else footer.num_rows,
-        "findings": [Finding(UNREADABLE)] if footer is None else _findings(file, footer),
+        "findings": findings if file.is_scanned else [Finding(MISPLACED), *findings],
     }
 
 
 def _footer(name: str, read_end: ReadEnd) -> pq.FileMetaData | None:
     """A Parquet file ends with its footer, the footer's length and a magic word. Anything else gives None."""
-    trailer = read_end(name, _TRAILER_BYTES)
+    end = read_end(name, _FIRST_READ_BYTES)
+    trailer = end[-_TRAILER_BYTES:]
     if trailer[4:] != _MAGIC:
         return None
-    end = read_end(name, int.from_bytes(trailer[:4], "little") + _TRAILER_BYTES)
+    if (needed := int.from_bytes(trailer[:4], "little") + _TRAILER_BYTES) > len(end):
+        end = read_end(name, needed)
     try:
         return pq.read_metadata(pa.BufferReader(end))
     except (pa.ArrowException, OSError):
@@ -137,11 +175,12 @@ def _footer(name: str, read_end: ReadEnd) -> pq.FileMetaData | None:
 def _findings(file: TableFile, footer: pq.FileMetaData) -> list[Finding]:
     declared = {column.name: column.dataType.simpleString() for column in INPUT_SCHEMAS[file.table_name]}
     held = _column_types(footer)
-    folders = path_of(file.file_name).split("/")[file.depth + 1 : -1]
-    present = {name for name, _ in held} | {unquote(it.partition("=")[0]).lower() for it in folders if "=" in it}
+    mentions = Counter(name for name, _ in held)
+    present = mentions.keys() | file.folder_columns
     return [
         *[Finding(MISSING, name, kind) for name, kind in declared.items() if name not in present],
         *[Finding(MISTYPED, name, declared[name], kind) for name, kind in held if declared.get(name, kind) != kind],
+        *[Finding(REPEATED, name, kind) for name, kind in declared.items() if mentions[name] > 1],
         *[Finding(EXTRA, name, None, kind) for name, kind in held if name not in declared],
     ]
 

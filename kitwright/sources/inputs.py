@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kitwright.schemas import INPUT_SCHEMAS, TEXT, TIME, WAREHOUSE_SCHEMAS
+from kitwright.sources import footers
 from kitwright.sources.files import SharedPath
-from kitwright.sources.footers import MISSING, MISTYPED, UNREADABLE, TableFile, table_files, tally_faults
+from kitwright.sources.footers import TableFile, open_table, table_files, tally_faults
 from kitwright.sources.texts import numbered_lines, whole_texts
 from kitwright.warehouse import Warehouse
 
@@ -23,9 +24,11 @@ _READ_AS = {
     "timestamp_ntz": {"timestamp"},
 }
 _FAULT_TEXTS = {
-    MISSING: "no column {column_name}",
-    MISTYPED: "{column_name} as {found_type} instead of {expected_type}",
-    UNREADABLE: "no readable Parquet footer",
+    footers.MISSING: "no column {column_name}",
+    footers.MISTYPED: "{column_name} as {found_type} instead of {expected_type}",
+    footers.REPEATED: "several columns named {column_name}",
+    footers.UNREADABLE: "no readable Parquet footer",
+    footers.MISPLACED: "rows that scans would pass over, for the folder they lie in,",
 }
 
 _arrival_checks: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
@@ -65,7 +68,7 @@ def _check_files(spark: SparkSession, path: str, files: Sequence[TableFile], con
     for finding, (count, first) in tally_faults(spark, files).items():
         if finding.found_type in _READ_AS.get(finding.expected_type, ()):
             continue
-        if convert and finding.reason == MISTYPED and count == len(files):
+        if convert and finding.reason == footers.MISTYPED and count == len(files):
             # A column of nothing but nulls is stored as integers.
             stored_types[finding.column_name] = "int" if finding.found_type == "void" else finding.found_type
         else:
@@ -79,22 +82,21 @@ def _check_files(spark: SparkSession, path: str, files: Sequence[TableFile], con
 def read_parquet(spark: SparkSession, path: str, table: str, convert: bool = False) -> DataFrame:
     """An input table from a Parquet file or folder, with its declared schema.
 
-    Fails if any one of its files is unreadable, or lacks a column or has it with another type, and if a warehouse table
-    has no file at all. The result reads just the files that were checked.
+    Fails if any one of its files is unreadable, lies where scans pass over it, or has a column not once or with another
+    type, and if a warehouse table has no file at all. The result reads just the files that were checked.
 
     Args:
         convert: Also accept a column of another type, if all files agree on that.
     """
     _existing(spark, path)
     schema = INPUT_SCHEMAS[table]
-    rows = spark.read.schema(schema).parquet(path)
-    files = table_files(spark, path, table, rows)
-    if not files and table in WAREHOUSE_SCHEMAS:
+    rows, files = open_table(spark, path, table)
+    if table in WAREHOUSE_SCHEMAS and not any(file.is_scanned for file in files):
         raise MissingInputError(f"{path} holds no Parquet file")
     if stored_types := _check_files(spark, path, files, convert):
         stored = [f"{c.name} {stored_types.get(c.name, c.dataType.simpleString())}" for c in schema]
-        rows = spark.read.schema(", ".join(stored)).parquet(path)
-        if set(table_files(spark, path, table, rows)) != set(files):
+        rows, files_now = open_table(spark, path, table, ", ".join(stored))
+        if files_now != files:
             raise MissingInputError(f"{path} changed while it was being opened")
     return conform(rows, schema, path)
 

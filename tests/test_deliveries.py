@@ -51,6 +51,9 @@ def test_each_file_gets_its_own_findings(spark, tmp_path, monkeypatch, place):
     whole = write(tmp_path / "whole 100%+.parquet", {"id": [1, 2], "lot_number": ["a", "b"]})
     write(tmp_path / "shouting", {"LOT_NUMBER": pyarrow.array(["c"]).dictionary_encode(), "ID": [3], "Note": [[1]]})
     write(tmp_path / "no rows", {"id": pyarrow.array([], "uint64")})
+    write(tmp_path / "twice", {"id": [4], "ID": [5], "lot_number": ["d"]})
+    many = pyarrow.table({"id": range(500), "lot_number": ["e"] * 500})
+    pyarrow.parquet.write_table(many, tmp_path / "long footer", row_group_size=1)
     (tmp_path / "cut off").write_bytes(whole.read_bytes()[:-5])
     (tmp_path / "garbled").write_bytes(b"PAR1" + b"\xff" * 40 + b"\x20\0\0\0PAR1")
     (tmp_path / "empty").touch()
@@ -65,6 +68,8 @@ def test_each_file_gets_its_own_findings(spark, tmp_path, monkeypatch, place):
         "whole 100%+.parquet": (2,),
         "shouting": (1, ("EXTRA", "note", None, "array<bigint>")),
         "no rows": (0, ("MISSING", "lot_number", "string", None), ("MISTYPED", "id", "bigint", "uint64")),
+        "twice": (1, ("REPEATED", "id", "bigint", None)),
+        "long footer": (500,),
         **dict.fromkeys(["cut off", "garbled", "empty"], (None, ("UNREADABLE", None, None, None))),
     }
 
@@ -90,6 +95,35 @@ def test_a_table_without_files_is_not_taken_for_an_empty_one(spark, tmp_path):
         read_parquet(spark, str(tmp_path), "stock")
 
 
+@pytest.mark.parametrize(
+    ("scanned", "passed_over"),
+    [
+        (["rows"], ["late/rows", "late/later/rows"]),
+        (["batch=1/rows", "batch=2/resent/rows"], ["rows"]),
+    ],
+)
+def test_just_the_files_that_a_scan_passes_over_are_misplaced(spark, tmp_path, scanned, passed_over):
+    for name in [*scanned, *passed_over]:
+        write(tmp_path / name, {"id": [1], "lot_number": [name]})
+
+    audit = footers.audit_files(spark, footers.table_files(spark, str(tmp_path), "product_lot")).collect()
+
+    assert sorted(row.lot_number for row in spark.read.parquet(str(tmp_path)).collect()) == scanned
+    reasons = {row.file_name.partition(f"{tmp_path}/")[2]: [it.reason for it in row.findings] for row in audit}
+    assert reasons == dict.fromkeys(scanned, []) | dict.fromkeys(passed_over, ["MISPLACED"])
+
+
+def test_stock_that_lies_partly_in_a_subfolder_never_replaces_the_snapshot(spark, tmp_path, snapshot):
+    data_dir, store = delivery(tmp_path, {"first": STOCK[:1], "rest/rows": STOCK[1:]}), f"{tmp_path}/store"
+
+    with pytest.raises(MissingInputError, match="pass over.* in 1 of 2 files, such as .*/rest/rows"):
+        QUERIES["publish_status_snapshot"](spark, data_dir, store=store)
+    summary = QUERIES["publish_delivery"](spark, data_dir, store=store).collect()
+
+    assert [row.table_name for row in summary if not row.sound] == ["stock"]
+    assert snapshot.latest().number == 1
+
+
 def test_a_column_may_come_from_folder_names_inside_the_table_only(spark, tmp_path):
     file = write(tmp_path / "lots/LOT_NUMBER=L-1/rows", {"id": [1]})
 
