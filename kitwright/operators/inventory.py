@@ -21,7 +21,7 @@ from kitwright.functions.predicates import (
     is_loose_pack,
     is_on_its_way,
 )
-from kitwright.operators.watchlist import NUMBER, PAIR, Scope, admitted, with_identity
+from kitwright.operators.watchlist import NUMBER, PAIR, with_identity
 from kitwright.warehouse import Warehouse
 
 IDENTITY = ["location_id", *PAIR]
@@ -54,16 +54,6 @@ def with_bin(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return spread_join(rows, bins, ["container_type", "container_id"], "left")
 
 
-def numbered_rows(warehouse: Warehouse, scope: Scope = Scope()) -> DataFrame:
-    """The kits and other serial-numbered stock rows whose product has a number in scope, with that number.
-
-    They are a small part of stock, and all that the status job needs of it besides contents and packs.
-    """
-    rows = warehouse.stock.where(is_kit() | F.isnotnull("serial_id")).drop("lot_id", "quantity_available", "hold_note")
-    numbers = warehouse.product.selectExpr("id AS product_id", f"product_number AS {NUMBER}")
-    return spread_join(rows, admitted(numbers, scope.numbers, NUMBER), "product_id")
-
-
 def as_units(identified: DataFrame, warehouse: Warehouse, config: Config, *others: str) -> DataFrame:
     """Stock rows that have their number and serial, with their bin, as the status job knows them.
 
@@ -83,17 +73,15 @@ def as_units(identified: DataFrame, warehouse: Warehouse, config: Config, *other
     )
 
 
-def kit_products(numbered: DataFrame, config: Config) -> DataFrame:
-    """From ``numbered_rows``, the products that are stocked as a kit anywhere and whose number is not excluded."""
-    kits = numbered.where(is_kit() & ~is_excluded(NUMBER, config))
-    return kits.selectExpr("product_id AS kit_product_id", NUMBER).distinct()
+def stocked_products(warehouse: Warehouse) -> DataFrame:
+    """The products that are stocked as a kit anywhere, with their numbers and descriptions."""
+    stocked = warehouse.stock.where(is_kit()).selectExpr("product_id AS kit_product_id")
+    return _products_as(warehouse, "kit").join(stocked.distinct(), "kit_product_id", "left_semi")
 
 
 def described_kit_products(warehouse: Warehouse, config: Config) -> DataFrame:
-    """All ``kit_products``, with their EDI numbers and descriptions."""
-    stocked = warehouse.stock.where(is_kit()).selectExpr("product_id AS kit_product_id")
-    included = _products_as(warehouse, "kit").where(~is_excluded(NUMBER, config))
-    return included.join(stocked.distinct(), "kit_product_id", "left_semi")
+    """The ``stocked_products`` whose number is not excluded."""
+    return stocked_products(warehouse).where(~is_excluded(NUMBER, config))
 
 
 def bill_lines(warehouse: Warehouse, products: DataFrame) -> DataFrame:
@@ -187,12 +175,13 @@ def recent_transfers(warehouse: Warehouse, config: Config) -> DataFrame:
 def transfers_by_serial(warehouse: Warehouse, config: Config) -> DataFrame:
     """Per site and serial id, the number of transfers on their way to a kit that stands there.
 
-    The target must be one of the ``kit_products``, watched or not. It only needs the same number as the kit's
-    product, not the same id.
+    The target must be one of the ``described_kit_products``, watched or not. It only needs the same number as the
+    kit's product, not the same id.
     """
     targets = described_kit_products(warehouse, config).selectExpr("kit_product_id AS product_id", NUMBER)
     addressed = spread_join(recent_transfers(warehouse, config), targets, "product_id")
-    kits = numbered_rows(warehouse).where(is_kit() & at_site(config.site))
+    numbers = warehouse.product.selectExpr("id AS product_id", f"product_number AS {NUMBER}")
+    kits = spread_join(warehouse.stock.where(is_kit() & at_site(config.site)), numbers, "product_id")
     return (
         keep_matching(addressed, kits, ["location_id", NUMBER, "serial_id"])
         .groupBy("location_id", F.col("serial_id").alias("kit_serial_id"))

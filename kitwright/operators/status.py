@@ -17,18 +17,18 @@ from kitwright.config import Config
 from kitwright.distributed.joins import drop_matching, keep_matching, spread_join, thin_out, tiled_join
 from kitwright.distributed.scratch import materialize, materialize_counted, side_by_side
 from kitwright.functions import labels
-from kitwright.functions.predicates import is_kit
+from kitwright.functions.predicates import is_excluded, is_kit
 from kitwright.functions.rules import classify_health, recommend_action
 from kitwright.operators import inventory
 from kitwright.operators.inventory import IDENTITY
-from kitwright.operators.watchlist import NUMBER, SERIAL, Scope, with_identity, with_serial
+from kitwright.operators.watchlist import NUMBER, SERIAL, Scope, admitted, with_identity
 from kitwright.schemas import STATUS_SNAPSHOT
 from kitwright.warehouse import Warehouse
 
+_KIT_PRODUCT = ["kit_product_id", NUMBER]
 _BILL_PART = ["kit_product_id", "resolved"]
 _IN_KIT = [*IDENTITY, "component_edi_number"]
 _AT_SERIAL = ["location_id", "kit_serial_id"]
-_KIND = ["product_id", "stock_type", "inventory_type"]
 _ON_SHELF = ["location_id", "component_product_id"]
 
 
@@ -115,24 +115,25 @@ class Reconciliation:
         )
 
     @cached_property
-    def _numbered(self) -> tuple[DataFrame, int]:
-        """The stored rows of the numbers in scope, with their bins and transfers, and how many of them are units.
+    def _in_scope(self) -> tuple[DataFrame, int]:
+        """One stored table of the units and of the products that lend them their bills, and the number of units.
 
-        Units have a serial in scope too. The other rows are kits, which say what products lend their bills.
+        Units are the stock rows with a number and a serial in scope, and come with their bins and transfers.
         """
-        warehouse, config, is_unit = self._warehouse, self._config, F.isnotnull(SERIAL)
-        rows = with_serial(inventory.numbered_rows(warehouse, self._scope), warehouse, self._scope, "left")
-        placed = inventory.as_units(rows.where(is_unit | is_kit()), warehouse, config, *_KIND)
-        supplied = spread_join(placed, inventory.transfers_by_serial(warehouse, config), _AT_SERIAL, "left")
-        return materialize_counted(supplied.fillna(0, "number_of_transfers_in"), is_unit)
+        warehouse, config = self._warehouse, self._config
+        units = inventory.as_units(with_identity(warehouse.stock, warehouse, self._scope), warehouse, config)
+        supplied = spread_join(units, inventory.transfers_by_serial(warehouse, config), _AT_SERIAL, "left")
+        products = admitted(inventory.stocked_products(warehouse), self._scope.numbers, NUMBER).select(_KIT_PRODUCT)
+        both = supplied.fillna(0, "number_of_transfers_in").unionByName(products, allowMissingColumns=True)
+        return materialize_counted(both, F.isnotnull(SERIAL))
 
     @cached_property
     def _products(self) -> DataFrame:
-        return inventory.kit_products(self._numbered[0], self._config)
+        return self._in_scope[0].where(F.isnull(SERIAL) & ~is_excluded(NUMBER, self._config)).select(_KIT_PRODUCT)
 
     @cached_property
     def _units(self) -> DataFrame:
-        return self._numbered[0].where(F.isnotnull(SERIAL)).drop(*_KIND)
+        return self._in_scope[0].where(F.isnotnull(SERIAL)).drop("kit_product_id")
 
     @cached_property
     def _kits(self) -> DataFrame:
@@ -140,7 +141,7 @@ class Reconciliation:
 
     def _store(self, reduced: Callable[[DataFrame], DataFrame]) -> _Stored:
         """Write the extracts, of which the tagged contents are first ``reduced`` to what the caller needs."""
-        warehouse, products, (_, unit_count) = self._warehouse, self._products, self._numbered
+        warehouse, products, (_, unit_count) = self._warehouse, self._products, self._in_scope
 
         def bills() -> DataFrame:
             columns = [NUMBER, *_BILL_PART, "component_product_id", "component_edi_number", "required_quantity"]

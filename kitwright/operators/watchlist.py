@@ -81,20 +81,13 @@ def with_identity(rows: DataFrame, warehouse: Warehouse, scope: Scope | None = N
     scope, only the rows in it are kept, and the two look-up tables are narrowed before they are joined.
     """
     numbers = warehouse.product.selectExpr("id AS product_id", "id AS kit_product_id", f"product_number AS {NUMBER}")
-    if scope is not None:
-        numbers = admitted(numbers, scope.numbers, NUMBER)
-    how = "inner" if scope else "left"
-    return with_serial(spread_join(rows, numbers, "product_id", how), warehouse, scope, how)
-
-
-def with_serial(rows: DataFrame, warehouse: Warehouse, scope: Scope | None, how: str) -> DataFrame:
-    """The half of ``with_identity`` that concerns the serial. A left join gives null to serials out of scope."""
     serials = warehouse.product_serial.selectExpr(
         "id AS serial_id", "id AS kit_serial_id", f"serial_number AS {SERIAL}"
     )
     if scope is not None:
-        serials = admitted(serials, scope.serials, SERIAL)
-    return spread_join(rows, serials, "serial_id", how)
+        numbers, serials = admitted(numbers, scope.numbers, NUMBER), admitted(serials, scope.serials, SERIAL)
+    how = "inner" if scope else "left"
+    return spread_join(spread_join(rows, numbers, "product_id", how), serials, "serial_id", how)
 
 
 def watched_rows(rows: DataFrame, warehouse: Warehouse, watchlist: DataFrame) -> DataFrame:
