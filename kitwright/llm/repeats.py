@@ -54,7 +54,9 @@ class _Level:
         return self.anchor_length == self.window
 
     def finer(self) -> "_Level":
-        return _Level(self.window, self.window - (self.window - self.anchor_length) // 8, self.anchor_bytes)
+        """The next pass. Its short segments are cheap to cut again, so no anchor of theirs may exceed one merge."""
+        anchor_length = self.window - (self.window - self.anchor_length) // 8
+        return _Level(self.window, anchor_length, min(self.anchor_bytes, _BYTES_PER_MERGE))
 
 
 def remove_repeats(
