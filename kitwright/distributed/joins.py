@@ -10,6 +10,7 @@ from kitwright.distributed.bloom import possibly_matching
 Keys = str | Sequence[str]
 
 MAX_BROADCAST_IDS = 2_000_000
+MAX_LOOKUP_ROWS = 500_000
 
 
 def spread_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -74,6 +75,11 @@ def flag_matching(rows: DataFrame, others: DataFrame, on: Keys, flag: str) -> Da
     return spread_join(rows, found, on, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def look_up(rows: DataFrame, table: DataFrame, on: Keys, how: str, table_rows: int) -> DataFrame:
+    """``spread_join`` with a narrow table of known length. While that can be broadcast, the rows do not move."""
+    return spread_join(rows, table, on, how) if table_rows > MAX_LOOKUP_ROWS else rows.join(F.broadcast(table), on, how)
+
+
 def thin_out(rows: DataFrame, column: str, ids: DataFrame, id_count: int) -> DataFrame:
     """Ahead of a shuffle, drop the rows whose ``column`` is not among one column of ``bigint`` ids.
 

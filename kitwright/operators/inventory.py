@@ -4,12 +4,15 @@ They are bills, physical kits, tagged contents, shelf stock and inbound transfer
 carry ``location_id``, so the same code serves one site or all sites at once.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitwright import codes
 from kitwright.config import Config
-from kitwright.distributed.joins import keep_matching, spread_join
+from kitwright.distributed.joins import keep_matching, look_up, spread_join
+from kitwright.distributed.shards import SHARD, Shards
 from kitwright.functions.labels import NO_BIN, bin_label
 from kitwright.functions.predicates import (
     at_site,
@@ -28,6 +31,49 @@ IDENTITY = ["location_id", *PAIR]
 """The status job tells kits apart by site, number and serial, not by stock id."""
 
 
+def bookings_of_site_kits(identified: DataFrame, config: Config) -> DataFrame:
+    """The stock rows with the number and serial of a kit at the site. ``first_booking`` is that pair's lowest id."""
+    pair = Window.partitionBy(PAIR)
+    has_kit = F.bool_or(is_kit() & at_site(config.site)).over(pair)
+    marked = identified.withColumns({"first_booking": F.min("id").over(pair), "has_kit": has_kit})
+    return marked.where("has_kit").drop("has_kit")
+
+
+@dataclass(frozen=True)
+class Holders:
+    """Units, dealt into shards so that all those of one number and serial share the shard of their first booking.
+
+    Nearly every unit is its own first booking, so what lies in it finds the shard from its container id alone.
+
+    Attributes:
+        stored: The units, each with its ``first_booking``.
+        count: How many there are.
+        rebooked: How many of them are not their own first booking.
+    """
+
+    stored: DataFrame
+    count: int
+    rebooked: int
+    shards: Shards
+
+    @property
+    def units(self) -> DataFrame:
+        """The units with their ``SHARD``."""
+        return self.stored.withColumn(SHARD, self.shards.of("first_booking")).drop("first_booking")
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Move rows to the shard of their ``container_id``, and to that of its first booking if that is another."""
+        elsewhere = (
+            self.stored.where("first_booking <> kit_stock_id")
+            .groupBy(F.col("kit_stock_id").alias("container_id"))
+            .agg(F.collect_set(self.shards.of("first_booking")).alias("elsewhere"))
+        )
+        own = F.array(self.shards.of("container_id"))
+        routed = look_up(rows, elsewhere, "container_id", "left", self.rebooked)
+        dealt = routed.withColumn(SHARD, F.explode(F.coalesce(F.array_union(own, "elsewhere"), own)))
+        return self.shards.gather(dealt.drop("elsewhere"))
+
+
 def _products_as(warehouse: Warehouse, role: str) -> DataFrame:
     return warehouse.product.selectExpr(
         f"id AS {role}_product_id",
@@ -108,27 +154,32 @@ def kit_instances(warehouse: Warehouse, config: Config) -> DataFrame:
     return units.where("is_site_kit").drop("is_site_kit")
 
 
-def contained_stock(warehouse: Warehouse, config: Config, units: DataFrame | None = None) -> DataFrame:
+def contained_stock(warehouse: Warehouse, config: Config, holders: Holders | None = None) -> DataFrame:
     """The site's components that are booked inside another stock row, summed per holder, product and lot.
 
-    The holder may be of any type and at any location, but must have a product number. If ``units`` are
-    given, it must be one of them.
+    The holder may be of any type and at any location, but must have a product number. If ``holders`` are
+    given, it must be one of them, and the rows are left in its shard.
     """
     contents = warehouse.stock.where(is_kit_content() & at_site(config.site))
-    if units is None:
-        filled = warehouse.stock.join(contents.selectExpr("container_id AS id").distinct(), "id", "left_semi")
-        units = as_units(with_identity(filled, warehouse), warehouse, config).where(F.isnotnull(NUMBER))
-    holders = units.selectExpr("kit_stock_id AS container_id", *PAIR, "kit_bin")
     lots = warehouse.product_lot.toDF("lot_id", "component_lot_number")
-    booked = (
-        spread_join(contents, holders, "container_id")
-        .groupBy(*IDENTITY, "kit_bin", "container_id", "product_id", "lot_id")
-        .agg(F.sum("quantity_available").alias("quantity"))
-    )
-    return spread_join(_with_component(booked, warehouse), lots, "lot_id", "left")
+    holder = ["kit_stock_id AS container_id", *PAIR, "kit_bin"]
+    booking = [*IDENTITY, "kit_bin", "container_id", "product_id", "lot_id"]
+    quantity = F.sum("quantity_available").alias("quantity")
+
+    def named(rows: DataFrame) -> DataFrame:
+        return spread_join(_with_component(rows, warehouse), lots, "lot_id", "left")
+
+    if holders:
+        # The look-ups come first, while the rows are narrow, so that nothing moves once it carries the holder's texts.
+        units = holders.shards.gather(holders.units.selectExpr(SHARD, *holder))
+        held = holders.gather(named(contents)).join(units, [SHARD, "container_id"])
+        return held.groupBy(SHARD, *booking, "component_edi_number", "component_lot_number").agg(quantity)
+    filled = warehouse.stock.join(contents.selectExpr("container_id AS id").distinct(), "id", "left_semi")
+    units = as_units(with_identity(filled, warehouse), warehouse, config).where(F.isnotnull(NUMBER))
+    return named(spread_join(contents, units.selectExpr(holder), "container_id").groupBy(booking).agg(quantity))
 
 
-def tagged_contents(warehouse: Warehouse, config: Config, units: DataFrame | None = None) -> DataFrame:
+def tagged_contents(warehouse: Warehouse, config: Config, holders: Holders | None = None) -> DataFrame:
     """What kits hold according to both the bookings and the tags, one row per tag.
 
     A booking counts once for every tag row of its lot that was last seen in the same holder. So each
@@ -137,11 +188,13 @@ def tagged_contents(warehouse: Warehouse, config: Config, units: DataFrame | Non
     tags = warehouse.rfid_tag.where(in_stock_row("last_known_container_type")).selectExpr(
         "last_known_container_id AS container_id", "product_lot_id AS lot_id", "tag_number"
     )
-    return (
-        spread_join(contained_stock(warehouse, config, units), tags, ["container_id", "lot_id"])
-        .groupBy(*IDENTITY, "kit_bin", "component_edi_number", "component_lot_number", "tag_number")
-        .agg(F.sum("quantity").alias("quantity"))
-    )
+    booked, lot_in_holder = contained_stock(warehouse, config, holders), ["container_id", "lot_id"]
+    piece = [*IDENTITY, "kit_bin", "component_edi_number", "component_lot_number", "tag_number"]
+    if holders:
+        pieces = booked.join(holders.gather(tags), [SHARD, *lot_in_holder]).groupBy(SHARD, *piece)
+    else:
+        pieces = spread_join(booked, tags, lot_in_holder).groupBy(piece)
+    return pieces.agg(F.sum("quantity").alias("quantity"))
 
 
 def shelf_rows(warehouse: Warehouse, site: int | None = None) -> DataFrame:
@@ -189,6 +242,18 @@ def transfers_by_serial(warehouse: Warehouse, config: Config) -> DataFrame:
     )
 
 
+def with_transfers(identified: DataFrame, warehouse: Warehouse, config: Config) -> DataFrame:
+    """Add ``number_of_transfers_in`` to stock rows.
+
+    The join is on the serial id alone, so rows whose serial has just been looked up stay where they are.
+    """
+    by_site = F.map_from_entries(F.collect_list(F.struct("location_id", "number_of_transfers_in"))).alias("by_site")
+    counts = transfers_by_serial(warehouse, config).groupBy(F.col("kit_serial_id").alias("serial_id")).agg(by_site)
+    here = F.zeroifnull(F.try_element_at("by_site", "location_id"))
+    supplied = spread_join(identified, counts, "serial_id", "left")
+    return supplied.withColumn("number_of_transfers_in", here).drop("by_site")
+
+
 def inbound_transfer_counts(warehouse: Warehouse, config: Config) -> DataFrame:
     """``transfers_by_serial`` for the serial ids that are known."""
     known = warehouse.product_serial.selectExpr("id AS kit_serial_id")

@@ -4,9 +4,10 @@ The totals are defined over *reconciled lines*: every bill line of a kit, repeat
 on it and again for each shelf pack of its component. A component that nearly every kit needs makes
 those lines grow with kits times packs. Only the two drill-downs that show them build them; the totals
 and the status are worked out from counts, with one row per kit and bill line.
+
+A kit's bookings, tags and bill lines are each moved once to the kit's shard, and are joined and summed there.
 """
 
-from collections.abc import Callable
 from functools import cached_property
 from typing import NamedTuple
 
@@ -15,20 +16,23 @@ from pyspark.sql import functions as F
 
 from kitwright.config import Config
 from kitwright.distributed.joins import drop_matching, keep_matching, spread_join, thin_out, tiled_join
-from kitwright.distributed.scratch import materialize, materialize_counted, side_by_side
+from kitwright.distributed.scratch import materialize, materialize_measured, side_by_side
+from kitwright.distributed.shards import SHARD, Shards, task_count
 from kitwright.functions import labels
 from kitwright.functions.predicates import is_excluded, is_kit
 from kitwright.functions.rules import classify_health, recommend_action
 from kitwright.operators import inventory
-from kitwright.operators.inventory import IDENTITY
+from kitwright.operators.inventory import IDENTITY, Holders
 from kitwright.operators.watchlist import NUMBER, SERIAL, Scope, admitted, with_identity
 from kitwright.schemas import STATUS_SNAPSHOT
 from kitwright.warehouse import Warehouse
 
+UNITS_PER_SHARD = 25_000
+
+_KIT = [SHARD, *IDENTITY]
 _KIT_PRODUCT = ["kit_product_id", NUMBER]
 _BILL_PART = ["kit_product_id", "resolved"]
-_IN_KIT = [*IDENTITY, "component_edi_number"]
-_AT_SERIAL = ["location_id", "kit_serial_id"]
+_IN_KIT = [*_KIT, "component_edi_number"]
 _ON_SHELF = ["location_id", "component_product_id"]
 
 
@@ -37,7 +41,6 @@ class _Stored(NamedTuple):
 
     bills: DataFrame
     packs: DataFrame
-    contents: DataFrame
 
 
 class Reconciliation:
@@ -62,8 +65,7 @@ class Reconciliation:
 
     def health(self) -> DataFrame:
         """Each kit with its totals and ``kit_health``, per product id and per value of ``resolved``."""
-        stored = self._store(_counted)
-        return self._health_from(stored, stored.contents)
+        return self._health_from(self._store(), self._contents()).drop(SHARD)
 
     def status(self) -> DataFrame:
         """Each kit's health and every action that one of its reconciled lines calls for.
@@ -71,11 +73,11 @@ class Reconciliation:
         An action depends on a pack only through whether it is absent, holds exactly the missing pieces,
         or holds some other number. So the smallest, the largest and the exact pack stand for all.
         """
-        stored = self._store(_counted)
+        stored = self._store()
         packs = F.array(F.when(F.col("has_unshelved"), 0), "smallest_pack", "largest_pack", "exact_pack")
         action = recommend_action(F.col("kit_health"), F.col("pieces_missing"), F.col("pack"), F.col("hold_reason"))
         return (
-            _with_exact_pack(self._health_from(stored, stored.contents), stored)
+            _with_exact_pack(self._health_from(stored, self._contents()), stored)
             .withColumn("pack", F.explode(packs))
             .where(F.isnotnull("pack"))
             .withColumns(
@@ -91,22 +93,23 @@ class Reconciliation:
 
     def lines(self) -> DataFrame:
         """The reconciled lines themselves, each with its kit's totals and health."""
-        stored = self._store(lambda contents: contents)
-        return _spell_out(self._health_from(stored, _counted(stored.contents)), stored)
+        stored, contents = self._store(), materialize(self._contents())
+        return self._spell_out(self._health_from(stored, self._holders.shards.gather(contents)), stored, contents)
 
     def component_detail(self) -> DataFrame:
         """The reconciled lines with each lot's tags folded into one sorted list, and names spelled out."""
-        stored = self._store(lambda contents: contents)
-        lots = (
-            stored.contents.fillna(0, "component_qty_in_kit")
+        stored = self._store()
+        lots = materialize(
+            self._contents()
+            .fillna(0, "component_qty_in_kit")
             .groupBy(*_IN_KIT, "component_lot_number", "component_qty_in_kit")
-            .agg(F.sort_array(F.collect_list("tag_number")).alias("tags"))
+            .agg(F.sort_array(F.collect_list("tag_number")).alias("tags"), F.count("*").alias("tag_rows"))
             .withColumn("tags", F.when(F.size("tags") > 0, F.array_join("tags", ",")))
         )
         notes = self._warehouse.stock.where(is_kit()).selectExpr("id AS kit_stock_id", "hold_note").dropna()
-        health = self._health_from(stored, _counted(stored.contents)).join(notes, "kit_stock_id", "left")
+        health = self._health_from(stored, self._holders.shards.gather(lots)).join(notes, "kit_stock_id", "left")
         described = inventory.bill_lines(self._warehouse, self._products)
-        return _spell_out(health, _Stored(described, stored.packs, lots)).withColumns(
+        return self._spell_out(health, _Stored(described, stored.packs), lots).withColumns(
             {
                 "kit_name": labels.kit_name(F.col(NUMBER), F.col(SERIAL)),
                 "total_pieces_in_kit": F.col("line_count") - F.col("pieces_missing"),
@@ -115,33 +118,39 @@ class Reconciliation:
         )
 
     @cached_property
-    def _in_scope(self) -> tuple[DataFrame, int]:
-        """One stored table of the units and of the products that lend them their bills, and the number of units.
+    def _in_scope(self) -> tuple[DataFrame, dict[str, int]]:
+        """One stored table of the units and of the products that lend them their bills, and counts of the units.
 
-        Units are the stock rows with a number and a serial in scope, and come with their bins and transfers.
+        Units are the stock rows with the number and serial of a kit in scope, and come with their bins and transfers.
         """
         warehouse, config = self._warehouse, self._config
-        units = inventory.as_units(with_identity(warehouse.stock, warehouse, self._scope), warehouse, config)
-        supplied = spread_join(units, inventory.transfers_by_serial(warehouse, config), _AT_SERIAL, "left")
+        supplied = inventory.with_transfers(with_identity(warehouse.stock, warehouse, self._scope), warehouse, config)
+        booked = inventory.bookings_of_site_kits(supplied, config)
+        units = inventory.as_units(booked, warehouse, config, "number_of_transfers_in", "first_booking")
         products = admitted(inventory.stocked_products(warehouse), self._scope.numbers, NUMBER).select(_KIT_PRODUCT)
-        both = supplied.fillna(0, "number_of_transfers_in").unionByName(products, allowMissingColumns=True)
-        return materialize_counted(both, F.isnotnull(SERIAL))
+        return materialize_measured(
+            units.unionByName(products, allowMissingColumns=True),
+            count=F.count(SERIAL),
+            rebooked=F.count_if(F.col("first_booking") != F.col("kit_stock_id")),
+        )
 
     @cached_property
     def _products(self) -> DataFrame:
         return self._in_scope[0].where(F.isnull(SERIAL) & ~is_excluded(NUMBER, self._config)).select(_KIT_PRODUCT)
 
     @cached_property
-    def _units(self) -> DataFrame:
-        return self._in_scope[0].where(F.isnotnull(SERIAL)).drop("kit_product_id")
+    def _holders(self) -> Holders:
+        stored, counts = self._in_scope
+        shards = Shards(task_count(stored.sparkSession, counts["count"], UNITS_PER_SHARD))
+        return Holders(stored.where(F.isnotnull(SERIAL)).drop("kit_product_id"), **counts, shards=shards)
 
     @cached_property
     def _kits(self) -> DataFrame:
-        return self._units.where("is_site_kit")
+        return self._holders.units.where("is_site_kit")
 
-    def _store(self, reduced: Callable[[DataFrame], DataFrame]) -> _Stored:
-        """Write the extracts, of which the tagged contents are first ``reduced`` to what the caller needs."""
-        warehouse, products, (_, unit_count) = self._warehouse, self._products, self._in_scope
+    def _store(self) -> _Stored:
+        """Write the extracts."""
+        warehouse, products = self._warehouse, self._products
 
         def bills() -> DataFrame:
             columns = [NUMBER, *_BILL_PART, "component_product_id", "component_edi_number", "required_quantity"]
@@ -161,41 +170,48 @@ class Reconciliation:
             # Packs of equal size under one bin label count once.
             return shelved.distinct()
 
-        def contents() -> DataFrame:
-            ids = self._units.select("kit_stock_id")
-            thinned = warehouse.with_tables(
-                stock=thin_out(warehouse.stock, "container_id", ids, unit_count),
-                rfid_tag=thin_out(warehouse.rfid_tag, "last_known_container_id", ids, unit_count),
-            )
-            columns = [*_IN_KIT, "component_lot_number", "tag_number", "quantity AS component_qty_in_kit"]
-            return reduced(inventory.tagged_contents(thinned, self._config, self._units).selectExpr(columns).distinct())
+        return _Stored(*side_by_side(products.sparkSession, lambda plan: materialize(plan()), [bills, packs]))
 
-        return _Stored(*side_by_side(products.sparkSession, lambda plan: materialize(plan()), [bills, packs, contents]))
+    def _contents(self) -> DataFrame:
+        """The distinct tagged contents, in their kits' shards. Each row stands for so many ``tag_rows``."""
+        warehouse, holders = self._warehouse, self._holders
+        ids = holders.stored.select("kit_stock_id")
+        thinned = warehouse.with_tables(
+            stock=thin_out(warehouse.stock, "container_id", ids, holders.count),
+            rfid_tag=thin_out(warehouse.rfid_tag, "last_known_container_id", ids, holders.count),
+        )
+        columns = [*_IN_KIT, "component_lot_number", "tag_number", "quantity AS component_qty_in_kit"]
+        tagged = inventory.tagged_contents(thinned, self._config, holders).selectExpr(columns)
+        return tagged.distinct().withColumn("tag_rows", F.lit(1))
 
-    def _health_from(self, stored: _Stored, in_kit: DataFrame) -> DataFrame:
+    def _health_from(self, stored: _Stored, contents: DataFrame) -> DataFrame:
         health = classify_health(
             missing=F.col("pieces_missing"),
             lines=F.col("line_count"),
             transfers=F.col("number_of_transfers_in"),
             in_assembly=F.col("kit_bin") == self._config.assembly_bin,
         )
-        return spread_join(self._kits, self._totals(stored, in_kit), IDENTITY).withColumn("kit_health", health)
+        kits = self._holders.shards.gather(self._kits)
+        return kits.join(self._totals(stored, _counted(contents)), _KIT).withColumn("kit_health", health)
 
     def _totals(self, stored: _Stored, in_kit: DataFrame) -> DataFrame:
         """``line_count``, ``pieces_missing`` and the range of pack sizes, per identity and part of a bill."""
-        bookings = self._kits.groupBy(IDENTITY).agg(F.count("*").alias("bookings"))
+        bookings = self._kits.groupBy(_KIT).agg(F.count("*").alias("bookings"))
         on_shelf = stored.packs.groupBy(_ON_SHELF).agg(
             F.count("*").alias("packs"),
             F.min("component_qty_on_shelf").alias("smallest_pack"),
             F.max("component_qty_on_shelf").alias("largest_pack"),
         )
-        expected = spread_join(bookings, stored.bills, NUMBER)
-        counted = spread_join(expected.join(in_kit, _IN_KIT, "left"), on_shelf, _ON_SHELF, "left")
+        # The shelves are looked up once per site and bill line, not once per kit.
+        at_site = ["location_id", NUMBER]
+        billed = spread_join(self._kits.select(at_site).distinct(), stored.bills, NUMBER)
+        expected = spread_join(bookings, spread_join(billed, on_shelf, _ON_SHELF, "left"), at_site)
+        counted = self._holders.shards.gather(expected).join(in_kit, _IN_KIT, "left")
 
         # A bill line stands once per tag, and all of those again for each pack and each booking of the kit.
         tags = F.coalesce("tags", F.lit(1))
         repeats = F.col("bookings") * F.coalesce("packs", F.lit(1))
-        parts = counted.groupBy(*IDENTITY, *_BILL_PART).agg(
+        parts = counted.groupBy(*_KIT, *_BILL_PART).agg(
             F.sum(repeats * tags).alias("lines"),
             F.sum(repeats * (tags * F.col("required_quantity") - F.zeroifnull("held"))).alias("missing"),
             F.bool_or(F.isnull("packs")).alias("has_unshelved"),
@@ -205,15 +221,23 @@ class Reconciliation:
         # These windows see at most two rows per product of one number, however often a kit is booked.
         return parts.withColumns(
             {
-                "pieces_missing": F.sum("missing").over(Window.partitionBy(IDENTITY)),
-                "line_count": F.sum("lines").over(Window.partitionBy(*IDENTITY, "resolved")),
+                "pieces_missing": F.sum("missing").over(Window.partitionBy(_KIT)),
+                "line_count": F.sum("lines").over(Window.partitionBy(*_KIT, "resolved")),
             }
         ).drop("lines", "missing")
 
+    def _spell_out(self, health: DataFrame, stored: _Stored, contents: DataFrame) -> DataFrame:
+        """Each kit's bill lines, times the matching contents, times the shelf packs."""
+        expected = materialize(spread_join(health, stored.bills.drop(NUMBER), _BILL_PART))
+        filled = materialize(_times_matching(expected, contents.drop("tag_rows"), _IN_KIT).drop(SHARD))
+        lines = _times_matching(filled, stored.packs, _ON_SHELF)
+        return lines.fillna(0, ["component_qty_in_kit", "component_qty_on_shelf"])
+
 
 def _counted(contents: DataFrame) -> DataFrame:
     """The ``tags`` and the pieces that they say are ``held``, per kit and component."""
-    return contents.groupBy(_IN_KIT).agg(F.count("*").alias("tags"), F.sum("component_qty_in_kit").alias("held"))
+    held = F.sum(F.col("tag_rows") * F.col("component_qty_in_kit"))
+    return contents.groupBy(_IN_KIT).agg(F.sum("tag_rows").alias("tags"), held.alias("held"))
 
 
 def _with_exact_pack(health: DataFrame, stored: _Stored) -> DataFrame:
@@ -229,14 +253,6 @@ def _with_exact_pack(health: DataFrame, stored: _Stored) -> DataFrame:
     return spread_join(probes, exact, [*_ON_SHELF, "pieces_missing"], "left")
 
 
-def _spell_out(health: DataFrame, stored: _Stored) -> DataFrame:
-    """Each kit's bill lines, times the matching contents, times the shelf packs."""
-    expected = materialize(spread_join(health, stored.bills.drop(NUMBER), _BILL_PART))
-    filled = materialize(_times_matching(expected, stored.contents, _IN_KIT))
-    lines = _times_matching(filled, stored.packs, _ON_SHELF)
-    return lines.fillna(0, ["component_qty_in_kit", "component_qty_on_shelf"])
-
-
 def _times_matching(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
     """A left join in which a key may be hot on both sides, as a seal is among the kits and among the packs."""
     return tiled_join(rows, others, keys).unionByName(drop_matching(rows, others, keys), allowMissingColumns=True)
