@@ -9,6 +9,7 @@ from kitwright.config import Config
 from kitwright.distributed.scratch import materialize, side_by_side
 from kitwright.operators import reports, transfers, workload
 from kitwright.operators.changes import apply_changes
+from kitwright.operators.impact import bearing_on_status
 from kitwright.operators.registry import registry_pairs
 from kitwright.operators.status import Reconciliation
 from kitwright.operators.tags import apply_reads
@@ -62,7 +63,7 @@ def status_changes_between_runs(spark: SparkSession, data_dir: str, config: Conf
     """The kits whose snapshot row differs once the manifests, stock changes and tag reads are applied."""
     inputs = InputFolder(spark, data_dir)
     week_later = inputs.with_tables(
-        stock=materialize(apply_changes(inputs.stock, inputs.table("stock_change"))),
+        stock=materialize(bearing_on_status(apply_changes(inputs.stock, inputs.table("stock_change")), config)),
         rfid_tag=apply_reads(inputs.rfid_tag, inputs.table("tag_read")),
     )
     runs = [
