@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kitwright.config import Config
 from kitwright.distributed.joins import drop_matching, keep_matching, spread_join, thin_out, tiled_join
-from kitwright.distributed.scratch import materialize, materialize_measured, side_by_side
+from kitwright.distributed.scratch import materialize, materialize_counted, materialize_measured, side_by_side
 from kitwright.distributed.shards import SHARD, Shards, task_count
 from kitwright.functions import labels
 from kitwright.functions.predicates import is_excluded, is_kit
@@ -28,6 +28,8 @@ from kitwright.schemas import STATUS_SNAPSHOT
 from kitwright.warehouse import Warehouse
 
 UNITS_PER_SHARD = 25_000
+# Which pack sizes up to this one are on the shelves fits into the bits of one number.
+_LARGEST_SMALL_SIZE = 62
 
 _KIT = [SHARD, *IDENTITY]
 _KIT_PRODUCT = ["kit_product_id", NUMBER]
@@ -65,7 +67,7 @@ class Reconciliation:
 
     def health(self) -> DataFrame:
         """Each kit with its totals and ``kit_health``, per product id and per value of ``resolved``."""
-        return self._health_from(self._store(), self._contents()).drop(SHARD)
+        return self._health_from(self._store(), self._contents()).drop(SHARD, "small_sizes")
 
     def status(self) -> DataFrame:
         """Each kit's health and every action that one of its reconciled lines calls for.
@@ -201,6 +203,7 @@ class Reconciliation:
             F.count("*").alias("packs"),
             F.min("component_qty_on_shelf").alias("smallest_pack"),
             F.max("component_qty_on_shelf").alias("largest_pack"),
+            F.bit_or(_size_bit("component_qty_on_shelf")).alias("small_sizes"),
         )
         # The shelves are looked up once per site and bill line, not once per kit.
         at_site = ["location_id", NUMBER]
@@ -217,6 +220,7 @@ class Reconciliation:
             F.bool_or(F.isnull("packs")).alias("has_unshelved"),
             F.min("smallest_pack").alias("smallest_pack"),
             F.max("largest_pack").alias("largest_pack"),
+            F.bit_or("small_sizes").alias("small_sizes"),
         )
         # These windows see at most two rows per product of one number, however often a kit is booked.
         return parts.withColumns(
@@ -240,17 +244,30 @@ def _counted(contents: DataFrame) -> DataFrame:
     return contents.groupBy(_IN_KIT).agg(F.sum("tag_rows").alias("tags"), held.alias("held"))
 
 
+def _size_bit(pieces: str) -> Column:
+    """The bit that stands for a small pack size, or null for any other number."""
+    size = F.when(F.col(pieces).between(1, _LARGEST_SMALL_SIZE), F.col(pieces))
+    return F.call_function("shiftleft", F.lit(1).cast("long"), size.cast("int"))
+
+
 def _with_exact_pack(health: DataFrame, stored: _Stored) -> DataFrame:
-    """Add ``exact_pack``, a size that equals the missing pieces, repeating a row for each component that may have it.
+    """Add ``exact_pack``: the missing pieces, if a component on that part of the bill has a pack of just that size.
 
-    Only the rows whose missing pieces lie between their smallest and largest pack need to ask.
+    Each row knows its small sizes. Only those that miss more, and lie between their smallest and largest pack, need to
+    ask the shelves, and all the kits of one site and product that miss equally many ask once.
     """
-    asking = health.withColumn("asks", F.expr("smallest_pack < pieces_missing AND pieces_missing < largest_pack"))
-    components = stored.bills.selectExpr(*_BILL_PART, "true AS asks", "component_product_id")
-    sizes = stored.packs.selectExpr(*_ON_SHELF, "component_qty_on_shelf AS pieces_missing").distinct()
-    probes = spread_join(asking, components, [*_BILL_PART, "asks"], "left")
-    exact = sizes.withColumn("exact_pack", F.col("pieces_missing"))
-    return spread_join(probes, exact, [*_ON_SHELF, "pieces_missing"], "left")
+    missing, question = F.col("pieces_missing"), ["location_id", *_BILL_PART, "pieces_missing"]
+    asks = (missing > _LARGEST_SMALL_SIZE) & (F.col("smallest_pack") < missing) & (missing < F.col("largest_pack"))
+    known = F.when(F.col("small_sizes").bitwiseAND(_size_bit("pieces_missing")) != 0, missing)
+    health, count = materialize_counted(health.withColumn("exact_pack", known).drop(SHARD, "small_sizes"), asks)
+    if not count:
+        return health
+    asking, components = health.where(asks).drop("exact_pack"), stored.bills.select(*_BILL_PART, "component_product_id")
+    probes = spread_join(asking.select(question).distinct(), components, _BILL_PART)
+    sizes = stored.packs.withColumnRenamed("component_qty_on_shelf", "pieces_missing")
+    found = keep_matching(probes, sizes, [*_ON_SHELF, "pieces_missing"]).select(question).distinct()
+    answered = spread_join(asking, found.withColumn("exact_pack", missing), question, "left")
+    return health.where(~asks.eqNullSafe(True)).unionByName(answered)
 
 
 def _times_matching(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:

@@ -50,3 +50,10 @@ def test_the_status_job_moves_tags_once_however_many_shards_there_are(run, monke
 
     assert carrying("tag_number") == 1
     assert carrying("kit_serial_number", "component_lot_number") == 0
+
+
+def test_kits_are_not_repeated_per_component_to_look_at_the_shelves(run):
+    carrying = run("kit_status_all_sites")
+
+    assert carrying("kit_serial_number", "component_product_id") == 0
+    assert carrying("kit_serial_number", "required_quantity") == 1

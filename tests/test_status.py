@@ -195,6 +195,23 @@ def test_transfers_count_from_just_after_the_cutoff_at_the_given_site(spark):
     assert bag(inbound_transfer_counts(warehouse, config)) == bag([(9, 5, 2)])
 
 
+def test_a_pack_of_just_the_missing_pieces_is_found_among_small_and_large_sizes(spark):
+    needs, sizes = [1, 2, 61, 62, 63, 64, 65, 66, 126], [1, 62, 63, 65, 500]
+    warehouse = warehouse_of(
+        spark,
+        product=[(0, "seal", "E0"), *[(n, f"K{n}") for n in needs]],
+        product_component=[(n, 0, n) for n in needs] + [(n, 999, -4 * n) for n in needs],
+        product_serial=[(1, 1)],
+        storage_bin=BINS,
+        stock=[kit(n, product_id=n, serial_id=1) for n in needs] + [pack(1000 + n, RACK, 0, n) for n in sizes],
+    )
+
+    status = Reconciliation(warehouse, Scope(), CONFIG).status()
+
+    # The seal's line counts once for each of the five packs, and the second line takes four of those back.
+    assert {row.kit_stock_id for row in status.collect() if row.potential_action_on_kit == STOCK} == {1, 62, 63, 65}
+
+
 def kits_and_packs(spark, size):
     """So many empty kits that need a seal, and as many different packs of seals."""
     return warehouse_of(
