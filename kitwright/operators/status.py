@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitwright.config import Config
-from kitwright.distributed.joins import drop_matching, keep_matching, spread_join, thin_out, tiled_join
+from kitwright.distributed.joins import keep_matching, spread_join, thin_out, tiled_left_join
 from kitwright.distributed.scratch import materialize, materialize_counted, materialize_measured, side_by_side
 from kitwright.distributed.shards import SHARD, Shards, task_count
 from kitwright.functions import labels
@@ -232,9 +232,10 @@ class Reconciliation:
 
     def _spell_out(self, health: DataFrame, stored: _Stored, contents: DataFrame) -> DataFrame:
         """Each kit's bill lines, times the matching contents, times the shelf packs."""
-        expected = materialize(spread_join(health, stored.bills.drop(NUMBER), _BILL_PART))
-        filled = materialize(_times_matching(expected, contents.drop("tag_rows"), _IN_KIT).drop(SHARD))
-        lines = _times_matching(filled, stored.packs, _ON_SHELF)
+        kits = health.drop("is_site_kit", "has_unshelved", "smallest_pack", "largest_pack", "small_sizes")
+        expected = spread_join(kits, stored.bills.drop(NUMBER, "kit_edi_number", "kit_description"), _BILL_PART)
+        filled = tiled_left_join(expected, contents.drop("tag_rows"), _IN_KIT, self._holders.shards.join)
+        lines = tiled_left_join(filled.drop(SHARD), stored.packs, _ON_SHELF)
         return lines.fillna(0, ["component_qty_in_kit", "component_qty_on_shelf"])
 
 
@@ -268,8 +269,3 @@ def _with_exact_pack(health: DataFrame, stored: _Stored) -> DataFrame:
     found = keep_matching(probes, sizes, [*_ON_SHELF, "pieces_missing"]).select(question).distinct()
     answered = spread_join(asking, found.withColumn("exact_pack", missing), question, "left")
     return health.where(~asks.eqNullSafe(True)).unionByName(answered)
-
-
-def _times_matching(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
-    """A left join in which a key may be hot on both sides, as a seal is among the kits and among the packs."""
-    return tiled_join(rows, others, keys).unionByName(drop_matching(rows, others, keys), allowMissingColumns=True)

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kitwright.distributed import joins
 from kitwright.distributed.bloom import possibly_matching
 from kitwright.distributed.joins import (
     MAX_BROADCAST_IDS,
@@ -10,6 +11,7 @@ from kitwright.distributed.joins import (
     spread_join,
     thin_out,
     tiled_join,
+    tiled_left_join,
 )
 from tests.support import bag, final_plan, frame
 
@@ -92,3 +94,13 @@ def test_a_tiled_join_equals_a_plain_join(spark):
     right = frame(spark, "key int, y int", [(key, y % 5) for key, n in [(1, 7), (2, 8), (None, 1)] for y in range(n)])
 
     assert bag(tiled_join(left, right, "key", block_rows=2)) == bag(left.join(right, "key"))
+
+
+@pytest.mark.parametrize(("block_rows", "lookup_rows"), [(2, 10), (2, 0), (128, 10)])
+def test_a_tiled_left_join_equals_a_plain_one(spark, monkeypatch, block_rows, lookup_rows):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_ROWS", lookup_rows)
+    left = frame(spark, "key int, x int", [(key, x % 3) for key in (1, 3, 4, None) for x in range(5)])
+    sizes = [(1, 7), (2, 8), (3, 2), (None, 4)]
+    right = frame(spark, "key int, y int", [(key, y % 5) for key, n in sizes for y in range(n)])
+
+    assert bag(tiled_left_join(left, right, ["key"], block_rows=block_rows)) == bag(left.join(right, "key", "left"))

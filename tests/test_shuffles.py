@@ -57,3 +57,10 @@ def test_kits_are_not_repeated_per_component_to_look_at_the_shelves(run):
 
     assert carrying("kit_serial_number", "component_product_id") == 0
     assert carrying("kit_serial_number", "required_quantity") == 1
+
+
+def test_the_detail_of_uncrowded_components_is_not_tiled(run):
+    carrying = run("component_detail")
+
+    assert carrying("_left_block") == 0
+    assert carrying("kit_health", "tags") == 1
