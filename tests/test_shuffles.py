@@ -64,3 +64,7 @@ def test_the_detail_of_uncrowded_components_is_not_tiled(run):
 
     assert carrying("_left_block") == 0
     assert carrying("kit_health", "tags") == 1
+
+
+def test_status_rows_are_moved_once_on_their_way_into_the_snapshot(run):
+    assert run("publish_status_snapshot")("potential_action_on_kit") == 1
