@@ -68,3 +68,7 @@ def test_the_detail_of_uncrowded_components_is_not_tiled(run):
 
 def test_status_rows_are_moved_once_on_their_way_into_the_snapshot(run):
     assert run("publish_status_snapshot")("potential_action_on_kit") == 1
+
+
+def test_the_status_stream_moves_tags_once_at_its_start_and_once_per_batch(run):
+    assert run("stream_status_snapshot")("tag_number") == 2
