@@ -72,3 +72,7 @@ def test_status_rows_are_moved_once_on_their_way_into_the_snapshot(run):
 
 def test_the_status_stream_moves_tags_once_at_its_start_and_once_per_batch(run):
     assert run("stream_status_snapshot")("tag_number") == 2
+
+
+def test_reconciled_lines_are_moved_once_after_they_have_their_tags(run):
+    assert run("reconciled_lines")("line_count", "tag_number") == 1
