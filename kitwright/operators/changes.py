@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kitwright import codes
 from kitwright.distributed.joins import keep_matching, spread_join
 from kitwright.distributed.sequences import runs
+from kitwright.distributed.shards import task_count
 from kitwright.functions.predicates import has_pieces, is_kit, is_kit_content
 from kitwright.functions.times import moment
 from kitwright.operators.fill import KIT_COMPONENT, all_kits, fill_state, requirements
@@ -19,6 +20,7 @@ from kitwright.schemas import STOCK_ATTRIBUTES
 from kitwright.warehouse import Warehouse
 
 KIT_PLACE = ["location_id", "container_type", "container_id", "hold_reason"]
+STOCK_ROWS_PER_TASK = 250_000
 
 
 def change_order() -> Column:
@@ -109,21 +111,26 @@ def daily_versions(stock: DataFrame, changes: DataFrame, first_day: date, days:
 def daily_completeness(warehouse: Warehouse, changes: DataFrame, first_day: date, days: int) -> DataFrame:
     """Kits and missing pieces per fill state, as the stock stood at the start of each of ``days`` dates.
 
-    The days travel side by side as columns, so the stock is joined once and not once per day.
+    The days travel side by side as columns, so the stock is joined once and not once per day. A task keeps a sum for
+    each day, kit and component that it sees, so the number of tasks follows the size of the stock.
     """
 
     def stands_on(day: int | Column) -> Column:
         return (F.col("from_day") <= day) & (F.col("to_day") > day)
 
+    tasks = task_count(changes.sparkSession, warehouse.stock.count() + changes.count(), STOCK_ROWS_PER_TASK)
     versions = daily_versions(warehouse.stock, changes, first_day, days)
     held = (
         versions.where(is_kit_content() & has_pieces())
-        .groupBy(F.col("container_id").alias("kit_stock_id"), F.col("product_id").alias("component_product_id"))
+        .withColumnsRenamed({"container_id": "kit_stock_id", "product_id": "component_product_id"})
+        .repartition(tasks, *KIT_COMPONENT)
+        .groupBy(KIT_COMPONENT)
         .agg(F.array(*[F.sum(F.when(stands_on(d), F.col("quantity_available"))) for d in range(days)]).alias("held"))
     )
     version = ["kit_stock_id", "from_day", "to_day"]
     kits = all_kits(warehouse.with_tables(stock=versions)).select(*version, "kit_product_id")
-    lines = spread_join(spread_join(kits, requirements(warehouse), "kit_product_id"), held, KIT_COMPONENT, "left")
+    expected = spread_join(kits, requirements(warehouse), "kit_product_id").repartition(tasks, *KIT_COMPONENT)
+    lines = expected.join(held, KIT_COMPONENT, "left")
     required = F.zeroifnull("required_quantity")
     lacks = [F.sum(F.greatest(required - F.zeroifnull(F.get("held", d)), F.lit(0))) for d in range(days)]
     # Each kit also passes as a line that requires nothing, which keeps those without a bill.
