@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitwright.config import Config
-from kitwright.distributed.joins import keep_matching
+from kitwright.distributed.joins import keep_matching, thin_out, without_ids
 from kitwright.distributed.lookups import SMALL_PAGES, pushed_keys
-from kitwright.distributed.scratch import materialize, materialize_counted, together
+from kitwright.distributed.scratch import lean_scratch, materialize, materialize_counted, together
 from kitwright.operators.changes import change_order, deciding_changes, rows_after
 from kitwright.operators.impact import affected_kit_numbers, bearing_on_status
 from kitwright.operators.inventory import shelf_rows
@@ -25,14 +25,10 @@ from kitwright.warehouse import Warehouse
 class StockFollower(StreamJob):
     """Remembers each stock id's deciding change, deletes included, so a late older one never undoes it.
 
-    The extract's stock is read once, for a sorted copy of its relevant rows. Batches read only that copy.
-
-    Attributes:
-        kinds: The columns by which ``react`` filters stock. The copy is sorted by them, and then by id.
+    The extract's stock is read once, for a sorted copy of its relevant rows. Batches read only that copy, and
+    lay the changes over it without shuffling the rows that no change touches.
     """
 
-    kinds: tuple[str, ...] = ()
-
     def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse) -> None:
         super().__init__(spark, folder)
         self.warehouse = warehouse
@@ -48,17 +44,22 @@ class StockFollower(StreamJob):
 
         Args:
             changed: The relevant rows that the batch took away, with ``sign`` -1, and that it brought, with 1.
-            stock: All relevant rows after the batch. Not stored, so every use scans its kinds in the copy.
+            stock: All relevant rows after the batch. Not stored, so every use scans the copy.
         """
 
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """The relevant rows as the copy holds them."""
+        return rows.orderBy("id")
+
     def extracted(self) -> DataFrame:
         """The copy of the extract's relevant rows, which the first call writes."""
         rows = self.relevant(self.warehouse.stock)
         copy = FolderTable(self.spark, f"{self.folder}/extracted_stock", rows.schema)
         if not copy.exists():
-            copy.publish(rows.orderBy(*self.kinds, "id").write.options(**SMALL_PAGES).parquet)
+            copy.publish(self.in_order(rows).write.options(**SMALL_PAGES).parquet)
         return copy.read()
 
+    @lean_scratch()
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         create_if_absent(self.deciding)
         arrived = deciding_changes(batch)
@@ -73,13 +74,14 @@ class StockFollower(StreamJob):
         if not newer_count:
             return
         extracted, first_ids = self.extracted(), newer.where(F.isnull("known")).selectExpr("stock_id AS id")
-        originals = extracted.where(pushed_keys(first_ids)).join(first_ids, "id", "left_semi")
+        candidates = thin_out(extracted.where(pushed_keys(first_ids)), "id", first_ids, newer_count)
+        originals = candidates.join(first_ids, "id", "left_semi")
         before = originals.unionByName(self.relevant(rows_after(newer.select("earlier.*"))))
         changed, count = materialize_counted(_differences(before, self.relevant(rows_after(newer))))
         if count:
             kept = self.deciding.read().join(newer, "stock_id", "left_anti")
             deciding = kept.unionByName(newer.select(kept.columns))
-            untouched = extracted.join(deciding.selectExpr("stock_id AS id"), "id", "left_anti")
+            untouched = without_ids(extracted, "id", deciding.select("stock_id"), deciding.count())
             self.react(changed, untouched.unionByName(self.relevant(rows_after(deciding))), batch_id)
         # The changes are stored last, so that a replayed batch finds the same ones to be new.
         self.deciding.upsert(newer, batch_id=batch_id)
@@ -123,8 +125,6 @@ class StatusSnapshot(StockFollower):
     A batch reconciles only the kit numbers that it affects, and writes only the rows that come out differently.
     """
 
-    kinds = ("stock_type", "container_type")
-
     def __init__(
         self, spark: SparkSession, folder: str, warehouse: Warehouse, watchlist: DataFrame, config: Config
     ) -> None:
@@ -133,6 +133,7 @@ class StatusSnapshot(StockFollower):
         self._config = config
         self.table = KeyedTable(spark, f"{folder}/status_snapshot", STATUS_SNAPSHOT.schema, [STATUS_SNAPSHOT.key])
 
+    @lean_scratch()
     def initialize(self) -> None:
         def publish() -> None:
             self.table.upsert(self._snapshot_of(self.warehouse, self._watchlist))
@@ -143,6 +144,10 @@ class StatusSnapshot(StockFollower):
     def relevant(self, stock: DataFrame) -> DataFrame:
         return bearing_on_status(stock, self._config)
 
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """The status job scans whole kinds of rows. To skip the others, it is enough that each file is sorted."""
+        return rows.sortWithinPartitions("stock_type", "container_type", "id")
+
     def react(self, changed: DataFrame, stock: DataFrame, batch_id: int) -> None:
         current = self.warehouse.with_tables(stock=stock)
         affected = affected_kit_numbers(current, changed, self._config)

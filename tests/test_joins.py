@@ -1,8 +1,10 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from kitwright.distributed import joins
-from kitwright.distributed.bloom import possibly_matching
+from kitwright.distributed.bloom import possibly_matching, sift
 from kitwright.distributed.joins import (
     MAX_BROADCAST_IDS,
     drop_matching,
@@ -89,6 +91,19 @@ def test_a_full_filter_lets_more_rows_pass_but_loses_none(spark, bits_per_key, p
     assert counts[True] == 51_200 and counts[False] < passing * 51_200
 
 
+@pytest.mark.parametrize("lookup_rows", [1000, 0])
+def test_rows_without_some_ids_are_exact_and_are_read_without_a_shuffle(without_broadcasts, monkeypatch, lookup_rows):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_ROWS", lookup_rows)
+    monkeypatch.setattr(joins, "sift", partial(sift, max_blocks=1))
+    values = [(kit, n) for kit in (*range(900), None) for n in range(2)]
+    rows = frame(without_broadcasts, "kit long, n int", values)
+
+    kept = joins.without_ids(rows, "kit", without_broadcasts.range(0, 1200, 3), 400)
+
+    assert bag(kept) == bag([row for row in values if row[0] is None or row[0] % 3])
+    assert "hashpartitioning" not in final_plan(kept)
+
+
 def test_a_tiled_join_equals_a_plain_join(spark):
     left = frame(spark, "key int, x int", [(key, x) for key, n in [(1, 9), (3, 4), (None, 2)] for x in range(n)])
     right = frame(spark, "key int, y int", [(key, y % 5) for key, n in [(1, 7), (2, 8), (None, 1)] for y in range(n)])

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from kitwright.distributed import joins
 from kitwright.operators import status as status_job
 from kitwright.queries.catalog import QUERIES
 from tests.support import bag, defined_rows
@@ -74,5 +75,14 @@ def test_the_status_stream_moves_tags_once_at_its_start_and_once_per_batch(run):
     assert run("stream_status_snapshot")("tag_number") == 2
 
 
+@pytest.mark.parametrize(("few_ids", "moves"), [(100_000, 2), (0, 3)])
+def test_the_status_stream_moves_only_the_stock_rows_that_changes_may_touch(run, monkeypatch, few_ids, moves):
+    """They move to be fetched and to be compared, and behind a Bloom filter once more to be told from the others."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", few_ids)
+    monkeypatch.setattr(joins, "MAX_LOOKUP_ROWS", few_ids)
+
+    assert run("stream_status_snapshot")("id", "lot_id") == moves
+
+
 def test_reconciled_lines_are_moved_once_after_they_have_their_tags(run):
     assert run("reconciled_lines")("line_count", "tag_number") == 1
