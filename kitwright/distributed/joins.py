@@ -1,6 +1,6 @@
 """Equi-joins whose hot keys Spark is always free to split."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,25 +60,19 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Keys, block_rows: int = 12
     return dealt(left, *counts).join(dealt(right, *reversed(counts)), [*keys, *counts]).drop(*counts)
 
 
-def tiled_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    join: Callable[[DataFrame, DataFrame, list[str], str], DataFrame] = spread_join,
-    block_rows: int = 128,
-) -> DataFrame:
+def tiled_left_join(left: DataFrame, right: DataFrame, keys: list[str], block_rows: int = 128) -> DataFrame:
     """A left join in which a key may be hot on both sides, as a seal is among the kits and among the packs.
 
     Only the keys with more than one block of right rows pay for the further shuffles of ``tiled_join``. The others
-    multiply a row by at most ``block_rows``, and go through ``join``. The right side should be stored.
+    multiply a row by at most ``block_rows``, and go through ``spread_join``. The right side should be stored.
     """
     sizes = right.dropna(subset=keys).groupBy(keys).agg(F.count("*").alias("_rows"))
     crowded, count = materialize_counted(sizes.where(F.col("_rows") > block_rows).select(keys))
     if not count:
-        return join(left, right, keys, "left")
+        return spread_join(left, right, keys, "left")
     sides = materialize(left), right
     few, many = ([look_up(side, crowded, keys, how, count) for side in sides] for how in ("left_anti", "left_semi"))
-    return tiled_join(*many, keys, block_rows).unionByName(join(*few, keys, "left"))
+    return tiled_join(*many, keys, block_rows).unionByName(spread_join(*few, keys, "left"))
 
 
 def keep_matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:

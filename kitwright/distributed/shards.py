@@ -7,7 +7,6 @@ follows the size of the data, so the memory of a task does not.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +33,3 @@ class Shards:
     def gather(self, rows: DataFrame) -> DataFrame:
         """Move each row to the task of its ``SHARD``."""
         return rows.repartitionById(self.count, SHARD)
-
-    def join(self, left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-        """Gather both sides, and join them on keys of which ``SHARD`` is one."""
-        return self.gather(left).join(self.gather(right), list(on), how)

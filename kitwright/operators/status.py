@@ -5,9 +5,12 @@ on it and again for each shelf pack of its component. A component that nearly ev
 those lines grow with kits times packs. Only the two drill-downs that show them build them; the totals
 and the status are worked out from counts, with one row per kit and bill line.
 
-A kit's bookings, tags and bill lines are each moved once to the kit's shard, and are joined and summed there.
+A kit's bookings, tags and bill lines are each moved once to the kit's shard, and are joined and summed there. The
+drill-downs take the tags and packs of a bill line along as short lists, and spell those out last.
 """
 
+from collections.abc import Callable
+from dataclasses import replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -15,19 +18,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitwright.config import Config
-from kitwright.distributed.joins import keep_matching, spread_join, thin_out, tiled_left_join
-from kitwright.distributed.scratch import materialize, materialize_counted, materialize_measured, side_by_side
+from kitwright.distributed.bundles import bundle, is_left_out, unbundle
+from kitwright.distributed.joins import keep_matching, spread_join, thin_out
+from kitwright.distributed.scratch import (
+    lean_scratch,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    side_by_side,
+)
 from kitwright.distributed.shards import SHARD, Shards, task_count
 from kitwright.functions import labels
 from kitwright.functions.predicates import is_excluded, is_kit
 from kitwright.functions.rules import classify_health, recommend_action
 from kitwright.operators import inventory
 from kitwright.operators.inventory import IDENTITY, Holders
-from kitwright.operators.watchlist import NUMBER, SERIAL, Scope, admitted, with_identity
+from kitwright.operators.watchlist import NUMBER, PAIR, SERIAL, Scope, admitted, with_identity
 from kitwright.schemas import STATUS_SNAPSHOT
 from kitwright.warehouse import Warehouse
 
 UNITS_PER_SHARD = 25_000
+CONTENTS_PER_BUNDLE = 128
+# A component's packs are repeated for every kit that needs it, so only few are worth taking along.
+PACKS_PER_BUNDLE = 4
 # Which pack sizes up to this one are on the shelves fits into the bits of one number.
 _LARGEST_SMALL_SIZE = 62
 
@@ -36,6 +49,7 @@ _KIT_PRODUCT = ["kit_product_id", NUMBER]
 _BILL_PART = ["kit_product_id", "resolved"]
 _IN_KIT = [*_KIT, "component_edi_number"]
 _ON_SHELF = ["location_id", "component_product_id"]
+_PACK = ["component_qty_on_shelf", "component_bin"]
 
 
 class _Stored(NamedTuple):
@@ -67,7 +81,7 @@ class Reconciliation:
 
     def health(self) -> DataFrame:
         """Each kit with its totals and ``kit_health``, per product id and per value of ``resolved``."""
-        return self._health_from(self._store(), self._contents()).drop(SHARD, "small_sizes")
+        return self._health_from(self._store()).drop(SHARD, "small_sizes")
 
     def status(self) -> DataFrame:
         """Each kit's health and every action that one of its reconciled lines calls for.
@@ -84,7 +98,7 @@ class Reconciliation:
         columns = ["location_id", *STATUS_SNAPSHOT.schema.names]
         # One shuffle by stock id serves both to drop repeats here and to choose each kit's row for the snapshot.
         return (
-            _with_exact_pack(self._health_from(stored, self._contents()), stored)
+            _with_exact_pack(self._health_from(stored), stored)
             .withColumn("actions", F.array_distinct(F.transform(F.array_compact(packs), action)))
             .withColumn("potential_action_on_kit", F.explode("actions"))
             .withColumn("kit_bin", labels.display_bin(F.col("kit_bin")))
@@ -97,23 +111,15 @@ class Reconciliation:
 
     def lines(self) -> DataFrame:
         """The reconciled lines themselves, each with its kit's totals and health."""
-        stored, contents = self._store(), materialize(self._contents())
-        return self._spell_out(self._health_from(stored, self._holders.shards.gather(contents)), stored, contents)
+        return self._spell_out(self._kits, self._store(), self._contents)
 
     def component_detail(self) -> DataFrame:
         """The reconciled lines with each lot's tags folded into one sorted list, and names spelled out."""
-        stored = self._store()
-        lots = materialize(
-            self._contents()
-            .fillna(0, "component_qty_in_kit")
-            .groupBy(*_IN_KIT, "component_lot_number", "component_qty_in_kit")
-            .agg(F.sort_array(F.collect_list("tag_number")).alias("tags"), F.count("*").alias("tag_rows"))
-            .withColumn("tags", F.when(F.size("tags") > 0, F.array_join("tags", ",")))
-        )
         notes = self._warehouse.stock.where(is_kit()).selectExpr("id AS kit_stock_id", "hold_note").dropna()
-        health = self._health_from(stored, self._holders.shards.gather(lots)).join(notes, "kit_stock_id", "left")
-        described = inventory.bill_lines(self._warehouse, self._products)
-        return self._spell_out(health, _Stored(described, stored.packs), lots).withColumns(
+        names = F.collect_list(F.struct("component_product_number", "component_description")).alias("names")
+        lines = self._spell_out(self._kits.join(notes, "kit_stock_id", "left"), self._store(names), self._lots)
+        described = lines.select("*", F.inline("names")).drop("names")
+        return described.withColumns(
             {
                 "kit_name": labels.kit_name(F.col(NUMBER), F.col(SERIAL)),
                 "total_pieces_in_kit": F.col("line_count") - F.col("pieces_missing"),
@@ -152,13 +158,14 @@ class Reconciliation:
     def _kits(self) -> DataFrame:
         return self._holders.units.where("is_site_kit")
 
-    def _store(self) -> _Stored:
-        """Write the extracts."""
+    def _store(self, *details: Column) -> _Stored:
+        """Write the extracts. ``details`` are aggregates over the descriptions of each bill line."""
         warehouse, products = self._warehouse, self._products
 
         def bills() -> DataFrame:
             columns = [NUMBER, *_BILL_PART, "component_product_id", "component_edi_number", "required_quantity"]
-            return inventory.bill_lines(warehouse, products).select(columns).distinct()
+            lines = inventory.bill_lines(warehouse, products)
+            return lines.groupBy(columns).agg(*details) if details else lines.select(columns).distinct()
 
         def packs() -> DataFrame:
             listed = warehouse.product_component.withColumnRenamed("product_id", "kit_product_id")
@@ -176,10 +183,9 @@ class Reconciliation:
 
         return _Stored(*side_by_side(products.sparkSession, lambda plan: materialize(plan()), [bills, packs]))
 
-    def _contents(self) -> DataFrame:
+    def _contents(self, holders: Holders) -> DataFrame:
         """The distinct tagged contents, in their kits' shards. Each row stands for so many ``tag_rows``."""
-        warehouse, holders = self._warehouse, self._holders
-        ids = holders.stored.select("kit_stock_id")
+        warehouse, ids = self._warehouse, holders.stored.select("kit_stock_id")
         thinned = warehouse.with_tables(
             stock=thin_out(warehouse.stock, "container_id", ids, holders.count),
             rfid_tag=thin_out(warehouse.rfid_tag, "last_known_container_id", ids, holders.count),
@@ -188,63 +194,113 @@ class Reconciliation:
         tagged = inventory.tagged_contents(thinned, self._config, holders).selectExpr(columns)
         return tagged.distinct().withColumn("tag_rows", F.lit(1))
 
-    def _health_from(self, stored: _Stored, contents: DataFrame) -> DataFrame:
+    def _lots(self, holders: Holders) -> DataFrame:
+        """The ``_contents``, with the tags of each lot and quantity folded into one row."""
+        return (
+            self._contents(holders)
+            .fillna(0, "component_qty_in_kit")
+            .groupBy(*_IN_KIT, "component_lot_number", "component_qty_in_kit")
+            .agg(F.sort_array(F.collect_list("tag_number")).alias("tags"), F.count("*").alias("tag_rows"))
+            .withColumn("tags", F.when(F.size("tags") > 0, F.array_join("tags", ",")))
+        )
+
+    def _health_from(self, stored: _Stored) -> DataFrame:
+        return self._with_health(self._kits, self._totals(stored, _counted(self._contents(self._holders))))
+
+    def _with_health(self, kits: DataFrame, totals: DataFrame) -> DataFrame:
         health = classify_health(
             missing=F.col("pieces_missing"),
             lines=F.col("line_count"),
             transfers=F.col("number_of_transfers_in"),
             in_assembly=F.col("kit_bin") == self._config.assembly_bin,
         )
-        kits = self._holders.shards.gather(self._kits)
-        return kits.join(self._totals(stored, _counted(contents)), _KIT).withColumn("kit_health", health)
+        return self._holders.shards.gather(kits).join(totals, _KIT).withColumn("kit_health", health)
 
     def _totals(self, stored: _Stored, in_kit: DataFrame) -> DataFrame:
         """``line_count``, ``pieces_missing`` and the range of pack sizes, per identity and part of a bill."""
-        bookings = self._kits.groupBy(_KIT).agg(F.count("*").alias("bookings"))
         on_shelf = stored.packs.groupBy(_ON_SHELF).agg(
             F.count("*").alias("packs"),
             F.min("component_qty_on_shelf").alias("smallest_pack"),
             F.max("component_qty_on_shelf").alias("largest_pack"),
             F.bit_or(_size_bit("component_qty_on_shelf")).alias("small_sizes"),
         )
+        counted = self._counted_lines(stored.bills, on_shelf, in_kit)
+        parts = counted.groupBy(*_KIT, *_BILL_PART).agg(
+            F.sum("lines").alias("lines"),
+            F.sum("missing").alias("missing"),
+            F.bool_or(F.isnull("packs")).alias("has_unshelved"),
+            F.min("smallest_pack").alias("smallest_pack"),
+            F.max("largest_pack").alias("largest_pack"),
+            F.bit_or("small_sizes").alias("small_sizes"),
+        )
+        return _with_totals(parts)
+
+    def _counted_lines(self, bills: DataFrame, on_shelf: DataFrame, in_kit: DataFrame) -> DataFrame:
+        """Each identity's bill lines in its shard, with the ``lines`` and ``missing`` pieces that each stands for."""
+        bookings = self._kits.groupBy(_KIT).agg(F.count("*").alias("bookings"))
         # The shelves are looked up once per site and bill line, not once per kit.
         at_site = ["location_id", NUMBER]
-        billed = spread_join(self._kits.select(at_site).distinct(), stored.bills, NUMBER)
+        billed = spread_join(self._kits.select(at_site).distinct(), bills, NUMBER)
         expected = spread_join(bookings, spread_join(billed, on_shelf, _ON_SHELF, "left"), at_site)
-        counted = self._holders.shards.gather(expected).join(in_kit, _IN_KIT, "left")
 
         # A bill line stands once per tag, and all of those again for each pack and each booking of the kit.
         tags = F.coalesce("tags", F.lit(1))
         repeats = F.col("bookings") * F.coalesce("packs", F.lit(1))
-        parts = counted.groupBy(*_KIT, *_BILL_PART).agg(
-            F.sum(repeats * tags).alias("lines"),
-            F.sum(repeats * (tags * F.col("required_quantity") - F.zeroifnull("held"))).alias("missing"),
-            F.bool_or(F.isnull("packs")).alias("has_unshelved"),
-            F.min("smallest_pack").alias("smallest_pack"),
-            F.max("largest_pack").alias("largest_pack"),
-            F.bit_or("small_sizes").alias("small_sizes"),
+        return (
+            self._holders.shards.gather(expected)
+            .join(in_kit, _IN_KIT, "left")
+            .withColumn("lines", repeats * tags)
+            .withColumn("missing", repeats * (tags * F.col("required_quantity") - F.zeroifnull("held")))
+            .drop("bookings", "tags", "held")
         )
-        # These windows see at most two rows per product of one number, however often a kit is booked.
-        return parts.withColumns(
-            {
-                "pieces_missing": F.sum("missing").over(Window.partitionBy(_KIT)),
-                "line_count": F.sum("lines").over(Window.partitionBy(*_KIT, "resolved")),
-            }
-        ).drop("lines", "missing")
 
-    def _spell_out(self, health: DataFrame, stored: _Stored, contents: DataFrame) -> DataFrame:
+    @lean_scratch()
+    def _spell_out(self, kits: DataFrame, stored: _Stored, contents_of: Callable[[Holders], DataFrame]) -> DataFrame:
         """Each kit's bill lines, times the matching contents, times the shelf packs."""
-        kits = health.drop("is_site_kit", "has_unshelved", "smallest_pack", "largest_pack", "small_sizes")
-        expected = spread_join(kits, stored.bills.drop(NUMBER, "kit_edi_number", "kit_description"), _BILL_PART)
-        filled = tiled_left_join(expected, contents.drop("tag_rows"), _IN_KIT, self._holders.shards.join)
-        lines = tiled_left_join(filled.drop(SHARD), stored.packs, _ON_SHELF)
+        in_kit = _bundled_contents(contents_of(self._holders))
+        totals = _with_totals(self._counted_lines(stored.bills, _bundled_packs(stored.packs), in_kit))
+        expected, crowded = materialize_counted(
+            self._with_health(kits, totals).drop("is_site_kit", "packs"), is_left_out("found")
+        )
+        left_out = None
+        if crowded:
+            # Only the kits that hold too much of one component for a bundle are looked into again.
+            full = expected.where(is_left_out("found"))
+            units, count = materialize_counted(keep_matching(self._holders.stored, full, PAIR))
+            left_out = materialize(contents_of(replace(self._holders, stored=units, count=count)).drop("tag_rows"))
+        filled = unbundle(expected, "found", _IN_KIT, left_out)
+        lines = unbundle(filled.drop(SHARD), "shelved", _ON_SHELF, stored.packs)
         return lines.fillna(0, ["component_qty_in_kit", "component_qty_on_shelf"])
 
 
-def _counted(contents: DataFrame) -> DataFrame:
-    """The ``tags`` and the pieces that they say are ``held``, per kit and component."""
+def _counted(contents: DataFrame, *others: Column) -> DataFrame:
+    """The ``tags``, the pieces that they say are ``held`` and any other aggregates, per kit and component."""
     held = F.sum(F.col("tag_rows") * F.col("component_qty_in_kit"))
-    return contents.groupBy(_IN_KIT).agg(F.sum("tag_rows").alias("tags"), held.alias("held"))
+    return contents.groupBy(_IN_KIT).agg(F.sum("tag_rows").alias("tags"), held.alias("held"), *others)
+
+
+def _bundled_contents(contents: DataFrame) -> DataFrame:
+    """``_counted``, with the contents themselves as the bundle ``found``."""
+    shown = [name for name in contents.columns if name not in (*_IN_KIT, "tag_rows")]
+    sized = contents.withColumn("size", F.count("*").over(Window.partitionBy(_IN_KIT)))
+    return _counted(sized, bundle(shown, "size", CONTENTS_PER_BUNDLE).alias("found"))
+
+
+def _bundled_packs(packs: DataFrame) -> DataFrame:
+    """Per site and component the number of ``packs``, and the packs themselves as the bundle ``shelved``."""
+    sized = spread_join(packs, packs.groupBy(_ON_SHELF).agg(F.count("*").alias("packs")), _ON_SHELF)
+    return sized.groupBy(*_ON_SHELF, "packs").agg(bundle(_PACK, "packs", PACKS_PER_BUNDLE).alias("shelved"))
+
+
+def _with_totals(counted: DataFrame) -> DataFrame:
+    """Sum ``lines`` and ``missing`` into each identity's ``line_count`` and ``pieces_missing``."""
+    # These windows see at most the bill lines of one number, however often a kit is booked.
+    return counted.withColumns(
+        {
+            "pieces_missing": F.sum("missing").over(Window.partitionBy(_KIT)),
+            "line_count": F.sum("lines").over(Window.partitionBy(*_KIT, "resolved")),
+        }
+    ).drop("lines", "missing")
 
 
 def _size_bit(pieces: str) -> Column:

@@ -86,3 +86,19 @@ def test_the_status_stream_moves_only_the_stock_rows_that_changes_may_touch(run,
 
 def test_reconciled_lines_are_moved_once_after_they_have_their_tags(run):
     assert run("reconciled_lines")("line_count", "tag_number") == 1
+
+
+@pytest.mark.parametrize("name", ["reconciled_lines", "component_detail"])
+def test_contents_stay_in_their_shard_until_they_are_on_their_bill_lines(run, name):
+    carrying = run(name)
+
+    assert carrying("kit_serial_number", "component_qty_in_kit") == 1
+    assert carrying("kit_serial_number", "tag_rows") == 0
+
+
+@pytest.mark.parametrize("name", ["reconciled_lines", "component_detail"])
+def test_no_tag_or_pack_is_lost_for_being_left_out_of_a_bundle(run, monkeypatch, name):
+    monkeypatch.setattr(status_job, "CONTENTS_PER_BUNDLE", 1)
+    monkeypatch.setattr(status_job, "PACKS_PER_BUNDLE", 1)
+
+    assert run(name)("_right_kit_serial_number", "component_qty_in_kit") > 1

@@ -246,6 +246,29 @@ def test_the_lines_of_one_hot_component_are_made_evenly_by_all_tasks(spark, dril
     assert len(per_task) == 8 and max(per_task) < 1.5 * size * size / 8
 
 
+def test_a_line_with_very_many_tags_and_packs_stands_beside_each_of_them(spark):
+    """The first two kits are bookings of one serial, and share the 130 tags that were seen in the second."""
+    size = 130
+    stock = [kit(1, product_id=1, serial_id=1), kit(2, product_id=1, serial_id=1), kit(3, product_id=1, serial_id=2)]
+    stock += [content(4, 2, 2, lot_id=1), content(5, 3, 2, lot_id=1)]
+    warehouse = warehouse_of(
+        spark,
+        product=[(1, "K"), (2, "seal", "E2")],
+        product_component=[(1, 2, 3)],
+        product_serial=[(1, 1), (2, 2)],
+        storage_bin=BINS,
+        stock=stock + [pack(10 + n, RACK, 2, n + 1) for n in range(size)],
+        rfid_tag=[(f"T{n}", 1, 2, 2) for n in range(size)] + [("lone", 1, 2, 3)],
+    )
+
+    lines = Reconciliation(warehouse, Scope(), CONFIG).lines()
+
+    tagged = [(id, f"T{n}", 2 * size * size) for id in (1, 2) for n in range(size)] + [(3, "lone", size)]
+    expected = [(id, tag, total, 2 * total, n + 1) for id, tag, total in tagged for n in range(size)]
+    shown = ["kit_stock_id", "tag_number", "line_count", "pieces_missing", "component_qty_on_shelf"]
+    assert bag(lines.select(shown)) == bag(expected)
+
+
 def test_a_time_with_a_zone_is_refused():
     with pytest.raises(ValueError, match="time zone"):
         Config(as_of=datetime(2024, 1, 31, tzinfo=timezone.utc))
