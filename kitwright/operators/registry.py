@@ -110,25 +110,27 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     entries = F.col("entries")
     document, after = F.get("sealed.items", 0), F.get("sealed.items", 1)
     is_json = F.isnull("sealed.error") & document.isNotNull() & after["seal"].eqNullSafe(F.col("digest"))
-    has_data = F.col("marked.data").startswith("{") & F.forall(entries["serials"], F.isnotnull)
-    fault = F.when(~is_json, INVALID_JSON).when(has_data, None).otherwise(INVALID_DATA)
+    has_data = F.col("data_is_object") & F.forall(entries["serials"], F.isnotnull)
+    fault = F.when(~F.col("is_json"), INVALID_JSON).when(has_data, None).otherwise(INVALID_DATA)
 
     def is_last_mention(entry: Column, at: Column) -> Column:
         return ~entry["kit_product_number"].eqNullSafe(F.get(entries, at + 1)["kit_product_number"])
 
     # inline() keeps the optimizer from repeating the parses for every use of their results.
+    # Each step buffers its whole row, so the parsed texts are dropped as soon as they have been read.
     return (
         _with_long_keys_set_aside(documents)
         .select("file_name", F.inline(F.array(_parses(F.col("body")))))
-        .withColumn("entries", _entries(document["data"], F.col("marked.data")))
-        .withColumn("entries", F.filter(entries, is_last_mention))
         .select(
             "file_name",
-            fault.alias("fault"),
-            F.when(fault.isNull(), entries).alias("entries"),
+            is_json.alias("is_json"),
+            F.col("marked.data").startswith("{").alias("data_is_object"),
+            _entries(document["data"], F.col("marked.data")).alias("entries"),
             _strings(document["kits"], F.col("marked.kits")).alias("kits"),
             _integers(F.col("marked.serials")).alias("serials"),
         )
+        .withColumn("entries", F.filter(entries, is_last_mention))
+        .select("file_name", fault.alias("fault"), F.when(fault.isNull(), entries).alias("entries"), "kits", "serials")
     )
 
 

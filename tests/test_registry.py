@@ -4,7 +4,7 @@ import pytest
 
 from kitwright.operators.registry import consistency_audit, parse_documents, registry_pairs, unreadable_documents
 from kitwright.operators.watchlist import tidy
-from tests.support import bag, damaged_copies, frame
+from tests.support import bag, damaged_copies, final_plan, frame
 
 # Made up for the test, corruption included: body, and its entries or why it is unreadable.
 DOCUMENTS = {
@@ -131,3 +131,12 @@ def test_the_audit_wants_exactly_the_sorted_lists(spark):
     }
 
     assert {row[0]: tuple(row[1:]) for row in consistency_audit(documents_of(spark, expected)).collect()} == expected
+
+
+def test_parsed_texts_are_not_carried_past_the_step_that_reads_them(spark):
+    documents = documents_of(spark, ['{"data": {"K": [1]}}'])
+
+    steps = final_plan(parse_documents(documents)).splitlines()
+
+    # One step makes them, and one reads them.
+    assert sum("sealed#" in step or "marked#" in step for step in steps) == 2
